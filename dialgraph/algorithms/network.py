@@ -1,5 +1,6 @@
 """Links laid out once, so that values can be sent along them again and again."""
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dialgraph.operators.graph import degrees
 from dialgraph.schemas import OWNER
-from dialgraph.session import cached
+from dialgraph.session import cached, configured
 from dialgraph.sources.workspace import Scratch
 
 # The largest numbers above this degree are hubs, whose links are spread over that many shards.
@@ -18,6 +19,8 @@ HUB_DEGREE = 50_000
 MAX_HUBS = 4096
 HUB_SHARDS = 1024
 
+LINKS_PER_PARTITION = (10_000, 2_000_000)
+
 
 @dataclass(frozen=True)
 class Network:
@@ -39,18 +42,32 @@ class Network:
 
 @contextmanager
 def laid_out(links: DataFrame, hub_degree: int = HUB_DEGREE) -> Iterator[Network]:
-    """A ``Network`` for the length of a block. Its cache is rebuilt from shared storage if lost."""
+    """A ``Network`` for the length of a block. Its cache is rebuilt from shared storage if lost.
+
+    Within the block the session shuffles into the network's partitions, so the result of one step
+    is already in place for the next.
+    """
     spark = links.sparkSession
     with Scratch(spark, "network") as scratch:
-        links = scratch.save(links)
+        links, link_count = scratch.save_counted(links)
         largest = degrees(links).where(F.col("degree") > hub_degree).orderBy(F.desc("degree"))
         hubs = [row[OWNER] for row in largest.limit(MAX_HUBS).collect()]
         keys = ["src"]
         if hubs:
             shard = F.when(F.col("src").isin(hubs), F.pmod(F.hash("dst"), F.lit(HUB_SHARDS)))
             links, keys = links.withColumn("shard", shard.otherwise(0)), ["src", "shard"]
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        with cached(links.repartition(partitions, *keys)) as links:
-            # Later plans can rely on the partitioning only once the cache is filled.
-            links.count()
+        partitions = _partition_count(link_count, spark.sparkContext.defaultParallelism)
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            # The layout is balanced by design, and steps that look alike can share compiled code.
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.codegen.useIdInClassName": "false",
+        }
+        with configured(spark, settings), cached(links.repartition(*keys)) as links:
             yield Network(links, hubs, scratch)
+
+
+def _partition_count(link_count: int, cores: int) -> int:
+    """One partition per core, or as many as keep each within ``LINKS_PER_PARTITION``."""
+    least, most = LINKS_PER_PARTITION
+    return max(1, min(cores, link_count // least), math.ceil(link_count / most))

@@ -38,11 +38,10 @@ def pagerank(
     those is in the graph, all scores are 0.
     """
     if restart_at is None:
-        marked = weights.withColumn("restarts", F.lit(True))
+        marked, origin = weights.withColumn("restarts", F.lit(True)), "all numbers"
     else:
-        marked = flag_listed(weights, restart_at, "dst", "restarts")
-    restart_count = marked.where("restarts").select("dst").distinct().count()
-    restart = F.col("restarts").cast("double") / max(restart_count, 1)
+        marked, origin = flag_listed(weights, restart_at, "dst", "restarts"), "the watchlist"
+    restart = F.col("restarts").cast("double")
     links = marked.select(
         "src",
         "dst",
@@ -50,8 +49,8 @@ def pagerank(
         ((1 - damping) * restart).alias("base"),
         restart.alias("initial"),
     )
-    run = f"pagerank over {weight} from {restart_count} numbers, damping {damping}"
-    return _iterate(links, store, run, iterations, hub_degree)
+    run = f"pagerank over {weight} from {origin}, damping {damping}"
+    return _iterate(links, store, run, iterations, hub_degree, sum_to_one=True)
 
 
 def propagate_risk(
@@ -80,7 +79,12 @@ def propagate_risk(
 
 
 def _iterate(
-    links: DataFrame, store: Store, run: str, iterations: int, hub_degree: int
+    links: DataFrame,
+    store: Store,
+    run: str,
+    iterations: int,
+    hub_degree: int,
+    sum_to_one: bool = False,
 ) -> DataFrame:
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
@@ -90,13 +94,12 @@ def _iterate(
     done = int(saved_steps)
     if done == iterations:
         return store.read(SCORES)
-    next_score = F.max("base") + F.sum(F.col("weight") * F.col("score"))
     receiver = F.col("dst").alias(OWNER)
     with laid_out(links, hub_degree) as network:
-        if done:
-            scores = store.read(SCORES)
-        else:
-            scores = network.links.groupBy(receiver).agg(F.max("initial").alias("score"))
+        initial = network.links.groupBy(receiver).agg(F.max("initial").alias("score"))
+        mass = (initial.agg(F.sum("score")).first()[0] or 1.0) if sum_to_one else 1.0
+        next_score = F.max("base") / mass + F.sum(F.col("weight") * F.col("score"))
+        scores = store.read(SCORES) if done else initial.withColumn("score", F.col("score") / mass)
         for step in range(done + 1, iterations + 1):
             scores = network.send(scores).groupBy(receiver).agg(next_score.alias("score"))
             if step % STEPS_PER_COMMIT == 0 or step == iterations:

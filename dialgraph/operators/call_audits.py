@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialgraph.functions.phone import MOBILE, is_incoming, is_odd_type, is_outgoing
 from dialgraph.functions.times import clock_seconds
-from dialgraph.operators.calls import is_person_call, unique_calls
+from dialgraph.operators.calls import is_person_call, newest_copies
 from dialgraph.operators.keyed import lookup
 from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
 
@@ -41,13 +41,13 @@ def odd_number_calls(merged: DataFrame) -> DataFrame:
 
 def odd_call_types(merged: DataFrame) -> DataFrame:
     """Calls and owners per unexpected call type, null being one, and the number of such types."""
-    types = (
+    return (
         merged.where(anomalies()["odd_type"])
         .groupBy("call_type_name")
         .agg(F.count("*").alias("call_cnt"), F.count_distinct(OWNER).alias("owner_cnt"))
+        # By now there is one row per label.
+        .withColumn("n_types", F.count("*").over(Window.partitionBy()))
     )
-    # Counting whole rows keeps both uses of ``types`` alike, so Spark computes it only once.
-    return types.withColumn("n_types", types.agg(F.count_if(F.expr("call_cnt >= owner_cnt"))).scalar())
 
 
 def anomaly_shares(merged: DataFrame) -> DataFrame:
@@ -136,9 +136,10 @@ def conflicting_copies(calls: DataFrame) -> DataFrame:
     details = ("call_time", "call_address", "call_type_name")
     copies = calls.select(*CALL_KEY, "dump_id", "call_pos", *details)
     # Distinct counts multiply the rows, so they are taken only over the calls in conflict.
+    version = F.xxhash64(*details, *(F.col(name).isNull() for name in details))
     in_conflict = (
         copies.groupBy(*CALL_KEY)
-        .agg((F.min(F.struct(*details)) != F.max(F.struct(*details))).alias("differ"))
+        .agg((F.min(version) != F.max(version)).alias("differ"))
         .where("differ")
     )
     return (
@@ -165,7 +166,7 @@ def mirror_matches(calls: DataFrame, tolerance: int = 5) -> DataFrame:
     owners = calls.select(F.col(OWNER).alias(PEER)).distinct()
     between_owners = lookup(calls.where(F.col(PEER) != F.col(OWNER)), owners, PEER, "left_semi")
     timed = (
-        unique_calls(between_owners)
+        newest_copies(between_owners)
         .withColumn("second", clock_seconds(F.col(START)))
         .where(F.col("second").isNotNull())
     )

@@ -1,53 +1,65 @@
 """From the call rows of overlapping dumps to calls between people.
 
+Merging shuffles each row once. An ordinary owner's calls go to one partition, so later totals per
+owner or pair are complete before their own shuffle. The few heavy owners, such as dialler lines,
+are spread by call instead, with the copies of a call combined before the shuffle.
+
 ``within`` names extra columns, such as ``file_name``, whose groups are treated separately.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph.functions.phone import MOBILE, MobileRule, is_outgoing
 from dialgraph.operators.keyed import best_row
 from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
 
-# An owner's dumps are spread over this many join keys, so a dialler line fills no single task.
-OWNER_SALTS = 1024
-
-
-def unique_calls(calls: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Keep the newest copy of each call, even where the copies stand in one dump."""
-    newest = [F.desc_nulls_last(name) for name in ("created_time", "dump_id", "call_pos")]
-    return best_row(calls, [*CALL_KEY, *within], newest)
+# Heavy owners are the largest with more rows than this. Their number is limited because they are
+# broadcast; any other owner has at most HEAVY_ROWS or 1/MAX_HEAVY_OWNERS of all rows.
+HEAVY_ROWS = 50_000
+MAX_HEAVY_OWNERS = 100_000
 
 
 def merge_calls(
-    calls: DataFrame, dumps: DataFrame | None = None, within: Sequence[str] = ()
+    calls: DataFrame,
+    dumps: DataFrame | None = None,
+    within: Sequence[str] = (),
+    heavy_rows: int = HEAVY_ROWS,
 ) -> DataFrame:
     """Merge each owner's dumps, so that a call reported in several of them counts once.
 
     An owner with a single dump has nothing to merge and keeps every position of that dump, even
-    two that describe the same call. ``dumps`` lists the dumps that count, by owner and
-    ``dump_id``; pass it to count dumps without calls too.
+    two that describe the same call. ``dumps`` lists, by owner and ``dump_id``, dumps that count
+    even if ``calls`` has no row of them.
     """
     owner = [OWNER, *within]
-    salt = F.pmod(F.xxhash64("dump_id"), F.lit(OWNER_SALTS))
-    all_salts = Window.partitionBy(*owner)
-    lone_dumps = (
-        (calls if dumps is None else dumps)
-        .groupBy(*owner, salt.alias("salt"))
-        .agg(F.min("dump_id").alias("least"), F.max("dump_id").alias("greatest"))
-        .withColumn("lone", F.min("least").over(all_salts) == F.max("greatest").over(all_salts))
-        .where("lone")
-        .select(*owner, "salt", "lone")
-    )
-    marked = (
-        calls.withColumn("salt", salt)
-        .join(lone_dumps, [*owner, "salt"], "left")
-        .withColumn("kept_pos", F.when(F.col("lone"), F.col("call_pos")))
-    )
-    return unique_calls(marked, [*within, "kept_pos"]).select(*calls.columns)
+    known = calls.select(*owner, "dump_id")
+    if dumps is not None:
+        known = known.union(dumps.select(*known.columns))
+    owners = _owner_sizes(known, owner, (F.min("dump_id") == F.max("dump_id")).alias("lone"))
+    ordinary, heavy = _split(calls, owners, owner, heavy_rows)
+    may_repeat = owners.where(F.col("lone") & (F.col("rows") > 1)).drop("rows")
+
+    def merged(marked: DataFrame) -> DataFrame:
+        positioned = marked.withColumn("kept_pos", F.when(F.col("lone"), F.col("call_pos")))
+        return newest_copies(positioned, [*within, "kept_pos"]).select(*calls.columns)
+
+    return merged(ordinary.join(may_repeat.hint("shuffle_hash"), owner, "left")).union(merged(heavy))
+
+
+def unique_calls(calls: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """Like ``merge_calls``, but repeats are removed even inside an owner's only dump."""
+    ordinary, heavy = _split(calls, _owner_sizes(calls, [OWNER]), [OWNER], heavy_rows)
+    together = newest_copies(ordinary.repartition(OWNER))
+    return together.unionByName(newest_copies(heavy.drop("rows"))).select(*calls.columns)
+
+
+def newest_copies(calls: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``unique_calls`` in one pass, for when nothing is totalled per owner afterwards."""
+    newest = [F.desc_nulls_last(name) for name in ("created_time", "dump_id", "call_pos")]
+    return best_row(calls, [*CALL_KEY, *within], newest)
 
 
 def has_person_peer(rule: MobileRule = MOBILE) -> Column:
@@ -84,3 +96,19 @@ def orient(calls: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         START,
         "call_time",
     )
+
+
+def _owner_sizes(rows: DataFrame, owner: list[str], *measures: Column) -> DataFrame:
+    # Joins infer this filter; stating it keeps all uses of the result on one shuffle.
+    keyed = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in owner))
+    return keyed.groupBy(*owner).agg(F.count("*").alias("rows"), *measures)
+
+
+def _split(
+    calls: DataFrame, owners: DataFrame, owner: list[str], heavy_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """The calls of ordinary owners, and those of heavy ones with their row of ``owners``."""
+    heavy = owners.where(F.col("rows") > heavy_rows).orderBy(F.desc("rows"), *owner)
+    marked = calls.join(F.broadcast(heavy.limit(MAX_HEAVY_OWNERS)), owner, "left")
+    is_heavy = F.col(owners.columns[-1]).isNotNull()
+    return marked.where(~is_heavy).select(*calls.columns), marked.where(is_heavy)

@@ -1,25 +1,35 @@
 """Audits of the shape of raw dumps. They cover every JSON object, with or without an owner."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import json
+from collections import Counter
+from collections.abc import Iterator
 
-from dialgraph.functions.strict_json import object_variant
-from dialgraph.operators.dumps import with_dump
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-CHANNEL_KEYS = ("channel_attr", "channel_code")
+from dialgraph.operators.dumps import with_object
 
-# Spark's JSON parser refuses deeper nesting, so a walk of this many levels reaches every value.
-_MAX_DEPTH = 1000
+JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
 
 
 def channel_audit(lines: DataFrame) -> DataFrame:
     """Count objects per channel; ``key_missing`` marks those that lack a channel key altogether."""
-    absent = F.array_except(F.lit(list(CHANNEL_KEYS)), F.json_object_keys("line"))
+    # A VARIANT tells a key whose value is null from a key that is absent.
+    attr, code = F.col("channel_attr"), F.col("channel_code")
     return (
-        with_dump(lines)
-        .where(F.col("dump").isNotNull())
+        _objects(lines, "channel_attr VARIANT, channel_code VARIANT")
         .groupBy(
-            *(f"dump.{key}" for key in CHANNEL_KEYS), (F.size(absent) > 0).alias("key_missing")
+            attr.cast("string").alias("channel_attr"),
+            code.cast("string").alias("channel_code"),
+            (attr.isNull() | code.isNull()).alias("key_missing"),
         )
         .agg(F.count("*").alias("dump_cnt"))
     )
@@ -30,12 +40,9 @@ def structure_audit(lines: DataFrame) -> DataFrame:
 
     The fingerprint is null where ``task_data`` is no object.
     """
-    has_sections = _is_object(F.col("root"), "$.task_data")
-    # A VARIANT sorts its keys, so their order has to come from the text.
-    names = F.json_object_keys(F.get_json_object("line", "$.task_data"))
     return (
-        _objects(lines)
-        .groupBy(F.when(has_sections, F.md5(F.array_join(names, ""))).alias("fingerprint"))
+        _objects(lines, "task_data MAP<STRING, STRING>")
+        .groupBy(F.md5(F.array_join(F.map_keys("task_data"), "")).alias("fingerprint"))
         .agg(F.count("*").alias("dump_cnt"), F.min("line_id").alias("first_line_id"))
     )
 
@@ -43,79 +50,47 @@ def structure_audit(lines: DataFrame) -> DataFrame:
 def discover_schema(lines: DataFrame) -> DataFrame:
     """Count values, and lines that have one, per field path and JSON type, at any depth.
 
-    Each line is walked inside its own row, so only the counts are shuffled.
+    Spark's expressions cannot recurse, so each task walks its lines in Python and only the counts
+    are shuffled. The helpers are nested so that they travel with the task.
     """
-    counted = F.array(
-        F.struct(F.lit(False).alias("once_per_line"), "fields"),
-        F.struct(F.lit(True).alias("once_per_line"), F.array_distinct("fields").alias("fields")),
-    )
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def fields(line: str) -> list[tuple[str, str]]:
+        try:
+            root = json.loads(line, parse_int=float, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return []
+        nodes = list(root.items()) if isinstance(root, dict) else []
+        for path, value in nodes:
+            if isinstance(value, dict):
+                nodes += [(f"{path}.{key}", member) for key, member in value.items()]
+            elif isinstance(value, list):
+                nodes += [(f"{path}[]", element) for element in value]
+        return [(path, JSON_TYPES[type(value)]) for path, value in nodes]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_all, once_per_line = Counter(), Counter()
+            for found in map(fields, batch["line"].to_pylist()):
+                in_all.update(found)
+                once_per_line.update(set(found))
+            rows = [
+                (path.encode(errors="replace").decode(), kind, values, once_per_line[path, kind])
+                for (path, kind), values in in_all.items()
+            ]
+            if rows:
+                yield pa.record_batch([list(column) for column in zip(*rows)], names=list(columns))
+
+    columns = {"field_path": "STRING", "json_type": "STRING", "n": "BIGINT", "in_lines": "BIGINT"}
     return (
-        _objects(lines)
-        .select(_fields_below(F.col("root")).alias("fields"))
-        .select(F.inline(counted))
-        .select("once_per_line", F.inline("fields"))
+        lines.select("line")
+        .mapInArrow(count, ", ".join(map(" ".join, columns.items())))
         .groupBy("field_path", "json_type")
-        .agg(
-            F.count_if(~F.col("once_per_line")).alias("value_cnt"),
-            F.count_if("once_per_line").alias("line_cnt"),
-        )
-    )
-
-
-def _objects(lines: DataFrame) -> DataFrame:
-    parsed = lines.withColumn("root", F.explode(F.array(object_variant(F.col("line")))))
-    return parsed.where(F.col("root").isNotNull())
-
-
-def _is_object(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "STRUCT<>").isNotNull()
-
-
-def _fields_below(root: Column) -> Column:
-    """The path and type of every value inside an object, found one level at a time."""
-
-    def described(node: Column) -> Column:
-        return F.struct(node["path"].alias("field_path"), _json_type(node["value"]))
-
-    def descend(walk: Column, _depth: Column) -> Column:
-        found = F.concat(walk["found"], F.transform(walk["level"], described))
-        below = F.flatten(F.transform(walk["level"], _children))
-        deeper = F.struct(found.alias("found"), below.alias("level"))
-        return F.when(F.size(walk["level"]) == 0, walk).otherwise(deeper)
-
-    start = F.struct(F.array(), _children(_node(F.lit(None).cast("string"), root))).cast(
-        "STRUCT<found: ARRAY<STRUCT<field_path: STRING, json_type: STRING>>,"
-        " level: ARRAY<STRUCT<path: STRING, value: VARIANT>>>"
-    )
-    depths = F.sequence(F.lit(1), F.lit(_MAX_DEPTH))
-    return F.aggregate(depths, start, descend, lambda walk: walk["found"])
-
-
-def _node(path: Column, value: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"))
-
-
-def _children(node: Column) -> Column:
-    path, value = node["path"], node["value"]
-    members = F.map_entries(F.try_variant_get(value, "$", "MAP<STRING, VARIANT>"))
-    return F.coalesce(
-        F.transform(members, lambda one: _node(F.concat_ws(".", path, one["key"]), one["value"])),
-        F.transform(_elements(value), lambda one: _node(F.concat(path, F.lit("[]")), one)),
-        F.array(),
+        .agg(F.sum("n").alias("value_cnt"), F.sum("in_lines").alias("line_cnt"))
     )
 
 
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "ARRAY<VARIANT>")
-
-
-def _json_type(value: Column) -> Column:
-    return (
-        F.when(_is_object(value), "object")
-        .when(_elements(value).isNotNull(), "array")
-        .when(F.is_variant_null(value), "null")
-        .when(F.schema_of_variant(value) == "STRING", "string")
-        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
-        .otherwise("number")
-        .alias("json_type")
-    )
+def _objects(lines: DataFrame, fields: str) -> DataFrame:
+    return with_object(lines, fields).where(F.col("dump").isNotNull()).select("line_id", "dump.*")

@@ -18,13 +18,12 @@ BAD_CALLS = "bad_calls"
 NO_OWNER = "no_owner"
 
 
-def with_dump(lines: DataFrame, section: str | None = None) -> DataFrame:
-    """Add the column ``dump``: the profile and one section, or null if the line is no object.
+def with_object(lines: DataFrame, fields: str) -> DataFrame:
+    """Add the column ``dump``: these DDL fields of the line, or null if it is no JSON object.
 
     The parse sits in a generator because Catalyst would copy it from a projection into every
     later filter.
     """
-    fields = f"{schemas.PROFILE}, task_data STRUCT<{section}>" if section else schemas.PROFILE
     return lines.withColumn("dump", F.explode(F.array(object_struct(F.col("line"), fields))))
 
 
@@ -43,7 +42,7 @@ def parse_dumps(lines: DataFrame) -> DataFrame:
         .when(~is_filled(F.col("dump")[OWNER]), NO_OWNER)
     )
     return (
-        with_dump(lines, schemas.CALL_SECTION)
+        with_object(lines, f"{schemas.PROFILE}, task_data STRUCT<{schemas.CALL_SECTION}>")
         .withColumn("calls", F.explode(F.array(F.when((F.size(months) > 0) & timed, records))))
         .withColumn("fault", fault)
         .select(
@@ -121,9 +120,7 @@ def dump_volume(parsed: DataFrame) -> DataFrame:
 
 def read_profiles(lines: DataFrame) -> DataFrame:
     """One profile per dump, straight from raw lines and without reading any section."""
-    return _dumps_with(lines).select(
-        "line_id", OWNER, *PROFILE_FIELDS, F.lit(True).alias("file_people")
-    )
+    return _dumps_with(lines, schemas.PROFILE).withColumn("file_people", F.lit(True))
 
 
 def messages(lines: DataFrame) -> DataFrame:
@@ -133,7 +130,7 @@ def messages(lines: DataFrame) -> DataFrame:
     """
     records = F.flatten("task_data.sms_info.sms_record")
     return (
-        _dumps_with(lines, schemas.MESSAGE_SECTION)
+        _sections(lines, schemas.MESSAGE_SECTION)
         .select("line_id", OWNER, F.posexplode(records).alias("pos", "msg_fields"))
         .select(
             "line_id",
@@ -147,7 +144,7 @@ def messages(lines: DataFrame) -> DataFrame:
 
 def account_attributes(lines: DataFrame) -> DataFrame:
     """One row per dump and account attribute, whatever the attributes are called."""
-    return _dumps_with(lines, schemas.ACCOUNT_SECTION).select(
+    return _sections(lines, schemas.ACCOUNT_SECTION).select(
         "line_id", OWNER, F.explode("task_data.account_info").alias("field_name", "field_value")
     )
 
@@ -156,14 +153,18 @@ def accounts(lines: DataFrame, fields: list[str]) -> DataFrame:
     """One row per dump that has an account section, with a column for each named attribute."""
     account = F.col("task_data.account_info")
     return (
-        _dumps_with(lines, schemas.ACCOUNT_SECTION)
+        _sections(lines, schemas.ACCOUNT_SECTION)
         .where(account.isNotNull())
         .select("line_id", OWNER, *(account[field].alias(field) for field in fields))
     )
 
 
-def _dumps_with(lines: DataFrame, section: str | None = None) -> DataFrame:
-    return with_dump(lines, section).select("line_id", "dump.*").where(is_filled(F.col(OWNER)))
+def _dumps_with(lines: DataFrame, fields: str) -> DataFrame:
+    return with_object(lines, fields).select("line_id", "dump.*").where(is_filled(F.col(OWNER)))
+
+
+def _sections(lines: DataFrame, section: str) -> DataFrame:
+    return _dumps_with(lines, f"{OWNER} STRING, task_data STRUCT<{section}>")
 
 
 def _call_count() -> Column:

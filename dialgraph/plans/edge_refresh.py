@@ -53,10 +53,11 @@ def apply_lines(lines: DataFrame, store: Store, name: str) -> None:
         new_copies = dumps.calls(parsed).where(has_person_peer()).drop("file_name")
 
         def update_edges() -> None:
-            pairs = scratch.save(_touched_pairs(store, new_dumps, new_copies))
-            copies = store.read(COPIES, pairs.toDF(OWNER, PEER)).unionByName(new_copies)
-            edges = build_edges(merge_calls(copies, store.read(DUMPS).unionByName(new_dumps)))
-            changes = _changes(store.read(EDGES, pairs), edges).withColumn("batch", F.lit(name))
+            pairs = _touched_pairs(store, new_dumps, new_copies)
+            copies = scratch.save(store.read(COPIES, pairs.toDF(OWNER, PEER)).union(new_copies))
+            edges = build_edges(merge_calls(copies, store.read(DUMPS).union(new_dumps)))
+            stored = store.read(EDGES, _pairs_of(copies))
+            changes = _changes(stored, edges).withColumn("batch", F.lit(name))
             logged = batch.append(CHANGES, changes)
             batch.upsert(EDGES, logged, delete=F.col("change_type") == "delete")
 
@@ -84,7 +85,10 @@ def _touched_pairs(store: Store, new_dumps: DataFrame, new_copies: DataFrame) ->
         .where(F.col("count") == 1)
         .select(OWNER)
     )
-    copies = store.read(COPIES, no_longer_lone).unionByName(new_copies)
+    return _pairs_of(store.read(COPIES, no_longer_lone).union(new_copies))
+
+
+def _pairs_of(copies: DataFrame) -> DataFrame:
     return symmetric(copies.select(OWNER, PEER).toDF("src", "dst")).distinct()
 
 

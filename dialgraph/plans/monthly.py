@@ -76,4 +76,4 @@ def _parsed(lines: DataFrame, output: str) -> Iterator[DataFrame]:
 
 
 def _merged_calls(parsed: DataFrame) -> DataFrame:
-    return merge_calls(dumps.calls(parsed), dumps.profiles(dumps.with_calls(parsed)), [FILE])
+    return merge_calls(dumps.calls(parsed), within=[FILE])

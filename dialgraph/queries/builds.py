@@ -12,7 +12,7 @@ from dialgraph.sources.workspace import new_folder
 def graph_build_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directed call graph of all dumps, as read back from its published CSV."""
     output = new_folder(spark, "graph")
-    return graph_build.build_graph(_lines(spark, data_dir), output, ["edges"])["edges"]
+    return graph_build.build_graph(inputs.dump_lines(spark, data_dir), output, ["edges"])["edges"]
 
 
 GRAPH_BUILD_EDGES_SQL = f"WITH {sql.DUMP_EDGES} SELECT * EXCLUDE (reporter) FROM edges"
@@ -21,7 +21,7 @@ GRAPH_BUILD_EDGES_SQL = f"WITH {sql.DUMP_EDGES} SELECT * EXCLUDE (reporter) FROM
 def graph_build_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call totals and best profile per number, as read back from the published CSV."""
     output = new_folder(spark, "graph")
-    return graph_build.build_graph(_lines(spark, data_dir), output, ["vertices"])["vertices"]
+    return graph_build.build_graph(inputs.dump_lines(spark, data_dir), output, ["vertices"])["vertices"]
 
 
 GRAPH_BUILD_VERTICES_SQL = f"""
@@ -32,7 +32,7 @@ SELECT * EXCLUDE (dump_id) FROM totals LEFT JOIN best_profiles USING (user_mobil
 
 def monthly_edge_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate call graph for each monthly file."""
-    return monthly.export_edges(_lines(spark, data_dir), new_folder(spark, "monthly-edges"))
+    return monthly.export_edges(inputs.dump_lines(spark, data_dir), new_folder(spark, "monthly-edges"))
 
 
 MONTHLY_EDGE_EXPORT_SQL = f"""
@@ -43,7 +43,7 @@ SELECT * EXCLUDE (reporter) FROM edges
 
 def monthly_vertex_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly file's vertices, with the subscriber's first profile in that file."""
-    return monthly.export_vertices(_lines(spark, data_dir), new_folder(spark, "monthly-vertices"))
+    return monthly.export_vertices(inputs.dump_lines(spark, data_dir), new_folder(spark, "monthly-vertices"))
 
 
 MONTHLY_VERTEX_EXPORT_SQL = f"""
@@ -56,7 +56,7 @@ SELECT * FROM totals LEFT JOIN first_profiles USING (file_name, user_mobile)
 def monthly_subscriber_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dump's profile with its owner's call statistics and places in that monthly file."""
     output = new_folder(spark, "monthly-subscribers")
-    return monthly.export_subscribers(_lines(spark, data_dir), output)
+    return monthly.export_subscribers(inputs.dump_lines(spark, data_dir), output)
 
 
 MONTHLY_SUBSCRIBER_EXPORT_SQL = f"""
@@ -74,7 +74,7 @@ FROM dumps JOIN stats USING (file_name, user_mobile)
 
 def monthly_call_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each monthly file's calls are odd, and how many are usable for the graph."""
-    return monthly.audit_calls(_lines(spark, data_dir))
+    return monthly.audit_calls(inputs.dump_lines(spark, data_dir))
 
 
 MONTHLY_CALL_AUDIT_SQL = f"""
@@ -94,7 +94,7 @@ def dumps_to_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 numbers most exposed to ``overdue_files``, by way of the saved graph."""
     files = read_table(spark, data_dir, "overdue_files")
     store = inputs.new_store(spark, "risk-ranking")
-    return risk_ranking.rank_from_dumps(_lines(spark, data_dir), files, store)
+    return risk_ranking.rank_from_dumps(inputs.dump_lines(spark, data_dir), files, store)
 
 
 DUMPS_TO_RISK_RANKING_SQL = f"""
@@ -107,7 +107,7 @@ FROM exposure QUALIFY exposure_rank <= 200
 def incremental_edge_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly file changes in the stored call graph, as they are applied in turn."""
     store = inputs.new_store(spark, "edge-refresh")
-    return edge_refresh.refresh_from_lines(_lines(spark, data_dir), store)
+    return edge_refresh.refresh_from_lines(inputs.dump_lines(spark, data_dir), store)
 
 
 INCREMENTAL_EDGE_REFRESH_SQL = f"""
@@ -132,7 +132,3 @@ SELECT file_name, src, dst,
 FROM edges FULL JOIN earlier USING (file_name, src, dst)
 WHERE old_sum IS DISTINCT FROM calltime_sum OR old_cnt IS DISTINCT FROM calltime_cnt
 """
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dump_lines")

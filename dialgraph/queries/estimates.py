@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.operators import sketches
-from dialgraph.operators.calls import unique_calls
+from dialgraph.operators.calls import newest_copies
 from dialgraph.queries import inputs
 from dialgraph.sources.tables import read_table
 from dialgraph.sources.workspace import materialize
@@ -17,7 +17,7 @@ def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of call duration per place and direction."""
-    return sketches.duration_quantiles(unique_calls(read_table(spark, data_dir, "call_records")))
+    return sketches.duration_quantiles(newest_copies(read_table(spark, data_dir, "call_records")))
 
 
 def approx_frequent_peers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.operators import dump_audits, dumps
 from dialgraph.plans.ingest import quarantine
+from dialgraph.queries import inputs
 from dialgraph.queries import sql_parts as sql
-from dialgraph.sources.tables import read_table
 from dialgraph.sources.workspace import new_folder
 
 
@@ -41,7 +41,7 @@ FROM parsed WHERE NOT blank AND reason IS NOT NULL
 
 def parse_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscriber profile of every readable dump."""
-    return dumps.read_profiles(_lines(spark, data_dir))
+    return dumps.read_profiles(inputs.dump_lines(spark, data_dir))
 
 
 PARSE_PROFILES_SQL = f"""
@@ -64,7 +64,7 @@ SELECT dump_id AS line_id, * EXCLUDE (file_name, dump_id) FROM raw_calls
 
 def flatten_sms(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per message and dump, with all its fields."""
-    return dumps.messages(_lines(spark, data_dir))
+    return dumps.messages(inputs.dump_lines(spark, data_dir))
 
 
 FLATTEN_SMS_SQL = f"""
@@ -86,7 +86,7 @@ FROM messages
 
 def account_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dump's account attributes as rows of name and value."""
-    return dumps.account_attributes(_lines(spark, data_dir))
+    return dumps.account_attributes(inputs.dump_lines(spark, data_dir))
 
 
 ACCOUNT_ATTRIBUTES_SQL = f"""
@@ -112,7 +112,7 @@ FROM dumps GROUP BY user_mobile
 
 def channel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dumps per channel, with those that lack a channel key set apart as incomplete."""
-    return dump_audits.channel_audit(_lines(spark, data_dir))
+    return dump_audits.channel_audit(inputs.dump_lines(spark, data_dir))
 
 
 CHANNEL_AUDIT_SQL = f"""
@@ -126,7 +126,7 @@ FROM parsed WHERE doc IS NOT NULL GROUP BY ALL
 
 def structure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dumps per fingerprint of their section names, which shows those of another shape."""
-    return dump_audits.structure_audit(_lines(spark, data_dir))
+    return dump_audits.structure_audit(inputs.dump_lines(spark, data_dir))
 
 
 STRUCTURE_AUDIT_SQL = f"""
@@ -141,7 +141,7 @@ FROM parsed WHERE doc IS NOT NULL GROUP BY ALL
 
 def discover_dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path and type in the raw dumps, which shows unknown and mixed fields."""
-    return dump_audits.discover_schema(_lines(spark, data_dir))
+    return dump_audits.discover_schema(inputs.dump_lines(spark, data_dir))
 
 
 DISCOVER_DUMP_SCHEMA_SQL = rf"""
@@ -156,9 +156,5 @@ WHERE node.fullkey <> '$' GROUP BY ALL
 """
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dump_lines")
-
-
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dumps.parse_dumps(_lines(spark, data_dir))
+    return dumps.parse_dumps(inputs.dump_lines(spark, data_dir))

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.operators import calls, graph, watchlist
 from dialgraph.sources.store import Store
-from dialgraph.sources.tables import read_table
+from dialgraph.sources.tables import read_spread, read_table
 from dialgraph.sources.workspace import new_folder
 
 
+def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``dump_lines``, ready to be parsed on all cores."""
+    return read_spread(spark, data_dir, "dump_lines")
+
+
 def merged_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """``call_records`` with each owner's dumps merged."""
     return calls.merge_calls(read_table(spark, data_dir, "call_records"))

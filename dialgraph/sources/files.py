@@ -26,7 +26,8 @@ class Files:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self, path: str) -> int:
-        return self._fs.getFileStatus(self._path(path)).getLen()
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))

@@ -63,10 +63,14 @@ class Store:
 
         For a table with a key, those columns must be part of the key.
         """
-        rows = self._scan(table, list(self._folders.get(table.name, {})))
+        folders = list(self._folders.get(table.name, {}))
+        rows = self._scan(table, folders)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
-        return _current(rows, table).drop("_version", "_deleted") if table.key else rows
+        if not table.key:
+            return rows
+        latest = _latest(rows, table) if len(folders) > 1 else rows
+        return latest.where("NOT _deleted").drop("_version", "_deleted")
 
     def history(self, table: Table) -> DataFrame:
         """The current rows together with some they replaced; unlike ``read``, a plain scan."""
@@ -159,15 +163,12 @@ class Batch:
             return
         rows = self._store._scan(table, names[start:])
         if table.key:
+            rows = _latest(rows, table)
             # A deletion has to stay for as long as an older folder may hold its key.
-            rows = _latest(rows, table) if start else _current(rows, table)
+            rows = rows if start else rows.where("NOT _deleted")
         self.folders[table.name] = dict(zip(names[:start], sizes[:start]))
         self._write(table, rows)
 
 
 def _latest(rows: DataFrame, table: Table) -> DataFrame:
     return best_row(rows, table.key, [F.desc("_version")])
-
-
-def _current(rows: DataFrame, table: Table) -> DataFrame:
-    return _latest(rows, table).where(~F.col("_deleted"))

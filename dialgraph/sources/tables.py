@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialgraph import schemas
+from dialgraph.sources.files import Files
 
 # Each table is the file or folder ``<name>.parquet``.
 TABLES = {
@@ -20,12 +21,24 @@ TABLES = {
     "overdue_files": schemas.WATCHLIST_FILES,
 }
 
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``TABLES`` with its declared schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for costly work per row, on a table whose first column is unique.
+
+    A table too small to give every core a split is dealt out among them; a larger one is not moved.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = Files(spark, data_dir).size(f"{data_dir}/{name}.parquet")
+    return table.repartition(cores, table.columns[0]) if size < cores * _SMALLEST_SPLIT else table
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
