@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialgraph.functions.strict_json import object_variant
 from dialgraph.operators.dumps import with_object
 
 JSON_TYPES = {
@@ -47,6 +48,17 @@ def structure_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def inferred_schemas(lines: DataFrame) -> DataFrame:
+    """Per file: its objects and the one schema that Spark infers from all of them.
+
+    A field of mixed type shows as VARIANT. Comparing files shows when a carrier changed its format.
+    """
+    objects = lines.select("file_name", F.explode(F.array(object_variant(F.col("line")))))
+    return objects.groupBy("file_name").agg(
+        F.count("col").alias("object_cnt"), F.schema_of_variant_agg("col").alias("inferred_schema")
+    )
+
+
 def discover_schema(lines: DataFrame) -> DataFrame:
     """Count values, and lines that have one, per field path and JSON type, at any depth.
 

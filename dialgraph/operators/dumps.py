@@ -4,6 +4,8 @@ Raw lines have the columns ``line_id``, ``file_name`` and ``line``. A dump is a
 one JSON object with a non-empty owner; its ``line_id`` serves as its ``dump_id``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,7 +151,7 @@ def account_attributes(lines: DataFrame) -> DataFrame:
     )
 
 
-def accounts(lines: DataFrame, fields: list[str]) -> DataFrame:
+def accounts(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per dump that has an account section, with a column for each named attribute."""
     account = F.col("task_data.account_info")
     return (

@@ -26,6 +26,21 @@ def vertex_totals(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def calling_totals(edges: DataFrame) -> DataFrame:
+    """Outgoing seconds and calls of every number that called another."""
+    return _totals_by(edges, F.col("src")).toDF(OWNER, "callingtime_sum", "calling_cnt")
+
+
+def called_totals(edges: DataFrame) -> DataFrame:
+    """Incoming seconds and calls of every number that was called."""
+    return _totals_by(edges, F.col("dst")).toDF(OWNER, "calledtime_sum", "called_cnt")
+
+
+def call_totals(edges: DataFrame) -> DataFrame:
+    """Seconds and calls of every number, in both directions together."""
+    return vertex_totals(edges).select(OWNER, "calltime_sum", "call_cnt")
+
+
 def build_vertices(edges: DataFrame, profiles: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per number with an edge, joined to merged profiles, one per owner."""
     return (
@@ -79,3 +94,7 @@ def graph_problems(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return numbers.select(
         OWNER, problem.alias("problem"), "vertex_cnt", "edge_seconds", "edge_calls"
     ).where(F.col("problem").isNotNull())
+
+
+def _totals_by(edges: DataFrame, end: Column) -> DataFrame:
+    return edges.groupBy(end).sum("calltime_sum", "calltime_cnt")

@@ -1,11 +1,11 @@
-"""Data-quality queries on ``call_records``."""
+"""Data-quality queries, most of them on ``call_records``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.operators import call_audits, edges
 from dialgraph.queries import inputs
 from dialgraph.queries import sql_parts as sql
-from dialgraph.sources.tables import read_table, register_views
+from dialgraph.sources.tables import TABLES, read_table, register_views, table_counts
 from dialgraph.sources.workspace import materialize
 
 
@@ -65,6 +65,18 @@ FROM counts UNPIVOT (cnt FOR rule_name IN (self_call, odd_prefix, odd_length, od
 """
 
 
+def mobile_number_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix and length of the peer of every call with a mobile number."""
+    return call_audits.number_shapes(inputs.merged_calls(spark, data_dir), mobile_only=True)
+
+
+MOBILE_NUMBER_SHAPES_SQL = f"""
+WITH {sql.MERGED_CALLS}
+SELECT left(call_other_number, 3) AS otherphone_3, 11 AS len
+FROM merged WHERE NOT {sql.IS_ODD_PREFIX} AND NOT {sql.IS_ODD_LENGTH}
+"""
+
+
 def prefix_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per three-character prefix among peers of mobile length.
 
@@ -160,3 +172,13 @@ WHERE a.call_type_name = '主叫' AND a.call_other_number <> a.user_mobile
 QUALIFY row_number() OVER (PARTITION BY src, dst, a.call_start_time
                            ORDER BY abs(clock_gap), clock_gap) = 1
 """
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each table, to check a delivery against its sender's counts."""
+    return table_counts(**{name: read_table(spark, data_dir, name) for name in TABLES})
+
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_cnt FROM {name}" for name in TABLES
+)

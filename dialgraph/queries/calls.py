@@ -79,6 +79,17 @@ SELECT dump_id, call_pos, src, dst, reporter, call_start_time, call_time FROM or
 """
 
 
+def edge_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds and calls per edge as each end reports them, before one report is chosen."""
+    return edges.edge_reports(inputs.merged_calls(spark, data_dir))
+
+
+EDGE_REPORTS_SQL = f"""
+WITH {sql.MERGED_CALLS}, {sql.edges()}
+SELECT src, dst, reporter, calltime_sum, calltime_cnt FROM reports
+"""
+
+
 def reconciled_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who called whom, how often and how long, with one report where both ends have one."""
     return edges.build_edges(inputs.merged_calls(spark, data_dir))
@@ -151,6 +162,14 @@ WHERE number_class <> 'mobile' GROUP BY ALL
 """
 
 
+def mobile_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages exchanged with numbers of mobile length."""
+    return owners.mobile_messages(read_table(spark, data_dir, "sms_records"))
+
+
+MOBILE_MESSAGES_SQL = "SELECT * FROM sms_records WHERE length(msg_other_num) = 11"
+
+
 def sms_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's messages with numbers of mobile length, and those numbers' count."""
     return owners.sms_summary(read_table(spark, data_dir, "sms_records"))

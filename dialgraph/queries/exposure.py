@@ -26,6 +26,18 @@ FROM flagged GROUP BY src
 """
 
 
+def top_exposed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 numbers with most overdue neighbours, and how much they talk per neighbour."""
+    return exposure.top_exposed(exposure.exposure(*_graph(spark, data_dir)))
+
+
+TOP_EXPOSED_SQL = f"""
+WITH {sql.LINKS}, {sql.OVERDUE}, {sql.EXPOSURE}
+SELECT row_number() OVER (ORDER BY over_num DESC, user_mobile) AS exposure_rank, *
+FROM exposure QUALIFY exposure_rank <= 200
+"""
+
+
 def exposed_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100,000 numbers with most overdue neighbours, the last ten of them marked."""
     return exposure.exposed_cohort(exposure.exposure(*_graph(spark, data_dir)))

@@ -36,6 +36,16 @@ FROM call_edges GROUP BY 1, 2
 """
 
 
+def symmetric_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of neighbours from both ends: the form in which graph jobs take the graph."""
+    return inputs.contact_links(spark, data_dir)
+
+
+SYMMETRIC_LINKS_SQL = f"""
+WITH {sql.LINKS} SELECT src, dst, seconds AS calltime_sum, calls AS calltime_cnt FROM links
+"""
+
+
 def adjacency_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number with its full list of neighbours."""
     return graph.adjacency(inputs.contact_links(spark, data_dir))
@@ -50,6 +60,11 @@ FROM links GROUP BY src
 """
 
 
+def adjacency_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All neighbours of every number, with a hub's list spread over rows of bounded size."""
+    return graph.adjacency_pages(inputs.contact_links(spark, data_dir))
+
+
 def linear_transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-walk weights in plain proportion to the number of calls."""
     return graph.transition_weights(inputs.contact_links(spark, data_dir), "linear")

@@ -1,5 +1,7 @@
 """Queries on the raw lines in ``dump_lines``: parsing, quarantine and audits of shape."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.operators import dump_audits, dumps
@@ -97,6 +99,22 @@ FROM dumps
 """
 
 
+def account_table(
+    spark: SparkSession, data_dir: str, fields: Sequence[str] = ("balance", "plan_name", "status")
+) -> DataFrame:
+    """One row per dump with an account section, with the chosen attributes as columns."""
+    return dumps.accounts(inputs.dump_lines(spark, data_dir), fields)
+
+
+ACCOUNT_TABLE_SQL = f"""
+WITH {sql.DUMPS}
+SELECT line_id, user_mobile, account ->> 'balance' AS balance,
+       account ->> 'plan_name' AS plan_name, account ->> 'status' AS status
+FROM (SELECT *, json_extract(doc, '$.task_data.account_info') AS account FROM dumps)
+WHERE json_type(account) = 'OBJECT'
+"""
+
+
 def dump_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call records and dumps per subscriber, which shows heavy and repeated submitters."""
     return dumps.dump_volume(_parsed(spark, data_dir))
@@ -156,5 +174,10 @@ WHERE node.fullkey <> '$' GROUP BY ALL
 """
 
 
+def inferred_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schema inferred from each monthly file, which shows when the format drifts."""
+    return dump_audits.inferred_schemas(inputs.dump_lines(spark, data_dir))
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.parse_dumps(inputs.dump_lines(spark, data_dir))
