@@ -16,12 +16,16 @@ from dialgraph.operators.watchlist import flag_listed
 from dialgraph.schemas import OWNER
 from dialgraph.sources.workspace import materialize
 
+# The part of its own vector that a number keeps at each step, so that two numbers who call only
+# each other come to agree and do not just swap.
+_STAY = 0.25
+
 
 def embed_numbers(
     links: DataFrame,
     watchlist: DataFrame,
     dimensions: int = 32,
-    steps: int = 3,
+    steps: int = 5,
     hub_degree: int = HUB_DEGREE,
 ) -> DataFrame:
     """Per number: a unit-length ``embedding``, ``is_overdue`` and a ``lookalike_score``.
@@ -35,8 +39,9 @@ def embed_numbers(
         )
         vectors = network.links.where("src = dst").select("src", signs).toDF(OWNER, "vector")
         for _ in range(steps):
-            vectors = _unit_length(_spread(network, vectors, dimensions))
-        numbers = network.scratch.save(flag_listed(vectors, watchlist, OWNER, "is_overdue"))
+            vectors = _spread(network, vectors, dimensions)
+        numbers = flag_listed(_unit_length(vectors), watchlist, OWNER, "is_overdue")
+        numbers = network.scratch.save(numbers)
 
         # Similarities are linear, so the overdue vectors around a number can be summed first.
         overdue_around = numbers.where("is_overdue").select(OWNER, "vector")
@@ -74,15 +79,15 @@ def most_similar(embedded: DataFrame, number: str, k: int = 20) -> DataFrame:
 
 
 def _balanced(links: DataFrame) -> DataFrame:
-    """Links and a loop per number, each divided by the root of both ends' total strength.
+    """The links of a lazy walk, each divided by the root of both ends' total strength.
 
     That keeps a hub from making all its contacts look alike.
     """
     ties = links.select("src", "dst", tie_strength().alias("strength"))
-    totals = ties.groupBy("src").agg((F.sum("strength") + 1).alias("total"))
+    totals = ties.groupBy("src").agg(F.sum("strength").alias("total"))
     sized = lookup(lookup(ties, totals, "src"), totals.toDF("dst", "dst_total"), "dst")
-    weight = F.col("strength") / F.sqrt(F.col("total") * F.col("dst_total"))
-    loops = totals.select("src", F.col("src").alias("dst"), 1 / F.col("total"))
+    weight = (1 - _STAY) * F.col("strength") / F.sqrt(F.col("total") * F.col("dst_total"))
+    loops = totals.select("src", F.col("src").alias("dst"), F.lit(_STAY))
     return sized.select("src", "dst", weight.alias("weight")).union(loops)
 
 

@@ -62,6 +62,7 @@ def _clustered(usage: DataFrame, k: int, seed: int) -> DataFrame:
     points = usage.withColumn("raw", array_to_vector(raw))
     steps = [
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        KMeans(k=k, seed=seed, predictionCol="segment", tol=0.02),
+        # The default solver fails where there are fewer distinct points than clusters.
+        KMeans(k=k, seed=seed, predictionCol="segment", tol=0.02, solver="row"),
     ]
     return Pipeline(stages=steps).fit(points).transform(points).select(*usage.columns, "segment")

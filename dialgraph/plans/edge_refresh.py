@@ -6,7 +6,6 @@ calls are kept, and the pairs of numbers that a batch touches are worked out afr
 """
 
 from collections.abc import Callable, Iterable
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from dialgraph.plans.ingest import REJECTS
 from dialgraph.schemas import OWNER, PEER
 from dialgraph.session import together
 from dialgraph.sources.store import Store, Table
-from dialgraph.sources.text_files import read_lines
+from dialgraph.sources.text_files import file_patterns, read_lines
 from dialgraph.sources.workspace import Scratch
 
 EDGES = Table("edges", schemas.EDGES, key=("src", "dst"))
@@ -40,9 +39,12 @@ def refresh_from_lines(lines: DataFrame, store: Store) -> DataFrame:
 
 
 def refresh_from_files(dump_files: str, store: Store) -> DataFrame:
-    """Apply each file of a glob that is not applied yet, known by its path; return the change log."""
-    paths = [unquote(url) for url in store.spark.read.text(dump_files).inputFiles()]
-    return _refresh(store, paths, lambda path: read_lines(store.spark, path, store.version))
+    """Apply each file of a glob that is not applied yet; return the change log.
+
+    Files are known by their names, so the archive may move, but no two may have the same name.
+    """
+    paths = file_patterns(store.spark, dump_files)
+    return _refresh(store, paths, lambda name: read_lines(store.spark, paths[name], store.version))
 
 
 def apply_lines(lines: DataFrame, store: Store, name: str) -> None:

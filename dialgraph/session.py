@@ -8,11 +8,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark judges skew by compressed bytes, and the rows of one hot number compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
 
-def get_session(app_name: str = "dialgraph", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session without the web page. Master, memory and partitions come from the launcher."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return builder.config(map=settings or {}).getOrCreate()
+
+def get_session(name: str = "dialgraph", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session for these jobs. Master, memory and partitions are left to the launcher."""
+    chosen = DEFAULT_SETTINGS | (settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
 @contextmanager

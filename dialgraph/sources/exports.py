@@ -21,6 +21,9 @@ _WRITE_OPTIONS = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # A row that starts with the comment character gets quotes. This keeps a leading U+FEFF from
+    # being read back as a byte order mark.
+    "comment": "\ufeff",
 }
 
 

@@ -1,5 +1,8 @@
 """Text files as numbered lines, and whole files as rows."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +33,15 @@ def read_lines(spark: SparkSession, path: str, first_file: int = 0) -> DataFrame
     return _numbered(_located(raw).join(F.broadcast(bases), "file_path"), F.col("base"))
 
 
+def file_patterns(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files of a folder or glob by name, each with a glob that matches that file alone."""
+    paths = [unquote(url) for url in spark.read.text(path).inputFiles()]
+    patterns = {file.rpartition("/")[2]: re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in paths}
+    if len(patterns) < len(paths):
+        raise ValueError(f"several files in {path} have the same name")
+    return patterns
+
+
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of text files as they arrive; ``number_batch`` completes each micro-batch."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dialgraph.session import configured
+from dialgraph.sources.files import Files
 from dialgraph.sources.store import Store
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -29,6 +30,9 @@ def start(
     With ``every``, such as ``"1 minute"``, the job keeps polling. Otherwise it takes what has
     arrived and stops.
     """
+    spark, checkpoint = stream.sparkSession, f"{root}/checkpoint"
+    if Store(spark, root).version and not Files(spark, root).exists(checkpoint):
+        raise RuntimeError(f"{root} has tables but no checkpoint, so input would be repeated")
     store: Store | None = None
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
@@ -38,21 +42,18 @@ def start(
         if store.last_batch == name:
             # Stopped between the store's commit and Spark's: only Spark's state has to catch up.
             rows.write.format("noop").mode("append").save()
-        elif store.version != batch_id:
-            raise RuntimeError(f"the checkpoint in {root} does not belong to the tables there")
-        else:
-            # Stateful streams switch adaptive execution off; the batch's own joins need it.
-            with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                apply(rows, store, name)
+            return
+        # Stateful streams switch adaptive execution off; the batch's own joins need it.
+        with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            apply(rows, store, name)
 
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{root}/checkpoint")
+        .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # State that never expires belongs on disk, unless the session asks for something else.
-    spark = stream.sparkSession
     with configured(spark, {_STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, _ROCKSDB)}):
         return writer.start()
 
