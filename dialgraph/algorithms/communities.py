@@ -19,7 +19,8 @@ def communities(pairs: DataFrame, watchlist: DataFrame, min_gain: float = 0.02)
         F.count("*").alias("community_size"),
         (F.count_if("is_overdue") / F.count("*")).alias("overdue_share"),
     )
-    return lookup(members, groups, "group", "inner").drop("group").withColumnRenamed("member", OWNER)
+    described = lookup(members, groups, "group", "inner")
+    return described.drop("group").withColumnRenamed("member", OWNER)
 
 
 def community_members(pairs: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -71,7 +72,7 @@ def _choices(pairs: DataFrame, total_volume: float) -> DataFrame:
 
 
 def _modularity(total_volume: float) -> Column:
-    """Aggregate over ``_choices``, summed as decimals so that the order of the rows is irrelevant."""
+    """Aggregate over ``_choices``, in decimals so that the order of rows cannot matter."""
     term = F.col("inside") / total_volume - (F.col("volume") / total_volume) ** 2
     return F.zeroifnull(F.sum(term.cast("decimal(20, 18)"))).cast("double")
 

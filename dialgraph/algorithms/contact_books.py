@@ -64,11 +64,12 @@ def _candidates(contacts: DataFrame, min_jaccard: float, min_shared: int) -> Dat
     entries = lookup(contacts.where(F.col("books") > 1), tiers, [OWNER, "books"], "inner")
     entries = entries.select(PEER, OWNER, "size", "rest")
     larger = entries.toDF(PEER, "larger", "larger_size", "larger_rest")
-    smaller = entries.where(can_reach("rest", 2 * F.col("size"))).withColumnRenamed(OWNER, "smaller")
+    # The smaller book needs the greater overlap for its size, so it has fewer entries still.
+    smaller = entries.where(can_reach("rest", 2 * F.col("size")))
     both_sizes = F.col("size") + F.col("larger_size")
     in_order = F.struct("size", "smaller") < F.struct("larger_size", "larger")
     return (
-        lookup(larger, smaller, PEER, "inner")
+        lookup(larger, smaller.withColumnRenamed(OWNER, "smaller"), PEER, "inner")
         .where(in_order & can_reach("rest", both_sizes) & can_reach("larger_rest", both_sizes))
         .select("smaller", "larger", both_sizes.alias("both_sizes"))
         .distinct()

@@ -20,7 +20,10 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
     numbers = degrees(symmetric(pairs))
     sized = lookup(pairs, numbers.toDF("src", "src_degree"), "src", "inner")
     sized = lookup(sized, numbers.toDF("dst", "dst_degree"), "dst", "inner")
-    ends = [F.struct(F.col(f"{e}_degree").alias("degree"), F.col(e).alias(OWNER)) for e in pairs.columns]
+    ends = [
+        F.struct(F.col(f"{end}_degree").alias("degree"), F.col(end).alias(OWNER))
+        for end in ("src", "dst")
+    ]
     upward = sized.groupBy(F.least(*ends)[OWNER].alias("low")).agg(
         F.collect_list(F.greatest(*ends)[OWNER]).alias("above_low")
     )

@@ -109,7 +109,8 @@ def load_subscribers(spark, vertices: str) -> DataFrame:
 @command
 def load_watchlist(spark, watchlist: str, output: str) -> DataFrame:
     """Turn uploaded JSON files into a table of distinct overdue numbers."""
-    return table_counts(watchlist=overdue.load_watchlist(read_whole_files(spark, watchlist), output))
+    numbers = overdue.load_watchlist(read_whole_files(spark, watchlist), output)
+    return table_counts(watchlist=numbers)
 
 
 @command

@@ -24,6 +24,9 @@ NUMBER_CLASSES = {
     "short": "[0-9]{3,6}",
 }
 
+# What may stand before a mobile number: the country code, or a carrier's 125 routing prefix.
+_SPELLED_MOBILE = r"(?U)\A\s*(?:\+86|0086|125[0-9]{2,3})?(1[0-9]{10})\s*\z"
+
 
 @dataclass(frozen=True)
 class MobileRule:
@@ -72,6 +75,18 @@ def known_address(address: Column) -> Column:
     return F.coalesce(address, F.lit(UNKNOWN))
 
 
+def plain_number(number: Column) -> Column:
+    """A mobile number without padding, full-width digits, country code or routing prefix.
+
+    Any other text is returned as it is.
+    """
+    narrow = F.translate(number, "０１２３４５６７８９＋", "0123456789+")
+    mobile = F.regexp_extract(narrow, _SPELLED_MOBILE, 1)
+    # Every other spelling takes more bytes than the plain one, so most numbers skip the pattern.
+    may_differ = F.octet_length(number) > MOBILE.length
+    return F.when(may_differ & (mobile != ""), mobile).otherwise(number)
+
+
 def number_class(number: Column) -> Column:
     """The key of ``NUMBER_CLASSES`` that applies to a number, or ``other``."""
     text = F.coalesce(number, F.lit(""))

@@ -37,7 +37,10 @@ PATTERNS = {
 
 # Were habits Gaussian, one subscriber in a million would lie beyond this distance.
 UNUSUAL_DISTANCE = 7.0
+# The standard deviations along a pattern from which an unusual subscriber is named after it.
+PATTERN_SCORE = 3.0
 
+_CALLS_FOR_HALF_EVIDENCE = 15
 _FIT_DISTANCE = 5.0
 _REFITS = 2
 # No habit is taken to vary less than this, which keeps the covariance invertible.
@@ -71,27 +74,27 @@ def unusual_callers(calls: DataFrame, messages: DataFrame) -> DataFrame:
     """Score every owner by distance from normal and by likeness to each of the ``PATTERNS``.
 
     ``main_reason`` is the feature that departs most. ``pattern`` is null for ordinary subscribers,
-    and ``other`` for unusual ones who resemble neither pattern.
+    and ``other`` for unusual ones who resemble neither pattern. Scores are discounted for owners
+    with few calls, whose habits look extreme by chance.
     """
     owners = materialize(behaviour(calls, messages), "behaviour")
     normal = learn_normal(owners)
-    likeness = {
-        f"{pattern}_score": sum(sign * normal.deviation(name) for name, sign in signs.items())
-        / len(signs) ** 0.5
-        for pattern, signs in PATTERNS.items()
-    }
+    evidence = F.sqrt(F.col("call_cnt") / (F.col("call_cnt") + _CALLS_FOR_HALF_EVIDENCE))
+    scores = {"anomaly_score": evidence * normal.distance()}
+    for pattern, signs in PATTERNS.items():
+        along = sum(sign * normal.deviation(name) for name, sign in signs.items())
+        scores[f"{pattern}_score"] = evidence * along / len(signs) ** 0.5
     departures = {name: F.abs(normal.deviation(name)) for name in FEATURES}
     patterns = {pattern: F.col(f"{pattern}_score") for pattern in PATTERNS}
     unusual = F.col("anomaly_score") > UNUSUAL_DISTANCE
-    return owners.withColumns({"anomaly_score": normal.distance(), **likeness}).select(
+    return owners.withColumns(scores).select(
         OWNER,
         "call_cnt",
         "peer_cnt",
         "sms_cnt",
-        "anomaly_score",
-        *likeness,
+        *scores,
         unusual.alias("is_unusual"),
-        F.when(unusual, _greatest({**patterns, "other": F.lit(3.0)})).alias("pattern"),
+        F.when(unusual, _greatest({**patterns, "other": F.lit(PATTERN_SCORE)})).alias("pattern"),
         _greatest(departures).alias("main_reason"),
     )
 
@@ -136,5 +139,7 @@ def learn_normal(owners: DataFrame) -> NormalBehaviour:
 
 
 def _greatest(values: dict[str, Column]) -> Column:
-    named = [F.struct(value.alias("value"), F.lit(key).alias("key")) for key, value in values.items()]
-    return F.greatest(*named)["key"]
+    """The key of the greatest value."""
+    candidates = F.array(*values.values())
+    position = F.array_position(candidates, F.array_max(candidates))
+    return F.lit(list(values))[position - 1]

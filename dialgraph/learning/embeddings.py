@@ -1,11 +1,11 @@
 """A vector for each number, close to the vectors of numbers that move in the same circles.
 
 Every number starts from random signs, which are then averaged over ever wider neighbourhoods. This
-is a random projection of the walk probabilities that DeepWalk factorises (Chen et al., "Fast and
-accurate network embeddings via very sparse random projection", 2019), and needs only joins and sums.
+is a random projection of the walk probabilities that DeepWalk factorises, made of joins and sums
+(Chen et al., "Fast and accurate network embeddings via very sparse random projection", 2019).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph.algorithms.network import HUB_DEGREE, Network, laid_out

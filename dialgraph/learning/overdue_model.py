@@ -100,7 +100,7 @@ def _features(calls: DataFrame, watchlist: DataFrame, scratch: Scratch) -> DataF
 
 
 def _contact_features(totals: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per number and hidden fold: listed contacts, their share, and that among contacts' contacts."""
+    """Per number and hidden fold: listed contacts, their share, and the share one step on."""
     ties = totals.where(has_person_peer(STRICT_MOBILE)).select(OWNER, PEER, "calls")
     links = (
         symmetric(ties.toDF("src", "dst", "calls"))
@@ -141,7 +141,7 @@ def _fit(features: DataFrame, fold: int, output: str) -> LogisticRegressionModel
     blank = F.array_repeat(F.lit(0.0), len(HABITS) + 3)
     prior = features.sparkSession.range(2, numPartitions=1).select("id", blank, F.lit(1e-3))
     training = examples.union(prior).toDF("label", "features", "weight")
-    learner = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50)
+    learner = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4)
     model = learner.fit(training.withColumn("features", array_to_vector(F.col("features"))))
     model.save(_model_path(output, fold))
     return model

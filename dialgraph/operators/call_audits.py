@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph.functions.phone import MOBILE, is_incoming, is_odd_type, is_outgoing
@@ -39,14 +39,17 @@ def odd_number_calls(merged: DataFrame) -> DataFrame:
     ).where("odd_prefix OR odd_length")
 
 
+def odd_type_calls(merged: DataFrame) -> DataFrame:
+    """The calls that are marked neither outgoing nor incoming."""
+    return merged.where(anomalies()["odd_type"])
+
+
 def odd_call_types(merged: DataFrame) -> DataFrame:
-    """Calls and owners per unexpected call type, null being one, and the number of such types."""
+    """One row per unexpected call type, null being one, with its calls and their owners."""
     return (
-        merged.where(anomalies()["odd_type"])
+        odd_type_calls(merged)
         .groupBy("call_type_name")
         .agg(F.count("*").alias("call_cnt"), F.count_distinct(OWNER).alias("owner_cnt"))
-        # By now there is one row per label.
-        .withColumn("n_types", F.count("*").over(Window.partitionBy()))
     )
 
 
@@ -91,12 +94,13 @@ def number_shapes(merged: DataFrame, mobile_only: bool = False) -> DataFrame:
 
 def prefix_histogram(merged: DataFrame) -> DataFrame:
     """Calls per three-character prefix among peers of mobile length, in prefix order."""
-    return (
-        number_shapes(merged)
-        .where(F.col("len") == MOBILE.length)
-        .groupBy("otherphone_3", "len")
-        .agg(F.count("*").alias("cnt"))
-        .orderBy("otherphone_3")
+    return merged.sparkSession.sql(
+        """
+        SELECT otherphone_3, len, count(*) AS cnt FROM {shapes} WHERE len = {length}
+        GROUP BY otherphone_3, len ORDER BY otherphone_3
+        """,
+        shapes=number_shapes(merged),
+        length=MOBILE.length,
     )
 
 
@@ -134,16 +138,15 @@ def pair_trace(merged: DataFrame, pair: tuple[str, str] | None = None) -> DataFr
 def conflicting_copies(calls: DataFrame) -> DataFrame:
     """The unmerged calls whose copies differ in duration, address or type; null is a value."""
     details = ("call_time", "call_address", "call_type_name")
-    copies = calls.select(*CALL_KEY, "dump_id", "call_pos", *details)
-    # Distinct counts multiply the rows, so they are taken only over the calls in conflict.
-    version = F.xxhash64(*details, *(F.col(name).isNull() for name in details))
-    in_conflict = (
-        copies.groupBy(*CALL_KEY)
-        .agg((F.min(version) != F.max(version)).alias("differ"))
+    copies = calls.withColumn("call", _digest(CALL_KEY))
+    # Distinct counts multiply the rows, so a narrow first pass finds the few calls that need them.
+    suspects = (
+        copies.groupBy("call")
+        .agg((F.min(_digest(details)) != F.max(_digest(details))).alias("differ"))
         .where("differ")
     )
     return (
-        lookup(copies, in_conflict, CALL_KEY, "left_semi")
+        lookup(copies, suspects, "call", "left_semi")
         .groupBy(*CALL_KEY)
         .agg(
             F.count_distinct("dump_id", "call_pos").alias("copy_cnt"),
@@ -153,6 +156,7 @@ def conflicting_copies(calls: DataFrame) -> DataFrame:
             F.count_distinct(F.struct("call_address")).alias("address_cnt"),
             F.count_distinct(F.struct("call_type_name")).alias("type_cnt"),
         )
+        .where("min_call_time < max_call_time OR address_cnt > 1 OR type_cnt > 1")
     )
 
 
@@ -202,6 +206,11 @@ def mirror_matches(calls: DataFrame, tolerance: int = 5) -> DataFrame:
     )
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    """A 64-bit hash that also depends on which columns are null, as ``xxhash64`` alone does not."""
+    return F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
+
+
 def _busiest_mutual_pair(merged: DataFrame) -> DataFrame:
     return (
         merged.where(F.col(PEER) != F.col(OWNER))

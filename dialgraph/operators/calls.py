@@ -9,10 +9,10 @@ are spread by call instead, with the copies of a call combined before the shuffl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from dialgraph.functions.phone import MOBILE, MobileRule, is_outgoing
+from dialgraph.functions.phone import MOBILE, MobileRule, is_outgoing, plain_number
 from dialgraph.operators.keyed import best_row
 from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
 
@@ -31,37 +31,43 @@ def merge_calls(
     """Merge each owner's dumps, so that a call reported in several of them counts once.
 
     An owner with a single dump has nothing to merge and keeps every position of that dump, even
-    two that describe the same call. ``dumps`` lists, by owner and ``dump_id``, dumps that count
-    even if ``calls`` has no row of them.
+    two that describe the same call. ``dumps`` lists all dumps by owner and ``dump_id``, with their
+    ``record_cnt``. It spares a pass over the calls and lets dumps without calls count too.
     """
     owner = [OWNER, *within]
-    known = calls.select(*owner, "dump_id")
-    if dumps is not None:
-        known = known.union(dumps.select(*known.columns))
-    owners = _owner_sizes(known, owner, (F.min("dump_id") == F.max("dump_id")).alias("lone"))
+    rows = F.count("*") if dumps is None else F.sum("record_cnt")
+    owners = _by_owner(calls if dumps is None else dumps, owner).agg(
+        rows.alias("rows"), (F.min("dump_id") == F.max("dump_id")).alias("lone")
+    )
     ordinary, heavy = _split(calls, owners, owner, heavy_rows)
     may_repeat = owners.where(F.col("lone") & (F.col("rows") > 1)).drop("rows")
+    ordinary = ordinary.join(may_repeat.hint("shuffle_hash"), owner, "left")
 
     def merged(marked: DataFrame) -> DataFrame:
         positioned = marked.withColumn("kept_pos", F.when(F.col("lone"), F.col("call_pos")))
         return newest_copies(positioned, [*within, "kept_pos"]).select(*calls.columns)
 
-    return merged(ordinary.join(may_repeat.hint("shuffle_hash"), owner, "left")).union(merged(heavy))
+    return merged(ordinary).union(merged(heavy))
 
 
 def unique_calls(calls: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Like ``merge_calls``, but repeats are removed even inside an owner's only dump."""
-    ordinary, heavy = _split(calls, _owner_sizes(calls, [OWNER]), [OWNER], heavy_rows)
-    together = newest_copies(ordinary.repartition(OWNER))
-    return together.unionByName(newest_copies(heavy.drop("rows"))).select(*calls.columns)
+    owners = _by_owner(calls, [OWNER]).agg(F.count("*").alias("rows"))
+    ordinary, heavy = _split(calls, owners, [OWNER], heavy_rows)
+    return newest_copies(ordinary.repartition(OWNER)).unionByName(newest_copies(heavy))
 
 
 def newest_copies(calls: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The rows of ``unique_calls`` in one pass, for when nothing is totalled per owner afterwards."""
+    """The rows of ``unique_calls`` in one pass, for when no totals per owner follow."""
     newest = [F.desc_nulls_last(name) for name in ("created_time", "dump_id", "call_pos")]
     return best_row(calls, [*CALL_KEY, *within], newest)
 
 
+def with_plain_numbers(calls: DataFrame) -> DataFrame:
+    """Spell owners and peers plainly, so that one person is one number. Do this before merging."""
+    return calls.withColumns({name: plain_number(F.col(name)) for name in (OWNER, PEER)})
+
+
 def has_person_peer(rule: MobileRule = MOBILE) -> Column:
     """True if the peer is someone else's mobile number.
 
@@ -98,17 +104,16 @@ def orient(calls: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _owner_sizes(rows: DataFrame, owner: list[str], *measures: Column) -> DataFrame:
-    # Joins infer this filter; stating it keeps all uses of the result on one shuffle.
-    keyed = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in owner))
-    return keyed.groupBy(*owner).agg(F.count("*").alias("rows"), *measures)
+def _by_owner(rows: DataFrame, owner: list[str]) -> GroupedData:
+    # Joins infer this filter; stating it keeps all uses of the aggregate on one shuffle.
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in owner)).groupBy(*owner)
 
 
 def _split(
     calls: DataFrame, owners: DataFrame, owner: list[str], heavy_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The calls of ordinary owners, and those of heavy ones with their row of ``owners``."""
-    heavy = owners.where(F.col("rows") > heavy_rows).orderBy(F.desc("rows"), *owner)
-    marked = calls.join(F.broadcast(heavy.limit(MAX_HEAVY_OWNERS)), owner, "left")
-    is_heavy = F.col(owners.columns[-1]).isNotNull()
-    return marked.where(~is_heavy).select(*calls.columns), marked.where(is_heavy)
+    """The calls of ordinary owners, and those of heavy ones with any extra ``owners`` columns."""
+    largest = owners.where(F.col("rows") > heavy_rows).orderBy(F.desc("rows"), *owner)
+    heavy = largest.limit(MAX_HEAVY_OWNERS).drop("rows").withColumn("heavy", F.lit(True))
+    marked = calls.join(F.broadcast(heavy), owner, "left")
+    return marked.where("heavy IS NULL").select(*calls.columns), marked.where("heavy").drop("heavy")

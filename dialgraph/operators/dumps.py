@@ -6,7 +6,7 @@ one JSON object with a non-empty owner; its ``line_id`` serves as its ``dump_id`
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph import schemas
@@ -52,6 +52,7 @@ def parse_dumps(lines: DataFrame) -> DataFrame:
             "file_name",
             *(f"dump.{name}" for name in (OWNER, *PROFILE_FIELDS)),
             "calls",
+            F.zeroifnull(F.array_size("calls")).alias("record_cnt"),
             "fault",
             F.when(F.col("fault").isNotNull(), F.col("line")).alias("line"),
         )
@@ -65,12 +66,12 @@ def owned(parsed: DataFrame) -> DataFrame:
 
 def with_calls(parsed: DataFrame) -> DataFrame:
     """The parsed lines that hold at least one call."""
-    return parsed.where(_call_count() > 0)
+    return parsed.where(F.col("record_cnt") > 0)
 
 
 def profiles(parsed: DataFrame) -> DataFrame:
-    """One unmerged profile per dump."""
-    return owned(parsed).select("file_name", "dump_id", OWNER, *PROFILE_FIELDS)
+    """One unmerged profile per dump, with its number of call records."""
+    return owned(parsed).select("file_name", "dump_id", OWNER, *PROFILE_FIELDS, "record_cnt")
 
 
 def calls(parsed: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def calls(parsed: DataFrame) -> DataFrame:
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
-    """Every line with a fault, unchanged, with its owner and the reason. Blank lines are skipped."""
+    """Every faulty line that is not blank, unchanged, with its owner and the reason."""
     return parsed.where(F.col("fault") != BLANK).select(
         "line_id", "file_name", OWNER, F.col("fault").alias("reason"), "line"
     )
@@ -116,7 +117,7 @@ def dump_volume(parsed: DataFrame) -> DataFrame:
     return (
         owned(parsed)
         .groupBy(OWNER)
-        .agg(F.sum(_call_count()).alias("record_cnt"), F.count("*").alias("dump_cnt"))
+        .agg(F.sum("record_cnt").alias("record_cnt"), F.count("*").alias("dump_cnt"))
     )
 
 
@@ -167,7 +168,3 @@ def _dumps_with(lines: DataFrame, fields: str) -> DataFrame:
 
 def _sections(lines: DataFrame, section: str) -> DataFrame:
     return _dumps_with(lines, f"{OWNER} STRING, task_data STRUCT<{section}>")
-
-
-def _call_count() -> Column:
-    return F.coalesce(F.array_size("calls"), F.lit(0))

@@ -40,7 +40,7 @@ def exposure(
 
 
 def top_exposed(exposed: DataFrame, k: int = TOP_SIZE) -> DataFrame:
-    """The ``k`` numbers with most overdue neighbours, ranked from 1; the lower number wins a tie."""
+    """The ``k`` numbers with most overdue neighbours, ranked from 1; ties go by number."""
     order = [F.desc("over_num"), F.asc(OWNER)]
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return exposed.orderBy(*order).limit(k).select(rank.alias("exposure_rank"), "*")

@@ -27,7 +27,7 @@ def address_histogram(merged: DataFrame) -> DataFrame:
 
 
 def call_stats_with_addresses(merged: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """``call_stats`` plus ``address_dict``, a map with one entry per place the owner called from."""
+    """``call_stats`` plus ``address_dict``, which maps the owner's places to their calls."""
     entries = F.sort_array(F.collect_list(F.struct("call_address", "call_cnt")))
     return (
         _per_address(merged, within)

@@ -7,6 +7,7 @@ broadcast.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialgraph.functions.phone import plain_number
 from dialgraph.functions.strict_json import object_variant
 from dialgraph.functions.text import is_filled
 from dialgraph.operators.keyed import lookup
@@ -43,6 +44,20 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return files.where(object_variant(F.col("body")).isNull())
 
 
+def match_audit(watchlist: DataFrame, edges: DataFrame) -> DataFrame:
+    """Whether each listed number is ``matched`` in a graph, ``misspelt`` or ``absent``.
+
+    Numbers are compared exactly everywhere, so a misspelt listing, which would match as
+    ``plain_number``, raises nobody's exposure until it is corrected.
+    """
+    numbers = edges.select(F.explode(F.array("src", "dst")).alias(OWNER)).distinct()
+    listed = watchlist.select(OWNER, plain_number(F.col(OWNER)).alias("plain_number"))
+    listed = flag_listed(listed, numbers, OWNER, "as_written")
+    listed = flag_listed(listed, numbers, "plain_number", "when_plain")
+    status = F.when(F.col("as_written"), "matched").when(F.col("when_plain"), "misspelt")
+    return listed.select(OWNER, "plain_number", status.otherwise("absent").alias("status"))
+
+
 def flag_listed(rows: DataFrame, watchlist: DataFrame, number: str, flag: str) -> DataFrame:
     """Add the column ``flag``, never null: whether the column ``number`` is on the watchlist."""
     listed = watchlist.select(F.col(OWNER).alias(number), F.lit(True).alias(flag))

@@ -28,7 +28,7 @@ CHANGES = Table(
     "batch STRING, src STRING, dst STRING, change_type STRING, "
     "calltime_sum BIGINT, calltime_cnt BIGINT",
 )
-DUMPS = Table("dumps", "user_mobile STRING, dump_id BIGINT")
+DUMPS = Table("dumps", "user_mobile STRING, dump_id BIGINT, record_cnt INT")
 COPIES = Table("call_copies", schemas.CALLS)
 
 
@@ -51,15 +51,17 @@ def apply_lines(lines: DataFrame, store: Store, name: str) -> None:
     """Apply raw lines as one batch: update ``EDGES``, log ``CHANGES`` and keep ``REJECTS``."""
     with Scratch(store.spark, "edge-refresh") as scratch, store.batch(name) as batch:
         parsed = scratch.save(dumps.parse_dumps(lines))
-        new_dumps = dumps.owned(parsed).select(OWNER, "dump_id")
+        new_dumps = dumps.owned(parsed).select(OWNER, "dump_id", "record_cnt")
         new_copies = dumps.calls(parsed).where(has_person_peer()).drop("file_name")
 
         def update_edges() -> None:
-            pairs = _touched_pairs(store, new_dumps, new_copies)
-            copies = scratch.save(store.read(COPIES, pairs.toDF(OWNER, PEER)).union(new_copies))
-            edges = build_edges(merge_calls(copies, store.read(DUMPS).union(new_dumps)))
-            stored = store.read(EDGES, _pairs_of(copies))
-            changes = _changes(stored, edges).withColumn("batch", F.lit(name))
+            # Once saved, the pairs have a known size; if it is small, no history is shuffled.
+            pairs = scratch.save(_touched_pairs(store, new_dumps, new_copies))
+            ends = pairs.toDF(OWNER, PEER)
+            copies = store.read(COPIES, ends).union(new_copies)
+            their_dumps = store.read(DUMPS, ends.select(OWNER).distinct()).union(new_dumps)
+            edges = build_edges(merge_calls(copies, their_dumps))
+            changes = _changes(store.read(EDGES, pairs), edges).withColumn("batch", F.lit(name))
             logged = batch.append(CHANGES, changes)
             batch.upsert(EDGES, logged, delete=F.col("change_type") == "delete")
 
@@ -79,18 +81,10 @@ def _refresh(store: Store, names: Iterable[str], read: Callable[[str], DataFrame
 
 
 def _touched_pairs(store: Store, new_dumps: DataFrame, new_copies: DataFrame) -> DataFrame:
-    """Both directions of every pair with a new call, or of an owner whose lone dump gets company."""
-    no_longer_lone = (
-        store.read(DUMPS, new_dumps.select(OWNER).distinct())
-        .groupBy(OWNER)
-        .count()
-        .where(F.col("count") == 1)
-        .select(OWNER)
-    )
-    return _pairs_of(store.read(COPIES, no_longer_lone).union(new_copies))
-
-
-def _pairs_of(copies: DataFrame) -> DataFrame:
+    """The pairs with a new call, and all pairs of an owner who had just one dump so far."""
+    owners = new_dumps.select(OWNER).distinct()
+    lone = store.read(DUMPS, owners).groupBy(OWNER).count().where("count = 1")
+    copies = store.read(COPIES, owners.join(lone, OWNER, "left_semi")).union(new_copies)
     return symmetric(copies.select(OWNER, PEER).toDF("src", "dst")).distinct()
 
 

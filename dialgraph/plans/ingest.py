@@ -8,7 +8,7 @@ from dialgraph.session import together
 from dialgraph.sources.store import Batch, Table
 from dialgraph.sources.workspace import Scratch, save_table
 
-PROFILES = Table("profiles", f"file_name STRING, {schemas.DUMP_PROFILES}")
+PROFILES = Table("profiles", f"file_name STRING, {schemas.DUMP_PROFILES}, record_cnt INT")
 CALLS = Table("calls", schemas.CALLS)
 REJECTS = Table("rejects", schemas.REJECTS)
 

@@ -96,4 +96,5 @@ def _save_validated(
 def _set_aside(rejected: DataFrame, output: str, kind: str) -> None:
     path = f"{output}/quarantine/{kind}"
     _, count = save_counted(rejected, path)
-    log.info("%d unreadable %s are kept in %s", count, kind.replace("_", " "), path)
+    if count:
+        log.warning("%d unreadable %s are kept in %s", count, kind.replace("_", " "), path)

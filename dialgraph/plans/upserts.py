@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph import schemas
-from dialgraph.functions.times import month_of
+from dialgraph.functions.times import NO_MONTH, month_of
 from dialgraph.operators.profiles import most_complete_dump
 from dialgraph.schemas import CALL_KEY, OWNER, PROFILE_FIELDS, START
 from dialgraph.sources.store import Store, Table
@@ -66,7 +66,8 @@ def apply_calls(calls: DataFrame, store: Store, name: str) -> None:
 
 def apply_profiles(profiles: DataFrame, store: Store, name: str) -> None:
     """Insert a batch's new subscribers and let its new dumps compete with the stored profiles."""
-    unseen = profiles.join(store.read(SEEN_DUMPS), "dump_id", "left_anti").distinct()
+    dumps = profiles.distinct()
+    unseen = dumps.join(store.read(SEEN_DUMPS, dumps.select("dump_id")), "dump_id", "left_anti")
     with store.batch(name) as batch:
         arriving = batch.append(SEEN_DUMPS, unseen).withColumns(
             {"earliest_time": F.col("created_time"), "dump_cnt": F.lit(1)}
@@ -104,7 +105,9 @@ def _apply_pending(
     month = month_of(F.col("created_time"))
     names = {row[0] for row in rows.select(month).distinct().collect()}
     for name in sorted(names.difference(store.batches())):
-        apply(rows.where(month == name), store, name)
+        # Unlike the comparison, the prefix test reaches the scan and skips other months' files.
+        likely = F.col("created_time").startswith(name) | F.lit(name == NO_MONTH)
+        apply(rows.where(likely & (month == name)), store, name)
 
 
 def _call_month() -> Column:

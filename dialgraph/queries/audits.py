@@ -1,12 +1,13 @@
 """Data-quality queries, most of them on ``call_records``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialgraph.operators import call_audits, edges
 from dialgraph.queries import inputs
 from dialgraph.queries import sql_parts as sql
 from dialgraph.sources.tables import TABLES, read_table, register_views, table_counts
-from dialgraph.sources.workspace import materialize
+from dialgraph.sources.workspace import materialize, new_folder, save_counted
 
 
 def self_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +36,10 @@ FROM merged WHERE odd_prefix OR odd_length
 
 
 def odd_call_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which unexpected call types occur, and how often."""
-    return call_audits.odd_call_types(inputs.merged_calls(spark, data_dir))
+    """Which unexpected call types occur, how often, and how many different ones there are."""
+    types = call_audits.odd_call_types(inputs.merged_calls(spark, data_dir))
+    types, count = save_counted(types, new_folder(spark, "odd-types"))
+    return types.withColumn("n_types", F.lit(count).cast("bigint"))
 
 
 ODD_CALL_TYPES_SQL = f"""

@@ -1,4 +1,7 @@
-"""Queries that build and publish the call graph from ``dump_lines``."""
+"""Queries that build and publish the call graph from ``dump_lines``.
+
+The monthly queries cover every file, or just one if they are given its ``file_name``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +14,8 @@ from dialgraph.sources.workspace import new_folder
 
 def graph_build_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directed call graph of all dumps, as read back from its published CSV."""
-    output = new_folder(spark, "graph")
-    return graph_build.build_graph(inputs.dump_lines(spark, data_dir), output, ["edges"])["edges"]
+    lines = inputs.dump_lines(spark, data_dir)
+    return graph_build.build_graph(lines, new_folder(spark, "graph"), ["edges"])["edges"]
 
 
 GRAPH_BUILD_EDGES_SQL = f"WITH {sql.DUMP_EDGES} SELECT * EXCLUDE (reporter) FROM edges"
@@ -20,8 +23,8 @@ GRAPH_BUILD_EDGES_SQL = f"WITH {sql.DUMP_EDGES} SELECT * EXCLUDE (reporter) FROM
 
 def graph_build_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call totals and best profile per number, as read back from the published CSV."""
-    output = new_folder(spark, "graph")
-    return graph_build.build_graph(inputs.dump_lines(spark, data_dir), output, ["vertices"])["vertices"]
+    lines = inputs.dump_lines(spark, data_dir)
+    return graph_build.build_graph(lines, new_folder(spark, "graph"), ["vertices"])["vertices"]
 
 
 GRAPH_BUILD_VERTICES_SQL = f"""
@@ -30,9 +33,12 @@ SELECT * EXCLUDE (dump_id) FROM totals LEFT JOIN best_profiles USING (user_mobil
 """
 
 
-def monthly_edge_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_edge_export(
+    spark: SparkSession, data_dir: str, file_name: str | None = None
+) -> DataFrame:
     """A separate call graph for each monthly file."""
-    return monthly.export_edges(inputs.dump_lines(spark, data_dir), new_folder(spark, "monthly-edges"))
+    lines = inputs.dump_lines(spark, data_dir, file_name)
+    return monthly.export_edges(lines, new_folder(spark, "monthly-edges"))
 
 
 MONTHLY_EDGE_EXPORT_SQL = f"""
@@ -41,9 +47,12 @@ SELECT * EXCLUDE (reporter) FROM edges
 """
 
 
-def monthly_vertex_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_vertex_export(
+    spark: SparkSession, data_dir: str, file_name: str | None = None
+) -> DataFrame:
     """Each monthly file's vertices, with the subscriber's first profile in that file."""
-    return monthly.export_vertices(inputs.dump_lines(spark, data_dir), new_folder(spark, "monthly-vertices"))
+    lines = inputs.dump_lines(spark, data_dir, file_name)
+    return monthly.export_vertices(lines, new_folder(spark, "monthly-vertices"))
 
 
 MONTHLY_VERTEX_EXPORT_SQL = f"""
@@ -53,10 +62,12 @@ SELECT * FROM totals LEFT JOIN first_profiles USING (file_name, user_mobile)
 """
 
 
-def monthly_subscriber_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_subscriber_export(
+    spark: SparkSession, data_dir: str, file_name: str | None = None
+) -> DataFrame:
     """Every dump's profile with its owner's call statistics and places in that monthly file."""
-    output = new_folder(spark, "monthly-subscribers")
-    return monthly.export_subscribers(inputs.dump_lines(spark, data_dir), output)
+    lines = inputs.dump_lines(spark, data_dir, file_name)
+    return monthly.export_subscribers(lines, new_folder(spark, "monthly-subscribers"))
 
 
 MONTHLY_SUBSCRIBER_EXPORT_SQL = f"""
@@ -72,9 +83,11 @@ FROM dumps JOIN stats USING (file_name, user_mobile)
 """
 
 
-def monthly_call_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_call_audit(
+    spark: SparkSession, data_dir: str, file_name: str | None = None
+) -> DataFrame:
     """How many of each monthly file's calls are odd, and how many are usable for the graph."""
-    return monthly.audit_calls(inputs.dump_lines(spark, data_dir))
+    return monthly.audit_calls(inputs.dump_lines(spark, data_dir, file_name))
 
 
 MONTHLY_CALL_AUDIT_SQL = f"""

@@ -113,6 +113,22 @@ SELECT * FROM edges
 """
 
 
+def plain_number_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fuller call graph, which also counts calls with padded, prefixed or full-width numbers."""
+    records = calls.with_plain_numbers(read_table(spark, data_dir, "call_records"))
+    return edges.build_edges(calls.merge_calls(records))
+
+
+PLAIN_NUMBER_EDGES_SQL = f"""
+WITH plain AS (
+  SELECT * REPLACE ({sql.plain_number("user_mobile")} AS user_mobile,
+                    {sql.plain_number("call_other_number")} AS call_other_number)
+  FROM call_records
+), {sql.merged("plain", "plain")}, {sql.edges()}
+SELECT * EXCLUDE (reporter) FROM edges
+"""
+
+
 def owner_call_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's number of calls and their total and mean duration, saved as a table."""
     return materialize(owners.call_stats(inputs.merged_calls(spark, data_dir)), "owner-stats")

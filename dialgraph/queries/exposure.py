@@ -5,13 +5,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.algorithms import components, paths
-from dialgraph.operators import exposure, risk
+from dialgraph.operators import exposure, risk, watchlist
 from dialgraph.plans import exposure_update
 from dialgraph.queries import inputs
 from dialgraph.queries import sql_parts as sql
 from dialgraph.sources.tables import read_table
 
 
+def watchlist_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listed numbers are found in the graph, and which are missed only by their spelling."""
+    edges = read_table(spark, data_dir, "call_edges")
+    return watchlist.match_audit(inputs.overdue(spark, data_dir), edges)
+
+
+WATCHLIST_MATCH_AUDIT_SQL = f"""
+WITH {sql.OVERDUE}, numbers AS (SELECT src FROM call_edges UNION SELECT dst FROM call_edges)
+SELECT *, CASE WHEN user_mobile IN (SELECT * FROM numbers) THEN 'matched'
+               WHEN plain_number IN (SELECT * FROM numbers) THEN 'misspelt'
+               ELSE 'absent' END AS status
+FROM (SELECT number AS user_mobile, {sql.plain_number("number")} AS plain_number FROM overdue)
+"""
+
+
 def flagged_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each number talks with its overdue neighbours, averaged over those alone."""
     return exposure.exposure(*_graph(spark, data_dir), means_over="listed")

@@ -8,9 +8,10 @@ from dialgraph.sources.tables import read_spread, read_table
 from dialgraph.sources.workspace import new_folder
 
 
-def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``dump_lines``, ready to be parsed on all cores."""
-    return read_spread(spark, data_dir, "dump_lines")
+def dump_lines(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """``dump_lines``, or one monthly file of it, ready to be parsed on all cores."""
+    lines = read_spread(spark, data_dir, "dump_lines")
+    return lines if file_name is None else lines.where(lines.file_name == file_name)
 
 
 def merged_calls(spark: SparkSession, data_dir: str) -> DataFrame:

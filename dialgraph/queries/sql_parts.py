@@ -64,6 +64,13 @@ def exact_time(text: str) -> str:
     return f"(CASE WHEN strftime({time}, {layout}) = {text} THEN {time} END)"
 
 
+def plain_number(text: str) -> str:
+    """The mobile number that a column spells in any accepted way, or else the column itself."""
+    narrow = f"translate({text}, '０１２３４５６７８９＋', '0123456789+')"
+    pattern = r"^[\s\p{Z}]*(?:\+86|0086|125[0-9]{2,3})?(1[0-9]{10})[\s\p{Z}]*$"
+    return f"coalesce(nullif(regexp_extract({narrow}, '{pattern}', 1), ''), {text})"
+
+
 def is_newest(scope: str = "") -> str:
     """True for the newest copy of a call. ``scope`` is empty or ``file_name,``, here and below."""
     return f"""row_number() OVER (

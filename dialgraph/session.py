@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Spark judges skew by compressed bytes, and the rows of one hot number compress unusually well.
+    # Spark measures skew in compressed bytes, and the rows of one hot number compress very well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialgraph.sources.files import Files
+from dialgraph.sources.files import Files, reads_less_than
 
 DEFAULT_PARTS = 4
 ROWS_PER_PART = 20_000_000
+SPLICE_FROM_BYTES = 8 * 2**20
 
 _WRITE_OPTIONS = {
     "lineSep": "\n",
@@ -51,7 +52,7 @@ def read_positional(spark: SparkSession, path: str, names: list[str]) -> DataFra
 
 
 def export_csv(rows: DataFrame, path: str, parts: int | None = None) -> DataFrame:
-    """Write a CSV folder, in ``parts`` files or as the rows are partitioned; return it read back."""
+    """Write a CSV folder of ``parts`` files, or one per partition; return it read back."""
 
     def write(counted: DataFrame) -> DataFrame:
         _write_csv(counted, path)
@@ -108,14 +109,15 @@ def _verified(rows: DataFrame, path: str, write: Callable[[DataFrame], DataFrame
 
 
 def _write_single_file(rows: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> None:
-    """Write parts in parallel and have the file system splice them, where it can.
+    """Write parts in parallel and splice them.
 
-    Elsewhere a file has only one writer, so one task streams the rows; it holds none in memory.
+    One task streams the rows instead if they are only a few megabytes, or if the file system
+    allows a file only one writer.
     """
     files = Files(rows.sparkSession, path)
     staging = f"{path}.staging-{uuid.uuid4().hex}"
     try:
-        if files.can_splice(path):
+        if files.can_splice(path) and not reads_less_than(rows, SPLICE_FROM_BYTES):
             write(rows, staging)
             parts = [f"{staging}/{name}" for name in files.names(staging)]
             whole = f"{staging}/whole"

@@ -1,13 +1,19 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
-from pyspark.sql import SparkSession
+import os
+import shutil
+from itertools import accumulate
+from urllib.parse import unquote
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._gateway = spark.sparkContext._gateway
+        self._context = spark.sparkContext
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -50,17 +56,52 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def can_splice(self, path: str) -> bool:
-        """Whether files here can be joined by the file system itself, as HDFS does by their blocks."""
-        return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+        """Whether ``splice`` works here. It does not on object stores."""
+        return self._joins_blocks(path) or self._fs.getUri().getScheme() == "file"
 
     def splice(self, parts: list[str], target: str) -> None:
-        """Join non-empty files into a new file in the same folder."""
+        """Join non-empty files into a new one in their folder, with no process reading them all.
+
+        HDFS moves their blocks. On a mounted file system, one task per part copies it into place.
+        """
+        paths = [self._path(part) for part in parts]
+        if not self._joins_blocks(target):
+            *sources, whole = (path.toUri().getPath() for path in (*paths, self._path(target)))
+            _copy_into_place(self._context, sources, whole)
+            return
         self.write_text(target, "")
-        if parts:
-            paths = self._gateway.new_array(self._path, len(parts))
-            for position, part in enumerate(parts):
-                paths[position] = self._path(part)
-            self._fs.concat(self._path(target), paths)
+        if paths:
+            array = self._context._gateway.new_array(self._path, len(paths))
+            array[:] = paths
+            self._fs.concat(self._path(target), array)
 
     def delete(self, path: str) -> None:
         self._fs.delete(self._path(path), True)
+
+    def _joins_blocks(self, path: str) -> bool:
+        return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
+
+def reads_less_than(rows: DataFrame, size: int) -> bool:
+    """Whether the files behind a DataFrame hold fewer bytes than this."""
+    sizes = (Files(rows.sparkSession, file).size(file) for file in input_paths(rows))
+    return all(total < size for total in accumulate(sizes, initial=0))
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The files behind a DataFrame, without the escapes of their URLs."""
+    return [unquote(url) for url in rows.inputFiles()]
+
+
+def _copy_into_place(context: SparkContext, parts: list[str], target: str) -> None:
+    *offsets, size = accumulate(map(os.path.getsize, parts), initial=0)
+    with open(target, "xb") as whole:
+        whole.truncate(size)
+
+    def copy(piece: tuple[str, int]) -> None:
+        part, offset = piece
+        with open(part, "rb") as source, open(target, "r+b") as whole:
+            whole.seek(offset)
+            shutil.copyfileobj(source, whole)
+
+    context.parallelize(list(zip(parts, offsets)), max(len(parts), 1)).foreach(copy)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialgraph import schemas
-from dialgraph.sources.files import Files
+from dialgraph.sources.files import reads_less_than
 
 # Each table is the file or folder ``<name>.parquet``.
 TABLES = {
@@ -35,8 +35,8 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A table too small to give every core a split is dealt out among them; a larger one is not moved.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = Files(spark, data_dir).size(f"{data_dir}/{name}.parquet")
-    return table.repartition(cores, table.columns[0]) if size < cores * _SMALLEST_SPLIT else table
+    is_small = reads_less_than(table, cores * _SMALLEST_SPLIT)
+    return table.repartition(cores, table.columns[0]) if is_small else table
 
 
 def stream_table(

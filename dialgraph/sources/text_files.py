@@ -1,17 +1,19 @@
 """Text files as numbered lines, and whole files as rows."""
 
 import re
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dialgraph.sources.files import input_paths
+
 # A ``line_id`` is a file's base plus a position that grows within the file. Bases lie 2^42 apart,
 # which leaves room for files of 4 TB and for this many of them.
 _POSITION_BITS = 42
 MAX_FILES = 2 ** (63 - _POSITION_BITS)
 
 _ROWS_PER_PARTITION = 2**33
+_GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_lines(spark: SparkSession, path: str, first_file: int = 0) -> DataFrame:
@@ -35,8 +37,8 @@ def read_lines(spark: SparkSession, path: str, first_file: int = 0) -> DataFrame
 
 def file_patterns(spark: SparkSession, path: str) -> dict[str, str]:
     """The files of a folder or glob by name, each with a glob that matches that file alone."""
-    paths = [unquote(url) for url in spark.read.text(path).inputFiles()]
-    patterns = {file.rpartition("/")[2]: re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in paths}
+    paths = input_paths(spark.read.text(path))
+    patterns = {file.rpartition("/")[2]: _GLOB_SIGNS.sub(r"\\\g<0>", file) for file in paths}
     if len(patterns) < len(paths):
         raise ValueError(f"several files in {path} have the same name")
     return patterns

@@ -32,14 +32,15 @@ def start_alerts(
 
     def apply(rows: DataFrame, store: Store, name: str) -> None:
         with_others = rows.select(*CALL_KEY).where(F.col(PEER) != F.col(OWNER))
-        alerts = (
+        due = (
             lookup(with_others, listed, PEER, "inner")
             .where(exact_time(F.col(START)) >= F.col("listed_at"))
             .distinct()
-            .join(store.read(ALERTS), list(CALL_KEY), "left_anti")
         )
-        with store.batch(name) as batch:
-            batch.append(ALERTS, alerts)
+        with Scratch(store.spark, "alerts") as scratch, store.batch(name) as batch:
+            due = scratch.save(due)
+            raised = store.read(ALERTS, due.select(*CALL_KEY))
+            batch.append(ALERTS, due.join(raised, list(CALL_KEY), "left_anti"))
 
     return start(calls, root, apply, every)
 

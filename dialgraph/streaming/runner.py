@@ -15,8 +15,14 @@ from dialgraph.session import configured
 from dialgraph.sources.files import Files
 from dialgraph.sources.store import Store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires is kept on disk and saved as changes, unless the session differs.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def start(
@@ -53,8 +59,8 @@ def start(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # State that never expires belongs on disk, unless the session asks for something else.
-    with configured(spark, {_STATE_PROVIDER: spark.conf.get(_STATE_PROVIDER, _ROCKSDB)}):
+    state = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    with configured(spark, state):
         return writer.start()
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialgraph import schemas
-from dialgraph.functions.phone import STRICT_MOBILE, MobileRule, number_class
+from dialgraph.functions.phone import STRICT_MOBILE, MobileRule, number_class, plain_number
 from dialgraph.functions.times import clock_seconds
 from dialgraph.operators import call_audits, calls, dumps, edges, owners, profiles, vertices
 from tests import samples
@@ -84,9 +84,9 @@ def test_merging_is_the_same_whichever_owners_are_heavy(spark, heavy_rows):
 
 def test_a_dump_without_calls_can_count_as_the_second(spark):
     repeated = call_table(spark, record(1, 0, A, B, "t"), record(1, 1, A, B, "t"))
-    another = frame(spark, "user_mobile STRING, dump_id BIGINT", [(A, 2)])
+    both = frame(spark, "user_mobile STRING, dump_id INT, record_cnt INT", [(A, 1, 2), (A, 2, 0)])
     assert calls.merge_calls(repeated).count() == 2
-    assert_rows(calls.merge_calls(repeated, another), [record(1, 1, A, B, "t")])
+    assert_rows(calls.merge_calls(repeated, both), [record(1, 1, A, B, "t")])
 
 
 def test_the_newest_copy_decides_whether_a_call_was_connected(spark):
@@ -144,12 +144,9 @@ def test_profiles_are_taken_whole(spark):
             (4, A, None, None, None, None, "2024-01", "early", None),
         ],
     )
-    assert_rows(
-        profiles.first_profiles(table), [(A, None, None, None, None, "2024-01", "early", None, True)]
-    )
-    assert_rows(
-        profiles.complete_profiles(table), [(A, "late", "", None, None, "2024-01", None, None, True)]
-    )
+    first, complete = profiles.first_profiles(table), profiles.complete_profiles(table)
+    assert_rows(first, [(A, None, None, None, None, "2024-01", "early", None, True)])
+    assert_rows(complete, [(A, "late", "", None, None, "2024-01", None, None, True)])
 
 
 def test_number_classes(spark):
@@ -169,6 +166,14 @@ def test_number_classes(spark):
     assert_rows(table.select("number", number_class(F.col("number"))), expected)
 
 
+def test_only_mobile_numbers_are_respelled(spark):
+    spellings = [A, f" {A}\u3000", f"+86{A}", f"0086{A}", f"125831{A}", "１３７０００００００１"]
+    others = [None, "", " 95533", "９５５３３", "125000000000", f"+44{A}", f"{A}0", MASKED]
+    expected = [(text, A) for text in spellings] + [(text, text) for text in others]
+    table = frame(spark, "text STRING, plain STRING", expected)
+    assert_rows(table.select("text", plain_number(F.col("text"))), expected)
+
+
 def test_only_real_times_in_the_exact_layout_are_read(spark):
     unreadable = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01"]
     unreadable += ["2024/01/01 00:00:00", "2024-01-01T00:00:00", "2024-01-01 00:00:00\n", None]

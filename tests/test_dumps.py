@@ -21,9 +21,9 @@ def test_report_rejects_and_volume(spark):
     assert_rows(dumps.ingest_report(parsed), [("dumps.txt", 7, 1, 1, 2, 5)])
     assert_rows(dumps.dump_volume(parsed), [(A, 9, 2), (B, 4, 1), (D, 0, 1), (E, 0, 1)])
     assert_rows(dumps.with_calls(parsed).select("line_id"), [(1,), (2,), (3,)])
-    rejected = [(5, None, "bad_json"), (6, E, "bad_calls"), (7, "", "no_owner"), (8, D, "bad_calls")]
+    faulty = [(5, None, "bad_json"), (6, E, "bad_calls"), (7, "", "no_owner"), (8, D, "bad_calls")]
     assert_rows(
-        dumps.rejects(parsed).drop("file_name"), [(*r, DUMP_LINES[r[0] - 1]) for r in rejected]
+        dumps.rejects(parsed).drop("file_name"), [(*r, DUMP_LINES[r[0] - 1]) for r in faulty]
     )
 
 

@@ -75,21 +75,21 @@ def test_large_tables_get_more_than_four_files():
     assert [exports.default_parts(rows) for rows in (0, 10**6, 10**10)] == [4, 4, 500]
 
 
-@pytest.mark.parametrize("spliced", [False, True])
-@pytest.mark.parametrize("lines", [[], ["", "", ' a,"b ', "𠮷", "x", "x"]])
-def test_a_single_file_holds_every_line(spark, tmp_path, monkeypatch, spliced, lines):
-    class UncheckedFiles(Files):
-        """The local file system without its checksums, which can then splice files."""
+class BlockJoiningFiles(Files):
+    """The local file system without its checksums, which then joins files as HDFS does."""
 
-        def __init__(self, *arguments):
-            super().__init__(*arguments)
-            self._fs = self._fs.getRawFileSystem()
+    def __init__(self, *arguments):
+        super().__init__(*arguments)
+        self._fs = self._fs.getRawFileSystem()
 
-        def can_splice(self, path):
-            return True
 
-    if spliced:
-        monkeypatch.setattr(exports, "Files", UncheckedFiles)
+@pytest.mark.parametrize("method", ["one task", "copied into place", "joined by blocks"])
+@pytest.mark.parametrize("lines", [[], ["", "", ' a,"b ', "𠮷", "x", "x"]])
+def test_a_single_file_holds_every_line(spark, tmp_path, monkeypatch, method, lines):
+    if method != "one task":
+        monkeypatch.setattr(exports, "SPLICE_FROM_BYTES", 0)
+    if method == "joined by blocks":
+        monkeypatch.setattr(exports, "Files", BlockJoiningFiles)
     target = tmp_path / "whole.txt"
     copied = exports.export_single_text(samples.lines(spark, lines).repartition(9), str(target))
     assert_rows(copied, [(line,) for line in lines])

@@ -61,8 +61,8 @@ def test_the_graph_is_published_with_copies_quarantine_and_report(spark, home):
     for table in ("edges", "vertices"):
         assert lines_in(graph / f"{table}.csv") == lines_in(graph / table)
         assert len(list((graph / table).glob("part-*"))) == 4
-    logged = [json.loads(line) for line in lines_in(graph / "quarantine/log")]
-    assert [entry["reason"] for entry in logged] == ["bad_json", "bad_calls", "no_owner", "bad_calls"]
+    reasons = [json.loads(line)["reason"] for line in lines_in(graph / "quarantine/log")]
+    assert reasons == ["bad_json", "bad_calls", "no_owner", "bad_calls"]
     assert_rows(
         spark.read.parquet(str(graph / "ingest_report")),
         [("05.txt", 6, 1, 1, 2, 4), ("06.txt", 1, 0, 0, 0, 1)],
@@ -194,8 +194,8 @@ def test_profile_upserts_resume_and_compare_each_dump_by_its_own_time(spark, sto
 
     late = frame(spark, schemas.DUMP_PROFILES, [profile(2, "February", "2024-02")] * 2)
     upserts.apply_profiles(late.union(known), resumed, "late delivery")
-    stored = upserts.stored_profiles(resumed)
-    assert_rows(stored.select("real_name", "created_time", "dump_cnt"), [("February", "2024-01", 3)])
+    stored = upserts.stored_profiles(resumed).select("real_name", "created_time", "dump_cnt")
+    assert_rows(stored, [("February", "2024-01", 3)])
 
 
 def test_the_same_listings_raise_exposure_only_once(spark, store):

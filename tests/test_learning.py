@@ -77,7 +77,8 @@ def test_segments_explain_much_of_the_variance(calls, output):
     features = (features - features.mean(0)) / features.std(0)
     within = sum(features[segment == s].var(0).sum() * (segment == s).sum() for s in range(5))
     assert within / (features**2).sum() <= 0.55
-    assert_rows(result.centres.select("segment", "subscriber_cnt"), Counter(map(int, segment)).items())
+    sizes = Counter(map(int, segment))
+    assert_rows(result.centres.select("segment", "subscriber_cnt"), sizes.items())
 
 
 def test_equal_subscribers_share_a_segment(two_bare_calls, output):
@@ -101,7 +102,7 @@ def test_a_planted_dialler_and_a_staged_history_stand_out(spark, calls):
     ).collect()
     patterns = {row.user_mobile: row.pattern for row in scored if row.is_unusual}
     assert (patterns[A], patterns[B]) == ("dialler", "staged")
-    assert len(patterns) < 0.02 * len(scored)
+    assert len(patterns) < 0.01 * len(scored)
 
 
 def test_identical_subscribers_are_all_ordinary(spark, two_bare_calls):

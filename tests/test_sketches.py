@@ -55,7 +55,8 @@ def test_duration_quantiles(spark, folder):
                list(call_time ORDER BY call_time)
         FROM unique_calls WHERE call_time > 0 GROUP BY ALL""",
     )
-    found = {row[:2]: row[2:] for row in rows_of(estimates.approx_duration_quantiles(spark, folder))}
+    rows = rows_of(estimates.approx_duration_quantiles(spark, folder))
+    found = {row[:2]: row[2:] for row in rows}
     assert len(found) == len(groups)
     for address, direction, durations in groups:
         count, *quantiles = found[address, direction]
