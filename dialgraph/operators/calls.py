@@ -35,10 +35,10 @@ def merge_calls(
     ``record_cnt``. It spares a pass over the calls and lets dumps without calls count too.
     """
     owner = [OWNER, *within]
-    rows = F.count("*") if dumps is None else F.sum("record_cnt")
-    owners = _by_owner(calls if dumps is None else dumps, owner).agg(
-        rows.alias("rows"), (F.min("dump_id") == F.max("dump_id")).alias("lone")
-    )
+    if dumps is None:
+        owners = _owners(calls, owner, F.count("*"))
+    else:
+        owners = _owners(dumps, owner, F.sum("record_cnt"))
     ordinary, heavy = _split(calls, owners, owner, heavy_rows)
     may_repeat = owners.where(F.col("lone") & (F.col("rows") > 1)).drop("rows")
     ordinary = ordinary.join(may_repeat.hint("shuffle_hash"), owner, "left")
@@ -52,9 +52,8 @@ def merge_calls(
 
 def unique_calls(calls: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Like ``merge_calls``, but repeats are removed even inside an owner's only dump."""
-    owners = _by_owner(calls, [OWNER]).agg(F.count("*").alias("rows"))
-    ordinary, heavy = _split(calls, owners, [OWNER], heavy_rows)
-    return newest_copies(ordinary.repartition(OWNER)).unionByName(newest_copies(heavy))
+    ordinary, heavy = _split(calls, _owners(calls, [OWNER], F.count("*")), [OWNER], heavy_rows)
+    return newest_copies(ordinary.repartition(OWNER)).unionByName(newest_copies(heavy.drop("lone")))
 
 
 def newest_copies(calls: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -104,16 +103,18 @@ def orient(calls: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _by_owner(rows: DataFrame, owner: list[str]) -> GroupedData:
-    # Joins infer this filter; stating it keeps all uses of the aggregate on one shuffle.
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in owner)).groupBy(*owner)
+def _owners(rows: DataFrame, owner: list[str], size: Column) -> DataFrame:
+    """Per owner: its number of call ``rows``, and whether it has a ``lone`` dump."""
+    # Joins infer this filter; stating it keeps all uses of the result on one shuffle.
+    keyed = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in owner))
+    lone = F.min("dump_id") == F.max("dump_id")
+    return keyed.groupBy(*owner).agg(size.alias("rows"), lone.alias("lone"))
 
 
 def _split(
     calls: DataFrame, owners: DataFrame, owner: list[str], heavy_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The calls of ordinary owners, and those of heavy ones with any extra ``owners`` columns."""
+    """The calls of ordinary owners, and those of heavy ones with the column ``lone``."""
     largest = owners.where(F.col("rows") > heavy_rows).orderBy(F.desc("rows"), *owner)
-    heavy = largest.limit(MAX_HEAVY_OWNERS).drop("rows").withColumn("heavy", F.lit(True))
-    marked = calls.join(F.broadcast(heavy), owner, "left")
-    return marked.where("heavy IS NULL").select(*calls.columns), marked.where("heavy").drop("heavy")
+    marked = calls.join(F.broadcast(largest.limit(MAX_HEAVY_OWNERS).drop("rows")), owner, "left")
+    return marked.where("lone IS NULL").select(*calls.columns), marked.where("lone IS NOT NULL")
