@@ -136,17 +136,28 @@ def pair_trace(merged: DataFrame, pair: tuple[str, str] | None = None) -> DataFr
 
 
 def conflicting_copies(calls: DataFrame) -> DataFrame:
-    """The unmerged calls whose copies differ in duration, address or type; null is a value."""
-    details = ("call_time", "call_address", "call_type_name")
-    copies = calls.withColumn("call", _digest(CALL_KEY))
-    # Distinct counts multiply the rows, so a narrow first pass finds the few calls that need them.
+    """The unmerged calls whose copies differ in duration, address or type; null is a value.
+
+    Distinct counts multiply the rows, so a narrow first pass finds the few calls that need them.
+    Copies are salted 64 ways for the join back, and that pass notes in a bit mask which salts a
+    call uses, so only a call with many copies is repeated many times.
+    """
+    version = _digest(("call_time", "call_address", "call_type_name"))
+    copies = calls.withColumns(
+        {"call": _digest(CALL_KEY), "salt": F.pmod(F.hash("dump_id", "call_pos"), F.lit(64))}
+    )
+    used_salts = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("salts", bit) == 1)
     suspects = (
         copies.groupBy("call")
-        .agg((F.min(_digest(details)) != F.max(_digest(details))).alias("differ"))
+        .agg(
+            (F.min(version) != F.max(version)).alias("differ"),
+            F.expr("bit_or(shiftleft(1L, salt))").alias("salts"),
+        )
         .where("differ")
+        .select("call", F.explode(used_salts).alias("salt"))
     )
     return (
-        lookup(copies, suspects, "call", "left_semi")
+        copies.join(suspects.hint("shuffle_hash"), ["call", "salt"], "left_semi")
         .groupBy(*CALL_KEY)
         .agg(
             F.count_distinct("dump_id", "call_pos").alias("copy_cnt"),
