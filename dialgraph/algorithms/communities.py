@@ -8,7 +8,7 @@ from dialgraph.operators.graph import symmetric
 from dialgraph.operators.keyed import lookup
 from dialgraph.operators.watchlist import flag_listed
 from dialgraph.schemas import OWNER
-from dialgraph.sources.workspace import Scratch, materialize
+from dialgraph.sources.workspace import materialize, scratch_space
 
 
 def communities(pairs: DataFrame, watchlist: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -31,7 +31,7 @@ def community_members(pairs: DataFrame, min_gain: float = 0.02) -> DataFrame:
     two come along. It ends after a level that gains less than ``min_gain``; one that loses is
     undone. Only neighbours merge, so a community is connected, and nothing is left to chance.
     """
-    with Scratch(pairs.sparkSession, "communities") as scratch:
+    with scratch_space(pairs.sparkSession, "communities") as scratch:
         pairs = pairs.select("src", "dst", F.col("calltime_cnt").alias("calls"))
         pairs, calls = scratch.save_measured(pairs, F.sum("calls"))
         total_volume = 2.0 * (calls or 1)

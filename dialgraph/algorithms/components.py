@@ -8,7 +8,7 @@ from dialgraph.operators.graph import symmetric
 from dialgraph.operators.keyed import lookup
 from dialgraph.operators.watchlist import only_listed
 from dialgraph.schemas import OWNER
-from dialgraph.sources.workspace import Scratch, materialize
+from dialgraph.sources.workspace import materialize, scratch_space
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _component_members(pairs: DataFrame) -> DataFrame:
     logarithmic however long the chains are (Bögeholz et al., "In-database connected component
     analysis", 2020).
     """
-    with Scratch(pairs.sparkSession, "components") as scratch:
+    with scratch_space(pairs.sparkSession, "components") as scratch:
         pairs = scratch.save(pairs.select("src", "dst"))
         levels, remaining = [], None
         while remaining != 0:

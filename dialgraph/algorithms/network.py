@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dialgraph.operators.graph import degrees
 from dialgraph.schemas import OWNER
 from dialgraph.session import cached, configured
-from dialgraph.sources.workspace import Scratch
+from dialgraph.sources.workspace import Scratch, scratch_space
 
 # The largest numbers above this degree are hubs, whose links are spread over that many shards.
 # Any other number has at most this degree or 1/MAX_HUBS of all links.
@@ -48,7 +48,7 @@ def laid_out(links: DataFrame, hub_degree: int = HUB_DEGREE) -> Iterator[Network
     is already in place for the next.
     """
     spark = links.sparkSession
-    with Scratch(spark, "network") as scratch:
+    with scratch_space(spark, "network") as scratch:
         links, link_count = scratch.save_counted(links)
         largest = degrees(links).where(F.col("degree") > hub_degree).orderBy(F.desc("degree"))
         hubs = [row[OWNER] for row in largest.limit(MAX_HUBS).collect()]

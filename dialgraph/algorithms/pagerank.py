@@ -88,10 +88,10 @@ def _iterate(
 ) -> DataFrame:
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
-    saved_run, _, saved_steps = (store.last_batch or f"{run}: 0").rpartition(": ")
-    if saved_run != run or int(saved_steps) > iterations:
-        raise ValueError(f"{store.root} holds another run ({store.last_batch})")
-    done = int(saved_steps)
+    saved = store.batches()
+    done = saved.pop(run, 0)
+    if saved or done > iterations:
+        raise ValueError(f"{store.root} holds another run: {store.batches()}")
     if done == iterations:
         return store.read(SCORES)
     receiver = F.col("dst").alias(OWNER)
@@ -103,6 +103,6 @@ def _iterate(
         for step in range(done + 1, iterations + 1):
             scores = network.send(scores).groupBy(receiver).agg(next_score.alias("score"))
             if step % STEPS_PER_COMMIT == 0 or step == iterations:
-                with store.batch(f"{run}: {step}") as batch:
+                with store.batch(run, note=step) as batch:
                     scores = batch.replace(SCORES, scores)
     return scores

@@ -311,7 +311,10 @@ def main() -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("dialgraph").setLevel(logging.INFO)
     with get_session(f"dialgraph {arguments.command}") as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        except FileExistsError as refusal:
+            raise SystemExit(f"dialgraph: {refusal}") from None
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

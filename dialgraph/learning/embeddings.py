@@ -92,7 +92,7 @@ def _balanced(links: DataFrame) -> DataFrame:
 
 
 def _spread(network: Network, vectors: DataFrame, dimensions: int) -> DataFrame:
-    sums = [F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(dimensions)]
+    sums = [F.expr(f"sum(weight * vector[{axis}])") for axis in range(dimensions)]
     received = network.send(vectors).groupBy(F.col("dst").alias(OWNER))
     return received.agg(F.array(*sums).alias("vector"))
 

@@ -24,7 +24,7 @@ from dialgraph.operators.watchlist import flag_listed
 from dialgraph.schemas import OWNER, PEER
 from dialgraph.session import together
 from dialgraph.sources.files import Files
-from dialgraph.sources.workspace import Scratch, materialize, save_table
+from dialgraph.sources.workspace import Scratch, materialize, save_table, scratch_space
 
 FOLDS = range(5)
 
@@ -48,7 +48,7 @@ def train(calls: DataFrame, watchlist: DataFrame, output: str) -> OverdueScores:
     """Fit and score; saves ``models/fold-<n>``, ``scores`` and ``quality`` in a new folder."""
     spark = calls.sparkSession
     Files(spark, output).require_absent(output)
-    with Scratch(spark, "overdue-model") as scratch:
+    with scratch_space(spark, "overdue-model") as scratch:
         features = _features(calls, watchlist, scratch)
         models = together(spark, *(partial(_fit, features, fold, output) for fold in FOLDS))
         scores = save_table(_scores(features, models), f"{output}/scores")
@@ -58,7 +58,7 @@ def train(calls: DataFrame, watchlist: DataFrame, output: str) -> OverdueScores:
 def score(calls: DataFrame, watchlist: DataFrame, trained: str) -> DataFrame:
     """Score the owners of any calls with the models that ``train`` saved in a folder."""
     models = [LogisticRegressionModel.load(_model_path(trained, fold)) for fold in FOLDS]
-    with Scratch(calls.sparkSession, "overdue-model") as scratch:
+    with scratch_space(calls.sparkSession, "overdue-model") as scratch:
         return materialize(_scores(_features(calls, watchlist, scratch), models), "overdue-scores")
 
 

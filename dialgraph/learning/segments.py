@@ -13,7 +13,7 @@ from dialgraph.functions.phone import is_outgoing
 from dialgraph.operators.calls import unique_calls
 from dialgraph.schemas import OWNER, PEER
 from dialgraph.sources.files import Files
-from dialgraph.sources.workspace import Scratch, save_table
+from dialgraph.sources.workspace import save_table, scratch_space
 
 # These are heavy-tailed, so they are compared on a logarithmic scale.
 _AMOUNTS = ("call_cnt", "peer_cnt", "mean_seconds")
@@ -29,7 +29,7 @@ class Segmentation(NamedTuple):
 def segment_subscribers(calls: DataFrame, output: str, k: int = 5, seed: int = 1) -> Segmentation:
     """Cluster owners by k-means; saves ``subscribers`` and ``centres`` in a new folder."""
     Files(calls.sparkSession, output).require_absent(output)
-    with Scratch(calls.sparkSession, "segments") as scratch:
+    with scratch_space(calls.sparkSession, "segments") as scratch:
         usage, owner_count = scratch.save_counted(_usage(calls))
         if owner_count:
             segmented = _clustered(usage, k, seed)

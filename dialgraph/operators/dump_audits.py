@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dialgraph.functions.strict_json import object_variant
 from dialgraph.operators.dumps import with_object
@@ -20,6 +21,10 @@ JSON_TYPES = {
     type(None): "null",
 }
 
+_COUNTS = pa.schema(
+    {"field_path": "string", "json_type": "string", "value_cnt": "int64", "line_cnt": "int64"}
+)
+
 
 def channel_audit(lines: DataFrame) -> DataFrame:
     """Count objects per channel; ``key_missing`` marks those that lack a channel key altogether."""
@@ -75,6 +80,7 @@ def discover_schema(lines: DataFrame) -> DataFrame:
         except (ValueError, RecursionError):
             return []
         nodes = list(root.items()) if isinstance(root, dict) else []
+        # The list grows as it is walked, until every value has been visited.
         for path, value in nodes:
             if isinstance(value, dict):
                 nodes += [(f"{path}.{key}", member) for key, member in value.items()]
@@ -89,18 +95,17 @@ def discover_schema(lines: DataFrame) -> DataFrame:
                 in_all.update(found)
                 once_per_line.update(set(found))
             rows = [
-                (path.encode(errors="replace").decode(), kind, values, once_per_line[path, kind])
+                # An escape in a key may spell half a character, which Arrow would refuse.
+                (path.encode(errors="replace"), kind, values, once_per_line[path, kind])
                 for (path, kind), values in in_all.items()
             ]
-            if rows:
-                yield pa.record_batch([list(column) for column in zip(*rows)], names=list(columns))
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_COUNTS)))
 
-    columns = {"field_path": "STRING", "json_type": "STRING", "n": "BIGINT", "in_lines": "BIGINT"}
     return (
         lines.select("line")
-        .mapInArrow(count, ", ".join(map(" ".join, columns.items())))
+        .mapInArrow(count, from_arrow_schema(_COUNTS))
         .groupBy("field_path", "json_type")
-        .agg(F.sum("n").alias("value_cnt"), F.sum("in_lines").alias("line_cnt"))
+        .agg(F.sum("value_cnt").alias("value_cnt"), F.sum("line_cnt").alias("line_cnt"))
     )
 
 

@@ -29,12 +29,15 @@ def lookup(
     """Join rows whose keys may be hot to a table; null keys are equal.
 
     Adaptive execution splits an oversized join partition only if both sides have a shuffle of
-    their own and nothing downstream relies on it. A plain join to an aggregate on the same key
-    reuses that aggregate's shuffle and so leaves a hot key in one task. The null-safe condition
-    gives the join its own partitioning, which can be split. Small tables are still broadcast, by
-    their measured size.
+    their own and nothing downstream relies on it. A plain join shares its shuffle with any
+    aggregate or join on the same key next to it, and so leaves a hot key in one task. A hash
+    peculiar to this join gives it a partitioning of its own, and is quick to sort by. Small tables
+    are still broadcast, by their measured size.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    theirs = {key: f"_their_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    theirs = [f"_their_{key}" for key in keys]
+    seed = F.xxhash64(F.lit(" ".join([*rows.columns, how, *table.columns])))
+    condition = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *theirs)]
+    condition += [F.col(key).eqNullSafe(F.col(their)) for key, their in zip(keys, theirs)]
+    renamed = table.withColumnsRenamed(dict(zip(keys, theirs)))
+    return rows.join(renamed, condition, how).drop(*theirs)

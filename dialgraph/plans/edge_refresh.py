@@ -20,7 +20,7 @@ from dialgraph.schemas import OWNER, PEER
 from dialgraph.session import together
 from dialgraph.sources.store import Store, Table
 from dialgraph.sources.text_files import file_patterns, read_lines
-from dialgraph.sources.workspace import Scratch
+from dialgraph.sources.workspace import scratch_space
 
 EDGES = Table("edges", schemas.EDGES, key=("src", "dst"))
 CHANGES = Table(
@@ -49,7 +49,7 @@ def refresh_from_files(dump_files: str, store: Store) -> DataFrame:
 
 def apply_lines(lines: DataFrame, store: Store, name: str) -> None:
     """Apply raw lines as one batch: update ``EDGES``, log ``CHANGES`` and keep ``REJECTS``."""
-    with Scratch(store.spark, "edge-refresh") as scratch, store.batch(name) as batch:
+    with scratch_space(store.spark, "edge-refresh") as scratch, store.batch(name) as batch:
         parsed = scratch.save(dumps.parse_dumps(lines))
         new_dumps = dumps.owned(parsed).select(OWNER, "dump_id", "record_cnt")
         new_copies = dumps.calls(parsed).where(has_person_peer()).drop("file_name")

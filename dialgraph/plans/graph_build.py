@@ -20,7 +20,7 @@ from dialgraph.sources.exports import default_parts, export_csv, export_single_c
 from dialgraph.sources.files import Files
 from dialgraph.sources.tables import register_views
 from dialgraph.sources.text_files import read_lines
-from dialgraph.sources.workspace import Scratch, save_table
+from dialgraph.sources.workspace import save_table, scratch_space
 
 GRAPH_TABLES = ("edges", "vertices")
 
@@ -46,7 +46,7 @@ def build_graph(
     """
     spark = lines.sparkSession
     Files(spark, output).require_absent(output)
-    with Scratch(spark, "graph-build") as scratch:
+    with scratch_space(spark, "graph-build") as scratch:
         parsed = scratch.save(dumps.parse_dumps(lines))
         profiles = dumps.profiles(parsed)
         (edges, edge_count), *_ = together(

@@ -6,7 +6,7 @@ from dialgraph import schemas
 from dialgraph.operators import dumps
 from dialgraph.session import together
 from dialgraph.sources.store import Batch, Table
-from dialgraph.sources.workspace import Scratch, save_table
+from dialgraph.sources.workspace import save_table, scratch_space
 
 PROFILES = Table("profiles", f"file_name STRING, {schemas.DUMP_PROFILES}, record_cnt INT")
 CALLS = Table("calls", schemas.CALLS)
@@ -26,7 +26,7 @@ def quarantine(parsed: DataFrame, folder: str) -> DataFrame:
 def load_dumps(lines: DataFrame, batch: Batch) -> None:
     """Append raw lines, unmerged, to the stored ``PROFILES``, ``CALLS`` and ``REJECTS``."""
     spark = lines.sparkSession
-    with Scratch(spark, "ingest") as scratch:
+    with scratch_space(spark, "ingest") as scratch:
         parsed = scratch.save(dumps.parse_dumps(lines))
         together(
             spark,

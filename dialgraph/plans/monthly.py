@@ -21,7 +21,7 @@ from dialgraph.plans.ingest import quarantine
 from dialgraph.sources.exports import export_csv_per_group
 from dialgraph.sources.files import Files
 from dialgraph.sources.tables import register_views
-from dialgraph.sources.workspace import Scratch, materialize, save_table
+from dialgraph.sources.workspace import materialize, save_table, scratch_space
 
 FILE = "file_name"
 
@@ -69,7 +69,7 @@ def audit_calls(lines: DataFrame) -> DataFrame:
 @contextmanager
 def _parsed(lines: DataFrame, output: str) -> Iterator[DataFrame]:
     Files(lines.sparkSession, output).require_absent(output)
-    with Scratch(lines.sparkSession, "monthly") as scratch:
+    with scratch_space(lines.sparkSession, "monthly") as scratch:
         parsed = scratch.save(dumps.parse_dumps(lines))
         quarantine(parsed, f"{output}/quarantine")
         yield parsed

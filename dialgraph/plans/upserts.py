@@ -1,7 +1,8 @@
 """Stored tables of unique calls and of best profiles, kept current month by month.
 
 A row belongs to the batch named after the month of its dump. Batches may come in any order, and
-one that is applied again changes nothing.
+one that is applied again changes nothing. The store notes the size of each, so a month that late
+dumps have added to is applied again.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,7 @@ from dialgraph import schemas
 from dialgraph.functions.times import NO_MONTH, month_of
 from dialgraph.operators.profiles import most_complete_dump
 from dialgraph.schemas import CALL_KEY, OWNER, PROFILE_FIELDS, START
-from dialgraph.sources.store import Store, Table
+from dialgraph.sources.store import Batch, Store, Table
 
 CALLS = Table(
     "unique_calls", f"{schemas.CALLS}, first_batch STRING, call_month STRING", key=CALL_KEY
@@ -29,28 +30,28 @@ _COPY = ("created_time", "dump_id", "call_pos", "call_address", "call_time", "ca
 
 
 def upsert_calls(calls: DataFrame, store: Store) -> DataFrame:
-    """Merge in every month of call rows that is not applied yet; return the stored calls."""
+    """Merge in every month of call rows that is new or has grown; return the stored calls."""
     _apply_pending(calls, store, apply_calls)
     return stored_calls(store)
 
 
 def upsert_profiles(profiles: DataFrame, store: Store) -> DataFrame:
-    """Merge in every month of profiles that is not applied yet; return the stored profiles."""
+    """Merge in every month of profiles that is new or has grown; return the stored profiles."""
     _apply_pending(profiles, store, apply_profiles)
     return stored_profiles(store)
 
 
-def apply_calls(calls: DataFrame, store: Store, name: str) -> None:
+def apply_calls(calls: DataFrame, batch: Batch) -> None:
     """Insert a batch's new calls and update those of which it has a newer copy.
 
     Only stored calls of the months that the batch covers are read, and only changes are written.
     """
     arriving = calls.withColumns(
-        {"first_batch": F.lit(name), "call_month": _call_month(), "arriving": F.lit(True)}
+        {"first_batch": F.lit(batch.name), "call_month": _call_month(), "arriving": F.lit(True)}
     )
     months = [row.call_month for row in arriving.select("call_month").distinct().collect()]
     # A replaced row loses to the row that replaced it, so the history serves as well as the table.
-    known = store.history(CALLS).where(F.col("call_month").isin(months))
+    known = batch.store.history(CALLS).where(F.col("call_month").isin(months))
     merged = (
         arriving.unionByName(known.withColumn("arriving", F.lit(False)))
         .groupBy("call_month", *CALL_KEY)
@@ -60,28 +61,26 @@ def apply_calls(calls: DataFrame, store: Store, name: str) -> None:
         )
     )
     changed = merged.where(~F.col("copy.known") | F.col("first.arriving"))
-    with store.batch(name) as batch:
-        batch.upsert(CALLS, changed.select("call_month", *CALL_KEY, "copy.*", "first.first_batch"))
+    batch.upsert(CALLS, changed.select("call_month", *CALL_KEY, "copy.*", "first.first_batch"))
 
 
-def apply_profiles(profiles: DataFrame, store: Store, name: str) -> None:
+def apply_profiles(profiles: DataFrame, batch: Batch) -> None:
     """Insert a batch's new subscribers and let its new dumps compete with the stored profiles."""
     dumps = profiles.distinct()
-    unseen = dumps.join(store.read(SEEN_DUMPS, dumps.select("dump_id")), "dump_id", "left_anti")
-    with store.batch(name) as batch:
-        arriving = batch.append(SEEN_DUMPS, unseen).withColumns(
-            {"earliest_time": F.col("created_time"), "dump_cnt": F.lit(1)}
-        )
-        merged = (
-            arriving.unionByName(store.read(PROFILES, arriving.select(OWNER).distinct()))
-            .groupBy(OWNER)
-            .agg(
-                most_complete_dump().alias("best"),
-                F.min("earliest_time").alias("earliest_time"),
-                F.sum("dump_cnt").alias("dump_cnt"),
-            )
+    seen = batch.store.read(SEEN_DUMPS, dumps.select("dump_id"))
+    arriving = batch.append(SEEN_DUMPS, dumps.join(seen, "dump_id", "left_anti")).withColumns(
+        {"earliest_time": F.col("created_time"), "dump_cnt": F.lit(1)}
+    )
+    merged = (
+        arriving.unionByName(batch.store.read(PROFILES, arriving.select(OWNER).distinct()))
+        .groupBy(OWNER)
+        .agg(
+            most_complete_dump().alias("best"),
+            F.min("earliest_time").alias("earliest_time"),
+            F.sum("dump_cnt").alias("dump_cnt"),
         )
-        batch.upsert(PROFILES, merged.select("*", "best.*"))
+    )
+    batch.upsert(PROFILES, merged.select("*", "best.*"))
 
 
 def stored_calls(store: Store) -> DataFrame:
@@ -100,14 +99,17 @@ def stored_profiles(store: Store) -> DataFrame:
 
 
 def _apply_pending(
-    rows: DataFrame, store: Store, apply: Callable[[DataFrame, Store, str], None]
+    rows: DataFrame, store: Store, apply: Callable[[DataFrame, Batch], None]
 ) -> None:
     month = month_of(F.col("created_time"))
-    names = {row[0] for row in rows.select(month).distinct().collect()}
-    for name in sorted(names.difference(store.batches())):
+    applied = store.batches()
+    for name, size in sorted(rows.groupBy(month).count().collect()):
+        if applied.get(name) == size:
+            continue
         # Unlike the comparison, the prefix test reaches the scan and skips other months' files.
         likely = F.col("created_time").startswith(name) | F.lit(name == NO_MONTH)
-        apply(rows.where(likely & (month == name)), store, name)
+        with store.batch(name, note=size) as batch:
+            apply(rows.where(likely & (month == name)), batch)
 
 
 def _call_month() -> Column:

@@ -115,16 +115,14 @@ def _write_single_file(rows: DataFrame, path: str, write: Callable[[DataFrame, s
     allows a file only one writer.
     """
     files = Files(rows.sparkSession, path)
-    staging = f"{path}.staging-{uuid.uuid4().hex}"
-    try:
+    with files.temporary_folder(f"{path}.staging") as staging:
+        folder = f"{staging}/parts"
         if files.can_splice(path) and not reads_less_than(rows, SPLICE_FROM_BYTES):
-            write(rows, staging)
-            parts = [f"{staging}/{name}" for name in files.names(staging)]
-            whole = f"{staging}/whole"
+            write(rows, folder)
+            parts = [f"{folder}/{name}" for name in files.names(folder)]
+            whole = f"{folder}/whole"
             files.splice([part for part in parts if files.size(part)], whole)
         else:
-            write(rows.coalesce(1), staging)
-            whole = f"{staging}/{files.names(staging)[0]}"
+            write(rows.coalesce(1), folder)
+            whole = f"{folder}/{files.names(folder)[0]}"
         files.move(whole, path)
-    finally:
-        files.delete(staging)

@@ -2,6 +2,9 @@
 
 import os
 import shutil
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -75,8 +78,19 @@ class Files:
             array[:] = paths
             self._fs.concat(self._path(target), array)
 
-    def delete(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a folder of a new, random name and remove it when the block ends.
+
+        This is the only place where the library deletes anything.
+        """
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self.require_absent(folder)
+        self._fs.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
 
     def _joins_blocks(self, path: str) -> bool:
         return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,10 @@ class Store:
         # Per table: its folders, oldest first, with the rows in each.
         self._folders: dict[str, dict[str, int]] = latest["tables"]
 
-    def batches(self) -> list[str]:
-        """The names of the applied batches, in order."""
-        return [self._commit(version)["batch"] for version in range(1, self.version + 1)]
+    def batches(self) -> dict[str, Any]:
+        """The names of the applied batches, in order, each with the note it was last given."""
+        commits = map(self._commit, range(1, self.version + 1))
+        return {commit["batch"]: commit["note"] for commit in commits}
 
     def row_counts(self) -> dict[str, int]:
         """The rows stored for each table, as recorded when they were written."""
@@ -78,12 +80,16 @@ class Store:
         return rows.drop("_version", "_deleted")
 
     @contextmanager
-    def batch(self, name: str) -> Iterator["Batch"]:
-        """Collect changes and publish them all at once if the block ends without an error."""
-        batch = Batch(self)
+    def batch(self, name: str, note: Any = None) -> Iterator["Batch"]:
+        """Collect changes and publish them all at once if the block ends without an error.
+
+        ``note`` is any small JSON value that a later run needs to know about the batch.
+        """
+        batch = Batch(self, name)
         yield batch
+        commit = {"batch": name, "note": note, "tables": batch.folders}
         pending = f"{self.root}/commits/.{uuid.uuid4().hex}"
-        self._files.write_text(pending, json.dumps({"batch": name, "tables": batch.folders}))
+        self._files.write_text(pending, json.dumps(commit))
         self._files.move(pending, self._commit_path(self.version + 1))
         self.version, self.last_batch, self._folders = self.version + 1, name, batch.folders
 
@@ -116,8 +122,9 @@ class Store:
 class Batch:
     """The changes of one batch. Each call writes at once and returns the rows as written."""
 
-    def __init__(self, store: Store):
-        self._store = store
+    def __init__(self, store: Store, name: str):
+        self.store = store
+        self.name = name
         self.folders = {name: dict(folders) for name, folders in store._folders.items()}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -135,15 +142,15 @@ class Batch:
     def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> DataFrame:
         """Insert or update one row per key; rows that meet ``delete`` remove their key instead."""
         versioning = {
-            "_version": F.lit(self._store.version + 1).cast("bigint"),
+            "_version": F.lit(self.store.version + 1).cast("bigint"),
             "_deleted": F.lit(False) if delete is None else delete,
         }
         return self.append(table, rows.withColumns(versioning)).drop(*versioning)
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
-        folder = f"{self._store.version + 1:010d}-{uuid.uuid4().hex}"
+        folder = f"{self.store.version + 1:010d}-{uuid.uuid4().hex}"
         typed = [F.col(field.name).cast(field.dataType) for field in table.stored_schema]
-        written, count = save_counted(rows.select(*typed), self._store._path(table, folder))
+        written, count = save_counted(rows.select(*typed), self.store._path(table, folder))
         folders = self.folders.setdefault(table.name, {})
         if count:
             folders[folder] = count
@@ -161,7 +168,7 @@ class Batch:
         start = next(outweighed, None)
         if start is None:
             return
-        rows = self._store._scan(table, names[start:])
+        rows = self.store._scan(table, names[start:])
         if table.key:
             rows = _latest(rows, table)
             # A deletion has to stay for as long as an older folder may hold its key.

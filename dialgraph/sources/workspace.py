@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -50,18 +53,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return save_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+@dataclass(frozen=True)
 class Scratch:
-    """A new folder for the tables of one computation, removed when its ``with`` block ends."""
+    """A folder for the intermediate tables of one computation."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = new_folder(spark, f"{purpose}-scratch")
-        self._files = Files(spark, self._folder)
-
-    def __enter__(self) -> "Scratch":
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._files.delete(self._folder)
+    folder: str
 
     def save(self, rows: DataFrame) -> DataFrame:
         return save_table(rows, self._new_path())
@@ -73,4 +69,12 @@ class Scratch:
         return save_measured(rows, self._new_path(), measure)
 
     def _new_path(self) -> str:
-        return f"{self._folder}/{uuid.uuid4().hex}"
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """A new ``Scratch`` in the shared folder. Its tables are gone once the block ends."""
+    shared = shared_folder(spark)
+    with Files(spark, shared).temporary_folder(f"{shared}/{purpose}-scratch") as folder:
+        yield Scratch(folder)

@@ -12,7 +12,7 @@ from dialgraph.functions.times import clock_seconds
 from dialgraph.operators.keyed import lookup
 from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
 from dialgraph.sources.store import Store, Table
-from dialgraph.sources.workspace import Scratch
+from dialgraph.sources.workspace import scratch_space
 from dialgraph.streaming.runner import first_sightings, start
 
 BURSTS = Table(
@@ -38,7 +38,7 @@ def start_bursts(
         return F.floor(second / gap)
 
     def apply(rows: DataFrame, store: Store, name: str) -> None:
-        with Scratch(store.spark, "bursts") as scratch, store.batch(name) as batch:
+        with scratch_space(store.spark, "bursts") as scratch, store.batch(name) as batch:
             arrived = batch.append(TIMED_CALLS, rows)
             owners = arrived.select(OWNER).distinct()
             owners_calls = (

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dialgraph.functions.times import exact_time
 from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
 from dialgraph.sources.store import Store, Table
-from dialgraph.sources.workspace import Scratch
+from dialgraph.sources.workspace import scratch_space
 from dialgraph.streaming.runner import first_sightings, sightings, start
 
 NEW_CALLS = Table(
@@ -59,7 +59,7 @@ def _add_to_days(seen: DataFrame, store: Store, name: str) -> None:
         F.count_if(F.col("is_new") & ~is_call).alias("owner_cnt"),
         F.max("row_cnt").alias("row_cnt"),
     )
-    with Scratch(store.spark, "daily-volume") as scratch, store.batch(name) as batch:
+    with scratch_space(store.spark, "daily-volume") as scratch, store.batch(name) as batch:
         undated = F.col("call_date").isNull()
         per_day, any_undated = scratch.save_measured(per_day, F.bool_or(undated))
         if any_undated:

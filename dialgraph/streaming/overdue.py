@@ -10,7 +10,7 @@ from dialgraph.operators.graph import is_contact, symmetric
 from dialgraph.operators.keyed import lookup
 from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
 from dialgraph.sources.store import Store, Table
-from dialgraph.sources.workspace import Scratch
+from dialgraph.sources.workspace import scratch_space
 from dialgraph.streaming.runner import sightings, start
 
 ALERTS = Table(
@@ -37,7 +37,7 @@ def start_alerts(
             .where(exact_time(F.col(START)) >= F.col("listed_at"))
             .distinct()
         )
-        with Scratch(store.spark, "alerts") as scratch, store.batch(name) as batch:
+        with scratch_space(store.spark, "alerts") as scratch, store.batch(name) as batch:
             due = scratch.save(due)
             raised = store.read(ALERTS, due.select(*CALL_KEY))
             batch.append(ALERTS, due.join(raised, list(CALL_KEY), "left_anti"))
@@ -58,7 +58,7 @@ def start_exposure(
     )
 
     def apply(rows: DataFrame, store: Store, name: str) -> None:
-        with Scratch(store.spark, "exposure") as scratch, store.batch(name) as batch:
+        with scratch_space(store.spark, "exposure") as scratch, store.batch(name) as batch:
             listed = scratch.save(rows).withColumnRenamed(OWNER, "src")
             gains = scratch.save(_exposure_gains(lookup(ends, listed, "src", "inner")))
             totals = (

@@ -28,7 +28,7 @@ def stop_before_writing(monkeypatch, table, batch_number: int) -> None:
     write = Batch._write
 
     def interrupted(batch, target, rows):
-        if target == table and batch._store.version + 1 == batch_number:
+        if target == table and batch.store.version + 1 == batch_number:
             raise InterruptedError
         return write(batch, target, rows)
 
@@ -123,13 +123,38 @@ def test_a_query_result_can_be_shown_or_saved(spark, output, capsys):
     assert edge.src in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("commands", "expected"),
+    [
+        ("audit-monthly {home}/dumps/06.txt", "|06.txt|5|1|0|0|3|1|1|"),
+        ("rank {home}/dumps {home}/overdue {out} --top 1", f"|1|{A}|2|"),
+        ("refresh-edges {home}/dumps/06.txt {out}", "|06.txt|insert|3|"),
+        ("load-edges {home}/graph/edges.csv {out} --strict", "|edges|5|"),
+        ("load-subscribers {home}/graph/vertices", f"|{A}|241|5|"),
+        ("load-watchlist {home}/overdue {out}", "|watchlist|3|"),
+        ("update-exposure {data} {out} 2024-01-01", "|0|1|"),
+        ("pagerank biased {data} {out} --iterations 1", "|user_mobile|score|"),
+        ("segment {data} {out} --k 2", "|segment|subscriber_cnt|"),
+        ("summarise-reach {data} {out}; reach {out} 1999-01 1999-12", "|0|0|0|"),
+        ("block {data} 1370", "|1370"),
+        ("trace {data} 1 2", "|file_phone|"),
+        ("stream-rows alerts {data} {out}", ""),
+    ],
+)
+def test_commands_print_their_result(spark, home, output, capsys, commands, expected):
+    places = {"home": home, "data": data_dir("sf0.001"), "out": output}
+    for command in commands.split(";"):
+        run(spark, *(word.format(**places) for word in command.split()))
+    assert expected in capsys.readouterr().out.replace(" ", "")
+
+
 def test_the_ranking_resumes_without_reading_the_dumps_again(spark, store, monkeypatch):
     files = frame(spark, schemas.WATCHLIST_FILES, [(1, samples.WATCHLIST_FILE)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_writing(patch, risk_ranking.VERTICES, 3)
         risk_ranking.rank_from_dumps(samples.lines(spark, samples.DUMP_LINES), files, store)
     resumed = Store(spark, store.root)
-    assert resumed.batches() == ["ingest", "edges"]
+    assert list(resumed.batches()) == ["ingest", "edges"]
     ranking = risk_ranking.rank_from_dumps(samples.lines(spark, []), files, resumed, k=2)
     assert_rows(ranking, [(1, *samples.EXPOSURE[0]), (2, *samples.EXPOSURE[1])])
     counts = {"profiles": 5, "calls": 13, "rejects": 4, "edges": 5, "vertices": 4, "exposure": 4}
@@ -171,13 +196,22 @@ def test_call_batches_may_come_in_any_order_and_twice(spark, store, order):
         "02": [record(8, 0, A, B, start, 3, created="02"), record(8, 1, A, None, None, 4)],
     }
     for name in order:
-        upserts.apply_calls(frame(spark, schemas.CALLS, batches[name] * 2), store, name)
+        with store.batch(name) as batch:
+            upserts.apply_calls(frame(spark, schemas.CALLS, batches[name] * 2), batch)
     assert_rows(
         upserts.stored_calls(store).select("call_other_number", "call_time", "first_batch"),
         [(B, 3, "01"), (None, 2, "01")],
     )
 
 
+def test_only_a_month_that_has_grown_is_applied_again(spark, store):
+    rows = [record(1, 0, A, B, "t", created="2024-01"), record(2, 0, B, A, "t", created="2024-02")]
+    upserts.upsert_calls(frame(spark, schemas.CALLS, rows), store)
+    late = record(3, 0, C, A, "t", created="2024-01")
+    stored = upserts.upsert_calls(frame(spark, schemas.CALLS, [*rows, late]), store)
+    assert (stored.count(), store.version) == (3, 3)
+
+
 def test_profile_upserts_resume_and_compare_each_dump_by_its_own_time(spark, store, monkeypatch):
     def profile(dump_id, name, created):
         return dump_id, A, name, None, None, None, created, None, None
@@ -190,10 +224,11 @@ def test_profile_upserts_resume_and_compare_each_dump_by_its_own_time(spark, sto
         upserts.upsert_profiles(known, store)
     resumed = Store(spark, store.root)
     upserts.upsert_profiles(known, resumed)
-    assert resumed.batches() == ["2024-01", "2024-03"]
+    assert list(resumed.batches()) == ["2024-01", "2024-03"]
 
     late = frame(spark, schemas.DUMP_PROFILES, [profile(2, "February", "2024-02")] * 2)
-    upserts.apply_profiles(late.union(known), resumed, "late delivery")
+    with resumed.batch("late delivery") as batch:
+        upserts.apply_profiles(late.union(known), batch)
     stored = upserts.stored_profiles(resumed).select("real_name", "created_time", "dump_cnt")
     assert_rows(stored, [("February", "2024-01", 3)])
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialgraph.algorithms.network import laid_out
-from dialgraph.operators import calls, exposure, graph
+from dialgraph.operators import calls, exposure, graph, sketches
 from dialgraph.queries.catalog import QUERIES
 from dialgraph.session import configured
 from tests.support import data_dir, plan_of
@@ -56,15 +56,20 @@ def test_a_heavy_owner_is_merged_by_many_tasks(large):
     assert "row_number(), 1, Partial" in plan_of(calls.newest_copies(records))
 
 
-def test_joins_on_a_hub_are_split(large):
-    links = star_links(large)
+@pytest.mark.parametrize(
+    ("operator", "column", "joins_on_links"),
+    [
+        (exposure.exposure, "over_num", 1),
+        (graph.biased_weights, "w2", 3),
+        (exposure.two_step_exposure, "one_step + two_step", 4),
+        (sketches.two_hop_overdue, "two_hop_overdue", 3),
+    ],
+)
+def test_every_join_on_a_hub_is_split(large, operator, column, joins_on_links):
     listed = large.selectExpr("string(id div 9) AS user_mobile").distinct()
-    for result, joins in (
-        (exposure.exposure(links, listed).agg(F.max("over_num")), 1),
-        (graph.biased_weights(links, listed).agg(F.max("w2")), 2),
-    ):
-        result.collect()
-        assert plan_of(result).count("skew=true") >= joins
+    result = operator(star_links(large), listed).selectExpr(f"max({column})")
+    result.collect()
+    assert plan_of(result).count("skew=true") == joins_on_links
 
 
 def test_the_links_of_a_hub_are_cached_in_many_partitions(large, monkeypatch):

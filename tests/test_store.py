@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dialgraph.sources import store as store_module
 from dialgraph.sources.store import Store, Table
-from dialgraph.sources.workspace import Scratch, shared_folder
+from dialgraph.sources.workspace import scratch_space, shared_folder
 from tests.support import assert_rows, frame
 
 LOG = Table("log", "k STRING, v BIGINT")
@@ -22,20 +22,20 @@ def rows(spark, *values):
 
 def test_an_empty_store_has_empty_tables(store):
     assert store.read(KEYED).columns == ["k", "v"]
-    assert (store.read(KEYED).count(), store.batches(), store.last_batch) == (0, [], None)
+    assert (store.read(KEYED).count(), store.batches(), store.last_batch) == (0, {}, None)
 
 
 def test_a_batch_is_seen_whole_or_not_at_all(spark, store):
     with pytest.raises(InterruptedError), store.batch("stopped") as batch:
         batch.append(LOG, rows(spark, ("lost", 0)))
         raise InterruptedError
-    with store.batch("first") as batch:
+    with store.batch("first", note=7) as batch:
         batch.append(LOG, rows(spark, ("a", 1)))
         batch.upsert(KEYED, rows(spark, ("a", 1), (None, 2)))
         assert Store(spark, store.root).read(LOG).count() == 0
 
     reopened = Store(spark, store.root)
-    assert reopened.batches() == ["first"]
+    assert reopened.batches() == {"first": 7}
     assert reopened.row_counts() == {"log": 1, "keyed": 2}
     assert_rows(reopened.read(LOG), [("a", 1)])
     assert_rows(reopened.read(KEYED, rows(spark, (None, 0)).select("k")), [(None, 2)])
@@ -58,7 +58,7 @@ def test_a_second_writer_is_refused(spark, store):
         pass
     with pytest.raises(FileExistsError), rival.batch("second"):
         pass
-    assert Store(spark, store.root).batches() == ["first"]
+    assert list(Store(spark, store.root).batches()) == ["first"]
 
 
 def test_updates_and_deletions_survive_the_merging_of_folders(spark, store, monkeypatch):
@@ -75,7 +75,7 @@ def test_updates_and_deletions_survive_the_merging_of_folders(spark, store, monk
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
-    with Scratch(spark, "test") as scratch:
+    with scratch_space(spark, "test") as scratch:
         table, count = scratch.save_counted(spark.range(5))
         file = Path(table.inputFiles()[0].removeprefix("file://"))
         assert count == 5 and file.exists()
