@@ -17,9 +17,18 @@ def exact_time(text: Column) -> Column:
 
 def clock_seconds(text: Column) -> Column:
     """Seconds from the start of 1970 to ``exact_time(text)`` on the same clock."""
-    return (exact_time(text) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("bigint")
+    return (exact_time(text) - _epoch()).cast("bigint")
+
+
+def clock_text(seconds: Column) -> Column:
+    """The text that ``clock_seconds`` was given."""
+    return (_epoch() + seconds.cast("interval second")).cast("string")
 
 
 def month_of(text: Column) -> Column:
     """The ``yyyy-MM`` part of a time as it is written; ``NO_MONTH`` for null."""
     return F.coalesce(F.substring(text, 1, 7), F.lit(NO_MONTH))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

@@ -116,7 +116,7 @@ class Store:
         if folders:
             return self.spark.read.schema(schema).parquet(*(self._path(table, f) for f in folders))
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+        return self.spark.range(1).where(F.lit(False)).select(*nulls)
 
 
 class Batch:

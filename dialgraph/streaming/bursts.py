@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialgraph.functions.times import clock_seconds
+from dialgraph.functions.times import clock_seconds, clock_text
 from dialgraph.operators.keyed import lookup
-from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
+from dialgraph.schemas import OWNER, PEER, START
 from dialgraph.sources.store import Store, Table
 from dialgraph.sources.workspace import scratch_space
 from dialgraph.streaming.runner import first_sightings, start
@@ -20,19 +20,15 @@ BURSTS = Table(
     "user_mobile STRING, burst_start STRING, burst_end STRING, call_cnt BIGINT, peer_cnt BIGINT",
     key=(OWNER, "burst_start"),
 )
-TIMED_CALLS = Table(
-    "timed_calls",
-    "user_mobile STRING, call_other_number STRING, call_start_time STRING, second BIGINT",
-)
+TIMED_CALLS = Table("timed_calls", "user_mobile STRING, call_other_number STRING, second BIGINT")
 
 
 def start_bursts(
     calls: DataFrame, root: str, every: str | None = None, gap: int = 600, min_calls: int = 3
 ) -> StreamingQuery:
     """Keep ``BURSTS`` current. Each micro-batch rewrites only the bursts that gain a call."""
-    timed = calls.select(*CALL_KEY, clock_seconds(F.col(START)).alias("second")).dropna(
-        subset="second"
-    )
+    timed = calls.select(OWNER, PEER, clock_seconds(F.col(START)).alias("second"))
+    timed = timed.where(F.col("second").isNotNull())
 
     def slot(second: Column) -> Column:
         return F.floor(second / gap)
@@ -91,8 +87,8 @@ def _bursts(calls: DataFrame, slots: DataFrame) -> DataFrame:
         lookup(calls, slots, [OWNER, "slot"], "inner")
         .groupBy(OWNER, "run_start")
         .agg(
-            F.min(START).alias("burst_start"),
-            F.max(START).alias("burst_end"),
+            clock_text(F.col("run_start")).alias("burst_start"),
+            clock_text(F.max("second")).alias("burst_end"),
             F.count("*").alias("call_cnt"),
             F.count_distinct(PEER).alias("peer_cnt"),
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dialgraph import schemas
 from dialgraph.functions.phone import STRICT_MOBILE, MobileRule, number_class, plain_number
-from dialgraph.functions.times import clock_seconds
+from dialgraph.functions.times import clock_seconds, clock_text
 from dialgraph.operators import call_audits, calls, dumps, edges, owners, profiles, vertices
 from tests import samples
 from tests.samples import IN, MASKED, OUT, A, B, C, record
@@ -183,6 +183,13 @@ def test_only_real_times_in_the_exact_layout_are_read(spark):
     assert_rows(table.select("text", clock_seconds(F.col("text"))), expected)
 
 
+def test_clock_seconds_lead_back_to_the_same_text(spark):
+    times = ["0001-01-01 00:00:00", "1582-10-10 23:59:59", "2024-03-10 02:30:00"]
+    expected = [(time,) for time in [*times, "9999-12-31 23:59:59"]]
+    table = frame(spark, "text STRING", expected)
+    assert_rows(table.select(clock_text(clock_seconds(F.col("text")))), expected)
+
+
 def test_the_nearest_mirror_wins_and_the_earlier_breaks_a_tie(spark):
     def at(second: int) -> str:
         return f"2024-01-01 00:00:{second:02d}"
