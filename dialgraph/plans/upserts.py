@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from dialgraph import schemas
 from dialgraph.functions.times import NO_MONTH, month_of
+from dialgraph.operators.keyed import lookup
 from dialgraph.operators.profiles import most_complete_dump
 from dialgraph.schemas import CALL_KEY, OWNER, PROFILE_FIELDS, START
 from dialgraph.sources.store import Batch, Store, Table
+from dialgraph.sources.workspace import scratch_space
 
 CALLS = Table(
     "unique_calls", f"{schemas.CALLS}, first_batch STRING, call_month STRING", key=CALL_KEY
@@ -44,24 +46,16 @@ def upsert_profiles(profiles: DataFrame, store: Store) -> DataFrame:
 def apply_calls(calls: DataFrame, batch: Batch) -> None:
     """Insert a batch's new calls and update those of which it has a newer copy.
 
-    Only stored calls of the months that the batch covers are read, and only changes are written.
+    Only stored calls of the owners and months in the batch take part, and only changes are written.
     """
-    arriving = calls.withColumns(
-        {"first_batch": F.lit(batch.name), "call_month": _call_month(), "arriving": F.lit(True)}
-    )
-    months = [row.call_month for row in arriving.select("call_month").distinct().collect()]
-    # A replaced row loses to the row that replaced it, so the history serves as well as the table.
-    known = batch.store.history(CALLS).where(F.col("call_month").isin(months))
-    merged = (
-        arriving.unionByName(known.withColumn("arriving", F.lit(False)))
-        .groupBy("call_month", *CALL_KEY)
-        .agg(
-            F.max(F.struct(*_COPY, (~F.col("arriving")).alias("known"))).alias("copy"),
-            F.min(F.struct("first_batch", "arriving")).alias("first"),
-        )
-    )
-    changed = merged.where(~F.col("copy.known") | F.col("first.arriving"))
-    batch.upsert(CALLS, changed.select("call_month", *CALL_KEY, "copy.*", "first.first_batch"))
+    arriving = calls.withColumns({"first_batch": F.lit(batch.name), "call_month": _call_month()})
+    with scratch_space(calls.sparkSession, "upsert") as scratch:
+        covered = arriving.select(OWNER, "call_month").distinct()
+        covered, months = scratch.save_measured(covered, F.collect_set("call_month"))
+        # A replaced row loses to its replacement, so the history serves as well as the table.
+        known = batch.store.history(CALLS).where(F.col("call_month").isin(months))
+        known = lookup(known, covered, covered.columns, "left_semi")
+        batch.upsert(CALLS, _changed_calls(arriving, known))
 
 
 def apply_profiles(profiles: DataFrame, batch: Batch) -> None:
@@ -112,6 +106,21 @@ def _apply_pending(
             apply(rows.where(likely & (month == name)), batch)
 
 
+def _changed_calls(arriving: DataFrame, known: DataFrame) -> DataFrame:
+    """The calls that are new, have a newer copy or an earlier first batch; ties change nothing."""
+    return (
+        arriving.withColumn("known", F.lit(False))
+        .unionByName(known.withColumn("known", F.lit(True)))
+        .groupBy("call_month", *CALL_KEY)
+        .agg(
+            F.max(F.struct(*_COPY, "known")).alias("copy"),
+            F.min(F.struct("first_batch", (~F.col("known")).alias("is_new"))).alias("first"),
+        )
+        .where("first.is_new OR NOT copy.known")
+        .select("call_month", *CALL_KEY, "copy.*", "first.first_batch")
+    )
+
+
 def _call_month() -> Column:
     """``yyyy-MM`` of a start in this century and empty otherwise: 1,201 values at most."""
     return F.regexp_extract(month_of(F.col(START)), "^20[0-9]{2}-(0[1-9]|1[0-2])", 0)
