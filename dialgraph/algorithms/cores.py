@@ -34,9 +34,12 @@ def core_numbers(links: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
 def _tighten(network: Network, bounds: DataFrame) -> DataFrame:
     """The h-index from a histogram, which is short even for a hub: one row per distinct bound."""
     at_or_above = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("core_number")))
+    received = network.send(bounds)
+    if not network.hubs:
+        # No number receives much, so one shuffle can serve both the histogram and the window.
+        received = received.repartition("dst")
     return (
-        network.send(bounds)
-        .groupBy("dst", "core_number")
+        received.groupBy("dst", "core_number")
         .count()
         .withColumn("supported", F.least("core_number", at_or_above))
         .groupBy(F.col("dst").alias(OWNER))
