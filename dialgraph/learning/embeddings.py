@@ -48,9 +48,9 @@ def embed_numbers(
         for _ in range(2):
             overdue_around = _spread(network, overdue_around, dimensions)
         own_part = network.links.groupBy("src").agg(F.sum(F.col("weight") ** 2))
-        score = F.zeroifnull(dot(F.col("vector"), F.col("around"))) - F.when(
-            F.col("is_overdue"), F.col("own_part")
-        ).otherwise(0.0)
+        # Two steps also lead back, so an overdue number has to take out its likeness to itself.
+        itself = F.when(F.col("is_overdue"), F.col("own_part")).otherwise(0.0)
+        score = F.zeroifnull(dot(F.col("vector"), F.col("around"))) - itself
         scored = (
             numbers.join(overdue_around.toDF(OWNER, "around"), OWNER, "left")
             .join(own_part.toDF(OWNER, "own_part"), OWNER)

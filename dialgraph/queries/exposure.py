@@ -130,6 +130,18 @@ def hops_to_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.hops_to_listed(*_graph(spark, data_dir))
 
 
+HOPS_TO_OVERDUE_SQL = f"""
+WITH RECURSIVE {sql.LINKS}, {sql.OVERDUE},
+reached(user_mobile, hops, nearest_overdue) USING KEY (user_mobile) AS (
+  SELECT number, 0, number FROM overdue
+  UNION ALL
+  SELECT dst, min(hops) + 1, min(nearest_overdue) FROM reached JOIN links ON src = user_mobile
+  WHERE dst NOT IN (SELECT user_mobile FROM recurring.reached) GROUP BY dst
+)
+SELECT * FROM (SELECT DISTINCT src AS user_mobile FROM links) LEFT JOIN reached USING (user_mobile)
+"""
+
+
 def overdue_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of overdue borrowers in touch with one another, a sign of organised fraud."""
     pairs = inputs.contact_pairs(spark, data_dir)

@@ -134,6 +134,19 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(inputs.contact_pairs(spark, data_dir))
 
 
+CONNECTED_COMPONENTS_SQL = f"""
+WITH RECURSIVE {sql.LINKS}, labels(user_mobile, component) USING KEY (user_mobile) AS (
+  SELECT DISTINCT src, src FROM links
+  UNION ALL
+  SELECT dst, min(offered.component)
+  FROM labels offered JOIN links ON src = offered.user_mobile
+  JOIN recurring.labels held ON held.user_mobile = dst
+  WHERE offered.component < held.component GROUP BY dst
+)
+SELECT *, count(*) OVER (PARTITION BY component) AS component_size FROM labels
+"""
+
+
 def calling_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each number's community of frequent contact, and that community's overdue share."""
     pairs = inputs.contact_pairs(spark, data_dir)

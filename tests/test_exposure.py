@@ -89,7 +89,14 @@ def test_a_walk_back_to_its_start_is_no_exposure(spark):
     )
 
 
-def test_pages_hold_every_neighbour_once(spark):
+@pytest.mark.parametrize("page_size", [1, 2, 1000])
+def test_pages_of_any_size_lead_back_to_the_links(spark, page_size):
+    links = graph.contact_links(frame(spark, schemas.EDGES, samples.awkward_tables()["call_edges"]))
+    pages = graph.adjacency_pages(links, page_size)
+    assert_rows(pages.select("src", F.inline("neighbours")), rows_of(links))
+
+
+def test_a_hub_is_spread_over_short_pages(spark):
     links = inputs.contact_links(spark, data_dir("sf0.01"))
     pages = graph.adjacency_pages(links, page_size=50).checkpoint()
     assert_rows(pages.select("src", F.inline("neighbours")), rows_of(links))

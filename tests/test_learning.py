@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dialgraph import schemas
 from dialgraph.learning import anomalies, embeddings, overdue_model, segments
+from dialgraph.operators.graph import contact_links
 from dialgraph.queries import inputs
 from dialgraph.sources.tables import read_table
 from tests import brute_force, samples
@@ -124,6 +125,13 @@ def test_lookalikes_reveal_hidden_listings(embedded, calls, listed):
     assert brute_force.auc([(score, number in listed) for number, score in scores]) > 0.65
 
 
+def test_a_borrower_is_no_lookalike_of_itself(spark):
+    edges = frame(spark, schemas.EDGES, [*samples.EDGES, ("", "𠮷", 1, 1)])
+    found = embeddings.embed_numbers(contact_links(edges), samples.watchlist(spark, A), steps=2)
+    scores = dict(rows_of(found.select("user_mobile", "lookalike_score")))
+    assert scores[A] == scores[""] == 0 < scores[B]
+
+
 def test_close_contacts_have_close_embeddings(spark, embedded):
     vectors = {n: np.array(v) for n, v in rows_of(embedded.select("user_mobile", "embedding"))}
     pairs = rows_of(inputs.contact_pairs(spark, data_dir("sf0.01")).select("src", "dst"))

@@ -74,6 +74,15 @@ def test_updates_and_deletions_survive_the_merging_of_folders(spark, store, monk
     assert len({Path(file).parent for file in store.read(KEYED).inputFiles()}) <= 3
 
 
+def test_appended_rows_survive_the_merging_of_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    for number in range(4):
+        with store.batch(str(number)) as batch:
+            batch.append(LOG, rows(spark, ("same", 1)))
+    assert_rows(store.read(LOG), [("same", 1)] * 4)
+    assert len(store.unused_folders()) == 3
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     with scratch_space(spark, "test") as scratch:
         table, count = scratch.save_counted(spark.range(5))
