@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from dialgraph.functions.text import matches_whole
 
 NO_MONTH = "0000-00"
+SECONDS_PER_DAY = 24 * 3600
+NIGHT_ENDS_AT_HOUR = 6
 
 _CLOCK_READING = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
@@ -25,6 +27,11 @@ def clock_text(seconds: Column) -> Column:
     return (_epoch() + seconds.cast("interval second")).cast("string")
 
 
+def is_night(seconds: Column) -> Column:
+    """True for ``clock_seconds`` in the small hours."""
+    return F.pmod(seconds, F.lit(SECONDS_PER_DAY)) < NIGHT_ENDS_AT_HOUR * 3600
+
+
 def month_of(text: Column) -> Column:
     """The ``yyyy-MM`` part of a time as it is written; ``NO_MONTH`` for null."""
     return F.coalesce(F.substring(text, 1, 7), F.lit(NO_MONTH))

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph.functions.phone import MOBILE, is_outgoing
-from dialgraph.functions.times import clock_seconds
+from dialgraph.functions.times import SECONDS_PER_DAY, clock_seconds, is_night
 from dialgraph.operators.calls import unique_calls
-from dialgraph.operators.risk import is_night_call
 from dialgraph.schemas import OWNER, PEER, START
 
 HABITS = (
@@ -26,7 +25,6 @@ SHORT_CALL_SECONDS = 10
 
 # A dump covers six months; this stands in where none of an owner's start times can be read.
 _DUMP_DAYS = 180
-_DAY = 86_400
 
 
 def peer_totals(calls: DataFrame) -> DataFrame:
@@ -39,7 +37,7 @@ def peer_totals(calls: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("calls"),
             F.count_if(is_outgoing(F.col("call_type_name"))).alias("outgoing"),
-            F.count_if(is_night_call()).alias("night"),
+            F.count_if(is_night(F.col("second"))).alias("night"),
             F.count_if(F.col("call_time") <= SHORT_CALL_SECONDS).alias("short"),
             F.sum(log_seconds).alias("log_sum"),
             F.sum(log_seconds * log_seconds).alias("log_squares"),
@@ -56,7 +54,7 @@ def calling_habits(totals: DataFrame) -> DataFrame:
     def per_call(amount: str | Column) -> Column:
         return F.zeroifnull(F.sum(amount)) / calls
 
-    days = F.coalesce((F.max("last") - F.min("first")) / _DAY + 1, F.lit(_DUMP_DAYS))
+    days = F.coalesce((F.max("last") - F.min("first")) / SECONDS_PER_DAY + 1, F.lit(_DUMP_DAYS))
     variance = per_call("log_squares") - per_call("log_sum") ** 2
     both_ways = F.col("outgoing").between(1, F.col("calls") - 1)
     return totals.groupBy(OWNER).agg(

@@ -28,6 +28,7 @@ from dialgraph.sources.workspace import Scratch, materialize, save_table, scratc
 
 FOLDS = range(5)
 
+_CONTACT_FEATURES = ("listed", "near", "far")
 _SCORE_DIGITS = 8
 _SCORE_BINS = 10_000
 
@@ -87,10 +88,10 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
 def _features(calls: DataFrame, watchlist: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per owner, with the features as each fold's model sees them in ``without_<n>``."""
     totals = scratch.save(peer_totals(calls))
-    contacts = _contact_features(totals, watchlist)
+    contacts = _contact_features(scratch.save(_labelled_links(totals, watchlist)))
     owners = calling_habits(totals).join(contacts, OWNER, "left").fillna(0.0)
     views = [
-        F.array(*HABITS, f"listed_{fold}", f"near_{fold}", f"far_{fold}").alias(f"without_{fold}")
+        F.array(*HABITS, *(f"{name}_{fold}" for name in _CONTACT_FEATURES)).alias(f"without_{fold}")
         for fold in FOLDS
     ]
     labelled = flag_listed(owners, watchlist, OWNER, "is_overdue")
@@ -99,8 +100,8 @@ def _features(calls: DataFrame, watchlist: DataFrame, scratch: Scratch) -> DataF
     )
 
 
-def _contact_features(totals: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per number and hidden fold: listed contacts, their share, and the share one step on."""
+def _labelled_links(totals: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Links between mobile contacts; an end that is listed has its fold in ``<end>_listed_in``."""
     ties = totals.where(has_person_peer(STRICT_MOBILE)).select(OWNER, PEER, "calls")
     links = (
         symmetric(ties.toDF("src", "dst", "calls"))
@@ -110,6 +111,11 @@ def _contact_features(totals: DataFrame, watchlist: DataFrame) -> DataFrame:
     listed = watchlist.select(OWNER, fold_of(F.col(OWNER)))
     for end in ("src", "dst"):
         links = lookup(links, listed.toDF(end, f"{end}_listed_in"), end)
+    return links
+
+
+def _contact_features(links: DataFrame) -> DataFrame:
+    """Per number and hidden fold: listed contacts, their share, and the share one step on."""
 
     def seen(end: str, hidden: int) -> Column:
         return F.when(F.col(f"{end}_listed_in") != hidden, 1).otherwise(0)
@@ -138,7 +144,7 @@ def _fit(features: DataFrame, fold: int, output: str) -> LogisticRegressionModel
         F.col("is_overdue").cast("double"), f"without_{fold}", F.lit(1.0)
     )
     # One all but weightless example of each class keeps the fit defined where a class is missing.
-    blank = F.array_repeat(F.lit(0.0), len(HABITS) + 3)
+    blank = F.array_repeat(F.lit(0.0), len(HABITS) + len(_CONTACT_FEATURES))
     prior = features.sparkSession.range(2, numPartitions=1).select("id", blank, F.lit(1e-3))
     training = examples.union(prior).toDF("label", "features", "weight")
     learner = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4)

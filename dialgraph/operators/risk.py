@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dialgraph.functions.phone import STRICT_MOBILE, is_outgoing
 from dialgraph.functions.text import is_filled, matches_whole
-from dialgraph.functions.times import exact_time
+from dialgraph.functions.times import clock_seconds, exact_time, is_night
 from dialgraph.operators.calls import has_person_peer, unique_calls
 from dialgraph.operators.keyed import lookup
 from dialgraph.operators.profiles import first_profiles
@@ -13,7 +13,6 @@ from dialgraph.operators.vertices import subscriber_vertices
 from dialgraph.operators.watchlist import flag_listed, only_listed
 from dialgraph.schemas import OWNER, PEER, START
 
-NIGHT_ENDS_AT_HOUR = 6
 IDENTITY_CODE = "[0-9]{17}[0-9X]"
 
 
@@ -91,11 +90,6 @@ def exposure_at_dump_time(profiles: DataFrame, calls: DataFrame, listings: DataF
     )
 
 
-def is_night_call() -> Column:
-    """True for a call that is known to have started in the small hours."""
-    return F.hour(exact_time(F.col(START))) < NIGHT_ENDS_AT_HOUR
-
-
 def risk_features(calls: DataFrame, messages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """One row of risk indicators per owner of a call.
 
@@ -107,7 +101,7 @@ def risk_features(calls: DataFrame, messages: DataFrame, watchlist: DataFrame) -
         PEER,
         F.lit(True).alias("is_call"),
         is_outgoing(F.col("call_type_name")).alias("outgoing"),
-        is_night_call().alias("night"),
+        is_night(clock_seconds(F.col(START))).alias("night"),
         F.greatest("call_time", F.lit(0)).alias("seconds"),
     )
     texted = messages.select(OWNER, F.col("msg_other_num").alias(PEER))
