@@ -8,12 +8,14 @@ from dialgraph.operators.graph import symmetric
 from dialgraph.operators.keyed import lookup
 from dialgraph.operators.watchlist import only_listed
 from dialgraph.schemas import OWNER
-from dialgraph.sources.workspace import materialize, scratch_space
+from dialgraph.sources.workspace import Scratch, materialize, scratch_space
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """Each number with the least number of its component and the component's size."""
-    members = _component_members(pairs)
+    with scratch_space(pairs.sparkSession, "components") as scratch:
+        pairs = scratch.save(pairs.select("src", "dst"))
+        members = materialize(component_members(pairs, scratch), "components")
     components = members.groupBy("group").agg(
         F.min("member").alias("component"), F.count("*").alias("component_size")
     )
@@ -25,41 +27,39 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 def overdue_rings(pairs: DataFrame, watchlist: DataFrame, min_members: int = 3) -> DataFrame:
     """The groups of overdue numbers linked through one another, named by their least number."""
     among_listed = only_listed(only_listed(pairs, watchlist, "src"), watchlist, "dst")
-    among_listed = materialize(among_listed, "overdue-pairs")
-    per_member = among_listed.groupBy(F.col("src").alias("member")).agg(
-        F.count("*").alias("pairs"), F.sum("calltime_cnt").alias("calls")
-    )
-    return (
-        _component_members(among_listed)
-        .join(per_member, "member", "left")
-        .groupBy("group")
-        .agg(
-            F.min("member").alias("ring_id"),
-            F.count("*").alias("member_cnt"),
-            F.sum("pairs").alias("pair_cnt"),
-            F.sum("calls").alias("call_cnt"),
+    with scratch_space(pairs.sparkSession, "rings") as scratch:
+        among_listed = scratch.save(among_listed)
+        per_member = among_listed.groupBy(F.col("src").alias("member")).agg(
+            F.count("*").alias("pairs"), F.sum("calltime_cnt").alias("calls")
         )
-        .where(F.col("member_cnt") >= min_members)
-        .drop("group")
-    )
+        rings = (
+            component_members(among_listed, scratch)
+            .join(per_member, "member", "left")
+            .groupBy("group")
+            .agg(
+                F.min("member").alias("ring_id"),
+                F.count("*").alias("member_cnt"),
+                F.sum("pairs").alias("pair_cnt"),
+                F.sum("calls").alias("call_cnt"),
+            )
+        )
+        return materialize(rings.where(F.col("member_cnt") >= min_members).drop("group"), "rings")
 
 
-def _component_members(pairs: DataFrame) -> DataFrame:
-    """Contract the graph until no pair is left; one ``group`` then stands for each component.
+def component_members(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Contract stored pairs until none is left; one ``group`` then stands for each component.
 
     Each level shrinks every component by a constant factor on average, so the number of levels is
     logarithmic however long the chains are (Bögeholz et al., "In-database connected component
-    analysis", 2020).
+    analysis", 2020). The result reads tables of ``scratch``.
     """
-    with scratch_space(pairs.sparkSession, "components") as scratch:
-        pairs = scratch.save(pairs.select("src", "dst"))
-        levels, remaining = [], None
-        while remaining != 0:
-            merges = scratch.save(_leaders(symmetric(pairs), seed=len(levels)))
-            levels.append(merges)
-            between_groups = contract(pairs, merges).where("src != dst").distinct()
-            pairs, remaining = scratch.save_counted(between_groups)
-        return materialize(final_groups(levels), "components")
+    pairs, levels, remaining = pairs.select("src", "dst"), [], None
+    while remaining != 0:
+        merges = scratch.save(_leaders(symmetric(pairs), seed=len(levels)))
+        levels.append(merges)
+        between_groups = contract(pairs, merges).where("src != dst").distinct()
+        pairs, remaining = scratch.save_counted(between_groups)
+    return final_groups(levels).select("member", "group")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

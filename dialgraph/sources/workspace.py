@@ -30,9 +30,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
+def save_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back, free of the lineage that made it."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -59,8 +59,8 @@ class Scratch:
 
     folder: str
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        return save_table(rows, self._new_path())
+    def save(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        return save_table(rows, self._new_path(), compression)
 
     def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
         return save_counted(rows, self._new_path())
