@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialgraph.llm.rows import one_row_per_key, packed, row_key, text_of, unpacked
+from dialgraph.llm.rows import flag_possible, kept_rows, packed, row_key, text_of, unpacked
 from dialgraph.llm.tasks import Batches, batch_function, map_batches
 from dialgraph.operators.keyed import lookup
 from dialgraph.sources.workspace import Scratch, materialize, scratch_space
@@ -65,7 +65,7 @@ def exact_duplicates(docs: DataFrame, polynomial: Polynomial = Polynomial()) ->
 
 def drop_exact_duplicates(docs: DataFrame, polynomial: Polynomial = Polynomial()) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with their texts and all other columns."""
-    return one_row_per_key(docs, _grouped(docs.select("doc_id", "text"), polynomial).where("kept"))
+    return kept_rows(docs, _grouped(docs.select("doc_id", "text"), polynomial))
 
 
 def _grouped(docs: DataFrame, polynomial: Polynomial) -> DataFrame:
@@ -132,7 +132,10 @@ def _confirmed_leaders(
         )
         members = lookup(unsettled, groups.where("size > 1"), "fingerprint", "inner")
         members = scratch.save(members.distinct())
-        their_texts = lookup(texts, members.drop("fingerprint"), "key", "inner")
+        possible = flag_possible(texts, members).where("is_possible").drop("is_possible")
+        # A hash join lets the texts stream by, where a merge join would sort them.
+        wanted = members.drop("fingerprint").hint("shuffle_hash")
+        their_texts = lookup(possible, wanted, "key", "inner")
         chunks = scratch.save(_chunks(their_texts, polynomial.chunk_bytes))
         differing, differing_count = scratch.save_counted(_differing_keys(chunks))
         confirmed.append(members.join(differing, "key", "left_anti").select("key", "leader"))

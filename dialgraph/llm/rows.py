@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from dialgraph.operators.keyed import best_row
 
+MAX_FILTER_WORDS = 1 << 21
+
 
 def text_of(column: str = "text") -> Column:
     """A text column with null read as empty."""
@@ -34,15 +36,31 @@ def unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*own, *added.values())
 
 
-def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``row_key`` in the column ``key``, in one shuffle.
+def flag_possible(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``is_possible``, which is false only if the row's ``key`` is not among the stored keys.
+
+    This lets most texts stay out of a shuffle. It is a blocked Bloom filter of a fixed greatest
+    size: with hundreds of millions of keys it fills up, and then merely stops saving work.
+    """
+    word = F.pmod(F.xxhash64("key"), F.lit(min(MAX_FILTER_WORDS, 1 + keys.count() // 4)))
+    own = F.expr(" | ".join(f"shiftleft(1L, hash(key, {seed}) & 63)" for seed in range(3)))
+    words = keys.groupBy(word.alias("word")).agg(F.bit_or(own).alias("bits"))
+    probed = rows.withColumn("word", word).join(F.broadcast(words), "word", "left")
+    is_possible = own.bitwiseAND(F.col("bits")).eqNullSafe(own)
+    return probed.select(*rows.columns, is_possible.alias("is_possible"))
+
+
+def kept_rows(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, given each one's ``key``, ``group_size`` and ``kept``.
 
-    Repeats of a row are dropped before the shuffle too. Their other columns decide which stays.
+    Only rows that may share a group are shuffled, and the repeats of a row are dropped before
+    that. Their other columns decide which of them stays.
     """
+    rows = flag_possible(packed(docs, key=row_key()), groups.where("group_size > 1"))
     rest = F.xxhash64(F.col("row").dropFields("text").cast("string"))
-    keyed = packed(docs, key=row_key()).withColumn("rest", rest)
-    single = best_row(keyed, ["key"], [F.col("rest")])
-    return unpacked(single.join(keys.select("key"), "key", "left_semi"))
+    single = best_row(rows.where("is_possible").withColumn("rest", rest), ["key"], [F.col("rest")])
+    chosen = single.join(groups.where("kept").select("key").distinct(), "key")
+    return unpacked(rows.where("NOT is_possible").select("row").union(chosen.select("row")))
 
 
 def uniform_draw(*columns: Column | str) -> Column:

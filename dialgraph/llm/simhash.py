@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from dialgraph.algorithms.components import component_members
 from dialgraph.llm.gray_index import PAGE_SIZE, spanning_links
-from dialgraph.llm.rows import one_row_per_key, row_key, text_of
+from dialgraph.llm.rows import kept_rows, row_key, text_of
 from dialgraph.llm.slabs import pieces
 from dialgraph.llm.tasks import batch_function
 from dialgraph.operators.keyed import lookup
@@ -49,7 +49,8 @@ def drop_near_duplicates(
     It has the least ``doc_id``, nulls last; a hash of the row breaks ties.
     """
     components = _components(docs, shingle_words, max_distance, PAGE_SIZE)
-    return one_row_per_key(docs, components.where("key = first"))
+    groups = components.selectExpr("key", "component_size AS group_size", "key = first AS kept")
+    return kept_rows(docs, groups)
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
