@@ -2,14 +2,24 @@
 
 Spark's JSON functions stop after the first value, so two dumps glued on one line would silently
 lose the second. Here the text is put into a list in front of a marker: it was exactly one value if
-and only if the marker comes out as the second element.
+and only if the marker comes out as the second element. The marker is drawn afresh for every run,
+so no text can imitate it.
 """
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARK = "_dialgraph_end_of_text"
+# The parser stops at 1,000 levels, of which the list around the text takes one.
+MAX_DEPTH = 999
+
+_MARK = f"_end_{uuid.uuid4().hex}"
 _MARKER = f'{{"{_MARK}":true}}'
+_OBJECT_START = r"\A[ \t\r\n]*\{"
+# Text below this size stays within the 128 MiB of a VARIANT however it is encoded.
+_SURE_TO_FIT_BYTES = 32 * 2**20
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -19,14 +29,18 @@ _STANDARD_JSON = {
 
 
 def object_variant(text: Column) -> Column:
-    """The object as a VARIANT; null for any other text."""
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_MARKER}]")))
+    """The object as a VARIANT; null for any other text. One too large for that fails the job."""
+    listed = F.concat(F.lit("["), text, F.lit(f",{_MARKER}]"))
 
     def first_item(parsed: Column) -> Column:
         alone = F.try_variant_get(parsed, f"$[1].{_MARK}", "boolean")
-        return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+        may_overflow = parsed.isNull() & (F.octet_length(text) > _SURE_TO_FIT_BYTES)
+        return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant")).when(
+            F.when(may_overflow, F.json_array_length(listed) == 2),
+            F.raise_error("a JSON object is too large for a VARIANT"),
+        )
 
-    return F.when(text.rlike(r"\A[ \t\r\n]*\{"), _with_value(items, first_item))
+    return F.when(text.rlike(_OBJECT_START), _with_value(F.try_parse_json(listed), first_item))
 
 
 def object_struct(text: Column, fields: str) -> Column:
@@ -36,19 +50,52 @@ def object_struct(text: Column, fields: str) -> Column:
     read by ``from_json`` alone. That parser cannot tell a wrong type from bad syntax and may lose
     its place after either, so text it objects to is read again as a VARIANT, which is slower.
     """
+
+    def first_item(first: Column, second: Column, is_clean: Column) -> Column:
+        second_reading = F.try_variant_get(object_variant(text), "$", f"STRUCT<{fields}>")
+        return F.when(is_clean & second[_MARK], first.dropFields(_MARK)).otherwise(second_reading)
+
+    return _before_marker(text, f"STRUCT<{fields}, {_MARK} BOOLEAN>", first_item)
+
+
+def object_members(text: Column) -> Column:
+    """The object as a map of VARIANTs, which has no limit on its size; null for any other text."""
+
+    def first_item(first: Column, second: Column, is_clean: Column) -> Column:
+        return F.when(is_clean & F.map_contains_key(second, _MARK), first)
+
+    return _before_marker(text, "MAP<STRING, VARIANT>", first_item)
+
+
+def is_too_deep(text: Column) -> Column:
+    """Whether the text looks like one whole object but nests beyond ``MAX_DEPTH``."""
+    brackets = F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"?|[^\[\]{}"]++', "")
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(state["most"], depth).alias("most"))
+
+    def verdict(state: Column) -> Column:
+        return (state["depth"] == 0) & (state["most"] > MAX_DEPTH)
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("most"))
+    return text.rlike(_OBJECT_START) & F.aggregate(F.split(brackets, ""), start, step, verdict)
+
+
+def _before_marker(text: Column, item_type: str, body: Callable[..., Column]) -> Column:
+    """Apply ``body`` to the list's first two items, and whether it is just these and flawless."""
     envelope = F.from_json(
         F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{_MARKER}]}}")),
-        f"{_MARK} ARRAY<STRUCT<{fields}, {_MARK} BOOLEAN>>, unread STRING",
+        f"{_MARK} ARRAY<{item_type}>, unread STRING",
         _STANDARD_JSON,
     )
 
-    def first_item(parsed: Column) -> Column:
+    def with_items(parsed: Column) -> Column:
         items = parsed[_MARK]
-        clean = parsed["unread"].isNull() & F.get(items, 1)[_MARK]
-        second_reading = F.try_variant_get(object_variant(text), "$", f"STRUCT<{fields}>")
-        return F.when(clean, F.get(items, 0).dropFields(_MARK)).otherwise(second_reading)
+        is_clean = parsed["unread"].isNull() & (F.size(items) == 2)
+        return body(F.get(items, 0), F.get(items, 1), is_clean)
 
-    return _with_value(envelope, first_item)
+    return _with_value(envelope, with_items)
 
 
 def _with_value(value: Column, body) -> Column:

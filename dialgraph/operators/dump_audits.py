@@ -1,29 +1,12 @@
 """Audits of the shape of raw dumps. They cover every JSON object, with or without an owner."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from dialgraph.functions.strict_json import object_variant
+from dialgraph.functions.strict_json import is_too_deep, object_variant
 from dialgraph.operators.dumps import with_object
 
-JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-
-_COUNTS = pa.schema(
-    {"field_path": "string", "json_type": "string", "value_cnt": "int64", "line_cnt": "int64"}
-)
+_SCALAR_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')"
 
 
 def channel_audit(lines: DataFrame) -> DataFrame:
@@ -67,46 +50,69 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
 def discover_schema(lines: DataFrame) -> DataFrame:
     """Count values, and lines that have one, per field path and JSON type, at any depth.
 
-    Spark's expressions cannot recurse, so each task walks its lines in Python and only the counts
-    are shuffled. The helpers are nested so that they travel with the task.
+    Each line is opened level by level within its own row until no container is left, so only
+    counts are shuffled. An object that is too large or too deep for the parser fails the job.
     """
+    line = F.col("line")
+    complaint = F.format_string("line %s nests too deeply to be parsed", "line_id")
+    root = F.coalesce(object_variant(line), F.when(is_too_deep(line), F.raise_error(complaint)))
+    objects = lines.select("line", F.explode(F.array(root)).alias("root")).where("root IS NOT NULL")
+
+    def open_level(state: Column, _: Column) -> Column:
+        values = F.flatten(F.transform(state["level"], _contents))
+        found = F.concat(state["found"], F.array(F.transform(state["level"], _typed_path)))
+        below = F.struct(values.alias("level"), found.alias("found"))
+        return F.when(F.size(state["level"]) > 0, below).otherwise(state)
+
+    top = _contents(_opened(F.lit(None).cast("string"), F.col("root")))
+    start = F.struct(top.alias("level"), F.array().cast("ARRAY<ARRAY<STRING>>").alias("found"))
+    # There are no more levels than opening brackets.
+    walked = F.aggregate(F.regexp_extract_all(line, F.lit(r"[\[{]"), 0), start, open_level)
+    per_line = objects.select(F.explode(F.array(F.flatten(walked["found"]))).alias("found"))
+    return (
+        per_line.select(F.posexplode(F.array("found", F.array_distinct("found"))))
+        .select((F.col("pos") == 1).alias("once_per_line"), F.explode("col").alias("field"))
+        .groupBy("field")
+        .agg(
+            F.split("field", " ", 2)[1].alias("field_path"),
+            F.split("field", " ", 2)[0].alias("json_type"),
+            F.count_if(~F.col("once_per_line")).alias("value_cnt"),
+            F.count_if("once_per_line").alias("line_cnt"),
+        )
+        .drop("field")
+    )
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def fields(line: str) -> list[tuple[str, str]]:
-        try:
-            root = json.loads(line, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
-        nodes = list(root.items()) if isinstance(root, dict) else []
-        # The list grows as it is walked, until every value has been visited.
-        for path, value in nodes:
-            if isinstance(value, dict):
-                nodes += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                nodes += [(f"{path}[]", element) for element in value]
-        return [(path, JSON_TYPES[type(value)]) for path, value in nodes]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            in_all, once_per_line = Counter(), Counter()
-            for found in map(fields, batch["line"].to_pylist()):
-                in_all.update(found)
-                once_per_line.update(set(found))
-            rows = [
-                # An escape in a key may spell half a character, which Arrow would refuse.
-                (path.encode(errors="replace"), kind, values, once_per_line[path, kind])
-                for (path, kind), values in in_all.items()
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_COUNTS)))
 
-    return (
-        lines.select("line")
-        .mapInArrow(count, from_arrow_schema(_COUNTS))
-        .groupBy("field_path", "json_type")
-        .agg(F.sum("value_cnt").alias("value_cnt"), F.sum("line_cnt").alias("line_cnt"))
+def _opened(path: Column, value: Column) -> Column:
+    """A VARIANT with its path, and its members or elements if it is a container."""
+    return F.struct(
+        path.alias("path"),
+        value.alias("value"),
+        F.try_variant_get(value, "$", "MAP<STRING, VARIANT>").alias("members"),
+        F.try_variant_get(value, "$", "ARRAY<VARIANT>").alias("elements"),
+    )
+
+
+def _contents(node: Column) -> Column:
+    def member(entry: Column) -> Column:
+        return _opened(F.concat_ws(".", node["path"], entry["key"]), entry["value"])
+
+    def element(value: Column) -> Column:
+        return _opened(F.concat(node["path"], F.lit("[]")), value)
+
+    members = F.transform(F.map_entries(node["members"]), member)
+    return F.coalesce(members, F.transform(node["elements"], element), F.array())
+
+
+def _typed_path(node: Column) -> Column:
+    """A value's JSON type, a space and its path."""
+    scalar = F.try_element_at(F.expr(_SCALAR_TYPES), F.schema_of_variant(node["value"]))
+    json_type = (
+        F.when(node["members"].isNotNull(), "object")
+        .when(node["elements"].isNotNull(), "array")
+        .otherwise(F.coalesce(scalar, F.lit("number")))
     )
+    return F.concat_ws(" ", json_type, node["path"])
 
 
 def _objects(lines: DataFrame, fields: str) -> DataFrame:

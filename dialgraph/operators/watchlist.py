@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph.functions.phone import plain_number
-from dialgraph.functions.strict_json import object_variant
+from dialgraph.functions.strict_json import object_members
 from dialgraph.functions.text import is_filled
 from dialgraph.operators.keyed import lookup
 from dialgraph.schemas import OWNER
@@ -28,7 +28,7 @@ def from_files(files: DataFrame) -> DataFrame:
 
     The keys mean nothing. A damaged file gives no numbers at all.
     """
-    entries = F.try_variant_get(object_variant(F.col("body")), "$", "MAP<STRING, VARIANT>")
+    entries = object_members(F.col("body"))
     return (
         files.select("file_id", F.explode(F.map_values(entries)).alias("entry"))
         .where(F.schema_of_variant("entry") == "STRING")
@@ -41,7 +41,7 @@ def from_files(files: DataFrame) -> DataFrame:
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The uploaded files that are not exactly one JSON object."""
-    return files.where(object_variant(F.col("body")).isNull())
+    return files.where(object_members(F.col("body")).isNull())
 
 
 def match_audit(watchlist: DataFrame, edges: DataFrame) -> DataFrame:

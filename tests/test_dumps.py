@@ -4,7 +4,10 @@ import hashlib
 import json
 import random
 
-from dialgraph.operators import dump_audits, dumps
+import pytest
+from pyspark.errors import PySparkException
+
+from dialgraph.operators import dump_audits, dumps, watchlist
 from tests.samples import DUMP_LINES, A, B, C, D, E, call, dump, lines, texts
 from tests.support import assert_rows, plan_of, rows_of
 
@@ -29,6 +32,7 @@ def test_report_rejects_and_volume(spark):
 
 def test_only_exactly_one_standard_object_is_read(spark):
     endings = [GOOD, f",{GOOD}", " x", ",", "]", "}", "]}", '],"x":[{}', ",null", "\u3000"]
+    endings += [',{"_dialgraph_end_of_text":true}', ',{"_end_":true}']
     others = [f"[{GOOD}]", GOOD.replace('"', "'"), "null", "7", '"text"', "[]", "<html></html>"]
     values = ["NaN", "Infinity", "01", "tru", '"\t"', '"\\x"', "[1,]", "1 /* c */"]
     damaged = [GOOD + end for end in endings] + others + [f'{{"k":{v},{GOOD[1:]}' for v in values]
@@ -142,6 +146,24 @@ def test_schema_discovery_counts_values_and_lines_at_any_depth(spark):
     )
     deep = dump_audits.discover_schema(lines(spark, ['{"a":' * 200 + "1" + "}" * 200]))
     assert (".".join("a" * 200), "number", 1, 1) in rows_of(deep)
+    assert "Python" not in plan_of(deep) and "Arrow" not in plan_of(deep)
+
+
+def test_schema_discovery_refuses_what_the_parser_cannot_reach(spark):
+    too_deep = '{"a":' * 1200 + '"]"' + "}" * 1200
+    assert dump_audits.discover_schema(lines(spark, [too_deep[:-1]])).count() == 0
+    with pytest.raises(PySparkException, match="too deeply"):
+        dump_audits.discover_schema(lines(spark, [too_deep])).count()
+
+
+def test_a_watchlist_beyond_the_size_of_a_variant_is_read_whole(spark):
+    entry = """concat('"', n, '":"', n, repeat('x', 1000000 + id), '"')"""
+    body = f"concat('{{', array_join(transform(sequence(1, 140), n -> {entry}), ','), '}}')"
+    files = spark.range(1).selectExpr("id AS file_id", f"{body} AS body")
+    assert watchlist.from_files(files).count() == 140
+    assert watchlist.unreadable_files(files).count() == 0
+    with pytest.raises(PySparkException, match="too large"):
+        dump_audits.discover_schema(files.toDF("line_id", "line")).count()
 
 
 def test_inferred_schema_marks_fields_of_mixed_type(spark):
