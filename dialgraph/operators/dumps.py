@@ -29,11 +29,12 @@ def with_object(lines: DataFrame, fields: str) -> DataFrame:
     return lines.withColumn("dump", F.explode(F.array(object_struct(F.col("line"), fields))))
 
 
-def parse_dumps(lines: DataFrame) -> DataFrame:
+def parse_dumps(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse each line once, into its profile, its ``calls`` and its ``fault``, if any.
 
     A call section is taken whole or not at all: one missing list or one duration that is no
     integer makes ``calls`` null, and the profile stays. Only lines with a fault keep their text.
+    ``keep`` names further columns to carry along, here and in ``calls``.
     """
     months = F.col("dump.task_data.call_info")
     records = F.flatten(months["call_record"])
@@ -55,6 +56,7 @@ def parse_dumps(lines: DataFrame) -> DataFrame:
             F.zeroifnull(F.array_size("calls")).alias("record_cnt"),
             "fault",
             F.when(F.col("fault").isNotNull(), F.col("line")).alias("line"),
+            *keep,
         )
     )
 
@@ -74,11 +76,9 @@ def profiles(parsed: DataFrame) -> DataFrame:
     return owned(parsed).select("file_name", "dump_id", OWNER, *PROFILE_FIELDS, "record_cnt")
 
 
-def calls(parsed: DataFrame) -> DataFrame:
+def calls(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per call and dump, numbered from 0 in written order."""
-    records = owned(parsed).select(
-        "file_name", "dump_id", OWNER, "created_time", F.posexplode("calls").alias("pos", "call")
-    )
+    records = owned(parsed).select("*", F.posexplode("calls").alias("pos", "call"))
     return records.select(
         "file_name",
         "dump_id",
@@ -90,6 +90,7 @@ def calls(parsed: DataFrame) -> DataFrame:
         "call.call_address",
         F.col("call.call_time").try_cast("bigint").alias("call_time"),
         "call.call_type_name",
+        *keep,
     )
 
 

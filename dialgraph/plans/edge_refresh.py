@@ -1,8 +1,10 @@
 """Keep a stored call graph current as raw dumps arrive, without reading earlier files again.
 
 New dumps can lower or remove an edge as well as raise it: a newer copy of a call replaces the older
-one, and an owner's second dump removes the repeats within the first. So the copies of personal
-calls are kept, and the pairs of numbers that a batch touches are worked out afresh from them.
+one, and an owner's second dump removes the repeats within the first. So the store keeps the winning
+copy of each call, what those repeats add, and running totals of both ends' reports of each edge. A
+batch works out the differences that it makes to these totals. Of the stored calls it reads only the
+months that it covers, so its cost does not grow with the length of the history.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,15 +14,15 @@ from pyspark.sql import functions as F
 
 from dialgraph import schemas
 from dialgraph.operators import dumps
-from dialgraph.operators.calls import has_person_peer, merge_calls
-from dialgraph.operators.edges import build_edges
-from dialgraph.operators.graph import symmetric
+from dialgraph.operators.calls import has_person_peer, orient, person_calls
+from dialgraph.operators.edges import reconcile
+from dialgraph.operators.keyed import lookup
 from dialgraph.plans.ingest import REJECTS
-from dialgraph.schemas import OWNER, PEER
+from dialgraph.schemas import CALL_KEY, OWNER
 from dialgraph.session import together
-from dialgraph.sources.store import Store, Table
-from dialgraph.sources.text_files import file_patterns, read_lines
-from dialgraph.sources.workspace import scratch_space
+from dialgraph.sources.store import BY_CALL_MONTH, Batch, Store, Table, by_hash_of
+from dialgraph.sources.text_files import FILE_ORDER, file_patterns, read_lines
+from dialgraph.sources.workspace import Scratch, scratch_space
 
 EDGES = Table("edges", schemas.EDGES, key=("src", "dst"))
 CHANGES = Table(
@@ -28,8 +30,24 @@ CHANGES = Table(
     "batch STRING, src STRING, dst STRING, change_type STRING, "
     "calltime_sum BIGINT, calltime_cnt BIGINT",
 )
-DUMPS = Table("dumps", "user_mobile STRING, dump_id BIGINT, record_cnt INT")
-COPIES = Table("call_copies", schemas.CALLS)
+REPORTS = Table(
+    "edge_reports",
+    "src STRING, dst STRING, src_sum BIGINT, src_cnt BIGINT, dst_sum BIGINT, dst_cnt BIGINT",
+    key=("src", "dst"),
+    partition=by_hash_of("src"),
+)
+WINNERS = Table("winning_copies", f"{schemas.CALLS}, {FILE_ORDER} STRING", CALL_KEY, BY_CALL_MONTH)
+DUMP_COUNTS = Table("dump_counts", f"{OWNER} STRING, dump_cnt BIGINT", partition=by_hash_of(OWNER))
+REPEATS = Table(
+    "lone_dump_repeats",
+    f"{OWNER} STRING, src STRING, dst STRING, seconds BIGINT, calls BIGINT",
+    partition=by_hash_of(OWNER),
+)
+
+# The greatest of these wins among the copies of a call.
+_COPY = ("created_time", FILE_ORDER, "dump_id", "call_pos")
+_DETAILS = ("call_address", "call_time", "call_type_name")
+_TOTALS = ("src_sum", "src_cnt", "dst_sum", "dst_cnt")
 
 
 def refresh_from_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -41,36 +59,48 @@ def refresh_from_lines(lines: DataFrame, store: Store) -> DataFrame:
 def refresh_from_files(dump_files: str, store: Store) -> DataFrame:
     """Apply each file of a glob that is not applied yet; return the change log.
 
-    Files are known by their names, so the archive may move, but no two may have the same name.
+    Files are known and ordered by their names, so the archive may move, but no two may have the
+    same name.
     """
     paths = file_patterns(store.spark, dump_files)
-    return _refresh(store, paths, lambda name: read_lines(store.spark, paths[name], store.version))
+
+    def read(name: str) -> DataFrame:
+        lines = read_lines(store.spark, paths[name], store.version)
+        return lines.withColumn(FILE_ORDER, F.lit(name))
+
+    return _refresh(store, paths, read)
 
 
 def apply_lines(lines: DataFrame, store: Store, name: str) -> None:
     """Apply raw lines as one batch: update ``EDGES``, log ``CHANGES`` and keep ``REJECTS``."""
-    with scratch_space(store.spark, "edge-refresh") as scratch, store.batch(name) as batch:
-        parsed = scratch.save(dumps.parse_dumps(lines))
-        new_dumps = dumps.owned(parsed).select(OWNER, "dump_id", "record_cnt")
-        new_copies = dumps.calls(parsed).where(has_person_peer()).drop("file_name")
-
-        def update_edges() -> None:
-            # Once saved, the pairs have a known size; if it is small, no history is shuffled.
-            pairs = scratch.save(_touched_pairs(store, new_dumps, new_copies))
-            ends = pairs.toDF(OWNER, PEER)
-            copies = store.read(COPIES, ends).union(new_copies)
-            their_dumps = store.read(DUMPS, ends.select(OWNER).distinct()).union(new_dumps)
-            edges = build_edges(merge_calls(copies, their_dumps))
-            changes = _changes(store.read(EDGES, pairs), edges).withColumn("batch", F.lit(name))
-            logged = batch.append(CHANGES, changes)
-            batch.upsert(EDGES, logged, delete=F.col("change_type") == "delete")
+    spark = store.spark
+    lines = lines if FILE_ORDER in lines.columns else lines.withColumn(FILE_ORDER, F.lit(""))
+    with scratch_space(spark, "edge-refresh") as scratch, store.batch(name) as batch:
+        parsed = dumps.parse_dumps(lines, keep=[FILE_ORDER])
+        parsed, buckets = scratch.save_measured(parsed, DUMP_COUNTS.partitions_met())
+        arrived = dumps.owned(parsed).groupBy(OWNER).agg(F.count("*").alias("dump_cnt"))
+        earlier = store.read(DUMP_COUNTS, arrived.select(OWNER), buckets).toDF(OWNER, "earlier")
+        counts = arrived.unionByName(earlier, allowMissingColumns=True).groupBy(OWNER).sum()
+        copies = dumps.calls(parsed, keep=[FILE_ORDER]).where(has_person_peer())
+        contested, owners, *_ = together(
+            spark,
+            lambda: scratch.save(_new_winners(copies, store, scratch)),
+            lambda: scratch.save(counts.toDF(OWNER, "arrived", "earlier")),
+            lambda: batch.append(DUMP_COUNTS, arrived),
+            lambda: batch.append(REJECTS, dumps.rejects(parsed)),
+        )
+        winners, losers = (contested.select(*CALL_KEY, f"{one}.*") for one in ("winner", "loser"))
 
+        now_lone = owners.where("earlier IS NULL AND arrived = 1").select(OWNER)
+        no_longer_lone = owners.where("earlier = 1").select(OWNER)
+        repeats = _repeats(_tallies(copies).union(_negated(_tallies(winners))), now_lone)
+        lost = _tallies(losers).union(store.read(REPEATS, no_longer_lone, buckets))
+        differences = _tallies(winners).union(repeats).union(_negated(lost))
         together(
-            store.spark,
-            update_edges,
-            lambda: batch.append(DUMPS, new_dumps),
-            lambda: batch.append(COPIES, new_copies),
-            lambda: batch.append(REJECTS, dumps.rejects(parsed)),
+            spark,
+            lambda: _update_edges(differences, batch, scratch),
+            lambda: batch.upsert(WINNERS, winners),
+            lambda: batch.append(REPEATS, repeats),
         )
 
 
@@ -80,26 +110,68 @@ def _refresh(store: Store, names: Iterable[str], read: Callable[[str], DataFrame
     return store.read(CHANGES).withColumnRenamed("batch", "file_name")
 
 
-def _touched_pairs(store: Store, new_dumps: DataFrame, new_copies: DataFrame) -> DataFrame:
-    """The pairs with a new call, and all pairs of an owner who had just one dump so far."""
-    owners = new_dumps.select(OWNER).distinct()
-    lone = store.read(DUMPS, owners).groupBy(OWNER).count().where("count = 1")
-    copies = store.read(COPIES, owners.join(lone, OWNER, "left_semi")).union(new_copies)
-    return symmetric(copies.select(OWNER, PEER).toDF("src", "dst")).distinct()
+def _new_winners(copies: DataFrame, store: Store, scratch: Scratch) -> DataFrame:
+    """The calls whose ``winner`` is among these copies, with the stored ``loser``, if any."""
+    covered = copies.select(OWNER, F.expr(BY_CALL_MONTH).alias("month")).distinct()
+    covered, months = scratch.save_measured(covered, F.collect_set("month"))
+    # A replaced copy loses to its replacement, so the history serves as well as the table.
+    stored = lookup(store.history(WINNERS, months), covered.select(OWNER), OWNER, "left_semi")
+    copy = F.struct(*_COPY, *_DETAILS)
+    return (
+        copies.select(*CALL_KEY, copy.alias("winner"))
+        .unionByName(stored.select(*CALL_KEY, copy.alias("loser")), allowMissingColumns=True)
+        .groupBy(*CALL_KEY)
+        .agg(F.max("winner").alias("winner"), F.max("loser").alias("loser"))
+        .where("loser IS NULL OR winner > loser")
+    )
+
 
+def _tallies(copies: DataFrame) -> DataFrame:
+    """What each copy adds to its owner's report of an edge, in the columns of ``REPEATS``."""
+    counted = ("call_time AS seconds", "1L AS calls")
+    return orient(person_calls(copies)).selectExpr(f"reporter AS {OWNER}", "src", "dst", *counted)
 
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    old = before.toDF("src", "dst", "old_sum", "old_cnt")
-    differs = (F.col("old_sum") != F.col("calltime_sum")) | (
-        F.col("old_cnt") != F.col("calltime_cnt")
+
+def _negated(tallies: DataFrame) -> DataFrame:
+    return tallies.withColumns({name: -F.col(name) for name in ("seconds", "calls")})
+
+
+def _repeats(beyond_winners: DataFrame, owners: DataFrame) -> DataFrame:
+    totals = beyond_winners.groupBy(OWNER, "src", "dst").sum().toDF(*beyond_winners.columns)
+    return lookup(totals.where("calls > 0"), owners, OWNER, "left_semi")
+
+
+def _update_edges(differences: DataFrame, batch: Batch, scratch: Scratch) -> None:
+    by_end = [
+        F.sum(F.when(F.col(OWNER) == F.col(end), F.col(measure)).otherwise(0))
+        for end in ("src", "dst")
+        for measure in ("seconds", "calls")
+    ]
+    steps = differences.groupBy("src", "dst").agg(*by_end).toDF("src", "dst", *_TOTALS)
+    steps = steps.where(" OR ".join(f"{name} != 0" for name in _TOTALS))
+    steps, buckets = scratch.save_measured(steps, REPORTS.partitions_met())
+    before = batch.store.read(REPORTS, steps.select("src", "dst"), buckets)
+    old_edges = reconcile(before, _TOTALS).withColumn("old", F.array("calltime_sum", "calltime_cnt"))
+    reports = scratch.save(
+        steps.unionByName(old_edges, allowMissingColumns=True)
+        .groupBy("src", "dst")
+        .agg(*(F.sum(name).alias(name) for name in _TOTALS), F.max("old").alias("old"))
     )
-    change_type = (
-        F.when(F.col("old_cnt").isNull(), "insert")
-        .when(F.col("calltime_cnt").isNull(), "delete")
-        .when(differs, "update")
+    changes = _changes(reconcile(reports, ["old"])).withColumn("batch", F.lit(batch.name))
+    together(
+        batch.store.spark,
+        lambda: batch.upsert(REPORTS, reports, delete=F.expr("src_cnt + dst_cnt = 0")),
+        lambda: batch.append(CHANGES, changes),
+        lambda: batch.upsert(EDGES, changes, delete=F.col("change_type") == "delete"),
     )
-    return (
-        after.join(old, ["src", "dst"], "full")
-        .withColumn("change_type", change_type)
-        .where(F.col("change_type").isNotNull())
+
+
+def _changes(edges: DataFrame) -> DataFrame:
+    measures, exists = ("calltime_sum", "calltime_cnt"), F.col("calltime_cnt") > 0
+    change_type = (
+        F.when(F.col("old").isNull(), "insert")
+        .when(~exists, "delete")
+        .when(F.col("old") != F.array(*measures), "update")
     )
+    changed = edges.withColumn("change_type", change_type).where("change_type IS NOT NULL")
+    return changed.withColumns({name: F.when(exists, F.col(name)) for name in measures})

@@ -1,26 +1,25 @@
 """Stored tables of unique calls and of best profiles, kept current month by month.
 
 A row belongs to the batch named after the month of its dump. Batches may come in any order, and
-one that is applied again changes nothing. The store notes the size of each, so a month that late
-dumps have added to is applied again.
+one that is applied again changes nothing. The store notes a digest of each, so a month is skipped
+only if it comes with the very same rows as last time.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph import schemas
+from dialgraph.functions.digests import content_digest
 from dialgraph.functions.times import NO_MONTH, month_of
 from dialgraph.operators.keyed import lookup
 from dialgraph.operators.profiles import most_complete_dump
-from dialgraph.schemas import CALL_KEY, OWNER, PROFILE_FIELDS, START
-from dialgraph.sources.store import Batch, Store, Table
+from dialgraph.schemas import CALL_KEY, OWNER, PROFILE_FIELDS
+from dialgraph.sources.store import BY_CALL_MONTH, Batch, Store, Table
 from dialgraph.sources.workspace import scratch_space
 
-CALLS = Table(
-    "unique_calls", f"{schemas.CALLS}, first_batch STRING, call_month STRING", key=CALL_KEY
-)
+CALLS = Table("unique_calls", f"{schemas.CALLS}, first_batch STRING", CALL_KEY, BY_CALL_MONTH)
 
 # ``created_time`` is the winning dump's own, which later dumps are compared with.
 PROFILES = Table(
@@ -32,13 +31,14 @@ _COPY = ("created_time", "dump_id", "call_pos", "call_address", "call_time", "ca
 
 
 def upsert_calls(calls: DataFrame, store: Store) -> DataFrame:
-    """Merge in every month of call rows that is new or has grown; return the stored calls."""
-    _apply_pending(calls, store, apply_calls)
+    """Merge in every month of call rows that is new or differs; return the stored calls."""
+    dated = calls.withColumn("first_batch", month_of(F.col("created_time")))
+    _apply_pending(dated, store, apply_calls)
     return stored_calls(store)
 
 
 def upsert_profiles(profiles: DataFrame, store: Store) -> DataFrame:
-    """Merge in every month of profiles that is new or has grown; return the stored profiles."""
+    """Merge in every month of profiles that is new or differs; return the stored profiles."""
     _apply_pending(profiles, store, apply_profiles)
     return stored_profiles(store)
 
@@ -47,14 +47,17 @@ def apply_calls(calls: DataFrame, batch: Batch) -> None:
     """Insert a batch's new calls and update those of which it has a newer copy.
 
     Only stored calls of the owners and months in the batch take part, and only changes are written.
+    Rows without a ``first_batch`` of their own get the batch's name.
     """
-    arriving = calls.withColumns({"first_batch": F.lit(batch.name), "call_month": _call_month()})
+    has_own = "first_batch" in calls.columns
+    arriving = calls if has_own else calls.withColumn("first_batch", F.lit(batch.name))
+    month = F.expr(BY_CALL_MONTH).alias("month")
     with scratch_space(calls.sparkSession, "upsert") as scratch:
-        covered = arriving.select(OWNER, "call_month").distinct()
-        covered, months = scratch.save_measured(covered, F.collect_set("call_month"))
+        covered = arriving.select(OWNER, month).distinct()
+        covered, months = scratch.save_measured(covered, F.collect_set("month"))
         # A replaced row loses to its replacement, so the history serves as well as the table.
-        known = batch.store.history(CALLS).where(F.col("call_month").isin(months))
-        known = lookup(known, covered, covered.columns, "left_semi")
+        known = batch.store.history(CALLS, months).select("*", month)
+        known = lookup(known, covered, covered.columns, "left_semi").drop("month")
         batch.upsert(CALLS, _changed_calls(arriving, known))
 
 
@@ -95,14 +98,16 @@ def stored_profiles(store: Store) -> DataFrame:
 def _apply_pending(
     rows: DataFrame, store: Store, apply: Callable[[DataFrame, Batch], None]
 ) -> None:
-    month = month_of(F.col("created_time"))
+    # Rows of no month of this century share one batch, so there are 1,201 at most.
+    written = month_of(F.col("created_time"))
+    month = F.when(written.rlike("^20[0-9]{2}-(0[1-9]|1[0-2])"), written).otherwise(NO_MONTH)
     applied = store.batches()
-    for name, size in sorted(rows.groupBy(month).count().collect()):
-        if applied.get(name) == size:
+    for name, digest in sorted(rows.groupBy(month).agg(content_digest(*rows.columns)).collect()):
+        if applied.get(name) == digest:
             continue
         # Unlike the comparison, the prefix test reaches the scan and skips other months' files.
         likely = F.col("created_time").startswith(name) | F.lit(name == NO_MONTH)
-        with store.batch(name, note=size) as batch:
+        with store.batch(name, note=digest) as batch:
             apply(rows.where(likely & (month == name)), batch)
 
 
@@ -111,16 +116,11 @@ def _changed_calls(arriving: DataFrame, known: DataFrame) -> DataFrame:
     return (
         arriving.withColumn("known", F.lit(False))
         .unionByName(known.withColumn("known", F.lit(True)))
-        .groupBy("call_month", *CALL_KEY)
+        .groupBy(*CALL_KEY)
         .agg(
             F.max(F.struct(*_COPY, "known")).alias("copy"),
             F.min(F.struct("first_batch", (~F.col("known")).alias("is_new"))).alias("first"),
         )
         .where("first.is_new OR NOT copy.known")
-        .select("call_month", *CALL_KEY, "copy.*", "first.first_batch")
+        .select(*CALL_KEY, "copy.*", "first.first_batch")
     )
-
-
-def _call_month() -> Column:
-    """``yyyy-MM`` of a start in this century and empty otherwise: 1,201 values at most."""
-    return F.regexp_extract(month_of(F.col(START)), "^20[0-9]{2}-(0[1-9]|1[0-2])", 0)

@@ -7,30 +7,49 @@ A store has one writer at a time and never deletes anything.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialgraph.operators.keyed import best_row, lookup
+from dialgraph.schemas import START
 from dialgraph.sources.files import Files
-from dialgraph.sources.workspace import save_counted
 
 # A table with more folders than this has its newest ones merged.
 MAX_FOLDERS = 16
 
+# A start's yyyyMM in this century, its MM if it has no year, and otherwise 0: 1,213 values at most.
+_MONTH = f"regexp_extract({START}, '^(20[0-9]{{2}}[-/])?(0[1-9]|1[0-2])(?=[-/])', 0)"
+BY_CALL_MONTH = f"coalesce(try_cast(translate({_MONTH}, '-/', '') AS INT), 0)"
+
+
+def by_hash_of(column: str, buckets: int = 8) -> str:
+    """A ``Table.partition`` for rows without a time. It spares reading only for small batches."""
+    return f"pmod(hash({column}), {buckets})"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and DDL schema. With a ``key``, each key's latest row is the current one."""
+    """A table's name and DDL schema. With a ``key``, each key's latest row is the current one.
+
+    ``partition`` is SQL that gives each row one of a few integers, the same for equal keys. Each
+    is a Parquet partition, so that a reader can skip those that do not concern it.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    partition: str | None = None
+
+    def partitions_met(self) -> Column:
+        """An aggregate: the partitions that some rows belong to."""
+        return F.collect_set(F.expr(self.partition))
 
     @property
     def stored_schema(self) -> StructType:
@@ -60,13 +79,19 @@ class Store:
         """The rows stored for each table, as recorded when they were written."""
         return {name: sum(folders.values()) for name, folders in self._folders.items()}
 
-    def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        table: Table,
+        matching: DataFrame | None = None,
+        partitions: Collection[int] | None = None,
+    ) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` on all its columns.
 
-        For a table with a key, those columns must be part of the key.
+        For a table with a key, those columns must be part of the key. With ``partitions``, the
+        files of all others are not opened.
         """
         folders = list(self._folders.get(table.name, {}))
-        rows = self._scan(table, folders)
+        rows = self._scan(table, folders, partitions)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
         if not table.key:
@@ -74,20 +99,21 @@ class Store:
         latest = _latest(rows, table) if len(folders) > 1 else rows
         return latest.where("NOT _deleted").drop("_version", "_deleted")
 
-    def history(self, table: Table) -> DataFrame:
+    def history(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows together with some they replaced; unlike ``read``, a plain scan."""
-        rows = self._scan(table, list(self._folders.get(table.name, {})))
+        rows = self._scan(table, list(self._folders.get(table.name, {})), partitions)
         return rows.drop("_version", "_deleted")
 
     @contextmanager
     def batch(self, name: str, note: Any = None) -> Iterator["Batch"]:
         """Collect changes and publish them all at once if the block ends without an error.
 
-        ``note`` is any small JSON value that a later run needs to know about the batch.
+        ``note`` is any small JSON value that a later run needs to know about the batch. The
+        block may also set it, as ``Batch.note``.
         """
-        batch = Batch(self, name)
+        batch = Batch(self, name, note)
         yield batch
-        commit = {"batch": name, "note": note, "tables": batch.folders}
+        commit = {"batch": name, "note": batch.note, "tables": batch.folders}
         pending = f"{self.root}/commits/.{uuid.uuid4().hex}"
         self._files.write_text(pending, json.dumps(commit))
         self._files.move(pending, self._commit_path(self.version + 1))
@@ -111,10 +137,18 @@ class Store:
     def _path(self, table: Table, folder: str) -> str:
         return f"{self.root}/tables/{table.name}/{folder}"
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = table.stored_schema
-        if folders:
-            return self.spark.read.schema(schema).parquet(*(self._path(table, f) for f in folders))
+    def _scan(
+        self, table: Table, folders: list[str], partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        schema, paths = table.stored_schema, [self._path(table, folder) for folder in folders]
+        if paths and table.partition:
+            # Spark discovers partitions under one root at a time.
+            reader = self.spark.read.schema(table.stored_schema.add("part", "integer"))
+            rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
+            is_wanted = F.lit(True) if partitions is None else F.col("part").isin(list(partitions))
+            return rows.where(is_wanted).drop("part")
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(1).where(F.lit(False)).select(*nulls)
 
@@ -122,9 +156,10 @@ class Store:
 class Batch:
     """The changes of one batch. Each call writes at once and returns the rows as written."""
 
-    def __init__(self, store: Store, name: str):
+    def __init__(self, store: Store, name: str, note: Any = None):
         self.store = store
         self.name = name
+        self.note = note
         self.folders = {name: dict(folders) for name, folders in store._folders.items()}
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -150,11 +185,14 @@ class Batch:
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
         folder = f"{self.store.version + 1:010d}-{uuid.uuid4().hex}"
         typed = [F.col(field.name).cast(field.dataType) for field in table.stored_schema]
-        written, count = save_counted(rows.select(*typed), self.store._path(table, folder))
-        folders = self.folders.setdefault(table.name, {})
+        parts = [F.expr(table.partition).cast("int").alias("part")] if table.partition else []
+        rows, written = rows.select(*typed).select("*", *parts), Observation()
+        rows = (rows.hint("rebalance", "part") if parts else rows).observe(written, F.count("*"))
+        rows.write.parquet(self.store._path(table, folder), partitionBy=["part"] * len(parts))
+        (count,), folders = written.get.values(), self.folders.setdefault(table.name, {})
         if count:
             folders[folder] = count
-        return written
+        return self.store._scan(table, [folder])
 
     def _merge_newest(self, table: Table) -> None:
         """Merge from the oldest folder that all newer ones together outweigh.

@@ -12,6 +12,9 @@ from dialgraph.sources.files import input_paths
 _POSITION_BITS = 42
 MAX_FILES = 2 ** (63 - _POSITION_BITS)
 
+# Lines that are numbered as their files arrive have this column. It orders them before ``line_id``.
+FILE_ORDER = "file_order"
+
 _ROWS_PER_PARTITION = 2**33
 _GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
@@ -53,11 +56,13 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
 def number_batch(lines: DataFrame) -> DataFrame:
     """Give a micro-batch of lines a ``line_id``, unless it has one.
 
-    A file's base is a hash of its path, so the order of lines does not depend on arrival.
+    A file's base is a hash of its path. ``FILE_ORDER`` is the path itself, so that lines are in
+    the order of ``read_lines`` whenever their files arrive.
     """
     if "line_id" in lines.columns:
         return lines
-    return _numbered(lines, F.shiftrightunsigned(F.xxhash64("file_path"), 2))
+    base = F.shiftrightunsigned(F.xxhash64("file_path"), 2)
+    return _numbered(lines, base, F.col("file_path").alias(FILE_ORDER))
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -83,9 +88,9 @@ def _located(raw: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(located: DataFrame, base: Column) -> DataFrame:
+def _numbered(located: DataFrame, base: Column, *more: Column) -> DataFrame:
     # A block has no more lines than bytes, so its positions end before the next block's begin.
     row = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
     start = F.col("file_block_start")
     position = start + (start > 0).cast("bigint") + row
-    return located.select((base + position).alias("line_id"), "file_name", "line")
+    return located.select((base + position).alias("line_id"), "file_name", "line", *more)

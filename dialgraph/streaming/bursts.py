@@ -2,25 +2,40 @@
 
 A run is an owner's sequence of calls with no gap above ``gap`` seconds, and a burst is a run of at
 least ``min_calls``. A late call can extend a run or join two, which replaces their stored rows.
+Both tables are partitioned into periods of time, and a micro-batch reads only the periods that the
+runs of its own calls reach into.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dialgraph.functions.times import clock_seconds, clock_text
+from dialgraph.functions.times import SECONDS_PER_DAY, clock_seconds, clock_text
 from dialgraph.operators.keyed import lookup
 from dialgraph.schemas import OWNER, PEER, START
 from dialgraph.sources.store import Store, Table
-from dialgraph.sources.workspace import scratch_space
+from dialgraph.sources.workspace import Scratch, scratch_space
 from dialgraph.streaming.runner import first_sightings, start
 
+_PERIOD_SECONDS = 30 * SECONDS_PER_DAY
+
+
+def _period(second: str) -> str:
+    """SQL for the period of a second. All before 1970 are one period, as are all after 2100."""
+    return f"int(least(greatest(({second}) div {_PERIOD_SECONDS}, 0), 1600))"
+
+
 BURSTS = Table(
     "bursts",
     "user_mobile STRING, burst_start STRING, burst_end STRING, call_cnt BIGINT, peer_cnt BIGINT",
     key=(OWNER, "burst_start"),
+    partition=_period(f"unix_date(date(left(burst_start, 10))) * {SECONDS_PER_DAY}L"),
+)
+TIMED_CALLS = Table(
+    "timed_calls",
+    "user_mobile STRING, call_other_number STRING, second BIGINT",
+    partition=_period("second"),
 )
-TIMED_CALLS = Table("timed_calls", "user_mobile STRING, call_other_number STRING, second BIGINT")
 
 
 def start_bursts(
@@ -30,23 +45,14 @@ def start_bursts(
     timed = calls.select(OWNER, PEER, clock_seconds(F.col(START)).alias("second"))
     timed = timed.where(F.col("second").isNotNull())
 
-    def slot(second: Column) -> Column:
-        return F.floor(second / gap)
-
     def apply(rows: DataFrame, store: Store, name: str) -> None:
         with scratch_space(store.spark, "bursts") as scratch, store.batch(name) as batch:
             arrived = batch.append(TIMED_CALLS, rows)
-            owners = arrived.select(OWNER).distinct()
-            owners_calls = (
-                arrived.withColumn("is_new", F.lit(True))
-                .unionByName(store.read(TIMED_CALLS, owners).withColumn("is_new", F.lit(False)))
-                .withColumn("slot", slot(F.col("second")))
-            )
-            slots = scratch.save(_changed_burst_slots(owners_calls, gap, min_calls))
+            owners_calls, slots, periods = _changed_bursts(arrived, store, scratch, gap, min_calls)
             stored_start = clock_seconds(F.col("burst_start"))
             absorbed = (
-                store.read(BURSTS, owners)
-                .withColumn("slot", slot(stored_start))
+                store.read(BURSTS, arrived.select(OWNER).distinct(), periods)
+                .withColumn("slot", F.floor(stored_start / gap))
                 .join(slots, [OWNER, "slot"])
                 .where(stored_start != F.col("run_start"))
                 .select(OWNER, "burst_start")
@@ -57,8 +63,37 @@ def start_bursts(
     return start(first_sightings(timed, timed.columns), root, apply, every)
 
 
-def _changed_burst_slots(calls: DataFrame, gap: int, min_calls: int) -> DataFrame:
-    """The time slots of every burst with a new call, each with the second its burst starts.
+def _changed_bursts(
+    arrived: DataFrame, store: Store, scratch: Scratch, gap: int, min_calls: int
+) -> tuple[DataFrame, DataFrame, set[int]]:
+    """The calls that were looked at, the slots of the bursts with a new one, and the periods read.
+
+    A run that comes within a gap of a period not yet read may go on there, so that is read too.
+    """
+
+    def reach(first: str, last: str) -> str:
+        near = f"sequence({_period(f'{first} - {gap}')}, {_period(f'{last} + {gap}')})"
+        return f"flatten(collect_set({near}))"
+
+    owners = arrived.select(OWNER).distinct()
+    periods = set(arrived.selectExpr(reach("second", "second")).first()[0])
+    while True:
+        stored = store.read(TIMED_CALLS, owners, periods)
+        calls = (
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(stored.withColumn("is_new", F.lit(False)))
+            .withColumn("slot", F.floor(F.col("second") / gap))
+        )
+        measure = F.expr(reach("`first`", "`last`"))
+        slots, reached = scratch.save_measured(_changed_run_slots(calls, gap), measure)
+        if periods.issuperset(reached):
+            of_bursts = slots.where(F.col("run_calls") >= min_calls)
+            return calls, of_bursts.select(OWNER, "slot", "run_start"), periods
+        periods.update(reached)
+
+
+def _changed_run_slots(calls: DataFrame, gap: int) -> DataFrame:
+    """The time slots of every run with a new call, each with its run's start and calls.
 
     A slot is ``gap`` seconds long, so its calls all belong to one run. Runs are found over slots
     and not over calls: however busy an owner is, the calendar bounds the number of its slots.
@@ -72,13 +107,13 @@ def _changed_burst_slots(calls: DataFrame, gap: int, min_calls: int) -> DataFram
     in_time = Window.partitionBy(OWNER).orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_time) <= gap
     run = Window.partitionBy(OWNER, "run_start")
-    changed = (F.sum("calls").over(run) >= min_calls) & F.bool_or("is_new").over(run)
     return (
         slots.withColumn("opens_at", F.when(continues, None).otherwise(F.col("first")))
         .withColumn("run_start", F.max("opens_at").over(in_time))
-        .withColumn("changed", changed)
+        .withColumn("changed", F.bool_or("is_new").over(run))
+        .withColumn("run_calls", F.sum("calls").over(run))
         .where("changed")
-        .select(OWNER, "slot", "run_start")
+        .select(OWNER, "slot", "first", "last", "run_start", "run_calls")
     )
 
 

@@ -9,13 +9,14 @@ from dialgraph.functions.times import exact_time
 from dialgraph.operators.graph import is_contact, symmetric
 from dialgraph.operators.keyed import lookup
 from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
-from dialgraph.sources.store import Store, Table
+from dialgraph.sources.store import BY_CALL_MONTH, Store, Table
 from dialgraph.sources.workspace import scratch_space
 from dialgraph.streaming.runner import sightings, start
 
 ALERTS = Table(
     "alerts",
     "user_mobile STRING, call_other_number STRING, call_start_time STRING, listed_at TIMESTAMP_NTZ",
+    partition=BY_CALL_MONTH,
 )
 EXPOSURE = Table(
     "exposure",
@@ -38,8 +39,8 @@ def start_alerts(
             .distinct()
         )
         with scratch_space(store.spark, "alerts") as scratch, store.batch(name) as batch:
-            due = scratch.save(due)
-            raised = store.read(ALERTS, due.select(*CALL_KEY))
+            due, months = scratch.save_measured(due, ALERTS.partitions_met())
+            raised = store.read(ALERTS, due.select(*CALL_KEY), months)
             batch.append(ALERTS, due.join(raised, list(CALL_KEY), "left_anti"))
 
     return start(calls, root, apply, every)

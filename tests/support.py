@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from dialgraph.sources.store import Store, Table
 from dialgraph.sources.tables import TABLES
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -39,6 +42,14 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def spoil_partition(store: Store, table: Table, partition: int) -> None:
+    """Overwrite a partition's files with made-up bytes, so that any job that opens them fails."""
+    files = list(Path(store.root).glob(f"tables/{table.name}/*/part={partition}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; once the rows have been collected, as it was finally executed."""
     with redirect_stdout(io.StringIO()) as printed:

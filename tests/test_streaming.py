@@ -8,14 +8,15 @@ import pytest
 
 from dialgraph import cli, schemas
 from dialgraph.plans import edge_refresh, ingest
+from dialgraph.plans.graph_build import build_graph_from_files
 from dialgraph.queries import inputs, streams
 from dialgraph.queries import sql_parts as sql
 from dialgraph.sources.store import Store
 from dialgraph.sources.tables import TABLES, read_table, stream_table
 from dialgraph.streaming import bursts, calls, dumps, overdue
 from tests import samples
-from tests.samples import A, B, C, record
-from tests.support import arrow_table, assert_rows, duckdb_over, rows_of
+from tests.samples import A, B, C, call, dump, record
+from tests.support import arrow_table, assert_rows, duckdb_over, rows_of, spoil_partition
 
 
 class Feed:
@@ -118,6 +119,45 @@ def test_a_late_call_joins_two_bursts(spark, tmp_path):
     assert_rows(feed.drain(bursts.start_bursts).read(bursts.BURSTS), [(A, at(0), at(24), 7, 2)])
 
 
+def test_bursts_read_only_the_periods_that_their_runs_reach(spark, tmp_path):
+    def calls_at(*starts: str) -> list[tuple]:
+        return [record(1, position, A, B, start) for position, start in enumerate(starts)]
+
+    # A period begins with 18 January 2024, and another with 1970.
+    evening = ["2024-01-17 23:45:00", "2024-01-17 23:55:00"]
+    night = ["2024-01-18 00:05:00", "2024-01-18 00:15:00"]
+    feed = Feed(spark, tmp_path, "call_records")
+    feed.deliver(calls_at("1970-01-02 10:00:00", *evening, *night))
+    spoil_partition(feed.drain(bursts.start_bursts), bursts.TIMED_CALLS, 0)
+    feed.deliver(calls_at("2024-01-18 00:25:00"))
+    found = feed.drain(bursts.start_bursts).read(bursts.BURSTS)
+    assert_rows(found, [(A, evening[0], "2024-01-18 00:25:00", 5, 1)])
+
+
+def test_alerts_read_only_the_months_of_their_batch(spark, tmp_path):
+    listed = spark.sql(f"SELECT '{B}' AS user_mobile, TIMESTAMP_NTZ '2020-01-01' AS listed_at")
+    days = "2023-01-05", "2024-06-05", "2024-06-06"
+    old, known, new = (record(1, 0, A, B, f"{day} 10:00:00") for day in days)
+    feed = Feed(spark, tmp_path, "call_records")
+    feed.deliver([old, known])
+    spoil_partition(feed.drain(overdue.start_alerts, listed), overdue.ALERTS, 202301)
+    feed.deliver([known, new])
+    assert feed.drain(overdue.start_alerts, listed).row_counts() == {"alerts": 3}
+
+
+def test_among_tied_dumps_the_later_file_wins_as_in_a_full_build(spark, tmp_path, store):
+    # File n holds the calls n to 5, so for call n it has to beat all earlier files.
+    for arriving in ((1, 3, 5), (0, 2, 4)):
+        for n in arriving:
+            calls_held = [call(f"1390000000{k}", "t", n + 1) for k in range(n, 6)]
+            (tmp_path / f"{n}.txt").write_text(dump(A, calls_held, created_time="same"))
+        cli.run(spark, cli.parse(["stream-files", "graph", f"{tmp_path}/*.txt", store.root]))
+    expected = [(A, f"1390000000{k}", k + 1, 1) for k in range(6)]
+    assert_rows(Store(spark, store.root).read(edge_refresh.EDGES), expected)
+    built = build_graph_from_files(spark, f"{tmp_path}/*.txt", f"{tmp_path}/g", tables=["edges"])
+    assert_rows(built["edges"], expected)
+
+
 def test_raw_files_may_arrive_out_of_order(spark, tmp_path, store):
     first, second, *others = samples.DUMP_LINES
     for name, lines in (("06.txt", [second]), ("05.txt", [first, *others])):
