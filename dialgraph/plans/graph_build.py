@@ -4,6 +4,7 @@ The output folder gets ``edges`` and ``vertices`` (CSV folders), ``edges.csv`` a
 (single-file copies), ``quarantine`` and ``ingest_report``.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -16,7 +17,7 @@ from dialgraph.operators.profiles import complete_profiles
 from dialgraph.operators.vertices import build_vertices
 from dialgraph.plans.ingest import quarantine
 from dialgraph.session import together
-from dialgraph.sources.exports import default_parts, export_csv, export_single_csv
+from dialgraph.sources.exports import DEFAULT_PARTS, copy_to_single_file, export_csv
 from dialgraph.sources.files import Files
 from dialgraph.sources.tables import register_views
 from dialgraph.sources.text_files import read_lines
@@ -36,32 +37,37 @@ def build_graph(
     lines: DataFrame,
     output: str,
     tables: Sequence[str] = GRAPH_TABLES,
-    parts: int | None = None,
+    parts: int = DEFAULT_PARTS,
     single_file: bool = True,
+    rows_per_part: int | None = None,
 ) -> dict[str, DataFrame]:
     """Publish the chosen tables in a new folder and return them as read back from their CSV.
 
     Each is also offered as the SQL view ``graph_<table>``. ``parts`` is the number of files per
-    table: by default four, and more for a very large graph.
+    table, each written by one task. For a very large graph give ``rows_per_part``, which adds as
+    many files as keep each below that size.
     """
     spark = lines.sparkSession
     Files(spark, output).require_absent(output)
     with scratch_space(spark, "graph-build") as scratch:
         parsed = scratch.save(dumps.parse_dumps(lines))
         profiles = dumps.profiles(parsed)
-        (edges, edge_count), *_ = together(
+        edges, *_ = together(
             spark,
-            lambda: scratch.save_counted(build_edges(merge_calls(dumps.calls(parsed), profiles))),
+            lambda: scratch.save(build_edges(merge_calls(dumps.calls(parsed), profiles))),
             lambda: quarantine(parsed, f"{output}/quarantine"),
             lambda: save_table(dumps.ingest_report(parsed), f"{output}/ingest_report"),
         )
         graph = {"edges": edges, "vertices": build_vertices(edges, complete_profiles(profiles))}
 
         def publish(table: str) -> DataFrame:
-            path = f"{output}/{table}"
-            saved = export_csv(graph[table], path, parts or default_parts(edge_count))
+            path, rows, files = f"{output}/{table}", graph[table], parts
+            if rows_per_part:
+                rows, count = scratch.save_counted(rows)
+                files = max(parts, math.ceil(count / rows_per_part))
+            saved = export_csv(rows, path, files)
             if single_file:
-                export_single_csv(saved, f"{path}.csv")
+                copy_to_single_file(saved, path, f"{path}.csv")
             return saved
 
         published = dict(zip(tables, together(spark, *(partial(publish, t) for t in tables))))

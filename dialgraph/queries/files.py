@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialgraph.plans import overdue, saved_graph
+from dialgraph.plans import cohort_graph, overdue, saved_graph
 from dialgraph.queries import sql_parts as sql
-from dialgraph.sources.exports import default_parts, export_csv
+from dialgraph.sources.exports import DEFAULT_PARTS, export_csv
 from dialgraph.sources.tables import read_table
 from dialgraph.sources.workspace import new_folder
 
@@ -41,10 +41,12 @@ FROM entries GROUP BY number
 """
 
 
-def profile_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_csv_round_trip(
+    spark: SparkSession, data_dir: str, parts: int = DEFAULT_PARTS
+) -> DataFrame:
     """All profiles as they come back from a headerless CSV export."""
     profiles = read_table(spark, data_dir, "dump_profiles")
-    return export_csv(profiles, new_folder(spark, "profiles"), default_parts(profiles.count()))
+    return export_csv(profiles, new_folder(spark, "profiles"), parts)
 
 
 PROFILE_CSV_ROUND_TRIP_SQL = "SELECT * FROM dump_profiles"
@@ -123,5 +125,29 @@ WHERE file_people AND user_mobile IN (SELECT number FROM overdue)
 """
 
 
+def cohort_graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges among overdue borrowers and their most exposed contacts, exported as a graph."""
+    files, output = read_table(spark, data_dir, "overdue_files"), new_folder(spark, "cohort-graph")
+    return cohort_graph.export_cohort_graph(*_exports(spark, data_dir), files, output)
+
+
+COHORT_GRAPH_EXPORT_SQL = f"""
+WITH {sql.SAVED_EDGES}, {sql.SAVED_VERTICES}, {sql.links("saved_edges")}, {sql.UPLOADED_OVERDUE},
+{sql.EXPOSURE}, members AS (
+  SELECT user_mobile, over_num, name, user_mobile IN (SELECT number FROM overdue) AS listed
+  FROM exposure LEFT JOIN (SELECT f[1] AS user_mobile, first(f[8] ORDER BY line_id) AS name
+                           FROM vertex_fields WHERE len(f) = 15 GROUP BY 1) USING (user_mobile)
+  QUALIFY listed OR over_num > 0
+                    AND row_number() OVER (ORDER BY over_num DESC, user_mobile) <= 100000
+)
+SELECT src, dst, CAST(sum(calltime_sum) AS BIGINT) AS calltime_sum,
+       CAST(sum(calltime_cnt) AS BIGINT) AS calltime_cnt,
+       a.listed AS src_overdue, b.listed AS dst_overdue, a.over_num AS src_over_num,
+       b.over_num AS dst_over_num, a.name AS src_name, b.name AS dst_name
+FROM saved_edges JOIN members a ON a.user_mobile = src JOIN members b ON b.user_mobile = dst
+GROUP BY ALL
+"""
+
+
 def _exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "edge_lines"), read_table(spark, data_dir, "vertex_lines")

@@ -64,6 +64,14 @@ def exact_time(text: str) -> str:
     return f"(CASE WHEN strftime({time}, {layout}) = {text} THEN {time} END)"
 
 
+def dated_start(start: str, created: str) -> str:
+    """The timestamp of a start that is written with dashes, with slashes or without a year."""
+    dashed = f"regexp_replace({start}, '^([0-9]{{4}})/([0-9]{{2}})/', '\\1-\\2-')"
+    year = f"year({exact_time(created)}) - CAST({start}[1:2] > {created}[6:7] AS INTEGER)"
+    with_year = f"(printf('%04d-', {year}) || {start})"
+    return f"coalesce({exact_time(dashed)}, {exact_time(with_year)})"
+
+
 def plain_number(text: str) -> str:
     """The mobile number that a column spells in any accepted way, or else the column itself."""
     narrow = f"translate({text}, '０１２３４５６７８９＋', '0123456789+')"
@@ -185,7 +193,8 @@ saved_edges AS (
 
 SAVED_VERTICES = r"""
 vertex_fields AS (
-  SELECT [nullif(CASE WHEN f LIKE '"%"' THEN regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g')
+  SELECT line_id,
+         [nullif(CASE WHEN f LIKE '"%"' THEN regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g')
                       ELSE f END, '')
           FOR f IN regexp_extract_all(line || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1)] AS f
   FROM vertex_lines

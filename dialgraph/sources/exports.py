@@ -1,10 +1,10 @@
 """Headerless CSV and text exports that are read back and counted before they are handed on.
 
 No export overwrites anything. Quotes inside a field are escaped with a backslash, null is an empty
-field and empty text is ``""``.
+field and empty text is ``""``. Rows are always formatted and parsed in parallel; a single file is
+put together from the bytes of parts.
 """
 
-import math
 import uuid
 from collections.abc import Callable
 
@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialgraph.sources.files import Files, reads_less_than
+from dialgraph.sources.files import Files
 
 DEFAULT_PARTS = 4
-ROWS_PER_PART = 20_000_000
-SPLICE_FROM_BYTES = 8 * 2**20
 
 _WRITE_OPTIONS = {
     "lineSep": "\n",
@@ -32,17 +30,18 @@ class ExportMismatch(RuntimeError):
     """An export does not hold as many rows as were written to it."""
 
 
-def default_parts(row_count: int) -> int:
-    """Four files, or more once four would each keep a task busy for too long."""
-    return max(DEFAULT_PARTS, math.ceil(row_count / ROWS_PER_PART))
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True
+) -> DataFrame:
+    """Read an export without loss. A row that does not fit the schema fails the job.
 
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read an export without loss. A row that does not fit the schema fails the job."""
+    Several tasks can share a file only if its fields are known to hold no ``line_breaks``.
+    """
     # Spark reads both a bare and a quoted empty field as null unless null has another spelling,
     # so it gets one that no data holds.
+    null = uuid.uuid4().hex
     return spark.read.csv(
-        path, schema, lineSep="\n", multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST"
+        path, schema, lineSep="\n", multiLine=line_breaks, nullValue=null, mode="FAILFAST"
     )
 
 
@@ -53,12 +52,7 @@ def read_positional(spark: SparkSession, path: str, names: list[str]) -> DataFra
 
 def export_csv(rows: DataFrame, path: str, parts: int | None = None) -> DataFrame:
     """Write a CSV folder of ``parts`` files, or one per partition; return it read back."""
-
-    def write(counted: DataFrame) -> DataFrame:
-        _write_csv(counted, path)
-        return read_csv(rows.sparkSession, path, rows.schema)
-
-    return _verified(rows.repartition(parts) if parts else rows, path, write)
+    return _verified_csv(rows.repartition(parts) if parts else rows, path)
 
 
 def export_csv_per_group(rows: DataFrame, path: str, column: str) -> DataFrame:
@@ -66,63 +60,68 @@ def export_csv_per_group(rows: DataFrame, path: str, column: str) -> DataFrame:
 
     A group is one file until it outgrows a task, and is then split into several.
     """
+    read_back = _verified_csv(rows.hint("rebalance", column), path, column)
+    return read_back.fillna("", [column]).select(*rows.columns)
 
-    def write(counted: DataFrame) -> DataFrame:
-        counted.write.options(**_WRITE_OPTIONS).partitionBy(column).csv(path)
-        return read_csv(rows.sparkSession, path, rows.schema).fillna("", [column])
-
-    return _verified(rows.hint("rebalance", column), path, write).select(*rows.columns)
 
+def copy_to_single_file(exported: DataFrame, folder: str, path: str) -> None:
+    """Make the one file ``path`` of a folder that ``export_csv`` wrote and returned.
 
-def export_single_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write stored rows as the one CSV file ``path``; return it read back."""
+    Its rows have been counted, so the copy is checked by its length.
+    """
+    files = Files(exported.sparkSession, path)
 
-    def write(counted: DataFrame) -> DataFrame:
-        _write_single_file(counted, path, _write_csv)
-        return read_csv(rows.sparkSession, path, rows.schema)
+    def parts_to_join(staging: str) -> str:
+        if not files.joins_blocks(path):
+            return folder
+        # Joining blocks uses the parts up, so it gets parts of its own.
+        exported.write.options(**_WRITE_OPTIONS).csv(staging)
+        return staging
 
-    return _verified(rows, path, write)
+    _join_parts(files, path, parts_to_join)
+    expected, found = sum(map(files.size, _parts(files, folder))), files.size(path)
+    if found != expected:
+        raise ExportMismatch(f"{folder} has {expected} bytes but its copy {path} has {found}")
 
 
 def export_single_text(lines: DataFrame, path: str) -> DataFrame:
     """Write the column ``line`` unchanged as the one text file ``path``; return it read back."""
+    sent = Observation()
 
-    def write(counted: DataFrame) -> DataFrame:
-        _write_single_file(counted, path, lambda text, folder: text.write.text(folder))
-        return lines.sparkSession.read.text(path, lineSep="\n").toDF("line")
-
-    return _verified(lines.select("line"), path, write)
-
+    def parts_to_join(staging: str) -> str:
+        lines.select("line").observe(sent, F.count("*").alias("rows")).write.text(staging)
+        return staging
 
-def _write_csv(rows: DataFrame, path: str) -> None:
-    rows.write.options(**_WRITE_OPTIONS).csv(path)
+    _join_parts(Files(lines.sparkSession, path), path, parts_to_join)
+    read_back = lines.sparkSession.read.text(path, lineSep="\n").toDF("line")
+    return _counted(read_back, path, sent.get["rows"])
 
 
-def _verified(rows: DataFrame, path: str, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _verified_csv(rows: DataFrame, path: str, *groups: str) -> DataFrame:
     Files(rows.sparkSession, path).require_absent(path)
+    texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    breaks = F.count_if(texts.contains("\n") | texts.contains("\r")).alias("breaks")
     sent = Observation()
-    read_back = write(rows.observe(sent, F.count("*").alias("rows")))
-    expected, found = sent.get["rows"], read_back.count()
-    if found != expected:
+    counted = rows.observe(sent, F.count("*").alias("rows"), breaks)
+    counted.write.options(**_WRITE_OPTIONS).partitionBy(*groups).csv(path)
+    read_back = read_csv(rows.sparkSession, path, rows.schema, sent.get["breaks"] > 0)
+    return _counted(read_back, path, sent.get["rows"])
+
+
+def _counted(read_back: DataFrame, path: str, expected: int) -> DataFrame:
+    if (found := read_back.count()) != expected:
         raise ExportMismatch(f"{expected} rows were written to {path} but {found} came back")
     return read_back
 
 
-def _write_single_file(rows: DataFrame, path: str, write: Callable[[DataFrame, str], None]) -> None:
-    """Write parts in parallel and splice them.
-
-    One task streams the rows instead if they are only a few megabytes, or if the file system
-    allows a file only one writer.
-    """
-    files = Files(rows.sparkSession, path)
+def _join_parts(files: Files, path: str, parts_to_join: Callable[[str], str]) -> None:
+    """Splice a folder's parts in a staging folder, so that ``path`` appears only when whole."""
+    files.require_absent(path)
     with files.temporary_folder(f"{path}.staging") as staging:
-        folder = f"{staging}/parts"
-        if files.can_splice(path) and not reads_less_than(rows, SPLICE_FROM_BYTES):
-            write(rows, folder)
-            parts = [f"{folder}/{name}" for name in files.names(folder)]
-            whole = f"{folder}/whole"
-            files.splice([part for part in parts if files.size(part)], whole)
-        else:
-            write(rows.coalesce(1), folder)
-            whole = f"{folder}/{files.names(folder)[0]}"
+        whole = f"{staging}/parts/whole"
+        files.splice(_parts(files, parts_to_join(f"{staging}/parts")), whole)
         files.move(whole, path)
+
+
+def _parts(files: Files, folder: str) -> list[str]:
+    return [f"{folder}/{name}" for name in files.names(folder)]

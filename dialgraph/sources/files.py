@@ -1,14 +1,11 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
-import os
-import shutil
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -65,25 +62,27 @@ class Files:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def can_splice(self, path: str) -> bool:
-        """Whether ``splice`` works here. It does not on object stores."""
-        return self._joins_blocks(path) or self._fs.getUri().getScheme() == "file"
+    def joins_blocks(self, path: str) -> bool:
+        """Whether files here can be joined without copying their bytes, as on HDFS."""
+        return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
 
     def splice(self, parts: list[str], target: str) -> None:
-        """Join non-empty files into a new one in their folder, with no process reading them all.
+        """Join files into a new one.
 
-        HDFS moves their blocks. On a mounted file system, one task per part copies it into place.
+        Where ``joins_blocks``, their blocks move there and the parts are gone. Any other file
+        system allows a file one writer, so their bytes are streamed through a small buffer.
         """
-        paths = [self._path(part) for part in parts]
-        if not self._joins_blocks(target):
-            *sources, whole = (path.toUri().getPath() for path in (*paths, self._path(target)))
-            _copy_into_place(self._context, sources, whole)
-            return
-        self.write_text(target, "")
-        if paths:
+        paths = [self._path(part) for part in parts if self.size(part)]
+        if paths and self.joins_blocks(target):
+            self.write_text(target, "")
             array = self._context._gateway.new_array(self._path, len(paths))
             array[:] = paths
             self._fs.concat(self._path(target), array)
+            return
+        with closing(self._fs.create(self._path(target), False)) as whole:
+            for path in paths:
+                with closing(self._fs.open(path)) as part:
+                    part.transferTo(whole)
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
@@ -99,9 +98,6 @@ class Files:
         finally:
             self._fs.delete(self._path(folder), True)
 
-    def _joins_blocks(self, path: str) -> bool:
-        return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
-
 
 def reads_less_than(rows: DataFrame, size: int) -> bool:
     """Whether the files behind a DataFrame hold fewer bytes than this."""
@@ -112,17 +108,3 @@ def reads_less_than(rows: DataFrame, size: int) -> bool:
 def input_paths(rows: DataFrame) -> list[str]:
     """The files behind a DataFrame, without the escapes of their URLs."""
     return [unquote(url) for url in rows.inputFiles()]
-
-
-def _copy_into_place(context: SparkContext, parts: list[str], target: str) -> None:
-    *offsets, size = accumulate(map(os.path.getsize, parts), initial=0)
-    with open(target, "xb") as whole:
-        whole.truncate(size)
-
-    def copy(piece: tuple[str, int]) -> None:
-        part, offset = piece
-        with open(part, "rb") as source, open(target, "r+b") as whole:
-            whole.seek(offset)
-            shutil.copyfileobj(source, whole)
-
-    context.parallelize(list(zip(parts, offsets)), max(len(parts), 1)).foreach(copy)

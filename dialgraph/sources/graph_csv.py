@@ -36,13 +36,13 @@ def rejected_edge_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_edge_line())
 
 
-def vertex_fields(lines: DataFrame) -> DataFrame:
+def vertex_fields(lines: DataFrame, *keep: str) -> DataFrame:
     """The lines with exactly 15 fields, named by position, all as text. Empty fields are null."""
     layout = ", ".join(f"{name} STRING" for name in (*VERTEX_FIELDS, "misshapen"))
     fields = F.from_csv("line", layout, {"columnNameOfCorruptRecord": "misshapen"})
     return (
         lines.where(F.col("line").contains(","))
-        .select(F.inline(F.array(fields)))
+        .select(*keep, F.inline(F.array(fields)))
         .where(F.col("misshapen").isNull())
         .drop("misshapen")
     )

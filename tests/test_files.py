@@ -47,7 +47,18 @@ def test_csv_keeps_every_text(spark, output):
     exported = exports.export_csv(table, output, parts=3)
     assert_rows(exported, rows)
     assert len(parts_in(output)) == 3
-    assert_rows(exports.export_single_csv(exported, f"{output}.csv"), rows)
+    exports.copy_to_single_file(exported, output, f"{output}.csv")
+    assert_rows(exports.read_csv(spark, f"{output}.csv", table.schema), rows)
+
+
+def test_an_export_without_line_breaks_is_read_back_by_many_tasks(spark, output):
+    signs = [sign for sign in TRICKY if sign not in "\r\n"]
+    values = [None, *("".join(chars) for size in range(4) for chars in product(signs, repeat=size))]
+    rows = [*zip(values, reversed(values)), (None, None)]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        exported = exports.export_csv(frame(spark, "a STRING, b STRING", rows), output, parts=1)
+        assert exported.selectExpr("spark_partition_id()").distinct().count() > 10
+        assert_rows(exported, rows)
 
 
 def test_an_export_overwrites_nothing(spark, output):
@@ -71,10 +82,6 @@ def test_each_group_gets_one_file_and_keeps_its_name(spark, output):
     assert len(parts_in(f"{output}/name=007")) == 1
 
 
-def test_large_tables_get_more_than_four_files():
-    assert [exports.default_parts(rows) for rows in (0, 10**6, 10**10)] == [4, 4, 500]
-
-
 class BlockJoiningFiles(Files):
     """The local file system without its checksums, which then joins files as HDFS does."""
 
@@ -83,11 +90,11 @@ class BlockJoiningFiles(Files):
         self._fs = self._fs.getRawFileSystem()
 
 
-@pytest.mark.parametrize("method", ["one task", "copied into place", "joined by blocks"])
+@pytest.mark.parametrize("method", ["streamed", "joined by blocks"])
 @pytest.mark.parametrize("lines", [[], ["", "", ' a,"b ', "𠮷", "x", "x"]])
 def test_a_single_file_holds_every_line(spark, tmp_path, monkeypatch, method, lines):
-    if method != "one task":
-        monkeypatch.setattr(exports, "SPLICE_FROM_BYTES", 0)
+    joined, splice = [], Files.splice
+    monkeypatch.setattr(Files, "splice", lambda *given: joined.extend(given[1]) or splice(*given))
     if method == "joined by blocks":
         monkeypatch.setattr(exports, "Files", BlockJoiningFiles)
     target = tmp_path / "whole.txt"
@@ -95,6 +102,15 @@ def test_a_single_file_holds_every_line(spark, tmp_path, monkeypatch, method, li
     assert_rows(copied, [(line,) for line in lines])
     assert sorted(target.read_text().splitlines()) == sorted(lines)
     assert [path for path in tmp_path.iterdir() if path.name[0] != "."] == [target]
+    assert len(joined) > 1 or not lines
+
+
+def test_joining_blocks_leaves_the_published_parts_in_place(spark, output, monkeypatch):
+    monkeypatch.setattr(exports, "Files", BlockJoiningFiles)
+    exported = exports.export_csv(frame(spark, schemas.EDGES, samples.EDGES), output, parts=3)
+    exports.copy_to_single_file(exported, output, f"{output}.csv")
+    for path in (output, f"{output}.csv"):
+        assert_rows(exports.read_csv(spark, path, schemas.EDGES), samples.EDGES)
 
 
 def test_edge_lines_are_validated(spark, tmp_path):
