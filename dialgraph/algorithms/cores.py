@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dialgraph.algorithms.network import HUB_DEGREE, Network, laid_out
 from dialgraph.operators.graph import degrees
 from dialgraph.schemas import OWNER
-from dialgraph.sources.workspace import materialize
 
 STEPS_PER_SAVE = 3
 
@@ -28,7 +27,8 @@ def core_numbers(links: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
                 bounds = _tighten(network, bounds)
             previous_sum = bound_sum
             bounds, bound_sum = network.scratch.save_measured(bounds, F.sum("core_number"))
-        return materialize(numbers.join(bounds, OWNER, "left").fillna(1, "core_number"), "cores")
+        cores = numbers.join(bounds, OWNER, "left").fillna(1, "core_number")
+        return network.result(cores, "cores")
 
 
 def _tighten(network: Network, bounds: DataFrame) -> DataFrame:

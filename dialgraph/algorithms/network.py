@@ -5,13 +5,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialgraph.operators.graph import degrees
 from dialgraph.schemas import OWNER
-from dialgraph.session import cached, configured
-from dialgraph.sources.workspace import Scratch, scratch_space
+from dialgraph.session import cached, session_apart
+from dialgraph.sources.workspace import Scratch, new_folder, save_counted, scratch_space
 
 # The largest numbers above this degree are hubs, whose links are spread over that many shards.
 # Any other number has at most this degree or 1/MAX_HUBS of all links.
@@ -29,6 +29,13 @@ class Network:
     links: DataFrame
     hubs: list[str]
     scratch: Scratch
+    home: SparkSession
+
+    def result(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Save rows so that they outlive the network, and hand them to the caller's session."""
+        path = new_folder(self.home, purpose)
+        rows.write.parquet(path)
+        return self.home.read.schema(rows.schema).parquet(path)
 
     def send(self, values: DataFrame) -> DataFrame:
         """The links of the numbers in ``values``, each with the columns of its ``src``."""
@@ -44,18 +51,15 @@ class Network:
 def laid_out(links: DataFrame, hub_degree: int = HUB_DEGREE) -> Iterator[Network]:
     """A ``Network`` for the length of a block. Its cache is rebuilt from shared storage if lost.
 
-    Within the block the session shuffles into the network's partitions, so the result of one step
-    is already in place for the next.
+    It lives in a session of its own, which shuffles into the network's partitions, so the result
+    of one step is already in place for the next.
     """
     spark = links.sparkSession
     with scratch_space(spark, "network") as scratch:
-        links, link_count = scratch.save_counted(links)
+        path = f"{scratch.folder}/links"
+        links, link_count = save_counted(links, path)
         largest = degrees(links).where(F.col("degree") > hub_degree).orderBy(F.desc("degree"))
         hubs = [row[OWNER] for row in largest.limit(MAX_HUBS).collect()]
-        keys = ["src"]
-        if hubs:
-            shard = F.when(F.col("src").isin(hubs), F.pmod(F.hash("dst"), F.lit(HUB_SHARDS)))
-            links, keys = links.withColumn("shard", shard.otherwise(0)), ["src", "shard"]
         partitions = _partition_count(link_count, spark.sparkContext.defaultParallelism)
         settings = {
             "spark.sql.shuffle.partitions": str(partitions),
@@ -63,8 +67,13 @@ def laid_out(links: DataFrame, hub_degree: int = HUB_DEGREE) -> Iterator[Network
             "spark.sql.adaptive.enabled": "false",
             "spark.sql.codegen.useIdInClassName": "false",
         }
-        with configured(spark, settings), cached(links.repartition(*keys)) as links:
-            yield Network(links, hubs, scratch)
+        apart = session_apart(spark, settings)
+        links, keys = apart.read.schema(links.schema).parquet(path), ["src"]
+        if hubs:
+            shard = F.when(F.col("src").isin(hubs), F.pmod(F.hash("dst"), F.lit(HUB_SHARDS)))
+            links, keys = links.withColumn("shard", shard.otherwise(0)), ["src", "shard"]
+        with cached(links.repartition(*keys)) as links:
+            yield Network(links, hubs, scratch, spark)
 
 
 def _partition_count(link_count: int, cores: int) -> int:

@@ -6,13 +6,14 @@ none is dangling and a step needs no join with the numbers. See Page et al., "Th
 Ranking" (1999), and Haveliwala, "Topic-Sensitive PageRank" (2002).
 
 Scores are committed to the store as they go. A run that is started again on the same store and
-input goes on from the last commit.
+input goes on from the last commit; with other input it starts afresh.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dialgraph.algorithms.network import HUB_DEGREE, laid_out
+from dialgraph.functions.digests import content_digest
 from dialgraph.operators.watchlist import flag_listed
 from dialgraph.schemas import OWNER
 from dialgraph.sources.store import Store, Table
@@ -89,13 +90,12 @@ def _iterate(
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, not {iterations}")
     saved = store.batches()
-    done = saved.pop(run, 0)
-    if saved or done > iterations:
+    last = saved.pop(run, None)
+    if saved or (last and last["step"] > iterations):
         raise ValueError(f"{store.root} holds another run: {store.batches()}")
-    if done == iterations:
-        return store.read(SCORES)
-    receiver = F.col("dst").alias(OWNER)
-    with laid_out(links, hub_degree) as network:
+    receiver, given = F.col("dst").alias(OWNER), Observation()
+    with laid_out(links.observe(given, *_fingerprint()), hub_degree) as network:
+        done = last["step"] if last and _is_same_input(last, given.get) else 0
         initial = network.links.groupBy(receiver).agg(F.max("initial").alias("score"))
         mass = (initial.agg(F.sum("score")).first()[0] or 1.0) if sum_to_one else 1.0
         next_score = F.max("base") / mass + F.sum(F.col("weight") * F.col("score"))
@@ -103,6 +103,20 @@ def _iterate(
         for step in range(done + 1, iterations + 1):
             scores = network.send(scores).groupBy(receiver).agg(next_score.alias("score"))
             if step % STEPS_PER_COMMIT == 0 or step == iterations:
-                with store.batch(run, note=step) as batch:
+                with store.batch(run, note={"step": step, **given.get}) as batch:
                     scores = batch.replace(SCORES, scores)
     return scores
+
+
+def _fingerprint() -> list[Column]:
+    """Aggregates that tell sets of links apart: a digest of their ends, and a sum of weights.
+
+    The last bits of a weight depend on the order in which Spark added, so it cannot be hashed.
+    """
+    signed = F.col("weight") * (F.xxhash64("src", "dst") / 2.0**63)
+    weights = F.zeroifnull(F.sum(signed.cast("decimal(28, 18)"))).cast("double")
+    return [content_digest("src", "dst", "initial").alias("ends"), weights.alias("weights")]
+
+
+def _is_same_input(before: dict, now: dict) -> bool:
+    return before["ends"] == now["ends"] and abs(before["weights"] - now["weights"]) < 1e-9

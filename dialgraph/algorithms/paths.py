@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dialgraph.algorithms.network import HUB_DEGREE, Network, laid_out
 from dialgraph.operators.watchlist import only_listed
 from dialgraph.schemas import OWNER
-from dialgraph.sources.workspace import materialize
 
 LEVELS_PER_SAVE = 6
 
@@ -39,7 +38,7 @@ def hops_to_listed(
             at_depth = F.count_if(F.col("hops") == depth)
             reached, frontier_size = network.scratch.save_measured(reached, at_depth)
             found.append(reached.where(F.col("hops") > previous))
-        return materialize(numbers.join(reduce(DataFrame.union, found), OWNER, "left"), "hops")
+        return network.result(numbers.join(reduce(DataFrame.union, found), OWNER, "left"), "hops")
 
 
 def _widen(network: Network, reached: DataFrame, frontier: int) -> DataFrame:

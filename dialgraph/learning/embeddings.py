@@ -14,7 +14,6 @@ from dialgraph.operators.graph import tie_strength
 from dialgraph.operators.keyed import lookup
 from dialgraph.operators.watchlist import flag_listed
 from dialgraph.schemas import OWNER
-from dialgraph.sources.workspace import materialize
 
 # The part of its own vector that a number keeps at each step, so that two numbers who call only
 # each other come to agree and do not just swap.
@@ -61,7 +60,7 @@ def embed_numbers(
                 F.round(score, 9).alias("lookalike_score"),
             )
         )
-        return materialize(scored, "embeddings")
+        return network.result(scored, "embeddings")
 
 
 def most_similar(embedded: DataFrame, number: str, k: int = 20) -> DataFrame:

@@ -1,14 +1,16 @@
 """The whole chain from raw dumps to the most exposed numbers, in stages that survive a stop.
 
 Each stage reads what earlier ones saved and is committed whole, with the row counts of its tables.
-Running again on the same store goes on with the first stage that is missing.
+Running again on the same store goes on with the first stage that is missing. Another watchlist
+repeats the last stage; other dumps are refused, since they need a store of their own.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from dialgraph import schemas
+from dialgraph.functions.digests import content_digest
 from dialgraph.operators import watchlist
 from dialgraph.operators.calls import merge_calls
 from dialgraph.operators.edges import build_edges
@@ -17,6 +19,7 @@ from dialgraph.operators.graph import contact_links
 from dialgraph.operators.profiles import complete_profiles
 from dialgraph.operators.vertices import build_vertices
 from dialgraph.plans.ingest import CALLS, PROFILES, load_dumps
+from dialgraph.session import together
 from dialgraph.sources.store import Batch, Store, Table
 
 log = logging.getLogger(__name__)
@@ -24,6 +27,7 @@ log = logging.getLogger(__name__)
 EDGES = Table("edges", schemas.EDGES)
 VERTICES = Table("vertices", schemas.VERTICES)
 EXPOSURE = Table("exposure", schemas.EXPOSURE)
+UNREADABLE_FILES = Table("unreadable_watchlist_files", "file_id STRING, body STRING")
 
 
 def rank_from_dumps(
@@ -32,7 +36,9 @@ def rank_from_dumps(
     """Run the stages that the store lacks and return the ``k`` most exposed numbers."""
 
     def ingest(batch: Batch) -> None:
-        load_dumps(lines, batch)
+        seen = Observation()
+        load_dumps(lines.observe(seen, content_digest(*lines.columns).alias("digest")), batch)
+        batch.note = seen.get["digest"]
 
     def edges(batch: Batch) -> None:
         batch.replace(EDGES, build_edges(merge_calls(store.read(CALLS), store.read(PROFILES))))
@@ -42,14 +48,29 @@ def rank_from_dumps(
         batch.replace(VERTICES, build_vertices(store.read(EDGES), profiles))
 
     def exposures(batch: Batch) -> None:
-        links = contact_links(store.read(EDGES))
-        batch.replace(EXPOSURE, exposure(links, watchlist.from_files(watchlist_files)))
+        exposed = exposure(contact_links(store.read(EDGES)), watchlist.from_files(watchlist_files))
+        batch.note, *_ = together(
+            store.spark,
+            lambda: _digest(watchlist_files),
+            lambda: batch.replace(EXPOSURE, exposed),
+            lambda: batch.replace(UNREADABLE_FILES, watchlist.unreadable_files(watchlist_files)),
+        )
 
-    stages = {"ingest": ingest, "edges": edges, "vertices": vertices, "exposure": exposures}
     finished = store.batches()
+    if "ingest" in finished and finished["ingest"] != _digest(lines):
+        raise ValueError(f"{store.root} was built from other dumps")
+    if "exposure" in finished and finished["exposure"] != _digest(watchlist_files):
+        del finished["exposure"]
+    stages = {"ingest": ingest, "edges": edges, "vertices": vertices, "exposure": exposures}
     for name, stage in stages.items():
         if name not in finished:
             with store.batch(name) as batch:
                 stage(batch)
+    if unreadable := store.row_counts()[UNREADABLE_FILES.name]:
+        log.warning("%d unreadable watchlist files are kept in %s", unreadable, store.root)
     log.info("rows saved: %s", store.row_counts())
     return top_exposed(store.read(EXPOSURE), k)
+
+
+def _digest(rows: DataFrame) -> str:
+    return rows.agg(content_digest(*rows.columns)).first()[0]

@@ -47,8 +47,25 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def session_apart(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session on the same cluster with these settings changed; others do not notice them."""
+    apart = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - apart.conf.getAll.items():
+        apart.conf.set(name, value)
+    return apart
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that none leaves the cluster idle in its tail."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[None]:
+    """Run a Spark action beside a block, which ends only when the action has."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        running.result()
