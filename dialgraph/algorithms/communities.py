@@ -1,6 +1,6 @@
 """Communities of numbers that call mostly among themselves."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph.algorithms.contraction import contract, final_groups
@@ -11,9 +11,9 @@ from dialgraph.schemas import OWNER
 from dialgraph.sources.workspace import materialize, scratch_space
 
 
-def communities(pairs: DataFrame, watchlist: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def communities(pairs: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each number with its community's least number, size and share of overdue members."""
-    members = flag_listed(community_members(pairs, min_gain), watchlist, "member", "is_overdue")
+    members = flag_listed(community_members(pairs), watchlist, "member", "is_overdue")
     groups = members.groupBy("group").agg(
         F.min("member").alias("community"),
         F.count("*").alias("community_size"),
@@ -23,36 +23,31 @@ def communities(pairs: DataFrame, watchlist: DataFrame, min_gain: float = 0.02)
     return described.drop("group").withColumnRenamed("member", OWNER)
 
 
-def community_members(pairs: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def community_members(pairs: DataFrame) -> DataFrame:
     """Group numbers by greedy merging for modularity, with pairs weighted by their calls.
 
-    This is the agglomeration of Clauset, Newman and Moore (2004) with many merges per level: every
-    group picks its best partner, two that pick each other merge, and all that picked one of the
-    two come along. It ends after a level that gains less than ``min_gain``; one that loses is
-    undone. Only neighbours merge, so a community is connected, and nothing is left to chance.
+    This is the agglomeration of Clauset, Newman and Moore (2004) with many merges per level. Every
+    group picks its best partner, some groups become anchors, and those that picked an anchor join
+    it. Every level gains, and the run ends only when no merge would. Only neighbours merge, so a
+    community is connected, and the same input gives the same groups.
     """
     with scratch_space(pairs.sparkSession, "communities") as scratch:
         pairs = pairs.select("src", "dst", F.col("calltime_cnt").alias("calls"))
         pairs, calls = scratch.save_measured(pairs, F.sum("calls"))
-        total_volume = 2.0 * (calls or 1)
-        measure = _modularity(total_volume)
-        choices, modularity = scratch.save_measured(_choices(pairs, total_volume), measure)
+        total_volume, measure = 2.0 * (calls or 1), F.count("partner")
+        choices, willing = scratch.save_measured(_choices(pairs, total_volume), measure)
         levels = [choices.select("member", F.col("member").alias("group"))]
-        while True:
-            merges = scratch.save(_merges(choices))
-            merged = contract(pairs, merges).groupBy("src", "dst")
+        while willing:
+            anchors = scratch.save(_anchors(choices, seed=len(levels)))
+            levels.append(scratch.save(_merges(choices, anchors, total_volume)))
+            merged = contract(pairs, levels[-1]).groupBy("src", "dst")
             pairs = scratch.save(merged.agg(F.sum("calls").alias("calls")))
-            choices, reached = scratch.save_measured(_choices(pairs, total_volume), measure)
-            gain, modularity = reached - modularity, reached
-            if gain > 0:
-                levels.append(merges)
-            if gain <= 0 or gain < min_gain:
-                break
+            choices, willing = scratch.save_measured(_choices(pairs, total_volume), measure)
         return materialize(final_groups(levels[1:] or levels), "communities")
 
 
 def _choices(pairs: DataFrame, total_volume: float) -> DataFrame:
-    """Per group: its volume, the part of that inside it, and its best partner, if any is a gain.
+    """Per group: its volume, and its best partner with their calls, if any merge is a gain.
 
     Both ends of a pair rank it alike, so the best pair of all is always a mutual choice.
     """
@@ -60,30 +55,40 @@ def _choices(pairs: DataFrame, total_volume: float) -> DataFrame:
     volumes = links.groupBy("src").agg(F.sum("calls").cast("double"))
     sized = lookup(links, volumes.toDF("src", "src_volume"), "src", "inner")
     sized = lookup(sized, volumes.toDF("dst", "dst_volume"), "dst", "inner")
-    inside = F.col("src") == F.col("dst")
     gain = F.col("calls") - F.col("src_volume") * F.col("dst_volume") / total_volume
     tie_break = F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst"))
-    merit = F.when(~inside & (gain > 0), F.struct(gain, tie_break, "dst"))
+    is_option = (F.col("src") != F.col("dst")) & (gain > 0)
+    best = F.max(F.when(is_option, F.struct(gain, tie_break, "dst", "calls")))
     return sized.groupBy(F.col("src").alias("member")).agg(
-        F.sum("calls").alias("volume"),
-        F.sum(F.when(inside, F.col("calls")).otherwise(0)).alias("inside"),
-        F.max(merit)["dst"].alias("partner"),
+        F.sum("calls").alias("volume"), best["dst"].alias("partner"), best["calls"].alias("calls")
     )
 
 
-def _modularity(total_volume: float) -> Column:
-    """Aggregate over ``_choices``, in decimals so that the order of rows cannot matter."""
-    term = F.col("inside") / total_volume - (F.col("volume") / total_volume) ** 2
-    return F.zeroifnull(F.sum(term.cast("decimal(20, 18)"))).cast("double")
+def _anchors(choices: DataFrame, seed: int) -> DataFrame:
+    """The members that others may join, each with the ``group`` that it founds.
 
+    Two that pick each other found one together. Away from such pairs, a hash makes anchors of half
+    of those who were picked, so that even a long chain of choices shrinks by a constant share.
+    """
+    chosen = choices.where(F.col("partner").isNotNull()).select("member", "partner")
+    mutual = chosen.join(chosen.toDF("partner", "member"), ["member", "partner"], "left_semi")
+    by_hash = chosen.where(F.xxhash64("member", F.lit(seed)) < 0)
+    picked = by_hash.join(chosen.select("partner").distinct().toDF("member"), "member", "left_semi")
+    apart = lookup(picked, mutual.select("partner"), "partner", "left_anti")
+    founded = mutual.select("member", F.least("member", "partner").alias("group"))
+    return founded.union(apart.select("member", "member"))
 
-def _merges(choices: DataFrame) -> DataFrame:
-    chosen = choices.select("member", "partner")
-    mutual = (
-        chosen.join(chosen.toDF("partner", "member"), ["member", "partner"], "left_semi")
-        .select("member", F.least("member", "partner"))
-        .toDF("partner", "group")
-    )
-    return lookup(chosen, mutual, "partner").select(
-        "member", F.coalesce("group", "member").alias("group")
-    )
+
+def _merges(choices: DataFrame, anchors: DataFrame, total_volume: float) -> DataFrame:
+    """Every member's next group. A follower joins only if that gains despite the other followers.
+
+    Each bears half of what being put together with those costs, so the gains add up.
+    """
+    placed = choices.join(anchors, "member", "left")
+    placed = lookup(placed, anchors.toDF("partner", "offered"), "partner")
+    placed = placed.withColumn("target", F.coalesce("group", "offered", "member"))
+    borne = F.when(F.col("group").isNull(), F.col("volume") / 2).otherwise(F.col("volume"))
+    loads = placed.groupBy("target").agg(F.sum(borne).alias("load"))
+    gains = F.col("calls") > F.col("volume") * (F.col("load") - borne) / total_volume
+    group = F.coalesce("group", F.when(gains, F.col("offered")), "member")
+    return lookup(placed, loads, "target", "inner").select("member", group.alias("group"))

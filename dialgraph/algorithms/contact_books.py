@@ -1,5 +1,7 @@
 """Subscribers with largely the same contacts, such as a borrower back under a new number."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,12 @@ from dialgraph.functions.phone import STRICT_MOBILE
 from dialgraph.operators.calls import has_person_peer
 from dialgraph.operators.keyed import lookup
 from dialgraph.schemas import OWNER, PEER
-from dialgraph.sources.workspace import materialize
+from dialgraph.sources.workspace import Scratch, materialize, scratch_space
+
+# A contact in more books than this is popular.
+POPULAR_BOOKS = 16
+# How many popular contacts make one key, by the size up to which a book has few such combinations.
+KEY_WIDTHS = {12: 3, 100: 2}
 
 
 def similar_contact_books(
@@ -18,59 +25,97 @@ def similar_contact_books(
     Owners are not compared through every contact they share. The rarest contact that two books
     share must be followed, in both, by enough contacts to reach the overlap, so each book is
     entered only under its rarest ones (Xiao et al., "Efficient similarity joins for near duplicate
-    detection", 2008). A courier line that everybody calls therefore pairs nobody, and no
-    qualifying pair is lost.
+    detection", 2008). Where even those are popular, it is entered under combinations of them, so
+    that sharing a courier line pairs nobody. No contact is dropped and no qualifying pair is lost.
     """
+    with scratch_space(calls.sparkSession, "contact-books") as scratch:
+        contacts = scratch.save(contact_popularity(calls))
+        shared = contacts.where(F.col("books") > 1).select(OWNER, PEER)
+        candidates = candidate_pairs(contacts, min_jaccard, min_shared, scratch)
+        jaccard = F.col("shared_cnt") / (F.col("both_sizes") - F.col("shared_cnt"))
+        of_smaller = lookup(candidates, shared.toDF("smaller", PEER), "smaller", "inner")
+        similar = (
+            lookup(of_smaller, shared.toDF("larger", PEER), ["larger", PEER], "left_semi")
+            .groupBy("smaller", "larger", "both_sizes")
+            .agg(F.count("*").alias("shared_cnt"))
+            .where((F.col("shared_cnt") >= min_shared) & (jaccard >= min_jaccard))
+            .select(
+                F.least("smaller", "larger").alias("mobile_a"),
+                F.greatest("smaller", "larger").alias("mobile_b"),
+                "shared_cnt",
+                jaccard.alias("jaccard"),
+            )
+        )
+        return materialize(similar, "similar-books")
+
+
+def contact_popularity(calls: DataFrame) -> DataFrame:
+    """Each owner's distinct mobile contacts, with the number of ``books`` that each is in."""
     contacts = calls.where(has_person_peer(STRICT_MOBILE)).select(OWNER, PEER).distinct()
-    popularity = contacts.groupBy(PEER).agg(F.count("*").alias("books"))
-    contacts = materialize(lookup(contacts, popularity, PEER, "inner"), "contact-books")
-    shared = contacts.where(F.col("books") > 1).select(OWNER, PEER)
+    return lookup(contacts, contacts.groupBy(PEER).agg(F.count("*").alias("books")), PEER, "inner")
 
-    candidates = _candidates(contacts, min_jaccard, min_shared)
-    jaccard = F.col("shared_cnt") / (F.col("both_sizes") - F.col("shared_cnt"))
-    of_smaller = lookup(candidates, shared.toDF("smaller", PEER), "smaller", "inner")
-    return (
-        lookup(of_smaller, shared.toDF("larger", PEER), ["larger", PEER], "left_semi")
-        .groupBy("smaller", "larger", "both_sizes")
-        .agg(F.count("*").alias("shared_cnt"))
-        .where((F.col("shared_cnt") >= min_shared) & (jaccard >= min_jaccard))
-        .select(
-            F.least("smaller", "larger").alias("mobile_a"),
-            F.greatest("smaller", "larger").alias("mobile_b"),
-            "shared_cnt",
-            jaccard.alias("jaccard"),
-        )
-    )
 
+def candidate_pairs(
+    contacts: DataFrame, min_jaccard: float, min_shared: int, scratch: Scratch
+) -> DataFrame:
+    """The pairs of books with a common key that leaves both enough contacts to qualify.
 
-def _candidates(contacts: DataFrame, min_jaccard: float, min_shared: int) -> DataFrame:
-    """The pairs of books that share a contact rare enough in both for the pair to qualify."""
+    An entry's ``rest`` is the greatest overlap possible if its key holds the rarest shared contacts.
+    """
 
     def can_reach(rest: str, both_sizes: Column) -> Column:
         # The slack keeps a pair that lies exactly on the threshold despite floating point.
         needed = both_sizes * (min_jaccard / (1 + min_jaccard)) - 1e-6
         return (F.col(rest) >= needed) & (F.col(rest) >= min_shared)
 
-    # ``rest`` counts a book's contacts that are at least this popular. It comes from a histogram
-    # of popularity, so even a dialler's book is never sorted in one task.
+    # For single contacts ``rest`` comes from a histogram of popularity, so even a dialler's book
+    # is never sorted in one task.
     book = Window.partitionBy(OWNER)
+    may_qualify = can_reach("rest", F.col("size") * (1 + min_jaccard))
     tiers = (
         contacts.groupBy(OWNER, "books")
         .count()
         .withColumn("size", F.sum("count").over(book))
         .withColumn("rest", F.sum("count").over(book.orderBy(F.desc("books"))))
-        .where((F.col("books") > 1) & can_reach("rest", F.col("size") * (1 + min_jaccard)))
     )
-    entries = lookup(contacts.where(F.col("books") > 1), tiers, [OWNER, "books"], "inner")
-    entries = entries.select(PEER, OWNER, "size", "rest")
-    larger = entries.toDF(PEER, "larger", "larger_size", "larger_rest")
+    sized = scratch.save(lookup(contacts.where("books > 1"), tiers, [OWNER, "books"], "inner"))
+    is_popular = F.col("books") > POPULAR_BOOKS
+    singles = sized.select(OWNER, "size", "rest", F.array(PEER).alias("key"), is_popular)
+    widths = {size: max(1, min(width, min_shared)) for size, width in KEY_WIDTHS.items()}
+    combined = [
+        _combinations(sized.where(is_popular & (F.col("size") <= size)), width, may_qualify)
+        for width, size in {width: size for size, width in widths.items() if width > 1}.items()
+    ]
+    entries = reduce(DataFrame.union, combined, singles).toDF(OWNER, "size", "rest", "key", "popular")
+    entries = scratch.save(entries.where(may_qualify))
+
+    # The larger book decides the width, and the smaller one offers every width that it might be.
+    width = F.coalesce(*(F.when(F.col("size") <= s, w) for s, w in widths.items()), F.lit(1))
+    larger = entries.where(~F.col("popular") | (F.size("key") == width)).drop("popular")
+    larger = larger.toDF("larger", "larger_size", "larger_rest", "key")
     # The smaller book needs the greater overlap for its size, so it has fewer entries still.
     smaller = entries.where(can_reach("rest", 2 * F.col("size")))
     both_sizes = F.col("size") + F.col("larger_size")
     in_order = F.struct("size", "smaller") < F.struct("larger_size", "larger")
     return (
-        lookup(larger, smaller.withColumnRenamed(OWNER, "smaller"), PEER, "inner")
+        lookup(larger, smaller.withColumnRenamed(OWNER, "smaller"), "key", "inner")
         .where(in_order & can_reach("rest", both_sizes) & can_reach("larger_rest", both_sizes))
         .select("smaller", "larger", both_sizes.alias("both_sizes"))
         .distinct()
     )
+
+
+def _combinations(popular: DataFrame, width: int, may_qualify: Column) -> DataFrame:
+    """Entries under every ``width`` of a small book's popular contacts, taken rarest first."""
+    in_order = F.sort_array(F.collect_list(F.struct("books", PEER)))[PEER].alias("later")
+    entries = popular.groupBy(OWNER, "size").agg(in_order).withColumn("key", F.array())
+    for chosen in range(width):
+        entries = entries.select("*", F.posexplode("later")).select(
+            OWNER,
+            "size",
+            (F.size("later") - F.col("pos") + chosen).alias("rest"),
+            F.concat("key", F.array("col")).alias("key"),
+            F.slice("later", F.col("pos") + 2, F.size("later")).alias("later"),
+        )
+        entries = entries.where(may_qualify)
+    return entries.select(OWNER, "size", "rest", "key", F.lit(True))

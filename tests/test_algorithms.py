@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame
 
 from dialgraph import schemas
 from dialgraph.algorithms import communities, components, cores, pagerank, paths, triangles
-from dialgraph.algorithms.contact_books import similar_contact_books
+from dialgraph.algorithms.contact_books import (
+    candidate_pairs,
+    contact_popularity,
+    similar_contact_books,
+)
 from dialgraph.algorithms.network import HUB_DEGREE, laid_out
 from dialgraph.operators.graph import contact_pairs, symmetric, transition_weights
 from dialgraph.queries import inputs
 from dialgraph.sources.store import Store
 from dialgraph.sources.tables import read_table
+from dialgraph.sources.workspace import scratch_space
 from tests import brute_force, samples
 from tests.support import assert_rows, data_dir, frame, rows_of
 
@@ -106,7 +111,19 @@ def test_communities_are_connected_and_described_correctly(case):
         for number in g
     ]
     assert sorted(rows) == sorted(expected)
-    assert brute_force.modularity(case.graph, group) > (0.8 if len(rows) > 1000 else 0.4)
+    assert brute_force.modularity(case.graph, group) > (0.85 if len(rows) > 1000 else 0.4)
+
+
+def test_a_rising_chain_is_merged_in_few_levels_until_no_merge_gains(spark, monkeypatch):
+    case = make_case(spark, [(f"{n:03d}", f"{n + 1:03d}", 60, n + 1) for n in range(400)], set())
+    levels, combine = [], communities.final_groups
+    monkeypatch.setattr(communities, "final_groups", lambda ms: levels.extend(ms) or combine(ms))
+    group = dict(rows_of(communities.community_members(case.pairs)))
+    reached = brute_force.modularity(case.graph, group)
+    assert reached > 0.85 and len(levels) <= 15
+    for a, b in {(group[number], group[other]) for number in group for other in case.graph[number]}:
+        merged = {number: a if own == b else own for number, own in group.items()}
+        assert brute_force.modularity(case.graph, merged) <= reached + 1e-12
 
 
 def test_communities_do_not_depend_on_partitioning(shapes):
@@ -137,10 +154,22 @@ def test_pagerank_resumes_from_its_last_commit(spark, shapes, store):
         run(iterations=9, damping=0.5)
 
 
+def test_pagerank_starts_afresh_on_another_graph_or_other_weights(spark, store):
+    def scores(*edges) -> dict:
+        weights = transition_weights(symmetric(frame(spark, schemas.EDGES, edges)))
+        return dict(rows_of(pagerank.pagerank(weights, store, iterations=1)))
+
+    assert scores(("a", "b", 1, 1)).keys() == {"a", "b"}
+    even = scores(("x", "y", 1, 1), ("x", "z", 1, 1))
+    tilted = scores(("x", "y", 1, 9), ("x", "z", 1, 1))
+    assert tilted["z"] < even["z"] == even["y"] < tilted["y"]
+
+
 def test_a_network_leaves_the_session_as_it_found_it(spark, shapes):
     before = spark.conf.getAll
     with laid_out(symmetric(shapes.pairs), hub_degree=20) as network:
         assert network.hubs == ["hub"]
+        assert spark.conf.getAll == before
     assert spark.conf.getAll == before
     assert not network.links.is_cached
 
@@ -165,6 +194,15 @@ def test_similar_contact_books_misses_no_pair(spark, min_jaccard, min_shared):
     assert_rows(similar_contact_books(calls, min_jaccard, min_shared), expected)
 
 
+def test_small_books_of_popular_lines_give_few_candidates(spark):
+    rng, lines = random.Random(2), [f"1380000{n:04d}" for n in range(200)]
+    records = [row for n in range(2000) for row in records_of(f"137{n:08d}", rng.sample(lines, 6))]
+    contacts = contact_popularity(frame(spark, schemas.CALLS, records))
+    with scratch_space(spark, "test") as scratch:
+        # One contact per key would give over 130,000.
+        assert candidate_pairs(contacts, 0.4, 4, scratch).count() < 1000
+
+
 def records_of(owner: str, peers: list[str]) -> list[tuple]:
     with_odd_ones = [*peers, samples.MASKED, "95533", None]
     return [samples.record(int(owner), n, owner, peer, "t") for n, peer in enumerate(with_odd_ones)]
