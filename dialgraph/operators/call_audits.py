@@ -110,15 +110,12 @@ def pair_trace(merged: DataFrame, pair: tuple[str, str] | None = None) -> DataFr
     The default pair is the busiest of those that report each other. ``phone1`` is the caller;
     unlike in the graph, a call of an odd type is shown as placed by its reporter.
     """
-    low, high = F.least(OWNER, PEER), F.greatest(OWNER, PEER)
-    if pair is None:
-        calls = merged.where(F.array(low, high) == _busiest_mutual_pair(merged).scalar())
-    else:
-        first, second = pair
-        calls = merged.where(
-            ((F.col(OWNER) == first) & (F.col(PEER) == second))
-            | ((F.col(OWNER) == second) & (F.col(PEER) == first))
-        )
+    # With the pair in hand, the filter reaches the scan.
+    first, second = pair or _busiest_mutual_pair(merged).first() or (None, None)
+    calls = merged.where(
+        ((F.col(OWNER) == first) & (F.col(PEER) == second))
+        | ((F.col(OWNER) == second) & (F.col(PEER) == first))
+    )
     incoming = is_incoming(F.col("call_type_name"))
     return (
         calls.select(
@@ -229,6 +226,5 @@ def _busiest_mutual_pair(merged: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("calls"), F.count_if(F.col(OWNER) < F.col(PEER)).alias("of_low"))
         .where(F.col("of_low").between(1, F.col("calls") - 1))
         .orderBy(F.desc("calls"), "low", "high")
-        .limit(1)
-        .select(F.array("low", "high"))
+        .select("low", "high")
     )

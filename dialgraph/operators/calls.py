@@ -2,7 +2,9 @@
 
 Merging shuffles each row once. An ordinary owner's calls go to one partition, so later totals per
 owner or pair are complete before their own shuffle. The few heavy owners, such as dialler lines,
-are spread by call instead, with the copies of a call combined before the shuffle.
+are spread by call instead, in the same scan and shuffle. Only if an owner is so large that the
+copies of a single call could overload a task is it scanned apart, to combine them before its
+shuffle; adaptive execution skips that scan when there is no such owner.
 
 ``within`` names extra columns, such as ``file_name``, whose groups are treated separately.
 """
@@ -20,6 +22,8 @@ from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
 # broadcast; any other owner has at most HEAVY_ROWS or 1/MAX_HEAVY_OWNERS of all rows.
 HEAVY_ROWS = 50_000
 MAX_HEAVY_OWNERS = 100_000
+# A heavy owner with more rows than this is a giant.
+GIANT_ROWS = 5_000_000
 
 
 def merge_calls(
@@ -39,21 +43,26 @@ def merge_calls(
         owners = _owners(calls, owner, F.count("*"))
     else:
         owners = _owners(dumps, owner, F.sum("record_cnt"))
-    ordinary, heavy = _split(calls, owners, owner, heavy_rows)
-    may_repeat = owners.where(F.col("lone") & (F.col("rows") > 1)).drop("rows")
-    ordinary = ordinary.join(may_repeat.hint("shuffle_hash"), owner, "left")
+    spread, of_giants = _split(calls, owners, owner, heavy_rows)
+    may_repeat = owners.where(F.col("lone") & (F.col("rows") > 1))
+    # This is 0. As a constant it would become a filter, and the join would not shuffle by shard.
+    first_shard = F.least("rows", F.lit(0)).cast("int").alias("shard")
+    may_repeat = may_repeat.select(*owner, first_shard, F.col("lone").alias("ordinary_lone"))
+    spread = spread.join(may_repeat.hint("shuffle_hash"), [*owner, "shard"], "left")
 
-    def merged(marked: DataFrame) -> DataFrame:
-        positioned = marked.withColumn("kept_pos", F.when(F.col("lone"), F.col("call_pos")))
-        return newest_copies(positioned, [*within, "kept_pos"]).select(*calls.columns)
+    def merged(marked: DataFrame, lone: Column, *shard: str) -> DataFrame:
+        positioned = marked.withColumn("kept_pos", F.when(lone, F.col("call_pos")))
+        return newest_copies(positioned, [*within, *shard, "kept_pos"]).select(*calls.columns)
 
-    return merged(ordinary).union(merged(heavy))
+    of_others = merged(spread, F.coalesce("lone", "ordinary_lone"), "shard")
+    return of_others.union(merged(of_giants, F.col("lone")))
 
 
 def unique_calls(calls: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Like ``merge_calls``, but repeats are removed even inside an owner's only dump."""
-    ordinary, heavy = _split(calls, _owners(calls, [OWNER], F.count("*")), [OWNER], heavy_rows)
-    return newest_copies(ordinary.repartition(OWNER)).unionByName(newest_copies(heavy.drop("lone")))
+    spread, of_giants = _split(calls, _owners(calls, [OWNER], F.count("*")), [OWNER], heavy_rows)
+    of_others = newest_copies(spread.repartition(OWNER, "shard"), ["shard"]).drop("shard")
+    return of_others.unionByName(newest_copies(of_giants)).select(*calls.columns)
 
 
 def newest_copies(calls: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -114,7 +123,13 @@ def _owners(rows: DataFrame, owner: list[str], size: Column) -> DataFrame:
 def _split(
     calls: DataFrame, owners: DataFrame, owner: list[str], heavy_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The calls of ordinary owners, and those of heavy ones with the column ``lone``."""
+    """The calls of all owners but giants, each with a ``shard``, and the calls of giants.
+
+    The column ``lone`` is filled for heavy owners only.
+    """
     largest = owners.where(F.col("rows") > heavy_rows).orderBy(F.desc("rows"), *owner)
-    marked = calls.join(F.broadcast(largest.limit(MAX_HEAVY_OWNERS).drop("rows")), owner, "left")
-    return marked.where("lone IS NULL").select(*calls.columns), marked.where("lone IS NOT NULL")
+    marked = calls.join(F.broadcast(largest.limit(MAX_HEAVY_OWNERS)), owner, "left")
+    shard = F.when(F.col("rows").isNull(), 0).otherwise(F.hash(PEER, START))
+    is_giant = F.col("rows") > GIANT_ROWS
+    spread = marked.where(~is_giant.eqNullSafe(True)).withColumn("shard", shard)
+    return spread.drop("rows"), marked.where(is_giant).drop("rows")

@@ -70,7 +70,8 @@ def test_anomaly_shares_have_a_row_per_rule_even_without_calls(merged):
 
 
 @pytest.mark.parametrize("heavy_rows", [0, 40, calls.HEAVY_ROWS])
-def test_merging_is_the_same_whichever_owners_are_heavy(spark, heavy_rows):
+def test_merging_is_the_same_whichever_owners_are_heavy(spark, heavy_rows, monkeypatch):
+    monkeypatch.setattr(calls, "GIANT_ROWS", 50 + heavy_rows)
     rows = samples.awkward_tables()["call_records"]
     dump_ids, newest = {}, {}
     for row in sorted(rows, key=lambda row: (row[3] is not None, row[3], row[0], row[1])):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dialgraph.algorithms.network import laid_out
 from dialgraph.operators import calls, exposure, graph, sketches
 from dialgraph.queries.catalog import QUERIES
+from dialgraph.schemas import CALL_KEY
 from dialgraph.session import configured
 from tests.support import data_dir, plan_of
 
@@ -54,6 +55,17 @@ def test_a_heavy_owner_is_merged_by_many_tasks(large):
     assert largest_partition(calls.merge_calls(records)) < ROWS / 20
     assert largest_partition(calls.unique_calls(records)) < ROWS / 20
     assert "row_number(), 1, Partial" in plan_of(calls.newest_copies(records))
+    counted = calls.merge_calls(records).selectExpr("count(*)")
+    counted.collect()
+    assert plan_of(counted).count("Range (") == 2
+
+
+def test_the_copies_of_a_giant_call_are_combined_before_the_shuffle(large, monkeypatch):
+    monkeypatch.setattr(calls, "GIANT_ROWS", ROWS // 2)
+    same = (f"left(id + {ROWS * 10}, 1) AS {name}" for name in (*CALL_KEY, "created_time"))
+    merged = calls.merge_calls(large.selectExpr("id AS dump_id", "0L AS call_pos", *same))
+    assert [row.dump_id for row in merged.collect()] == [ROWS - 1]
+    assert "row_number(), 1, Partial" in plan_of(merged)
 
 
 @pytest.mark.parametrize(
