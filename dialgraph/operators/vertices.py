@@ -55,9 +55,9 @@ def subscriber_vertices(vertices: DataFrame) -> DataFrame:
     return vertices.where("file_people")
 
 
-def vertex_ids(rows: DataFrame) -> DataFrame:
+def vertex_ids(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The phone numbers alone, under the name ``id`` that graph libraries expect."""
-    return rows.select(F.col(OWNER).alias("id"))
+    return rows.select(*within, F.col(OWNER).alias("id"))
 
 
 def graph_problems(edges: DataFrame, vertices: DataFrame) -> DataFrame:

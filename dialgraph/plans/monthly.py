@@ -18,6 +18,8 @@ from dialgraph.operators.edges import build_edges
 from dialgraph.operators.profiles import first_profiles
 from dialgraph.operators.vertices import build_vertices, vertex_ids
 from dialgraph.plans.ingest import quarantine
+from dialgraph.schemas import OWNER
+from dialgraph.session import meanwhile
 from dialgraph.sources.exports import export_csv_per_group
 from dialgraph.sources.files import Files
 from dialgraph.sources.tables import register_views
@@ -46,7 +48,7 @@ def export_subscribers(lines: DataFrame, output: str) -> DataFrame:
     """Export every dump's profile with its owner's call statistics to ``<output>/subscribers``.
 
     The address histogram is JSON text in the CSV and a map again in the result. The statistics
-    are also saved as ``owner_stats``, and the exported numbers as ``vertex_ids``.
+    are also saved as ``owner_stats``, and each file's exported numbers as ``vertex_ids``.
     """
     with _parsed(lines, output) as parsed:
         stats = owners.call_stats_with_addresses(_merged_calls(parsed), [FILE])
@@ -54,14 +56,16 @@ def export_subscribers(lines: DataFrame, output: str) -> DataFrame:
         rows = owners.subscribers(dumps.profiles(parsed), stats, [FILE])
         as_text = rows.withColumn("address_dict", F.to_json("address_dict"))
         exported = export_csv_per_group(as_text, f"{output}/subscribers", FILE)
-    save_table(vertex_ids(exported), f"{output}/vertex_ids")
+    save_table(vertex_ids(exported, [FILE]), f"{output}/vertex_ids")
     return exported.withColumn("address_dict", F.from_json("address_dict", "MAP<STRING, BIGINT>"))
 
 
 def audit_calls(lines: DataFrame) -> DataFrame:
     """Summarise the quality of each file's calls, and offer them as the view ``monthly_calls``."""
-    parsed = dumps.with_calls(dumps.parse_dumps(lines)).drop("line")
-    merged = _merged_calls(materialize(parsed, "monthly-dumps"))
+    # The view reads these later, so they are saved, but without names and identity codes.
+    needed = ("line_id", FILE, OWNER, "created_time", "calls", "record_cnt")
+    parsed = dumps.with_calls(dumps.parse_dumps(lines)).select(*needed)
+    merged = _merged_calls(materialize(parsed, "monthly-calls"))
     register_views(monthly_calls=merged)
     return quality_summary(merged, [FILE])
 
@@ -71,9 +75,9 @@ def _parsed(lines: DataFrame, output: str) -> Iterator[DataFrame]:
     Files(lines.sparkSession, output).require_absent(output)
     with scratch_space(lines.sparkSession, "monthly") as scratch:
         parsed = scratch.save(dumps.parse_dumps(lines))
-        quarantine(parsed, f"{output}/quarantine")
-        yield parsed
+        with meanwhile(lines.sparkSession, lambda: quarantine(parsed, f"{output}/quarantine")):
+            yield parsed
 
 
 def _merged_calls(parsed: DataFrame) -> DataFrame:
-    return merge_calls(dumps.calls(parsed), dumps.profiles(dumps.with_calls(parsed)), [FILE])
+    return merge_calls(dumps.calls(parsed), dumps.owned(dumps.with_calls(parsed)), [FILE])
