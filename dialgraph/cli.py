@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from dialgraph.algorithms import pagerank as ranking
 from dialgraph.learning import overdue_model, segments
 from dialgraph.operators import exposure, graph, sketches
+from dialgraph.operators.call_audits import pair_trace
+from dialgraph.operators.calls import merge_calls
+from dialgraph.operators.dumps import calls as calls_of
+from dialgraph.operators.dumps import owned, parse_dumps
+from dialgraph.operators.edges import edges_from_prefix, edges_to
 from dialgraph.plans import (
+    archive,
+    cohort_graph,
     edge_refresh,
     exposure_update,
     graph_build,
@@ -28,11 +35,15 @@ from dialgraph.plans import (
 )
 from dialgraph.queries import inputs
 from dialgraph.queries.catalog import QUERIES
+from dialgraph.schemas import OWNER
 from dialgraph.session import get_session
+from dialgraph.sources.exports import DEFAULT_PARTS
+from dialgraph.sources.files import Files
+from dialgraph.sources.graph_csv import read_edges
 from dialgraph.sources.store import Store
 from dialgraph.sources.tables import read_table, stream_table, table_counts
 from dialgraph.sources.text_files import read_lines, read_whole_files, stream_lines
-from dialgraph.sources.workspace import save_table
+from dialgraph.sources.workspace import materialize, save_table, scratch_space
 from dialgraph.streaming.bursts import start_bursts
 from dialgraph.streaming.calls import start_daily_volume, start_new_calls
 from dialgraph.streaming.dumps import start_graph, start_ingest
@@ -51,11 +62,16 @@ def command(function: Command) -> Command:
 
 @command
 def build_graph(
-    spark, dumps: str, output: str, parts: int | None = None, single_file: bool = True
+    spark,
+    dumps: str,
+    output: str,
+    parts: int = DEFAULT_PARTS,
+    single_file: bool = True,
+    rows_per_part: int | None = None,
 ) -> DataFrame:
     """Build the call graph from raw dumps and publish its edges and vertices as CSV."""
     tables = graph_build.build_graph_from_files(
-        spark, dumps, output, parts=parts, single_file=single_file
+        spark, dumps, output, parts=parts, single_file=single_file, rows_per_part=rows_per_part
     )
     return table_counts(**tables)
 
@@ -80,6 +96,13 @@ def audit_monthly(spark, dumps: str) -> DataFrame:
     return monthly.audit_calls(read_lines(spark, dumps)).orderBy(monthly.FILE)
 
 
+@command
+def archive_calls(spark, dumps: str, output: str) -> DataFrame:
+    """Archive the unique calls of raw dumps month by month, with real timestamps."""
+    archived = archive.archive_calls(read_lines(spark, dumps), output)
+    return archived.groupBy("call_month").count().orderBy("call_month")
+
+
 @command
 def refresh_edges(spark, dumps: str, store: str) -> DataFrame:
     """Apply the dump files that are new to a stored call graph."""
@@ -136,6 +159,16 @@ def report_exposure(spark, edges: str, watchlist: str, output: str) -> DataFrame
     return report.top.orderBy("exposure_rank")
 
 
+@command
+def export_cohort(
+    spark, edges: str, vertices: str, watchlist: str, output: str, size: int = exposure.COHORT_SIZE
+) -> DataFrame:
+    """Publish the overdue borrowers and their most exposed contacts as a graph of their own."""
+    exports = read_lines(spark, edges), read_lines(spark, vertices)
+    files = read_whole_files(spark, watchlist)
+    return cohort_graph.export_cohort_graph(*exports, files, output, size)
+
+
 @command
 def weigh(
     spark, edges: str, watchlist: str, output: str, shrink: float = graph.DEFAULT_SHRINK
@@ -259,21 +292,28 @@ def stream_rows(
 
 
 @command
-def trace(spark, data: str, first_number: str, second_number: str) -> DataFrame:
+def trace(spark, data_or_dumps: str, first_number: str, second_number: str) -> DataFrame:
     """List the calls between two numbers, by start time, as each of them reports them."""
-    return QUERIES["pair_call_trace"](spark, data, (first_number, second_number))
+    pair = first_number, second_number
+    if _has_table(spark, data_or_dumps, "call_records"):
+        return pair_trace(inputs.merged_calls(spark, data_or_dumps), pair)
+    parsed = parse_dumps(read_lines(spark, data_or_dumps))
+    with scratch_space(spark, "trace") as scratch:
+        theirs = scratch.save(parsed.where(parsed[OWNER].isin(*pair)))
+        merged = merge_calls(calls_of(theirs), owned(theirs))
+        return materialize(pair_trace(merged, pair), "trace").orderBy("dt", "file_phone")
 
 
 @command
-def callers(spark, data: str, number: str) -> DataFrame:
+def callers(spark, data_or_edges: str, number: str) -> DataFrame:
     """List everyone who called a number."""
-    return QUERIES["incoming_edges"](spark, data, number)
+    return edges_to(_edges(spark, data_or_edges), number)
 
 
 @command
-def block(spark, data: str, prefix: str) -> DataFrame:
+def block(spark, data_or_edges: str, prefix: str) -> DataFrame:
     """List the edges whose caller starts with a prefix."""
-    return QUERIES["edges_from_prefix"](spark, data, prefix)
+    return edges_from_prefix(_edges(spark, data_or_edges), prefix)
 
 
 @command
@@ -317,6 +357,16 @@ def main() -> None:
             raise SystemExit(f"dialgraph: {refusal}") from None
 
 
+def _has_table(spark: SparkSession, path: str, name: str) -> bool:
+    return Files(spark, path).exists(f"{path}/{name}.parquet")
+
+
+def _edges(spark: SparkSession, path: str) -> DataFrame:
+    if _has_table(spark, path, "call_edges"):
+        return read_table(spark, path, "call_edges")
+    return read_edges(spark, path)
+
+
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     if get_origin(kind) is Literal:

@@ -17,6 +17,19 @@ def exact_time(text: Column) -> Column:
     return F.when(matches_whole(text, _CLOCK_READING), text.try_cast("timestamp_ntz"))
 
 
+def dated_start(start: Column, created: Column) -> Column:
+    """The timestamp of a call's start in any of the three ways that carriers write it, else null.
+
+    The date has dashes, or slashes, or no year. Then it takes the year in which its dump was
+    ``created``, or the year before if its month is a later one.
+    """
+    taken_at = exact_time(created)
+    year = F.year(taken_at) - (F.substring(start, 1, 2) > F.substring(created, 6, 2)).cast("int")
+    with_year = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), start)
+    with_dashes = F.regexp_replace(start, "^([0-9]{4})/([0-9]{2})/", "$1-$2-")
+    return F.coalesce(exact_time(start), exact_time(with_dashes), exact_time(with_year))
+
+
 def clock_seconds(text: Column) -> Column:
     """Seconds from the start of 1970 to ``exact_time(text)`` on the same clock."""
     return (exact_time(text) - _epoch()).cast("bigint")

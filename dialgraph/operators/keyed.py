@@ -23,6 +23,26 @@ def best_row(rows: DataFrame, keys: Sequence[str | Column], order: Sequence[Colu
     return top_rows(rows, keys, order, 1, "_position").drop("_position")
 
 
+def with_previous(rows: DataFrame, key: str, period: Column) -> DataFrame:
+    """Add ``previous``: for each ``item``, the next smaller or equal one of its key, or null.
+
+    A window per key would sort a hot key in one task. Here each key is cut into periods, which must
+    rise with the items, and a period is handed just the last item of the one before. The rows are
+    read twice.
+    """
+    rows = rows.select(key, "item", period.alias("period"))
+    lasts = rows.groupBy(key, "period").agg(F.max("item").alias("item"))
+    handed_on = F.lag("item").over(Window.partitionBy(key).orderBy("period"))
+    carried = lasts.withColumns({"item": handed_on, "is_carried": F.lit(True)})
+    previous = F.lag("item").over(Window.partitionBy(key, "period").orderBy("item"))
+    return (
+        rows.unionByName(carried, allowMissingColumns=True)
+        .withColumn("previous", previous)
+        .where("is_carried IS NULL")
+        .select(key, "item", "previous")
+    )
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from dialgraph.queries import (
     exposure,
     files,
     graph,
+    histories,
     ingest,
     models,
     rankings,
@@ -30,6 +31,7 @@ TOPICS = (
     exposure,
     rankings,
     risk,
+    histories,
     estimates,
     streams,
     models,

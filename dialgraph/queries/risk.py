@@ -127,6 +127,21 @@ WHERE identity_code SIMILAR TO '[0-9]{{17}}[0-9X]' GROUP BY identity_code HAVING
 """
 
 
+def identity_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each identity code with each number that has used it, in rows that never grow large."""
+    profiles = read_table(spark, data_dir, "dump_profiles")
+    return risk.identity_holders(profiles, inputs.overdue(spark, data_dir))
+
+
+IDENTITY_HOLDERS_SQL = f"""
+WITH {sql.OVERDUE}
+SELECT *, user_mobile IN (SELECT number FROM overdue) AS is_overdue
+FROM (SELECT DISTINCT upper(trim(identity_code, ' ')) AS identity_code, user_mobile
+      FROM dump_profiles)
+WHERE identity_code SIMILAR TO '[0-9]{{17}}[0-9X]'
+"""
+
+
 def similar_contact_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of subscribers with largely the same contacts."""
     return contact_books.similar_contact_books(read_table(spark, data_dir, "call_records"))

@@ -11,7 +11,7 @@ from dialgraph.plans import edge_refresh, exposure_update, ingest, risk_ranking,
 from dialgraph.sources.store import Batch, Store
 from tests import samples
 from tests.samples import MASKED, A, B, C, call, dump, record
-from tests.support import assert_rows, data_dir, frame, rows_of
+from tests.support import assert_rows, data_dir, frame, rows_of, spoil_partition
 
 
 def run(spark, *arguments) -> None:
@@ -88,7 +88,29 @@ def test_subscribers_are_exported_with_statistics_and_ids(spark, home, tmp_path)
     run(spark, "export-monthly", "subscribers", home / "dumps/05.txt", tmp_path / "out")
     assert lines_in(tmp_path / "out/subscribers")[1].endswith(',4,191,47.75,"{\\"杭州\\":4}"')
     assert spark.read.parquet(f"{tmp_path}/out/owner_stats").count() == 2
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/vertex_ids").select("id"), [(A,), (B,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/vertex_ids"), [("05.txt", A), ("05.txt", B)])
+
+
+def test_more_than_four_files_are_written_only_on_request(spark, home, tmp_path):
+    run(spark, "build-graph", home / "dumps", tmp_path / "g", "--rows-per-part", 1)
+    assert len(lines_in(tmp_path / "g/edges")) == 5
+    assert max((tmp_path / "g/edges").glob("part-*")).name.startswith("part-00004")
+
+
+def test_a_cohort_is_published_as_a_graph_of_its_own(spark, home, tmp_path):
+    given = home / "graph/edges", home / "graph/vertices", home / "overdue"
+    run(spark, "export-cohort", *given, tmp_path / "one", "--size", 1)
+    assert lines_in(tmp_path / "one/edges") == lines_in(home / "graph/edges")[:4]
+    members = [f"{A},Person A,false,2", f'{B},"B, \\"the second\\"",true,1', f"{C},,true,1"]
+    assert lines_in(tmp_path / "one/vertices") == members
+
+
+def test_the_archive_has_a_folder_per_month_and_sets_undated_calls_aside(spark, home, tmp_path):
+    run(spark, "archive-calls", home / "dumps", tmp_path / "a")
+    may = spark.read.parquet(f"{tmp_path}/a/calls/call_month=2017-05")
+    assert_rows(may.select("user_mobile", "call_other_number", "copy_cnt"), [(A, C, 2), (B, C, 2)])
+    undated = spark.read.parquet(f"{tmp_path}/a/quarantine/calls")
+    assert_rows(undated.select("call_start_time", "reason"), [("2017-05-04", "unreadable_start")])
 
 
 def test_the_published_graph_feeds_the_risk_jobs(spark, home, tmp_path):
@@ -104,6 +126,8 @@ def test_the_published_graph_feeds_the_risk_jobs(spark, home, tmp_path):
     run(spark, "report-exposure", edges, overdue, tmp_path / "report")
     assert_rows(saved("report/exposure"), samples.EXPOSURE)
     assert_rows(saved("report/top"), [(rank, *row) for rank, row in enumerate(samples.EXPOSURE, 1)])
+    cohort = [(rank, *row[:2], True) for rank, row in enumerate(samples.EXPOSURE, 1)]
+    assert_rows(saved("report/cohort"), cohort)
     assert saved("report/quarantine/watchlist_files").first().file_id.endswith("cut.json")
 
     run(spark, "weigh", edges, overdue, tmp_path / "weights", "--shrink", 0)
@@ -111,6 +135,11 @@ def test_the_published_graph_feeds_the_risk_jobs(spark, home, tmp_path):
 
     run(spark, "match-overdue", vertices, overdue, tmp_path / "matches")
     assert_rows(spark.table("overdue_matches"), [(B, 'B, "the second"', True)])
+    assert_rows(spark.sql("SELECT user_mobile FROM saved_vertices"), zip([A, B, C, MASKED]))
+
+    run(spark, "audit-monthly", home / "dumps")
+    calls_per_file = spark.sql("SELECT file_name, count(*) FROM monthly_calls GROUP BY 1")
+    assert_rows(calls_per_file, [("05.txt", 8), ("06.txt", 5)])
 
     run(spark, "compact", edges, vertices, tmp_path / "compact")
     assert lines_in(tmp_path / "compact/vertices.csv") == lines_in(vertices) != []
@@ -137,6 +166,9 @@ def test_a_query_result_can_be_shown_or_saved(spark, output, capsys):
         ("segment {data} {out} --k 2", "|segment|subscriber_cnt|"),
         ("summarise-reach {data} {out}; reach {out} 1999-01 1999-12", "|0|0|0|"),
         ("block {data} 1370", "|1370"),
+        ("block {home}/graph/edges 138", f"|{B}|{C}|100|2|"),
+        ("callers {home}/graph/edges.csv " + A, f"|{MASKED}|{A}|10|1|"),
+        (f"trace {{home}}/dumps/*.txt {A} {B}", f"|{B}|{B}|{A}|2017-04-0210:00:00|杭州|31|"),
         ("trace {data} 1 2", "|file_phone|"),
         ("stream-rows alerts {data} {out}", ""),
     ],
@@ -148,17 +180,26 @@ def test_commands_print_their_result(spark, home, output, capsys, commands, expe
     assert expected in capsys.readouterr().out.replace(" ", "")
 
 
-def test_the_ranking_resumes_without_reading_the_dumps_again(spark, store, monkeypatch):
+def test_the_ranking_resumes_and_never_answers_for_other_input(spark, store, monkeypatch, caplog):
+    lines = samples.lines(spark, samples.DUMP_LINES)
     files = frame(spark, schemas.WATCHLIST_FILES, [(1, samples.WATCHLIST_FILE)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_before_writing(patch, risk_ranking.VERTICES, 3)
-        risk_ranking.rank_from_dumps(samples.lines(spark, samples.DUMP_LINES), files, store)
+        risk_ranking.rank_from_dumps(lines, files, store)
     resumed = Store(spark, store.root)
     assert list(resumed.batches()) == ["ingest", "edges"]
-    ranking = risk_ranking.rank_from_dumps(samples.lines(spark, []), files, resumed, k=2)
+    ranking = risk_ranking.rank_from_dumps(lines.repartition(3), files, resumed, k=2)
     assert_rows(ranking, [(1, *samples.EXPOSURE[0]), (2, *samples.EXPOSURE[1])])
     counts = {"profiles": 5, "calls": 13, "rejects": 4, "edges": 5, "vertices": 4, "exposure": 4}
-    assert resumed.row_counts() == counts
+    assert resumed.row_counts() == counts | {"unreadable_watchlist_files": 0}
+    assert resumed.version == 4
+
+    # The second upload is cut off on purpose.
+    others = frame(spark, schemas.WATCHLIST_FILES, [(1, json.dumps({"0": A})), (2, "{")])
+    assert risk_ranking.rank_from_dumps(lines, others, resumed).first()[1:3] == (B, 1)
+    assert resumed.version == 5 and "1 unreadable watchlist files" in caplog.text
+    with pytest.raises(ValueError, match="other dumps"):
+        risk_ranking.rank_from_dumps(lines.where("line_id > 1"), others, resumed)
 
 
 def test_a_new_file_can_insert_lower_and_remove_edges(spark, store, tmp_path, monkeypatch):
@@ -212,6 +253,32 @@ def test_only_a_month_that_has_grown_is_applied_again(spark, store):
     assert (stored.count(), store.version) == (3, 3)
 
 
+@pytest.mark.parametrize("table", ["calls", "profiles"])
+def test_deliveries_of_equal_size_both_count_and_a_repeated_one_does_not(spark, store, table):
+    def deliver(dump_id: int, owner: str):
+        if table == "calls":
+            row = record(dump_id, 0, owner, C, "t", created="2024-01")
+            return upserts.upsert_calls(frame(spark, schemas.CALLS, [row]), store)
+        row = dump_id, owner, None, None, None, None, "2024-01", None, None
+        return upserts.upsert_profiles(frame(spark, schemas.DUMP_PROFILES, [row]), store)
+
+    deliver(1, A)
+    deliver(2, B)
+    assert_rows(deliver(2, B).select("user_mobile"), [(A,), (B,)])
+    assert store.version == 2
+
+
+def test_a_refresh_reads_only_the_months_that_its_file_covers(spark, store):
+    def apply(name: str, *calls) -> None:
+        row = int(name), name, dump(A, [*calls], created_time=name)
+        edge_refresh.apply_lines(frame(spark, schemas.LINES, [row]), store, name)
+
+    apply("1", call(B, "2023-01-05 10:00:00", 10), call(B, "2024-06-05 10:00:00", 20))
+    spoil_partition(store, edge_refresh.WINNERS, 202301)
+    apply("2", call(B, "2024-06-05 10:00:00", 25), call(B, "2024-06-06 10:00:00", 5))
+    assert_rows(store.read(edge_refresh.EDGES), [(A, B, 40, 3)])
+
+
 def test_profile_upserts_resume_and_compare_each_dump_by_its_own_time(spark, store, monkeypatch):
     def profile(dump_id, name, created):
         return dump_id, A, name, None, None, None, created, None, None
