@@ -70,7 +70,8 @@ def tables_for(length: int, edits: int, recall: float, key_symbols: int) -> Tabl
             raise ValueError(f"no recall of {recall} at {edits} edits in {length} symbols")
         chosen.append(more := _random_tables(random, length, key_symbols))
         is_found |= (more.keys(originals[:, :length]) == more.keys(edited)).any(axis=0)
-    return Tables(np.vstack([t.multipliers for t in chosen]), np.vstack([t.sampled for t in chosen]))
+    multipliers = np.vstack([tables.multipliers for tables in chosen])
+    return Tables(multipliers, np.vstack([tables.sampled for tables in chosen]))
 
 
 def with_random_edits(
@@ -83,7 +84,8 @@ def with_random_edits(
         at, shift = random.integers(within, size=(count, 1)), random.integers(-1, 2, (count, 1))
         sources = np.where(columns >= at, columns + shift, columns).clip(0, length - 1)
         moved = np.take_along_axis(strings, sources, axis=1)
-        strings = np.where((columns == at) & (shift < 1), _random_symbols(random, (count, 1)), moved)
+        is_new = (columns == at) & (shift < 1)
+        strings = np.where(is_new, _random_symbols(random, (count, 1)), moved)
     return strings
 
 
@@ -110,7 +112,8 @@ def _random_tables(random: np.random.Generator, length: int, key_symbols: int) -
     # A walk takes two steps per symbol on average. Stopping a little sooner keeps it off the end.
     steps = max(key_symbols, length * 7 // 4)
     # One coordinate from each stretch of the walk, so that a key rarely holds one symbol twice.
-    places = random.random((_WALKS_PER_STEP, _TABLES_PER_WALK, key_symbols)) + np.arange(key_symbols)
+    shape = _WALKS_PER_STEP, _TABLES_PER_WALK, key_symbols
+    places = random.random(shape) + np.arange(key_symbols)
     sampled = (places * steps / key_symbols).astype(np.int64)
     return Tables(_random_symbols(random, (_WALKS_PER_STEP, steps)), sampled)
 

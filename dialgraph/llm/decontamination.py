@@ -128,7 +128,9 @@ class _SizeClass:
             for collisions in _in_steps(self._collisions(words, step), _PAIRS_PER_STEP):
                 at, passages = np.divmod(collisions, len(self._lengths))
                 edits, first, last = cgk.best_alignments(
-                    self._symbols[passages], self._lengths[passages], words.windows(at, length, lead)
+                    self._symbols[passages],
+                    self._lengths[passages],
+                    words.windows(at, length, lead),
                 )
                 least, most = _text_bounds(words, at)
                 start = words.starts[(at - lead + first).clip(least, most - 1)]
@@ -147,7 +149,8 @@ class _SizeClass:
         """Each window and passage with a common key once, as ``window * passages + passage``."""
         keys = self._tables.keys(words.windows(at, self._size))
         tables, windows = np.nonzero(self._key_filter.may_hold(keys))
-        low, high = (self._keys.searchsorted(keys[tables, windows], end) for end in ("left", "right"))
+        wanted = keys[tables, windows]
+        low, high = (self._keys.searchsorted(wanted, side) for side in ("left", "right"))
         counts = high - low
         entries = np.repeat(high - np.cumsum(counts), counts) + np.arange(counts.sum())
         colliding = np.repeat(at[windows], counts)

@@ -3,7 +3,7 @@
 It is an alternating Feistel network in the manner of Bellare et al., "Format-preserving encryption"
 (2009). The halves are the digits at even and at odd positions. Each round adds a keyed SHA-256 hash
 of one half to the other, digit by digit and modulo each digit's radix, so the result always has the
-format of the input. This is pseudonymisation, not a certified cipher: a small format has few values.
+format of the input. This is pseudonymisation and no certified cipher.
 """
 
 import hashlib

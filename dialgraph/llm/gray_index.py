@@ -61,7 +61,7 @@ def spanning_links(
     for pages in reversed(levels):
         tasks = max(1, min(cores, count), math.ceil(count / _PAGE_PAIRS_PER_TASK))
         for end in ("src", "dst"):
-            content = pages.select("code", "codes", "masks").toDF(end, f"{end}_codes", f"{end}_masks")
+            content = pages.drop("mask").toDF(end, f"{end}_codes", f"{end}_masks")
             pairs = (pairs.repartition(tasks, end) if tasks > 1 else pairs).join(content, end)
         search = partial(_search, max_distance=max_distance, at_leaves=pages is levels[0])
         pairs, count = scratch.save_counted(map_batches(pairs, search, _PAIR))

@@ -68,7 +68,9 @@ def _bin_edges(column: np.ndarray) -> np.ndarray:
     return (distinct[below] + distinct[np.minimum(below + 1, len(distinct) - 1)]) / 2
 
 
-def _questions(bins: np.ndarray, error: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
+def _questions(
+    bins: np.ndarray, error: np.ndarray, curvature: np.ndarray, depth: int
+) -> np.ndarray:
     """Level by level, the feature and the last bin on the left that gain most over all leaves."""
     count, leaf, asked = len(bins), np.zeros(bins.shape[1], np.intp), []
     cells = bins + np.arange(count)[:, None] * _BINS

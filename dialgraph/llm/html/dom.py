@@ -12,7 +12,7 @@ ANNOTATION = "data-main-text"
 
 # What the tag of an element, and the words in its class, id and role, hint at.
 HINT_WORDS = {
-    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination skip toolbar",
+    "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toolbar",
     "header": "banner header logo masthead topbar",
     "footer": "colophon contentinfo copyright foot footer",
     "sidebar": "aside complementary popular rail recommended related sidebar trending widget",

@@ -55,7 +55,8 @@ class Forest:
     def best(self, values: np.ndarray) -> np.ndarray:
         """For each node, the first node of its page with the greatest value."""
         is_best = values == np.maximum.reduceat(values, self.roots)[self.page]
-        return np.minimum.reduceat(np.where(is_best, self.index, len(values)), self.roots)[self.page]
+        candidates = np.where(is_best, self.index, len(values))
+        return np.minimum.reduceat(candidates, self.roots)[self.page]
 
     def holds(self, outer: np.ndarray, inner: np.ndarray) -> np.ndarray:
         return (outer <= inner) & (inner < self.end[outer])
@@ -81,7 +82,8 @@ def node_features(forest: Forest) -> np.ndarray:
     own_mass = np.ceil(own_prose * 1e4 * _CLUTTER_DISCOUNT**clutter_depth).astype(np.int64)
     mass, box_mass = forest.below(own_mass), np.bincount(box, own_mass, len(nodes))
     core = forest.best(box_mass)
-    headline = forest.best(is_a["headline"] * (1 + mass) * np.where(index < forest.end[core], 99, 1))
+    preference = np.where(index < forest.end[core], 99, 1)
+    headline = forest.best(is_a["headline"] * (1 + mass) * preference)
     story = forest.nearest(mass > 2 * mass[headline])[headline]
     alike = _alike_siblings(forest)
     repeated = forest.nearest((alike > 1) & (blocks > 1) & (group < 0))

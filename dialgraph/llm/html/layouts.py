@@ -20,6 +20,7 @@ _SEMANTIC_TAGS = {
 }
 # How likely a part is to get its semantic tag, and otherwise a telling name.
 _STYLES = ((1.0, 1.0), (1.0, 1.0), (0.0, 1.0), (0.5, 0.7), (0.0, 0.0))
+_PARAGRAPHS = ("<p>{}</p>",) * 5 + ("<p>{}", "<div>{}</div>", "{}<br><br>")
 _MISLEADING_WRAPPERS = ('div class="page has-sidebar"', 'div class="nav-open"', 'form id="page"')
 
 
@@ -32,7 +33,7 @@ class _Layout:
     def __init__(self, chance: random.Random):
         self._random = chance
         self._tagged, self._named = chance.choice(_STYLES)
-        self._paragraph = chance.choice(["<p>{}</p>"] * 5 + ["<p>{}", "<div>{}</div>", "{}<br><br>"])
+        self._paragraph = chance.choice(_PARAGRAPHS)
 
     def page(self) -> str:
         if self._maybe(0.04):

@@ -140,10 +140,10 @@ def identify_languages(rows: DataFrame, model: TextModel, trust: Trust = Trust()
 
     with scratch_space(spark, "language") as scratch:
         scored = packed(rows, host=F.col("host").cast("string"), logs=likelihoods(text_of()))
-        by_text = let(F.array_max("logs"), lambda top: F.transform("logs", lambda x: F.exp(x - top)))
+        odds = let(F.array_max("logs"), lambda top: F.transform("logs", lambda x: F.exp(x - top)))
         scored = scratch.save(
             scored.select(
-                F.col("row").dropFields("text").alias("row"), "host", _shares(by_text).alias("by_text")
+                F.col("row").dropFields("text").alias("row"), "host", _shares(odds).alias("by_text")
             )
         )
         weighed = lookup(scored, _host_counts(scored, model.languages, trust, scratch), "host")
@@ -168,7 +168,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def document_evidence(docs: DataFrame, key: Column | str = "doc_id") -> DataFrame:
-    """A key and the evidence of plain documents: nothing is declared, and the source is the host."""
+    """A key and the evidence of plain documents: none is declared, and the source is the host."""
     host, declared = F.col("source").cast("string"), F.lit(None).cast("string")
     return docs.select(key, "text", host.alias("host"), declared.alias("declared"))
 
@@ -254,7 +254,8 @@ def _host_counts(
     counts = F.array(*tilted)
     for above, below in (("of_suffix", "of_site"), ("of_site", "of_host")):
         counts = _plus(worth(counts), _less(F.col(above), F.col(below)))
-    return scratch.save(smoothed.select("host", _plus(worth(counts), F.col("of_host")).alias("counts")))
+    counts = _plus(worth(counts), F.col("of_host"))
+    return scratch.save(smoothed.select("host", counts.alias("counts")))
 
 
 def _posterior(languages: tuple[str, ...], trust: Trust) -> Column:

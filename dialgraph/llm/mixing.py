@@ -128,7 +128,8 @@ def _described(docs: DataFrame, topic_words: Mapping[str, str]) -> DataFrame:
     )
     hits = F.array(F.lit(0), *(F.size(F.array_intersect("cues", own)) for own in cues.values()))
     best = F.array_position(hits, F.array_max(hits)).cast("int")
-    return counted.withColumn("topic", F.element_at(F.lit([GENERAL_TOPIC, *cues]), best)).drop("cues")
+    topic = F.element_at(F.lit([GENERAL_TOPIC, *cues]), best)
+    return counted.withColumn("topic", topic).drop("cues")
 
 
 def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
@@ -151,7 +152,8 @@ def _wish(target: Target, value: Column, present: Column) -> Column:
     if not isinstance(target, Mapping):
         return F.pow(present, F.lit(target))
     named = {name: float(weight) for name, weight in target.items() if name is not None}
-    weights = F.map_from_arrays(F.lit([*named]), F.lit([*named.values()])).cast("MAP<STRING, DOUBLE>")
+    entries = (F.lit(part) for entry in named.items() for part in entry)
+    weights = F.create_map(*entries).cast("MAP<STRING, DOUBLE>")
     of_null = F.when(value.isNull(), float(target.get(None, 0)))
     return F.coalesce(of_null, F.try_element_at(weights, value), F.lit(0.0))
 

@@ -216,7 +216,8 @@ FORMATS = (
     # The country stays.
     _sign_format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: \d{1,3})?)",
+        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}"
+        r"| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: \d{1,3})?)",
         lambda value: _iban_remainder(value) == 1,
         r"^(.{4})(.*)()$",
         _with_iban_digits,
@@ -262,7 +263,7 @@ FORMATS = (
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Replace the personal data in ``text``, and list each ``kind`` and ``value`` as ``pseudonyms``.
+    """Replace the personal data in ``text``; ``pseudonyms`` lists each ``kind`` and new ``value``.
 
     Covered are e-mail addresses, IBANs, IPv4 addresses, dates from 1900 to 2099, US social security
     numbers, phone numbers and card numbers. What fails its check digits or is no real date stays as

@@ -66,7 +66,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents with identical texts, of which the one with the largest id stays."""
     docs = read_table(spark, data_dir, "documents")
     digested = docs.select("doc_id", "text", F.sha2(text_of(), 256).alias("text_sha256"))
-    return exact_duplicates(digested).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    found = exact_duplicates(digested)
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 EXACT_COPIES_SQL = """
@@ -132,4 +133,5 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_extractor(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)

@@ -37,7 +37,8 @@ class Rule:
 RULES = (
     Rule(
         "assign",
-        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i:password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=12,
         base=True,
     ),
@@ -46,11 +47,15 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([\w+/=\s]*[\w+/=])", 32),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", min_length=8),
     # The prefixes that well-known services give their tokens, and that of a JSON web token.
-    Rule("service", r"(?<![\w-])((?:gh[opsu]_|glpat-|xox[abps]-|[rs]k_live_|AIza|eyJ)[\w.-]{15,}\w)"),
+    Rule(
+        "service", r"(?<![\w-])((?:gh[opsu]_|glpat-|xox[abps]-|[rs]k_live_|AIza|eyJ)[\w.-]{15,}\w)"
+    ),
     Rule("random", r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*\d)(?=[\w+/-]*[A-Z])([\w+/-]++={0,2})"),
 )
 
-_PLACEHOLDER = r"(?i)example|sample|change_?me|placeholder|dummy|redacted|your[_-]|x{5}|123456|abcdef"
+_PLACEHOLDER = (
+    r"(?i)example|sample|change_?me|placeholder|dummy|redacted|your[_-]|x{5}|123456|abcdef"
+)
 
 
 def find_secrets(
@@ -120,7 +125,8 @@ def _matches(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "hash": F.unhex(F.sha2(value, 256)),
         "looks_random": _looks_random(value),
     }
-    return rows.select("key", "repository", "owner", F.inline(found)).withColumns(described).drop(value)
+    matches = rows.select("key", "repository", "owner", F.inline(found))
+    return matches.withColumns(described).drop("value")
 
 
 def _spans(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -131,7 +137,8 @@ def _spans(matches: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "kind": F.lit([rule.kind for rule in rules])[F.col("rule")],
         "is_base": F.lit([rule.base for rule in rules])[F.col("rule")],
     }
-    return matches.drop("repository", "owner").distinct().withColumns(described).where("is_candidate")
+    once = matches.drop("repository", "owner").distinct()
+    return once.withColumns(described).where("is_candidate")
 
 
 def _findings(spans: DataFrame, example_owners: int) -> DataFrame:
@@ -164,4 +171,4 @@ def _looks_random(value: Column) -> Column:
 
     entropy = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_bits)
     classes = sum(value.rlike(signs).cast("int") for signs in ("[a-z]", "[A-Z]", "[0-9]"))
-    return F.when((classes > 1) & ~value.rlike(_PLACEHOLDER), entropy >= MIN_ENTROPY).otherwise(False)
+    return (classes > 1) & ~value.rlike(_PLACEHOLDER) & (entropy >= MIN_ENTROPY)

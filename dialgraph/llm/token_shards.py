@@ -88,7 +88,8 @@ def write_token_shards(
         staged = scratch.save(encoded.withColumn("serial", F.monotonically_increasing_id()), "zstd")
         by_rank, token_count = _ids_by_frequency(staged, id_type, id_count)
         cores = spark.sparkContext.defaultParallelism
-        count = max(1, min(cores, token_count // BLOCK_TOKENS), math.ceil(token_count / shard_tokens))
+        for_all_cores = min(cores, token_count // BLOCK_TOKENS)
+        count = max(1, for_all_cores, math.ceil(token_count / shard_tokens))
         # The serial lets the ranges part even the repeats of one row.
         order = [F.asc_nulls_last("doc_id"), "content", "serial"]
         keyed = staged.withColumn("content", F.xxhash64("ids"))

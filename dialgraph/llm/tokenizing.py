@@ -86,7 +86,8 @@ class Encoder:
         if word.strip(_LATIN):
             return self._ids(word)
         # Letters alone need no splitting, and the model by itself takes a quarter of the time.
-        return [token.id for token in self._tokenizer.model.tokenize(word.translate(self._spelling))]
+        tokens = self._tokenizer.model.tokenize(word.translate(self._spelling))
+        return [token.id for token in tokens]
 
     def _spelled(self, letter: str) -> str:
         """A letter as the tokenizer hands it to its model."""

@@ -24,7 +24,8 @@ class Words(NamedTuple):
         """``length`` symbols from ``lead`` before each of these words on; 0 outside its text."""
         wanted = at[:, None] + np.arange(-lead, length - lead)
         places = wanted.clip(0, len(self.symbols) - 1)
-        return self.symbols[places] * ((places == wanted) & (self.rows[places] == self.rows[at, None]))
+        is_inside = (places == wanted) & (self.rows[places] == self.rows[at, None])
+        return self.symbols[places] * is_inside
 
 
 def words_of(texts: Iterable[str], overlap: int = 0) -> Iterator[Words]:

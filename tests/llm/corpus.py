@@ -27,7 +27,8 @@ SYLLABLES = {
 
 def prose(seed, words: int = 60, lang: str = "en") -> str:
     chance, syllables = random.Random(f"{seed}{lang}"), SYLLABLES[lang].split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 5))) for _ in range(words))
+    made = (chance.choices(syllables, k=chance.randint(2, 5)) for _ in range(words))
+    return " ".join(map("".join, made))
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:

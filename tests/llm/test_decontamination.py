@@ -48,7 +48,8 @@ def test_walks_fall_in_step_again_after_an_insertion():
 def test_recall_reaches_its_target_at_the_greatest_distance(words):
     chance, allowed = random.Random(words), int(words * 0.15)
     items = [(number, prose(number, words)) for number in range(200)]
-    texts = [f"{prose(-n, 9)} {edited(item, allowed, chance)} {prose(n / 2, 9)}" for n, item in items]
+    quotes = {number: edited(item, allowed, chance) for number, item in items}
+    texts = [f"{prose(-n, 9)} {quote} {prose(n / 2, 9)}" for n, quote in quotes.items()]
     leaks = BenchmarkIndex(items).leaks(texts)
     assert sum(map(bool, leaks)) >= 0.95 * len(items)
     for (number, item), text, found in zip(items, texts, leaks):

@@ -75,7 +75,8 @@ def test_decoding_finds_the_best_choice_without_contradictions():
             path = path[: chance.randint(1, len(path))] + [node]
             parents.append(path[-2])
         odds = np.array([chance.gauss(0, 1) for _ in parents])
-        choices = [c for c in product([0, 1], repeat=9) if all(k <= c[p] for k, p in zip(c, parents))]
+        choices = product([0, 1], repeat=9)
+        choices = [c for c in choices if all(kept <= c[p] for kept, p in zip(c, parents))]
         found = decode(Forest([[Node("div", parent) for parent in parents]]), odds)
         assert tuple(found) == max(choices, key=odds.dot)
 
@@ -92,7 +93,7 @@ def test_held_out_pages(extractor):
 
 
 def test_the_query_extracts_every_article(spark):
-    texts = [(row["page_id"], row["url"], article_text(row["html"])) for row in stored_rows("pages")]
+    texts = [(r["page_id"], r["url"], article_text(r["html"])) for r in stored_rows("pages")]
     assert_rows(queries.main_texts(spark, data_dir("sf0.01")), [(*t, len(t[2])) for t in texts])
 
 

@@ -13,7 +13,7 @@ COMMON = "ok"
 @pytest.fixture(scope="module")
 def model(spark):
     texts = {lang: prose("training", 3000, lang) for lang in SYLLABLES}
-    rows = [(1, f"{text} " + f"{COMMON} " * (len(text) // 50), lang) for lang, text in texts.items()]
+    rows = [(1, text + f" {COMMON}" * (len(text) // 50), lang) for lang, text in texts.items()]
     return language.fit_text_model(documents(spark, rows))
 
 
@@ -33,7 +33,8 @@ def test_addresses_and_declarations_are_read(spark):
     read = [host, web.site_of(host), web.suffix_of(host), web.declared_language(F.col("html"))]
     assert_rows(
         frame(spark, "url STRING, html STRING", cases).select(read),
-        [("news.example.co.uk", "example.co.uk", "uk", "de"), ("example.fr", "example.fr", "fr", "fr")]
+        [("news.example.co.uk", "example.co.uk", "uk", "de")]
+        + [("example.fr", "example.fr", "fr", "fr")]
         + [(None, None, "", None)] * 2,
     )
 
@@ -53,7 +54,7 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(spark, model):
     known = [page(f"http://{h}.com", prose(n, 40, lang)) for h, lang, k in hosts for n in range(k)]
     rows = [(at, *row) for at, row in enumerate([row for row, _ in cases.values()] + known)]
     evidence = language.page_evidence(frame(spark, TABLES["pages"], rows))
-    found = dict(language.identify_languages(evidence, model).select("page_id", "language").collect())
+    found = {r.page_id: r.language for r in language.identify_languages(evidence, model).collect()}
     assert {name: found[at] for at, name in enumerate(cases)} == {n: c[1] for n, c in cases.items()}
 
 

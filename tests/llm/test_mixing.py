@@ -62,7 +62,8 @@ def test_the_query_meets_all_three_margins_without_python(spark):
         present = shares(rows, margin, lambda row: row.n_tokens)
         wanted = shares(present.items(), 0, lambda item: item[1] ** getattr(Mixture(), margin))
         assert len(wanted) > 1
-        assert shares(rows, margin, lambda r: r.n_tokens * r.rate) == pytest.approx(wanted, rel=1e-3)
+        expected = shares(rows, margin, lambda row: row.n_tokens * row.rate)
+        assert expected == pytest.approx(wanted, rel=1e-3)
     assert not re.search("Python|Arrow|Pandas", plan_of(planned))
 
 

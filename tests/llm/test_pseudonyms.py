@@ -19,7 +19,8 @@ VALID = {
     "phone": ["+1 (212) 555-0100", "212-555-0100", "+12125550100", "+44 20 7946 0958"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900/01/01", "2099-12-31"],
     "email": ["Ann.Lee7@mail.example.com", "ann.lee7@MAIL.example.com", "éloïse@example.org"],
-    "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"],
+    "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]
+    + ["GB82 WEST 1234 5698 7654 32"],
     "ipv4": ["192.0.2.17", "203.0.113.255"],
     "ssn": ["078-05-1120", "899-99-9999"],
 }
@@ -42,8 +43,8 @@ def luhn_holds(number: str) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
-def shape(value: str) -> list[str]:
-    return ["9" if s.isdigit() else "A" if s.isupper() else "a" if s.islower() else s for s in value]
+def shape(value: str) -> list:
+    return [(s.isdigit(), s.isupper()) if s.isalnum() else s for s in value]
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +88,8 @@ def test_pseudonyms_pass_the_checks_of_their_format(replaced):
 
 def test_spellings_of_one_value_stay_linked(replaced):
     for kind, count in (("card", 3), ("phone", 3), ("email", 2), ("iban", 2)):
-        signs = {re.sub(r"\W", "", replaced[value][0]).lower()[-10:] for value in VALID[kind][:count]}
+        spellings = (replaced[value][0] for value in VALID[kind][:count])
+        signs = {re.sub(r"\W", "", spelling).lower()[-10:] for spelling in spellings}
         assert len(signs) == 1
     layouts = zip(VALID["date"], ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"])
     (day,) = {datetime.strptime(replaced[value][0], layout).date() for value, layout in layouts}

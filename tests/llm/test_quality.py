@@ -20,7 +20,7 @@ def test_held_out_documents_get_accurate_and_calibrated_scores(spark):
     rows = queries.quality_scores(spark, data_dir("sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
-    judged = [(row.score, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
+    judged = [(r.score, labels[r.doc_id]) for r in rows if r.held_out and r.doc_id in labels]
     score, label = np.array(judged).T
     assert (score[label == 1] >= 0.5).mean() > 0.97 and (score[label == 0] < 0.5).mean() > 0.85
     assert score.mean() == pytest.approx(label.mean(), abs=0.02)
@@ -28,7 +28,7 @@ def test_held_out_documents_get_accurate_and_calibrated_scores(spark):
 
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, tmp_path):
-    docs, labels = (read_table(spark, data_dir("sf0.001"), name) for name in ("documents", "labels"))
+    docs, labels = (read_table(spark, data_dir("sf0.001"), t) for t in ("documents", "labels"))
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     blanked = docs.withColumns({"lang": F.lit("x"), "source": F.lit("y")}).repartition(3)
@@ -38,7 +38,8 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, tmp_path):
 
 
 def test_a_sample_keeps_to_both_of_its_bounds(spark):
-    rows = spark.range(3000).selectExpr("id % 2 AS label", "lpad(id, 10 + id % 2 * 90, 'x') AS text")
+    text = "lpad(id, 10 + id % 2 * 90, 'x') AS text"
+    rows = spark.range(3000).selectExpr("id % 2 AS label", text)
     drawn = thinned(rows, label_counts(rows), uniform_draw("text"), 50)
     sample = within_size(drawn, SampleSize(texts=50, text_bytes=2000))
     assert label_counts(sample) == {0: 50, 1: 20}
@@ -49,14 +50,17 @@ def test_a_sample_keeps_to_both_of_its_bounds(spark):
 def test_odd_rows_and_odd_labels(spark):
     texts = [prose(n).replace(" ", " " if n % 2 else "$$$ ") for n in range(80)]
     labels = [(n, n % 2) for n in range(80)] + [(1, 1), (2, None), (None, 0), (3, 7), (999, 0)]
-    model = fit_quality(documents(spark, [*enumerate(texts), (4, None)]), frame(spark, LABELS, labels))
+    docs = documents(spark, [*enumerate(texts), (4, None)])
+    model = fit_quality(docs, frame(spark, LABELS, labels))
     rows = score_quality(odd_documents(spark), model).collect()
     assert len(rows) == len(odd_rows()) and all(0 <= row.score <= 1 for row in rows)
     assert [row.saving for row in rows if not row.text] == [0, 0]
     assert all(row.score > 0.9 and row.label == "mine" for row in rows if row.doc_id in (4, 8))
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 1 / 2), ([(1, 1)], 2 / 3), ([(1, 1), (2, 0)], 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 1 / 2), ([(1, 1)], 2 / 3), ([(1, 1), (2, 0)], 1 / 2)]
+)
 def test_too_few_labels_give_their_share(spark, labels, score):
     docs = documents(spark, [(1, "a"), (2, "b")])
     model = fit_quality(docs, frame(spark, LABELS, labels))
@@ -65,4 +69,5 @@ def test_too_few_labels_give_their_share(spark, labels, score):
 
 def test_no_rows(spark):
     nothing = documents(spark, [])
-    assert score_quality(nothing, fit_quality(nothing, frame(spark, LABELS, [(1, 1)]))).collect() == []
+    model = fit_quality(nothing, frame(spark, LABELS, [(1, 1)]))
+    assert score_quality(nothing, model).collect() == []

@@ -33,7 +33,8 @@ def groups_of(codes, links) -> dict[int, frozenset]:
 
 def plain_groups(codes, distance: int) -> dict[int, frozenset]:
     pairs = combinations(set(codes), 2)
-    return groups_of(codes, [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance])
+    near = [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    return groups_of(codes, near)
 
 
 @pytest.mark.parametrize(
