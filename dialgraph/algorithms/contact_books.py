@@ -60,7 +60,7 @@ def candidate_pairs(
 ) -> DataFrame:
     """The pairs of books with a common key that leaves both enough contacts to qualify.
 
-    An entry's ``rest`` is the greatest overlap possible if its key holds the rarest shared contacts.
+    An entry's ``rest`` is the most overlap possible if its key holds the rarest shared contacts.
     """
 
     def can_reach(rest: str, both_sizes: Column) -> Column:
@@ -86,7 +86,8 @@ def candidate_pairs(
         _combinations(sized.where(is_popular & (F.col("size") <= size)), width, may_qualify)
         for width, size in {width: size for size, width in widths.items() if width > 1}.items()
     ]
-    entries = reduce(DataFrame.union, combined, singles).toDF(OWNER, "size", "rest", "key", "popular")
+    entries = reduce(DataFrame.union, combined, singles)
+    entries = entries.toDF(OWNER, "size", "rest", "key", "popular")
     entries = scratch.save(entries.where(may_qualify))
 
     # The larger book decides the width, and the smaller one offers every width that it might be.

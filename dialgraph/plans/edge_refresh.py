@@ -151,7 +151,8 @@ def _update_edges(differences: DataFrame, batch: Batch, scratch: Scratch) -> Non
     steps = steps.where(" OR ".join(f"{name} != 0" for name in _TOTALS))
     steps, buckets = scratch.save_measured(steps, REPORTS.partitions_met())
     before = batch.store.read(REPORTS, steps.select("src", "dst"), buckets)
-    old_edges = reconcile(before, _TOTALS).withColumn("old", F.array("calltime_sum", "calltime_cnt"))
+    measures = F.array("calltime_sum", "calltime_cnt")
+    old_edges = reconcile(before, _TOTALS).withColumn("old", measures)
     reports = scratch.save(
         steps.unionByName(old_edges, allowMissingColumns=True)
         .groupBy("src", "dst")

@@ -77,7 +77,8 @@ def test_moves_skip_unknown_places_and_belong_to_the_month_of_arrival(spark):
 def test_cascades_follow_the_closest_earlier_contact_to_any_depth(spark):
     chain = [f"c{n:02d}" for n in range(18)]
     edges = [(a, b, 1, 2) for a, b in zip(chain, chain[1:])]
-    edges += [("twig", "c03", 1, 5), ("c04", "twig", 1, 5), ("twig", "c00", 1, 1), ("?", "c01", 1, 9)]
+    edges += [("twig", "c03", 1, 5), ("c04", "twig", 1, 5), ("twig", "c00", 1, 1)]
+    edges += [("?", "c01", 1, 9)]
     days = {**{number: day for day, number in enumerate(chain)}, "twig": 9, "alone": 0}
     listed = [(n, datetime(2024, 1, 1) + timedelta(day)) for n, day in days.items()] + [("?", None)]
     found = overdue_cascades(

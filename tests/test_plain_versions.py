@@ -88,7 +88,8 @@ def odd_number_calls():
 @plain
 def odd_call_types():
     kinds = grouped((c for c in MERGED if c.kind not in (OUT, IN)), lambda c: c.kind)
-    return [(kind, len(own), len({c.owner for c in own}), len(kinds)) for kind, own in kinds.items()]
+    for kind, own in kinds.items():
+        yield kind, len(own), len({c.owner for c in own}), len(kinds)
 
 
 @plain
@@ -221,7 +222,7 @@ def risk_propagation():
 def pagerank_from_overdue():
     scores = restart = {n: (n in OVERDUE) / len(OVERDUE & GRAPH.keys()) for n in GRAPH}
     for _ in range(20):
-        inflow = {n: sum(step_chance(other, n) * scores[other] for other in GRAPH[n]) for n in GRAPH}
+        inflow = {n: sum(step_chance(o, n) * scores[o] for o in GRAPH[n]) for n in GRAPH}
         scores = {number: 0.15 * restart[number] + 0.85 * inflow[number] for number in GRAPH}
     return scores.items()
 
@@ -232,7 +233,8 @@ def watchlist_match_audit():
     for number in OVERDUE:
         tidy = unicodedata.normalize("NFKC", number).strip().removeprefix("+86")
         tidy = tidy if re.fullmatch("1[0-9]{10}", tidy) else number
-        yield number, tidy, "matched" if number in known else "misspelt" if tidy in known else "absent"
+        status = "matched" if number in known else "misspelt" if tidy in known else "absent"
+        yield number, tidy, status
 
 
 @pytest.fixture(scope="module")
