@@ -49,6 +49,8 @@ _ENDED_BY = {
 }
 _NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read a number of thousands of digits, and it names no character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{999,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -69,7 +71,8 @@ def parse(html: str) -> list[Node]:
     """The nodes of a page. Scripts, styles, controls and hidden elements leave no trace."""
     builder = _TreeBuilder()
     # Older parsers fail on unknown marked sections, which browsers read as comments.
-    builder.feed(html.removeprefix("\ufeff").replace("<![", "<!_["))
+    html = html.removeprefix("\ufeff").replace("<![", "<!_[")
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     builder.close()
     builder.end_block()
     return builder.nodes

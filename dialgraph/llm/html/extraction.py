@@ -47,7 +47,7 @@ def fit_extractor(
     """Fit on a sample of at most ``size`` of the pages' ``html`` and on common layouts.
 
     A sampled page teaches by its annotations (``dom.ANNOTATION``), or else by its one ``article``
-    element; a page with neither is left out.
+    element if that holds the headline; a page with neither is left out.
     """
     examples = pages.select(F.lit("page").alias("label"), text_of("html").alias("text"))
     drawn = thinned(examples, label_counts(examples), uniform_draw("text"), size.texts)
@@ -115,9 +115,10 @@ def _annotate(nodes: list[Node]) -> bool:
             continue
         # An article's own header holds its headline.
         is_clutter = node.hints & CLUTTER & ~HINTS["header"]
-        is_link = 2 * node.link_chars > len(node.text) and nodes[node.parent].tag not in HEADINGS
-        if is_clutter or is_link:
+        is_prose = nodes[node.parent].tag in HEADINGS | {"p"}
+        if is_clutter or (2 * node.link_chars > len(node.text) and not is_prose):
             node.annotation = False
         else:
             inside.add(at)
-    return True
+    # Without the headline it may be just a teaser or a comment.
+    return any(nodes[at].tag == "h1" for at in inside)

@@ -21,6 +21,7 @@ _SEMANTIC_TAGS = {
 # How likely a part is to get its semantic tag, and otherwise a telling name.
 _STYLES = ((1.0, 1.0), (1.0, 1.0), (0.0, 1.0), (0.5, 0.7), (0.0, 0.0))
 _PARAGRAPHS = ("<p>{}</p>",) * 5 + ("<p>{}", "<div>{}</div>", "{}<br><br>")
+_OTHER_BLOCKS = ("<div>{}</div>", "<h3>{}</h3>", "<table><tr><td>{}</td></tr></table>", "{}<br>")
 _MISLEADING_WRAPPERS = ('div class="page has-sidebar"', 'div class="nav-open"', 'form id="page"')
 
 
@@ -75,6 +76,8 @@ class _Layout:
             (lambda: f"<blockquote><p>{self._prose()}</p></blockquote>", 2),
             (lambda: f"<pre>{self._words(3, 60)}</pre>", 2),
             (lambda: f"<figure><figcaption>{self._prose(8)}</figcaption></figure>", 1),
+            (lambda: f"<p>{self._words(0, 3)} {self._link(12)}</p>", 3),
+            (lambda: self._random.choice(_OTHER_BLOCKS).format(self._prose()), 8 * self._named),
             (self._table, 2),
         ]
         inserts = (self._advert, self._sidebar, self._form, self._notice, self._menu)

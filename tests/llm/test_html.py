@@ -9,8 +9,9 @@ import pytest
 from dialgraph.llm import queries
 from dialgraph.llm.html.boosting import fit_trees
 from dialgraph.llm.html.dom import Node, parse
-from dialgraph.llm.html.extraction import decode, extract_main_text, fit_extractor
+from dialgraph.llm.html.extraction import decode, extract_main_text, fit_extractor, fit_on_markup
 from dialgraph.llm.html.features import Forest
+from dialgraph.llm.html.layouts import training_pages
 from dialgraph.llm.tables import TABLES, read_table
 from tests.llm.corpus import prose, stored_rows, with_clashing_columns
 from tests.support import assert_rows, data_dir, frame
@@ -54,6 +55,7 @@ def article_text(markup: str) -> str:
         ('<title>t</title>a<script>"</p>"</script><!-- <p>c -->b<style>p{}</style>', ["ab"]),
         ("<div hidden><p>a</div><p style='display: none'>b</p>c<button>d</button>", ["c"]),
         ("</div><ul><li>a<li>b</ul><h1>c</h2>d < e<![x]>", ["a", "b", "c", "d < e"]),
+        pytest.param("a&#" + "9" * 5000 + ";", ["a\ufffd"], id="endless reference"),
     ],
 )
 def test_markup_is_read_as_a_browser_shows_it(markup, blocks):
@@ -86,6 +88,16 @@ def test_unseen_layouts(extractor, name):
     assert extractor.main_texts([LAYOUTS[name]]) == [STORY_TEXT]
 
 
+def test_a_paragraph_of_the_article_may_be_a_link(extractor):
+    page = f'<nav>{LINKS}</nav><article>{STORY}<p><a href="/">The whole report</a></p><p>{FIRST}'
+    assert extractor.main_texts([page]) == [f"{STORY_TEXT} The whole report {FIRST}"]
+
+
+def test_an_article_element_that_is_only_a_teaser_teaches_nothing():
+    page = f"<div class=post>{STORY}</div><aside><article><p>{OTHER}</article></aside>"
+    assert fit_on_markup([*[page] * 50, *training_pages(200)]).main_texts([page]) == [STORY_TEXT]
+
+
 def test_held_out_pages(extractor):
     pages = [row["html"] for row in stored_rows("pages", "sf0.1")]
     right = [text == article_text(page) for page, text in zip(pages, extractor.main_texts(pages))]
