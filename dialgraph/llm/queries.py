@@ -86,9 +86,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_index(read_table(spark, data_dir, "documents"))
 
 
-def token_index(docs: DataFrame) -> DataFrame:
-    """``token_files`` for any documents. The shards go to a new folder in the shared one."""
-    folder = new_folder(docs.sparkSession, "token-shards")
+def token_index(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """``token_files`` for any documents. By default the shards go into the shared folder."""
+    folder = folder or new_folder(docs.sparkSession, "token-shards")
     token_shards.write_token_shards(docs, folder)
     read_back = token_shards.read_token_shards(docs.sparkSession, folder)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
