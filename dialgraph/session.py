@@ -12,6 +12,12 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark measures skew in compressed bytes, and the rows of one hot number compress very well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Loops and batches run the same few hundred plans again and again. These settings let them
+    # share compiled code, and spare recording a Python stack for every expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving, which must not shift the carriers' zoneless times.
         "spark.sql.session.timeZone": "America/New_York",
     }
