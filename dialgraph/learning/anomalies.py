@@ -11,11 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialgraph.learning.habits import HABITS, calling_habits, peer_totals
+from dialgraph.functions.phone import plain_number
+from dialgraph.learning.habits import HABITS, RHYTHMS, calling_habits, calling_rhythms, peer_totals
 from dialgraph.schemas import OWNER
 from dialgraph.sources.workspace import materialize
 
-FEATURES = (*HABITS, "message_share")
+FEATURES = (*HABITS, *RHYTHMS, "message_share")
 
 # The direction in which each pattern departs from normal.
 PATTERNS = {
@@ -32,6 +33,9 @@ PATTERNS = {
         "log_seconds_spread": -1,
         "non_mobile_share": -1,
         "message_share": -1,
+        "repeated_time_share": 1,
+        "follow_up_share": -1,
+        "like_duration_share": 1,
     },
 }
 
@@ -99,6 +103,14 @@ def unusual_callers(calls: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def with_verdicts(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add the fraud team's latest ``verdict`` on each number, however they spelled it; or null."""
+    closed = reviews.where(F.col("verdict").isNotNull())
+    by_number = closed.groupBy(plain_number(F.col(OWNER)).alias(OWNER))
+    latest = by_number.agg(F.max_by("verdict", "review_id").alias("verdict"))
+    return scored.join(latest, OWNER, "left")
+
+
 def behaviour(calls: DataFrame, messages: DataFrame) -> DataFrame:
     """The ``FEATURES`` of every owner of a call. Copies of a call or message count once."""
     texts = (
@@ -110,7 +122,8 @@ def behaviour(calls: DataFrame, messages: DataFrame) -> DataFrame:
     return (
         calling_habits(peer_totals(calls))
         .join(texts, OWNER, "left")
-        .fillna(0, "sms_cnt")
+        .join(calling_rhythms(calls), OWNER, "left")
+        .fillna(0, ["sms_cnt", *RHYTHMS])
         .withColumn("message_share", F.col("sms_cnt") / (F.col("sms_cnt") + F.col("call_cnt")))
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dialgraph.functions.phone import MOBILE, is_outgoing
 from dialgraph.functions.times import SECONDS_PER_DAY, clock_seconds, is_night
 from dialgraph.operators.calls import unique_calls
+from dialgraph.operators.histories import with_started_at
 from dialgraph.schemas import OWNER, PEER, START
 
 HABITS = (
@@ -21,7 +22,10 @@ HABITS = (
     "two_way_share",
 )
 
+RHYTHMS = ("repeated_time_share", "follow_up_share", "like_duration_share")
+
 SHORT_CALL_SECONDS = 10
+FOLLOW_UP_SECONDS = 1200
 
 # A dump covers six months; this stands in where none of an owner's start times can be read.
 _DUMP_DAYS = 180
@@ -71,3 +75,32 @@ def calling_habits(totals: DataFrame) -> DataFrame:
         per_call(F.when(~MOBILE.matches(F.col(PEER)), F.col("calls"))).alias("non_mobile_share"),
         (F.count_if(both_ways) / peers).alias("two_way_share"),
     )
+
+
+def calling_rhythms(calls: DataFrame) -> DataFrame:
+    """Per owner with a dated call: the ``RHYTHMS``, which are hard to imitate when making calls up.
+
+    They are the share of calls that repeat another's time of day to the second, the share that
+    follow another within minutes, and the chance that two calls last about equally long.
+    """
+    second = clock_seconds(F.col("started_at").cast("string")).alias("second")
+    dated = with_started_at(calls).where("started_at IS NOT NULL")
+    unique = dated.groupBy(OWNER, PEER, second).agg(F.max("call_time").alias("call_time"))
+    bins = F.array(
+        F.pmod("second", F.lit(SECONDS_PER_DAY)),
+        F.floor(F.col("second") / FOLLOW_UP_SECONDS),
+        F.floor(4 * F.log(F.greatest("call_time", F.lit(1)))),
+    )
+
+    def total(kind: int, amount: Column) -> Column:
+        return F.sum(F.when(F.col("pos") == kind, amount))
+
+    size = F.col("count")
+    dated_calls = total(0, size)
+    shares = (
+        total(0, size - 1) / dated_calls,
+        total(1, size - 1) / dated_calls,
+        total(2, size * (size - 1.0)) / dated_calls**2,
+    )
+    counts = unique.select(OWNER, F.posexplode(bins)).groupBy(OWNER, "pos", "col").count()
+    return counts.groupBy(OWNER).agg(*(share.alias(name) for share, name in zip(shares, RHYTHMS)))

@@ -27,6 +27,17 @@ def unusual_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.unusual_callers(calls, read_table(spark, data_dir, "sms_records"))
 
 
+def unusual_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``unusual_callers`` for new loan applicants, beside the fraud team's verdict if it has one.
+
+    The verdicts play no part in the scores, so they show how good those are.
+    """
+    calls, messages, reviews = (
+        read_table(spark, data_dir, f"applicant_{name}") for name in ("calls", "sms", "reviews")
+    )
+    return anomalies.with_verdicts(anomalies.unusual_callers(calls, messages), reviews)
+
+
 def number_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each number of the graph, and how much it resembles overdue borrowers."""
     links = inputs.contact_links(spark, data_dir)

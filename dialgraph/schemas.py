@@ -68,6 +68,8 @@ EXPOSURE = (
 
 LISTINGS = "entry_id BIGINT, user_mobile STRING, listed_at TIMESTAMP_NTZ"
 
+REVIEWS = "review_id BIGINT, user_mobile STRING, verdict STRING"
+
 WATCHLIST_FILES = "file_id BIGINT, body STRING"
 
 # The sections under a dump's ``task_data``. Durations are read as text because carriers send

@@ -19,6 +19,9 @@ TABLES = {
     "vertex_lines": schemas.LINES,
     "overdue_numbers": schemas.LISTINGS,
     "overdue_files": schemas.WATCHLIST_FILES,
+    "applicant_calls": schemas.CALLS,
+    "applicant_sms": schemas.MESSAGES,
+    "applicant_reviews": schemas.REVIEWS,
 }
 
 _SMALLEST_SPLIT = 4 * 2**20

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dialgraph import schemas
 from dialgraph.learning import anomalies, embeddings, overdue_model, segments
 from dialgraph.operators.graph import contact_links
-from dialgraph.queries import inputs
+from dialgraph.queries import inputs, models
 from dialgraph.sources.tables import read_table
 from tests import brute_force, samples
 from tests.samples import IN, OUT, A, B, record
@@ -106,6 +106,13 @@ def test_a_planted_dialler_and_a_staged_history_stand_out(spark, calls):
     assert len(patterns) < 0.01 * len(scored)
 
 
+def test_scores_agree_with_the_fraud_team_on_applicants(spark):
+    scored = models.unusual_applicants(spark, data_dir("sf0.01")).collect()
+    for kind in anomalies.PATTERNS:
+        reviewed = [row for row in scored if row.verdict in (kind, "genuine")]
+        assert brute_force.auc([(r[f"{kind}_score"], r.verdict == kind) for r in reviewed]) > 0.85
+
+
 def test_identical_subscribers_are_all_ordinary(spark, two_bare_calls):
     scored = anomalies.unusual_callers(two_bare_calls, frame(spark, schemas.MESSAGES, []))
     assert_rows(scored.select("is_unusual", "pattern"), [(False, None)] * 2)
