@@ -44,6 +44,8 @@ UNUSUAL_DISTANCE = 7.0
 # The standard deviations along a pattern from which an unusual subscriber is named after it.
 PATTERN_SCORE = 3.0
 
+# The most that one feature adds to a pattern, so that a pattern is named for several traits.
+_MOST_DEVIATIONS = 8.0
 _CALLS_FOR_HALF_EVIDENCE = 15
 _FIT_DISTANCE = 5.0
 _REFITS = 2
@@ -86,7 +88,7 @@ def unusual_callers(calls: DataFrame, messages: DataFrame) -> DataFrame:
     evidence = F.sqrt(F.col("call_cnt") / (F.col("call_cnt") + _CALLS_FOR_HALF_EVIDENCE))
     scores = {"anomaly_score": evidence * normal.distance()}
     for pattern, signs in PATTERNS.items():
-        along = sum(sign * normal.deviation(name) for name, sign in signs.items())
+        along = sum(sign * _limited(normal.deviation(name)) for name, sign in signs.items())
         scores[f"{pattern}_score"] = evidence * along / len(signs) ** 0.5
     departures = {name: F.abs(normal.deviation(name)) for name in FEATURES}
     patterns = {pattern: F.col(f"{pattern}_score") for pattern in PATTERNS}
@@ -151,6 +153,10 @@ def learn_normal(owners: DataFrame) -> NormalBehaviour:
     return normal
 
 
+def _limited(deviation: Column) -> Column:
+    return F.greatest(F.least(deviation, F.lit(_MOST_DEVIATIONS)), F.lit(-_MOST_DEVIATIONS))
+
+
 def _greatest(values: dict[str, Column]) -> Column:
     """The key of the greatest value."""
     candidates = F.array(*values.values())
