@@ -51,6 +51,7 @@ _NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Python refuses to read a number of thousands of digits, and it names no character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{999,};?")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -73,7 +74,9 @@ def parse(html: str) -> list[Node]:
     # Older parsers fail on unknown marked sections, which browsers read as comments.
     html = html.removeprefix("\ufeff").replace("<![", "<!_[")
     builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
-    builder.close()
+    # Browsers drop a tag that never ends. The parser would turn it into text, in quadratic time.
+    if not _MARKUP_START.match(builder.rawdata):
+        builder.close()
     builder.end_block()
     return builder.nodes
 

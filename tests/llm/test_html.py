@@ -56,6 +56,8 @@ def article_text(markup: str) -> str:
         ("<div hidden><p>a</div><p style='display: none'>b</p>c<button>d</button>", ["c"]),
         ("</div><ul><li>a<li>b</ul><h1>c</h2>d < e<![x]>", ["a", "b", "c", "d < e"]),
         pytest.param("a&#" + "9" * 5000 + ";", ["a\ufffd"], id="endless reference"),
+        pytest.param("<p>cut off" + "<a " * 100_000, ["cut off"], id="endless tag"),
+        ("<p>R&D", ["R&D"]),
     ],
 )
 def test_markup_is_read_as_a_browser_shows_it(markup, blocks):
