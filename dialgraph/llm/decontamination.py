@@ -2,7 +2,8 @@
 
 Items are grouped by size. Windows of a text of each size are embedded by CGK random walks and
 looked up in repeated coordinate-sampling hash tables, and every collision is verified by exact edit
-distance. The index goes to the texts, so the corpus is scanned once and never shuffled.
+distance. The index goes to the texts, so the corpus is scanned once and never shuffled. A benchmark
+too large for one index takes a scan per block, which stores just its leaks to be joined back.
 
 A window is embedded only if enough of its word pairs occur in items at all. An edit destroys two
 pairs at most, so this skips nothing that could match.
@@ -11,17 +12,18 @@ pairs at most, so this skips nothing that could match.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph.llm import cgk
-from dialgraph.llm.rows import packed, text_of, unpacked
+from dialgraph.llm.rows import packed, row_key, text_of, unpacked, with_findings
 from dialgraph.llm.tasks import batch_function
 from dialgraph.llm.words import Words, run_hashes, words_of
-from dialgraph.sources.workspace import materialize
+from dialgraph.sources.workspace import materialize, scratch_space
 
 LEAKS = "ARRAY<STRUCT<item_id BIGINT, start BIGINT, end BIGINT, edits INT>>"
 
@@ -89,10 +91,9 @@ class BenchmarkIndex:
                     found = (row, number, passage)
                     best[found] = min(best.get(found, match), match)
         leaks = [[] for _ in texts]
-        for found in sorted(best, key=lambda found: (best[found][1:], found)):
-            (row, number, passage), (edits, start, end) = found, best[found]
+        for (row, number, passage), (edits, start, end) in best.items():
             leaks[row].append((self._classes[number].item_ids[passage], start, end, edits))
-        return leaks
+        return [sorted(own, key=_position) for own in leaks]
 
 
 class _SizeClass:
@@ -170,22 +171,41 @@ class _HashFilter:
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    rows = packed(docs, leaks=F.array().cast(LEAKS))
-    for number, items in enumerate(_blocks(benchmark, matching.block_bytes)):
-        search = batch_function(docs.sparkSession, BenchmarkIndex(items, matching).leaks, LEAKS)
-        # Writing in between keeps a task from holding the indexes of all blocks at once.
-        rows = materialize(rows, "leaks") if number else rows
-        rows = rows.withColumn("leaks", F.concat("leaks", search(text_of("row.text"))))
-    return rows
+    blocks = _blocks(benchmark, matching.block_bytes)
+    if len(blocks) == 1:
+        return packed(docs, leaks=_leaks_of(blocks[0], matching))
+    with scratch_space(docs.sparkSession, "leaks") as scratch:
+        scans = (docs.select(row_key().alias("key"), _leaks_of(one, matching)) for one in blocks)
+        stored = [scratch.save(scan.where(F.size("leaks") > 0).distinct()) for scan in scans]
+        leaks = _by_position(F.flatten(F.collect_list("leaks"))).alias("leaks")
+        found = materialize(reduce(DataFrame.union, stored).groupBy("key").agg(leaks), "leaks")
+    rows = with_findings(packed(docs, key=row_key()), found)
+    return rows.withColumn("leaks", F.coalesce("leaks", F.array()))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """All distinct items, in one or more blocks of about this size."""
+    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
+    count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(block == number) for number in range(count)]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    """All distinct items, fetched in blocks of about this size."""
-    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
-    count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
-    for number in range(count):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == number)
-        yield sorted(map(tuple, block.collect()), key=lambda item: (item[0] is None, item))
+def _leaks_of(block: DataFrame, matching: Matching) -> Column:
+    """Fetch and index a block of items; the column lists their leaks in ``text``."""
+    index = BenchmarkIndex([*map(tuple, block.collect())], matching)
+    return batch_function(block.sparkSession, index.leaks, LEAKS)(text_of()).alias("leaks")
+
+
+def _position(leak: tuple) -> tuple:
+    item_id, *match = leak
+    return (*match, item_id is not None, item_id)
+
+
+def _by_position(leaks: Column) -> Column:
+    """An array of leaks in the order of ``_position``."""
+    keyed = F.transform(leaks, lambda one: F.struct(one.dropFields("item_id"), one.alias("leak")))
+    return F.sort_array(keyed)["leak"]
 
 
 def _passages(items: list[tuple], matching: Matching) -> Iterator[tuple]:

@@ -7,6 +7,7 @@ format of the input. This is pseudonymisation and no certified cipher.
 """
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from dialgraph.llm.rows import let
 
 ROUNDS = 10
+# A trait that one value in fifty has is missed so often with a chance below 1e-17.
+MAX_WALK = 2048
 
 
 @dataclass(frozen=True)
@@ -48,3 +51,29 @@ class Feistel:
 
         order = F.reverse(rounds) if self.inverse else rounds
         return F.aggregate(order, digits.cast("ARRAY<BIGINT>"), apply_round)
+
+    def permute_keeping(
+        self, trait: Callable[[Column], Column], digits: Column, radices: Column, tweak: Column
+    ) -> Column:
+        """``permute`` among the digits that have the same ``trait``, which may be null for all.
+
+        This is the cycle walking of Black and Rogaway (2002): permute until the trait is back.
+        """
+
+        def walk(wanted: Column) -> Column:
+            def reached(new: Column) -> Column:
+                return F.struct(new.alias("digits"), trait(new).eqNullSafe(wanted).alias("is_done"))
+
+            def step(state: Column, _: Column) -> Column:
+                further = let(self.permute(state["digits"], radices, tweak), reached)
+                return F.when(state["is_done"], state).otherwise(further)
+
+            def result(state: Column) -> Column:
+                failure = F.raise_error("a format's trait is too rare to be kept")
+                return F.when(state["is_done"], state["digits"]).otherwise(failure)
+
+            first = digits.cast("ARRAY<BIGINT>").alias("digits")
+            steps = F.sequence(F.lit(1), F.when(wanted.isNull(), 1).otherwise(MAX_WALK))
+            return F.aggregate(steps, F.struct(first, F.lit(False).alias("is_done")), step, result)
+
+        return let(trait(digits), walk)

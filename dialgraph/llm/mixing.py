@@ -7,20 +7,22 @@ shuffled for the fitting.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialgraph.llm.rows import packed, text_of, uniform_draw, unpacked
 from dialgraph.operators.keyed import lookup
-from dialgraph.sources.workspace import materialize, scratch_space
+from dialgraph.sources.workspace import Scratch, materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
 MARGINS = ("source", "lang", "topic")
 GENERAL_TOPIC = "general"
+CELLS_IN_ONE_TASK = 200_000
 
 # Words that give a topic away.
 TOPIC_WORDS = {
@@ -31,11 +33,12 @@ TOPIC_WORDS = {
     "technical": "api compiler database function password server token",
 }
 
-_SWEEPS_PER_JOB = 6
-_CELLS_IN_ONE_TASK = 200_000
+_SWEEPS_PER_CHECK = 6
 _MAX_WEIGHT = 1e12
 
 Target = Mapping[str | None, float] | float
+# Adds ``total`` to cells: the sum of an amount over all cells with the same value of a margin.
+Totalling = Callable[[DataFrame, str, Column], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -80,25 +83,25 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return unpacked(_planned(docs, mixture), **results)
 
 
-def fit_rates(cells: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+def fit_rates(
+    cells: DataFrame, mixture: Mixture = Mixture(), cells_in_one_task: int = CELLS_IN_ONE_TASK
+) -> DataFrame:
     """Add the raked ``rate`` to cells, which have the ``MARGINS`` and positive ``tokens``.
 
-    If the targets contradict each other or ``max_epochs``, those of the sources come first.
+    If the targets contradict each other or ``max_epochs``, those of the sources come first. More
+    than ``cells_in_one_task`` cells, as when each web host is a source, are raked by the whole
+    cluster, with the same result.
     """
     with scratch_space(cells.sparkSession, "mixture") as scratch:
         cells, count = scratch.save_counted(cells)
-
-        def laid_out(table: DataFrame) -> DataFrame:
-            # Windows over a single partition need no shuffle between them.
-            return table.coalesce(1) if count <= _CELLS_IN_ONE_TASK else table
-
-        cells = _with_targets(laid_out(cells), mixture)
+        are_few = count <= cells_in_one_task
+        with_total = _total_in_task if are_few else partial(_total_by_join, scratch)
+        cells = _with_targets(cells, mixture, with_total)
         rate = F.least("weight", F.lit(mixture.max_epochs))
-        for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_JOB):
-            for _ in range(_SWEEPS_PER_JOB):
-                cells = _sweep(cells.withColumn("before", rate), rate)
+        for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_CHECK):
+            for _ in range(_SWEEPS_PER_CHECK):
+                cells = _sweep(cells.withColumn("before", rate), rate, with_total)
             cells, change = scratch.save_measured(cells, F.max(F.abs(rate - F.col("before"))))
-            cells = laid_out(cells)
             if (change or 0.0) <= mixture.tolerance * mixture.token_share:
                 break
         else:
@@ -132,11 +135,22 @@ def _described(docs: DataFrame, topic_words: Mapping[str, str]) -> DataFrame:
     return counted.withColumn("topic", topic).drop("cues")
 
 
-def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
+def _total_in_task(cells: DataFrame, margin: str, amount: Column) -> DataFrame:
+    """Windows over a single partition need no shuffle, so many sweeps make one job."""
+    return cells.coalesce(1).withColumn("total", F.sum(amount).over(Window.partitionBy(margin)))
+
+
+def _total_by_join(scratch: Scratch, cells: DataFrame, margin: str, amount: Column) -> DataFrame:
+    """Sums are combined before the shuffle, so no task has to hold all cells of a language."""
+    cells = scratch.save(cells.drop("total"))
+    return lookup(cells, cells.groupBy(margin).agg(F.sum(amount).alias("total")), margin)
+
+
+def _with_targets(cells: DataFrame, mixture: Mixture, with_total: Totalling) -> DataFrame:
     """Add a first ``weight`` and, per margin, the tokens that the cell's value is to end with."""
     totals = {"tokens": F.sum("tokens")}
     for margin in MARGINS:
-        present = F.sum("tokens").over(Window.partitionBy(margin))
+        cells, present = with_total(cells, margin, F.col("tokens")), F.col("total")
         wish = _wish(getattr(mixture, margin), F.col(margin), present)
         part = wish * F.col("tokens") / present
         cells = cells.withColumns({f"{margin}_target": wish, f"{margin}_part": part})
@@ -158,10 +172,9 @@ def _wish(target: Target, value: Column, present: Column) -> Column:
     return F.coalesce(of_null, F.try_element_at(weights, value), F.lit(0.0))
 
 
-def _sweep(cells: DataFrame, rate: Column) -> DataFrame:
+def _sweep(cells: DataFrame, rate: Column, with_total: Totalling) -> DataFrame:
     for margin in reversed(MARGINS):
-        reached = F.sum(F.col("tokens") * rate).over(Window.partitionBy(margin))
-        factor = F.zeroifnull(F.try_divide(f"{margin}_target", "reached"))
-        cells = cells.withColumn("reached", reached)
+        cells = with_total(cells, margin, F.col("tokens") * rate)
+        factor = F.zeroifnull(F.try_divide(f"{margin}_target", "total"))
         cells = cells.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
     return cells

@@ -29,11 +29,19 @@ _SIGNS = "".join(_ALPHABETS)
 
 # The 73,049 days of the years 1900 to 2099 are 17 times 4,297.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
+# The order of year, month and day in each layout. Of those that fit a date, the first applies.
 _DATE_LAYOUTS = {
-    r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
-    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
-    r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
-    r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
+    r"\d{4}-\d\d-\d\d": "ymd",
+    r"\d{4}/\d\d?/\d\d?": "ymd",
+    r"\d\d\.\d\d\.\d{4}|(?<!\d\.)\d\d?\.\d\d?\.\d{4}(?!\.\d)": "dmy",
+    r"(?:1[3-9]|[23]\d)/\d\d?/\d{4}": "dmy",
+    r"\d\d?/\d\d?/\d{4}": "mdy",
+    rf"\d\d? {_MONTH} \d{{4}}": "dmy",
+    rf"{_MONTH} \d\d?, \d{{4}}": "mdy",
 }
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
@@ -43,7 +51,8 @@ class Format:
     """One kind of personal data.
 
     ``read`` turns a valid value into an array of ``digit`` and ``radix``. ``write`` takes the value
-    and other digits, and spells those as the value is spelled.
+    and other digits, and spells those as the value is spelled. ``trait`` gives a number for digits,
+    and a pseudonym has the same one as its value.
     """
 
     kind: str
@@ -51,6 +60,7 @@ class Format:
     is_valid: Callable[[Column], Column]
     read: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
+    trait: Callable[[Column], Column] = lambda digits: F.lit(None)
 
 
 def _place(digit: Column, radix: Column | int) -> Column:
@@ -174,17 +184,32 @@ def _write_ssn(_: Column, new: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", area, new[1] + 1, new[2] + 1)
 
 
-def _by_date_layout(value: Column, body: Callable[[str], Column]) -> Column:
+def _date_fields(value: Column) -> Column:
+    return F.split(value, r"\W+")
+
+
+def _date_order(value: Column) -> Column:
     layouts = _DATE_LAYOUTS.items()
-    return F.coalesce(*(F.when(value.rlike(shape), body(layout)) for shape, layout in layouts))
+    return F.coalesce(*(F.when(value.rlike(f"^(?:{shape})$"), order) for shape, order in layouts))
 
 
 def _day_number(value: Column) -> Column:
-    def parsed(layout: str) -> Column:
-        parts = (F.substring(value, layout.index(p) + 1, len(p)) for p in ("yyyy", "MM", "dd"))
-        return F.concat_ws("-", *parts).try_cast("date")
+    def parsed(order: Column) -> Column:
+        year, month, day = (F.get(_date_fields(value), F.instr(order, part) - 1) for part in "ymd")
+        named = F.when(month.isin(_MONTHS), F.array_position(F.lit(_MONTHS), month).cast("string"))
+        return F.concat_ws("-", year, F.coalesce(named, month), day).try_cast("date")
+
+    return F.datediff(let(_date_order(value), parsed), F.lit(_FIRST_DAY))
+
+
+def _date_of(places: Column) -> Column:
+    return F.date_add(F.lit(_FIRST_DAY), (places[0] * _DAY_RADICES[1] + places[1]).cast("int"))
 
-    return F.datediff(_by_date_layout(value, parsed), F.lit(_FIRST_DAY))
+
+def _date_trait(places: Column) -> Column:
+    """What layouts rely on: the widths of day and month, and whether the day could be a month."""
+    day, month = F.dayofmonth(_date_of(places)), F.month(_date_of(places))
+    return (day > 9).cast("int") + (day > 12).cast("int") + 3 * (month > 9).cast("int")
 
 
 def _read_date(value: Column) -> Column:
@@ -196,12 +221,20 @@ def _read_date(value: Column) -> Column:
 
 
 def _write_date(value: Column, new: Column) -> Column:
-    def spelled(layout: str) -> Column:
-        groups = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        return F.regexp_replace(date.cast("string"), r"(\d+)-(\d+)-(\d+)", groups)
+    numbers = F.array(*(part(_date_of(new)) for part in (F.year, F.month, F.dayofmonth)))
+
+    def spelled(old: Column, part: Column) -> Column:
+        number = numbers[F.position(part, F.lit("ymd")) - 1]
+        padded = F.lpad(number.cast("string"), F.length(old), "0")
+        return F.when(old.isin(_MONTHS), F.lit(_MONTHS)[number - 1]).otherwise(padded)
+
+    fields = F.zip_with(_date_fields(value), F.split(_date_order(value), ""), spelled)
+    return _interleaved(F.split(value, r"\w+"), fields)
 
-    date = F.date_add(F.lit(_FIRST_DAY), (new[0] * _DAY_RADICES[1] + new[1]).cast("int"))
-    return _by_date_layout(value, spelled)
+
+def _interleaved(gaps: Column, values: Column) -> Column:
+    """The text in which a value stands between every two gaps."""
+    return F.array_join(F.zip_with(gaps, values, lambda gap, one: F.concat_ws("", gap, one)), "")
 
 
 # Where several could match at one place, the first does.
@@ -235,6 +268,7 @@ FORMATS = (
         lambda value: _day_number(value).between(0, _DAY_RADICES[0] * _DAY_RADICES[1] - 1),
         _read_date,
         _write_date,
+        _date_trait,
     ),
     Format(
         "ssn",
@@ -267,8 +301,8 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
     Covered are e-mail addresses, IBANs, IPv4 addresses, dates from 1900 to 2099, US social security
     numbers, phone numbers and card numbers. What fails its check digits or is no real date stays as
-    it is, like all other text, and every text keeps its length. Whoever has the key or can read the
-    query plan can undo it all.
+    it is, like all other text. Only the name of a month can change a text's length. A date such as
+    05/06/1990 is read month first. Whoever has the key or can read the query plan can undo it all.
 
     A null text stays null, and like an empty one has no pseudonyms. Long texts are rewritten in
     full, and repeated rows alike. All columns stay, an old ``pseudonyms`` is replaced, and no rows
@@ -289,10 +323,10 @@ def _rewritten(docs: DataFrame, feistel: Feistel, formats: Sequence[Format]) ->
     # Most texts have neither a digit nor an at sign, and that is far quicker to see.
     values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0))
     found = F.transform(F.coalesce(values, F.array()), lambda v: _replaced(v, feistel, formats))
-    pieces = F.zip_with(F.split(text, pattern), "found.value", lambda a, b: F.concat_ws("", a, b))
+    rewritten = _interleaved(F.split(text, pattern), F.col("found.value"))
     return unpacked(
         packed(docs).withColumn("found", found),
-        text=F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(text),
+        text=F.when(F.size("found") > 0, rewritten).otherwise(text),
         pseudonyms=F.filter("found", lambda one: one["kind"].isNotNull()),
     )
 
@@ -304,9 +338,12 @@ def _replaced(value: Column, feistel: Feistel, formats: Sequence[Format]) -> Col
         def chosen(body: Callable[[Format], Column]) -> Column:
             return F.coalesce(*(F.when(kind == one.kind, body(one)) for one in formats))
 
+        def trait(places: Column) -> Column:
+            return chosen(lambda one: one.trait(places))
+
         new = let(
             chosen(lambda one: one.read(value)),
-            lambda places: feistel.permute(places["digit"], places["radix"], kind),
+            lambda places: feistel.permute_keeping(trait, places["digit"], places["radix"], kind),
         )
         written = let(new, lambda permuted: chosen(lambda one: one.write(value, permuted)))
         return F.struct(kind.alias("kind"), F.coalesce(written, value).alias("value"))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialgraph.operators.keyed import best_row
+from dialgraph.operators.keyed import best_row, lookup
 
 MAX_FILTER_WORDS = 1 << 21
 
@@ -50,6 +50,14 @@ def flag_possible(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return probed.select(*rows.columns, is_possible.alias("is_possible"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join stored findings by ``key``, shuffling only the rows that may have one."""
+    flagged = flag_possible(rows, findings)
+    joined = lookup(flagged.where("is_possible"), findings, "key")
+    others = flagged.where("NOT is_possible")
+    return joined.unionByName(others, allowMissingColumns=True).drop("is_possible")
+
+
 def kept_rows(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, given each one's ``key``, ``group_size`` and ``kept``.
 

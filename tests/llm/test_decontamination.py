@@ -1,14 +1,17 @@
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from dialgraph.llm import cgk, queries
 from dialgraph.llm.decontamination import BenchmarkIndex, Matching, decontaminate, find_leaks
 from dialgraph.llm.slabs import SLAB_CHARS
 from dialgraph.llm.tables import TABLES
+from dialgraph.sources.workspace import shared_folder
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, stored_rows
-from tests.support import assert_rows, data_dir, frame, plan_of
+from tests.support import assert_rows, data_dir, frame, plan_of, rows_of
 
 
 def least_edits(pattern, text) -> int:
@@ -100,6 +103,20 @@ def test_odd_rows_against_an_odd_benchmark_in_blocks(spark):
     assert "Exchange" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1
 
 
+def test_blocks_give_the_same_leaks_and_store_no_copy_of_the_corpus(spark):
+    items = [*((number, prose(number, 20)) for number in range(12)), (None, prose(3, 20))]
+    benchmark = frame(spark, TABLES["benchmark"], items)
+    quotes_all = " ".join(text for _, text in reversed(items))
+    docs = documents(spark, [(1, quotes_all), (1, quotes_all), (1, prose("clean")), (2, None)])
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("*.parquet"))
+    in_blocks = rows_of(find_leaks(docs, benchmark, Matching(block_bytes=800)))
+    stored = {tuple(pq.read_schema(file).names) for file in set(shared.rglob("*.parquet")) - before}
+    assert stored == {("key", "leaks")}
+    assert sorted(len(row[-1]) for row in in_blocks) == [0, 0, 13, 13]
+    assert in_blocks == rows_of(find_leaks(docs, benchmark))
+
+
 def test_no_rows_in_either_table(spark):
     nothing, one = (frame(spark, TABLES["benchmark"], rows) for rows in ([], [(1, prose(1))]))
     assert decontaminate(documents(spark, [(1, prose(1))]), nothing).count() == 1

@@ -42,6 +42,17 @@ def test_a_target_that_cannot_be_met_takes_all_there_is(spark):
     assert_rows(found.select("source", "rate"), [("big", 250 / 900), (None, 1.0), ("unnamed", 0.0)])
 
 
+def test_many_cells_get_the_same_rates_without_a_window_over_a_language(spark, monkeypatch):
+    chance = random.Random(3)
+    hosts = [None, *(f"host{number}" for number in range(200))]
+    places = [*product(hosts, ["en"], "tu"), *product(hosts[::4], ["de", None], "tu")]
+    cells = frame(spark, CELLS, [(*place, chance.randint(10, 1000)) for place in places])
+    mixture = Mixture(max_sweeps=6)
+    in_one_task = rows_of(fit_rates(cells, mixture))
+    monkeypatch.delattr("dialgraph.llm.mixing.Window")
+    assert_rows(fit_rates(cells, mixture, cells_in_one_task=100), in_one_task)
+
+
 def test_the_drawn_tokens_meet_the_targets_also_with_repeats(spark):
     chance = random.Random(2)
     rows = [

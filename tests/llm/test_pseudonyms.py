@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ KEY = "test key"
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
     "phone": ["+1 (212) 555-0100", "212-555-0100", "+12125550100", "+44 20 7946 0958"],
-    "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900/01/01", "2099-12-31"],
+    "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900/01/01", "2099-12-31"]
+    + ["29/02/2024", "3.7.1985", "11/3/1985"],
     "email": ["Ann.Lee7@mail.example.com", "ann.lee7@MAIL.example.com", "éloïse@example.org"],
     "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]
     + ["GB82 WEST 1234 5698 7654 32"],
@@ -29,6 +30,10 @@ INVALID = [
     "4111111111111112",
     "2023-02-29",
     "1899-12-31",
+    "31/04/2020",
+    "13/13/2020",
+    "30 February 2020",
+    "7.1.2.2020",
     "DE88370400440532013000",
     "192.0.2.256",
     "1.2.3.4.5",
@@ -96,6 +101,22 @@ def test_spellings_of_one_value_stay_linked(replaced):
     assert date(1900, 1, 1) <= day <= date(2099, 12, 31)
 
 
+def spellings(day: date) -> str:
+    layouts = ["%Y-%m-%d", "%Y/%-m/%-d", "%d.%m.%Y", "%-d.%-m.%Y", "%m/%d/%Y", "%-m/%-d/%Y"]
+    layouts += ["%-d %B %Y", "%d %B %Y", "%B %-d, %Y"] + ["%d/%m/%Y"] * (day.day > 12)
+    return " or ".join(map(day.strftime, layouts))
+
+
+def test_every_day_of_a_year_has_one_pseudonym_in_all_its_spellings(spark):
+    days = [date(1984, 1, 1) + timedelta(number) for number in range(366)]
+    docs = documents(spark, enumerate(map(spellings, days))).repartition(4)
+    hidden = pseudonymise(docs, KEY).checkpoint()
+    texts = [row.text for row in hidden.collect()]
+    assert texts == [spellings(date.fromisoformat(text[:10])) for text in texts]
+    assert len(set(texts)) == len(days) and len({text[:4] for text in texts}) > 100
+    assert rows_of(restore(hidden, KEY)) == rows_of(docs)
+
+
 def test_the_key_restores_odd_rows_exactly(spark):
     crowded = "; ".join(VALUES + INVALID) + " 2020-01-02T03:04 "
     docs = with_clashing_columns(documents(spark, [(9, crowded * 20), *odd_rows()]))
