@@ -29,6 +29,13 @@ CLUTTER = sum(HINTS.values()) - HINTS["article"] - HINTS["content"]
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _HINT_OF_WORD = {word: HINTS[name] for name, words in HINT_WORDS.items() for word in words.split()}
+# Words that are run together with a hint word, as in topnav and adbox.
+_AFFIXES = (
+    "area bar block bottom box col column container global inner item left links list page panel "
+    "posts primary reader right section side site slot sub thread top unit user wrap wrapper zone"
+).split()
+_NAME_PART = f"({'|'.join([*_HINT_OF_WORD, *_AFFIXES])})"
+_JOINED_NAME = re.compile(f"{_NAME_PART}{_NAME_PART}{_NAME_PART}?")
 _INLINE_CLUTTER = HINTS["advert"] | HINTS["notice"] | HINTS["social"]
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
@@ -84,6 +91,8 @@ def parse(html: str) -> list[Node]:
 @lru_cache(maxsize=1 << 14)
 def _hints(tag: str, names: str) -> int:
     words = {word.lower() for word in _NAME_WORD.findall(f"{tag} {names}")}
+    joined = map(_JOINED_NAME.fullmatch, words - _HINT_OF_WORD.keys())
+    words |= {part for match in joined if match for part in match.groups()}
     return sum({_HINT_OF_WORD[word] for word in words & _HINT_OF_WORD.keys()})
 
 

@@ -1,5 +1,6 @@
 """Numbers that describe each node of many pages at once, for the trees to decide on."""
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,6 +20,14 @@ _TAG_GROUPS = {
 _GROUP_OF_TAG = {tag: at for at, tags in enumerate(_TAG_GROUPS.values()) for tag in tags}
 # What text counts for in the search for a page's core, per sign of clutter above it.
 _CLUTTER_DISCOUNT = 0.02
+# The words with which clutter announces itself, whatever its markup is.
+_CAPTION = re.compile(
+    r"©|copyright (?:©|\(c\)|\d{4})|(?:we use|this (?:web)?site uses) cookies"
+    r"|(?:\d+ |leave a |reader |user )?(?:comments?|reply|replies|responses)[\W\d]{0,8}$"
+    r"|related(?: articles| content| links| posts| stories)?:?$"
+    r"|(?:advertisement|newsletter|share|share this|sponsored|subscribe):?$",
+    re.I,
+)
 
 
 class Forest:
@@ -88,6 +97,12 @@ def node_features(forest: Forest) -> np.ndarray:
     alike = _alike_siblings(forest)
     repeated = forest.nearest((alike > 1) & (blocks > 1) & (group < 0))
     earlier, later = _neighbours(forest)
+    # The frame is the least element that holds both the headline, if there is one, and the core.
+    start = np.where(headline > root, headline, core)
+    frame = forest.nearest(forest.holds(index, start))[core]
+    is_caption = forest.column(bool(node.text and _CAPTION.match(node.text)) for node in nodes)
+    first_text = np.minimum.accumulate(np.where(is_a["text"], index, index[-1])[::-1])[::-1]
+    is_captioned = is_caption[first_text] * (blocks > 0) * ~forest.holds(index, start)
 
     density = [
         chars,
@@ -111,6 +126,7 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.above((hints & CLUTTER & ~HINTS["header"] != 0) & ~forest.holds(index, core)),
         _share(prose[clutter], prose[root]),
         np.sign(clutter - article),
+        forest.above(is_captioned) > 0,
     ]
     depth = forest.above(np.ones(len(nodes)))
     position = [
@@ -125,6 +141,9 @@ def node_features(forest: Forest) -> np.ndarray:
         *(forest.holds(around, core) for around in (index, box, parent[clutter], story)),
         *(forest.holds(around, headline) for around in (index, box)),
         box == core,
+        forest.holds(frame, index) | forest.holds(index, frame),
+        forest.holds(story, index) | forest.holds(index, story),
+        (frame == core) & (headline > root),
     ]
     siblings = [
         np.bincount(parent, minlength=len(nodes))[parent],

@@ -2,7 +2,7 @@
 
 Pages that mark their article can label themselves, but they teach nothing about pages that do not.
 These fill that gap: the same kinds of article and clutter appear with semantic tags, with telling
-class names and with meaningless ones. Their words are filler, since no feature reads words.
+class names and with meaningless ones. Their words are filler, apart from a few captions.
 """
 
 import random
@@ -19,9 +19,17 @@ _SEMANTIC_TAGS = {
     "article": ["article", "article", "main"],
 }
 # How likely a part is to get its semantic tag, and otherwise a telling name.
-_STYLES = ((1.0, 1.0), (1.0, 1.0), (0.0, 1.0), (0.5, 0.7), (0.0, 0.0))
+_STYLES = ((1.0, 1.0), (1.0, 0.5), (0.0, 1.0), (0.5, 0.7), (0.0, 0.0), (0.0, 0.0))
 _PARAGRAPHS = ("<p>{}</p>",) * 5 + ("<p>{}", "<div>{}</div>", "{}<br><br>")
 _OTHER_BLOCKS = ("<div>{}</div>", "<h3>{}</h3>", "<table><tr><td>{}</td></tr></table>", "{}<br>")
+_CAPTIONS = {
+    "advert": "<div>Advertisement</div>",
+    "comment": "<h3>Comments</h3>",
+    "footer": "© ",
+    "form": "<h3>Newsletter</h3>",
+    "notice": "We use cookies. ",
+    "sidebar": "<h3>Related</h3>",
+}
 _MISLEADING_WRAPPERS = ('div class="page has-sidebar"', 'div class="nav-open"', 'form id="page"')
 
 
@@ -35,6 +43,8 @@ class _Layout:
         self._random = chance
         self._tagged, self._named = chance.choice(_STYLES)
         self._paragraph = chance.choice(_PARAGRAPHS)
+        # With a single meaningless name, unnamed parts cannot be told apart by their class.
+        self._name_count = chance.choice([1, 99])
 
     def page(self) -> str:
         if self._maybe(0.04):
@@ -79,6 +89,9 @@ class _Layout:
             (lambda: f"<p>{self._words(0, 3)} {self._link(12)}</p>", 3),
             (lambda: self._random.choice(_OTHER_BLOCKS).format(self._prose()), 8 * self._named),
             (self._table, 2),
+            # An article may use the words of a caption too.
+            (lambda: f"<h2>Comments</h2><p>{self._prose()}</p>", 1),
+            (lambda: f"<p>© {self._prose(14)}</p>", 1.5),
         ]
         inserts = (self._advert, self._sidebar, self._form, self._notice, self._menu)
         kinds += [(insert, 1.2 * with_clutter) for insert in inserts]
@@ -140,7 +153,9 @@ class _Layout:
         return self._part("comment", self._heading() + self._several(comment, 6, 1))
 
     def _part(self, role: str, inner: str, is_main: bool = False) -> str:
-        tag, name = self._random.choice(["div"] * 5 + ["section"]), f"c{self._random.randrange(99)}"
+        tag = self._random.choice(["div"] * 5 + ["section"])
+        name = f"c{self._random.randrange(self._name_count)}"
+        inner = _CAPTIONS.get(role, "") * self._maybe(0.25) + inner
         if role in _SEMANTIC_TAGS and self._maybe(self._tagged):
             tag = self._random.choice(_SEMANTIC_TAGS[role])
         elif self._maybe(self._named):

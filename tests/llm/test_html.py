@@ -35,6 +35,16 @@ LAYOUTS = {
     f"</div><p>Yes.<form><p>Sign up today.<input></form><p>{SECOND}<div>{LINKS}</div></article>",
     "misleading wrapper": f"<form><div class=with-sidebar><nav>{LINKS}</nav><div>{STORY}</div>",
     "bare": STORY,
+    "joined names": f"<div id=topnav>{LINKS}</div><div id=maincontent>{STORY}<div class=adbox>"
+    f"{OTHER}</div><div id=usercomments><p>{OTHER}</div></div><div id=sitefooter>{OTHER}</div>",
+}
+# Surroundings for any article, in which no tag or name tells the clutter.
+NAMELESS = {
+    "remarks": "<div>{links}</div><div>{short}</div><div>{article}</div><div>{short}</div>",
+    "comments": "<div>{links}</div><div>{article}</div><div><h3>2 Comments</h3><p>{long}<p>{short}"
+    "</div><div>&copy; {short}</div>",
+    "columns": "<div><section><p>{short}</p>{links}</section><section>{article}</section>"
+    "<section><h4>About</h4><p>{long}</p></section></div><center>{short}</center>",
 }
 
 
@@ -106,6 +116,28 @@ def test_held_out_pages(extractor):
     assert np.mean(right) >= 0.998
 
 
+@pytest.mark.parametrize("name", NAMELESS)
+def test_held_out_articles_in_nameless_surroundings(extractor, name):
+    chance, pages = random.Random(name), [row["html"] for row in stored_rows("pages")]
+    rebuilt = (
+        NAMELESS[name].format(
+            article=re.search("<article>(.*)</article>", page, re.S)[1],
+            links=LINKS,
+            short=prose(chance.random(), chance.randint(2, 15)) + ".",
+            long=prose(chance.random(), chance.randint(10, 50)) + ".",
+        )
+        for page in pages
+    )
+    right = [text == article_text(page) for page, text in zip(pages, extractor.main_texts(rebuilt))]
+    assert np.mean(right) >= 0.95
+
+
+def test_the_words_of_a_caption_may_stand_in_an_article(extractor):
+    blocks = f"<h2>Related work</h2><p>{OTHER}<h2>Responses</h2><p>{FIRST}<p>© The author.</p>"
+    page = f"<nav>{LINKS}</nav><article>{STORY}{blocks}</article><footer>© The site.</footer>"
+    assert extractor.main_texts([page]) == [article_text(page)]
+
+
 def test_the_query_extracts_every_article(spark):
     texts = [(r["page_id"], r["url"], article_text(r["html"])) for r in stored_rows("pages")]
     assert_rows(queries.main_texts(spark, data_dir("sf0.01")), [(*t, len(t[2])) for t in texts])
