@@ -9,6 +9,7 @@ format of the input. This is pseudonymisation and no certified cipher.
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from dialgraph.llm.rows import let
 
 ROUNDS = 10
-# A trait that one value in fifty has is missed so often with a chance below 1e-17.
-MAX_WALK = 2048
+# A walk has so many stretches of so many steps at most. A trait that one value in fifty has is
+# missed in all of them with a chance below 1e-17.
+_STRETCH = 45
 
 
 @dataclass(frozen=True)
@@ -64,16 +66,25 @@ class Feistel:
             def reached(new: Column) -> Column:
                 return F.struct(new.alias("digits"), trait(new).eqNullSafe(wanted).alias("is_done"))
 
-            def step(state: Column, _: Column) -> Column:
-                further = let(self.permute(state["digits"], radices, tweak), reached)
-                return F.when(state["is_done"], state).otherwise(further)
+            def step(state: Column) -> Column:
+                return let(self.permute(state["digits"], radices, tweak), reached)
 
             def result(state: Column) -> Column:
                 failure = F.raise_error("a format's trait is too rare to be kept")
                 return F.when(state["is_done"], state["digits"]).otherwise(failure)
 
             first = digits.cast("ARRAY<BIGINT>").alias("digits")
-            steps = F.sequence(F.lit(1), F.when(wanted.isNull(), 1).otherwise(MAX_WALK))
-            return F.aggregate(steps, F.struct(first, F.lit(False).alias("is_done")), step, result)
+            start = F.struct(first, F.lit(False).alias("is_done"))
+            times = F.when(wanted.isNull(), 1).otherwise(_STRETCH)
+            # An aggregate cannot end early, but an outer one can skip whole stretches.
+            stretch = partial(_until_done, step, times)
+            return let(_until_done(stretch, times, start), result)
 
         return let(trait(digits), walk)
+
+
+def _until_done(step: Callable[[Column], Column], times: Column, start: Column) -> Column:
+    def unless_done(state: Column, _: Column) -> Column:
+        return F.when(state["is_done"], state).otherwise(step(state))
+
+    return F.aggregate(F.sequence(F.lit(1), times), start, unless_done)

@@ -38,11 +38,31 @@ _DATE_LAYOUTS = {
     r"\d{4}-\d\d-\d\d": "ymd",
     r"\d{4}/\d\d?/\d\d?": "ymd",
     r"\d\d\.\d\d\.\d{4}|(?<!\d\.)\d\d?\.\d\d?\.\d{4}(?!\.\d)": "dmy",
-    r"(?:1[3-9]|[23]\d)/\d\d?/\d{4}": "dmy",
-    r"\d\d?/\d\d?/\d{4}": "mdy",
+    r"(?:1[3-9]|[23]\d)(?:/\d\d?/|-\d\d-)\d{4}": "dmy",
+    r"(?:\d\d?/\d\d?/|\d\d-\d\d-)\d{4}": "mdy",
     rf"\d\d? {_MONTH} \d{{4}}": "dmy",
     rf"{_MONTH} \d\d?, \d{{4}}": "mdy",
 }
+# The countries whose IBANs have each length. It tells a spaced IBAN from a number behind it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    24: "AD CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    31: "MT",
+}
+_SPACED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+)
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
@@ -249,7 +269,8 @@ FORMATS = (
     # The country stays.
     _sign_format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}"
+        rf"(?=[A-Z]{{2}}\d)(?:{_SPACED_IBAN})"
+        r"|[A-Z]{2}\d\d(?:[A-Z\d]{11,30}"
         r"| [A-Z\d]{4}(?: (?=[A-Z]{0,3}\d)[A-Z\d]{4}){1,6}(?: \d{1,3})?)",
         lambda value: _iban_remainder(value) == 1,
         r"^(.{4})(.*)()$",
@@ -285,12 +306,14 @@ FORMATS = (
         lambda value: F.lit(True),
         r"^(\+1|1(?=\D)|\+\d{1,3}(?=\D)|\+\d|)(.*)()$",
     ),
-    # The first digit, which names the network, stays.
+    # The first digit, which names the network, stays. No card begins like a year, so a year before
+    # one is not taken for its first group; after a 1 or 2 the next digit stays to keep that true.
     _sign_format(
         "card",
-        r"(?<!\d\.)(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
+        r"(?<!\d\.)(?!19|20)"
+        r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
         lambda value: _luhn_sum(value) == 0,
-        r"^(\d)(.*)(\d)$",
+        r"^([12]?\d)(.*)(\d)$",
         _with_luhn_digit,
     ),
 )

@@ -18,7 +18,7 @@ VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
     "phone": ["+1 (212) 555-0100", "212-555-0100", "+12125550100", "+44 20 7946 0958"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900/01/01", "2099-12-31"]
-    + ["29/02/2024", "3.7.1985", "11/3/1985"],
+    + ["29/02/2024", "25-12-1990", "3.7.1985", "11/3/1985"],
     "email": ["Ann.Lee7@mail.example.com", "ann.lee7@MAIL.example.com", "éloïse@example.org"],
     "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]
     + ["GB82 WEST 1234 5698 7654 32"],
@@ -101,6 +101,18 @@ def test_spellings_of_one_value_stay_linked(replaced):
     assert date(1900, 1, 1) <= day <= date(2099, 12, 31)
 
 
+def test_a_neighbouring_number_does_not_hide_a_value(spark):
+    iban, card, other_card = "BE68 5390 0754 7034", "4111 1111 1111 1111", "2223 0031 2200 3222"
+    texts = [f"in 2024 {card}", f"{card} 2024", f"1999 {other_card}", f"{iban} 2024", f"{iban} 50"]
+    docs = documents(spark, enumerate(texts))
+    hidden = pseudonymise(docs, KEY).checkpoint()
+    for row in hidden.collect():
+        (found,) = row.pseudonyms
+        assert row.text == re.sub(f"{iban}|{card}|{other_card}", found.value, texts[row.doc_id])
+        assert row.text != texts[row.doc_id]
+    assert rows_of(restore(hidden, KEY)) == rows_of(docs)
+
+
 def spellings(day: date) -> str:
     layouts = ["%Y-%m-%d", "%Y/%-m/%-d", "%d.%m.%Y", "%-d.%-m.%Y", "%m/%d/%Y", "%-m/%-d/%Y"]
     layouts += ["%-d %B %Y", "%d %B %Y", "%B %-d, %Y"] + ["%d/%m/%Y"] * (day.day > 12)
