@@ -8,6 +8,7 @@ tilted to the languages of the suffix's country. So a clear text overrules a wro
 a text of two words takes the language of its neighbours.
 """
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from dialgraph.llm.tasks import Batches, batch_function, map_batches
 from dialgraph.operators.keyed import lookup
 from dialgraph.sources.workspace import Scratch, materialize, scratch_space
 
+log = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 SAMPLE_SIZE = SampleSize(texts=1000, text_bytes=4 * 2**20)
 MIN_CONFIDENCE = 0.5
@@ -191,8 +194,12 @@ def keep_languages(
     """The documents that ``is_accepted``, with ``lang`` set to the language found.
 
     Other columns are unchanged, and repeated rows stay or go together. Only the verdicts that
-    change something are joined back, so the texts are not shuffled while those are few.
+    change something are joined back, so the texts are not shuffled while those are few. A model
+    that had no labelled text to learn from rejects nothing, unless languages are ``wanted``.
     """
+    if wanted is None and model.languages == (UNDETERMINED,):
+        log.warning("the model knows no language, so all documents are kept as they are")
+        return docs
     key = row_key(F.col("source").cast("string"), F.col("lang").cast("string"))
     evidence = document_evidence(docs, F.struct(key.alias("key"), "lang").alias("given"))
     verdict = F.when(is_accepted(min_confidence, wanted), F.col("language"))

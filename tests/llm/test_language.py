@@ -88,3 +88,10 @@ def test_no_rows_to_learn_from_or_to_judge(spark):
     assert language.keep_languages(nothing, blank).count() == 0
     evidence = language.document_evidence(documents(spark, [(1, prose(1))]))
     assert language.identify_languages(evidence, blank).first().language == language.UNDETERMINED
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark):
+    docs = documents(spark, [(number, prose(number), None) for number in range(3)])
+    blank = language.fit_text_model(docs)
+    assert rows_of(language.keep_languages(docs, blank)) == rows_of(docs)
+    assert language.keep_languages(docs, blank, wanted=["en"]).count() == 0
