@@ -32,7 +32,10 @@ _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_FULL_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_SHORT_MONTH = f"(?:Sept|{'|'.join(_SHORT_MONTHS)})"
+_MONTH = rf"(?=[A-Z])(?:{_FULL_MONTH}|{_SHORT_MONTH}\.?)"
 # The order of year, month and day in each layout. Of those that fit a date, the first applies.
 _DATE_LAYOUTS = {
     r"\d{4}-\d\d-\d\d": "ymd",
@@ -41,7 +44,8 @@ _DATE_LAYOUTS = {
     r"(?:1[3-9]|[23]\d)(?:/\d\d?/|-\d\d-)\d{4}": "dmy",
     r"(?:\d\d?/\d\d?/|\d\d-\d\d-)\d{4}": "mdy",
     rf"\d\d? {_MONTH} \d{{4}}": "dmy",
-    rf"{_MONTH} \d\d?, \d{{4}}": "mdy",
+    rf"\d\d?[/-]{_SHORT_MONTH}[/-]\d{{4}}": "dmy",
+    rf"{_MONTH} \d\d?,? \d{{4}}": "mdy",
 }
 # The countries whose IBANs have each length. It tells a spaced IBAN from a number behind it.
 _IBAN_COUNTRIES = {
@@ -64,6 +68,15 @@ _SPACED_IBAN = "|".join(
     for length, countries in _IBAN_COUNTRIES.items()
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET, _FULL_HEXTET = r"[\dA-Fa-f]{1,4}+", r"[\dA-Fa-f]{4}"
+# A host's address begins with four digits and has three groups or more, unlike ::1 or a[1000::2].
+_IPV6 = (
+    rf"(?={_FULL_HEXTET}(?:::?{_HEXTET}){{2}})(?<!{_FULL_HEXTET}:){_FULL_HEXTET}"
+    rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,6}}::(?:{_HEXTET}(?::{_HEXTET}){{0,5}})?)"
+    rf"(?!:{_HEXTET}\b|\.\d)"
+)
+# Zeros stay, so an address has one pseudonym whether they are written or left out.
+_IPV6_SIGN = "[1-9A-Fa-f]"
 
 
 @dataclass(frozen=True)
@@ -192,6 +205,34 @@ def _write_address(value: Column, new: Column) -> Column:
     return F.array_join(octets.cast("ARRAY<STRING>"), ".")
 
 
+def _is_ipv6(value: Column) -> Column:
+    groups = F.regexp_count(value, F.lit(f"{_HEXTET}|::"))
+    return (groups <= 8) & value.rlike(r"\d")
+
+
+def _ipv6_signs(value: Column) -> Column:
+    return F.regexp_extract_all(value, F.lit(_IPV6_SIGN), 0)
+
+
+def _ipv6_alphabet(sign: Column) -> Column:
+    return F.when(sign <= "9", "123456789").when(sign <= "F", "ABCDEF").otherwise("abcdef")
+
+
+def _read_ipv6(value: Column) -> Column:
+    def place(sign: Column) -> Column:
+        alphabet = _ipv6_alphabet(sign)
+        return _place(F.position(sign, alphabet) - 1, F.length(alphabet))
+
+    return F.transform(_ipv6_signs(value), place)
+
+
+def _write_ipv6(value: Column, new: Column) -> Column:
+    def sign(old: Column, at: Column) -> Column:
+        return F.substr(_ipv6_alphabet(old), (new[at] + 1).cast("int"), F.lit(1))
+
+    return _interleaved(F.split(value, _IPV6_SIGN), F.transform(_ipv6_signs(value), sign))
+
+
 def _read_ssn(value: Column) -> Column:
     # Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999.
     area, group, serial = (F.split(value, "-")[at].cast("int") for at in range(3))
@@ -216,7 +257,8 @@ def _date_order(value: Column) -> Column:
 def _day_number(value: Column) -> Column:
     def parsed(order: Column) -> Column:
         year, month, day = (F.get(_date_fields(value), F.instr(order, part) - 1) for part in "ymd")
-        named = F.when(month.isin(_MONTHS), F.array_position(F.lit(_MONTHS), month).cast("string"))
+        number = F.array_position(F.lit(_SHORT_MONTHS), F.substring(month, 1, 3))
+        named = F.when(number > 0, number.cast("string"))
         return F.concat_ws("-", year, F.coalesce(named, month), day).try_cast("date")
 
     return F.datediff(let(_date_order(value), parsed), F.lit(_FIRST_DAY))
@@ -242,11 +284,12 @@ def _read_date(value: Column) -> Column:
 
 def _write_date(value: Column, new: Column) -> Column:
     numbers = F.array(*(part(_date_of(new)) for part in (F.year, F.month, F.dayofmonth)))
+    names = F.when(value.rlike(f"{_FULL_MONTH} "), F.lit(_MONTHS)).otherwise(F.lit(_SHORT_MONTHS))
 
     def spelled(old: Column, part: Column) -> Column:
         number = numbers[F.position(part, F.lit("ymd")) - 1]
         padded = F.lpad(number.cast("string"), F.length(old), "0")
-        return F.when(old.isin(_MONTHS), F.lit(_MONTHS)[number - 1]).otherwise(padded)
+        return F.when(old.rlike(r"\D"), names[number - 1]).otherwise(padded)
 
     fields = F.zip_with(_date_fields(value), F.split(_date_order(value), ""), spelled)
     return _interleaved(F.split(value, r"\w+"), fields)
@@ -283,6 +326,7 @@ FORMATS = (
         _read_address,
         _write_address,
     ),
+    Format("ipv6", _IPV6, _is_ipv6, _read_ipv6, _write_ipv6),
     Format(
         "date",
         "|".join(_DATE_LAYOUTS),
@@ -298,10 +342,12 @@ FORMATS = (
         _read_ssn,
         _write_ssn,
     ),
-    # The country code stays if it is set apart, and otherwise the first digit after a plus.
+    # The country code stays if it is set apart, and otherwise the first digit after a plus. Groups
+    # that only spaces part must stand clear of other numbers, or they may be a row of a table.
     _sign_format(
         "phone",
         r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"|(?:1 )?\d{3} \d{3}-\d{4}|(?<!\d[ .,])(?:1 )?\d{3} \d{3} \d{4}(?![ .,]\d)"
         r"|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ ().-]{0,2}\d){7,14}",
         lambda value: F.lit(True),
         r"^(\+1|1(?=\D)|\+\d{1,3}(?=\D)|\+\d|)(.*)()$",
@@ -311,7 +357,8 @@ FORMATS = (
     _sign_format(
         "card",
         r"(?<!\d\.)(?!19|20)"
-        r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",
+        r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}(?:\.\d{4}){3}"
+        r"|\d{4}[ -]\d{6}[ -]\d{4,5})",
         lambda value: _luhn_sum(value) == 0,
         r"^([12]?\d)(.*)(\d)$",
         _with_luhn_digit,
@@ -322,7 +369,7 @@ FORMATS = (
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace the personal data in ``text``; ``pseudonyms`` lists each ``kind`` and new ``value``.
 
-    Covered are e-mail addresses, IBANs, IPv4 addresses, dates from 1900 to 2099, US social security
+    Covered are e-mail addresses, IBANs, IP addresses, dates from 1900 to 2099, US social security
     numbers, phone numbers and card numbers. What fails its check digits or is no real date stays as
     it is, like all other text. Only the name of a month can change a text's length. A date such as
     05/06/1990 is read month first. Whoever has the key or can read the query plan can undo it all.
@@ -335,7 +382,11 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """The texts that ``pseudonymise`` was given, for someone who has the key."""
+    """The texts that ``pseudonymise`` was given, for someone who has the key.
+
+    Every value comes back. Only a shortened month may be spelled otherwise: Sept as Sep, and in
+    full if its pseudonym was a bare May, which does not show that it is short.
+    """
     return _rewritten(docs, Feistel(key, inverse=True), formats).drop("pseudonyms")
 
 

@@ -15,14 +15,18 @@ from tests.support import data_dir, plan_of, rows_of
 
 KEY = "test key"
 VALID = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
-    "phone": ["+1 (212) 555-0100", "212-555-0100", "+12125550100", "+44 20 7946 0958"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]
+    + ["4111.1111.1111.1111", "3782 822463 10005"],
+    "phone": ["+1 (212) 555-0100", "212-555-0100", "+12125550100", "212 555 0100"]
+    + ["1 212 555 0100", "212 555-0100", "+44 20 7946 0958"],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900/01/01", "2099-12-31"]
     + ["29/02/2024", "25-12-1990", "3.7.1985", "11/3/1985"],
     "email": ["Ann.Lee7@mail.example.com", "ann.lee7@MAIL.example.com", "éloïse@example.org"],
     "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]
     + ["GB82 WEST 1234 5698 7654 32"],
     "ipv4": ["192.0.2.17", "203.0.113.255"],
+    "ipv6": ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+    + ["2001:db8:0:0:0:8a2e:370:7334", "2001:db8:85a3::", "fe80::1ff:fe23:4567:890a"],
     "ssn": ["078-05-1120", "899-99-9999"],
 }
 VALUES = [value for values in VALID.values() for value in values]
@@ -37,6 +41,16 @@ INVALID = [
     "DE88370400440532013000",
     "192.0.2.256",
     "1.2.3.4.5",
+    "30 Feb 2020",
+    "Mars 5, 1990",
+    "::1",
+    "items[1000::2]",
+    "Face::Bad::add",
+    "2024:10:11 12:30:45",
+    "2001:db8:1:2::3:4:5:6",
+    "2001:0db8:0001:0002:0003:0004:0005:0006:0007",
+    "64 128 256 1024",
+    "128 256 1024 2048",
     "666-12-3456",
     "x4111111111111111",
     "Version 2.0, 3 of 40 @home",
@@ -86,16 +100,17 @@ def test_invalid_values_stay(replaced):
 
 def test_pseudonyms_pass_the_checks_of_their_format(replaced):
     assert all(luhn_holds(replaced[value][0]) for value in VALID["card"])
-    assert all(ipaddress.ip_address(replaced[value][0]) for value in VALID["ipv4"])
+    assert all(ipaddress.ip_address(replaced[value][0]) for value in VALID["ipv4"] + VALID["ipv6"])
     for iban in (replaced[value][0].replace(" ", "") for value in VALID["iban"]):
         assert int("".join(str(int(sign, 36)) for sign in iban[4:] + iban[:4])) % 97 == 1
 
 
 def test_spellings_of_one_value_stay_linked(replaced):
-    for kind, count in (("card", 3), ("phone", 3), ("email", 2), ("iban", 2)):
+    for kind, count in (("card", 4), ("phone", 6), ("email", 2), ("iban", 2)):
         spellings = (replaced[value][0] for value in VALID[kind][:count])
         signs = {re.sub(r"\W", "", spelling).lower()[-10:] for spelling in spellings}
         assert len(signs) == 1
+    assert len({ipaddress.ip_address(replaced[value][0]) for value in VALID["ipv6"][:3]}) == 1
     layouts = zip(VALID["date"], ["%Y-%m-%d", "%d.%m.%Y", "%m/%d/%Y"])
     (day,) = {datetime.strptime(replaced[value][0], layout).date() for value, layout in layouts}
     assert date(1900, 1, 1) <= day <= date(2099, 12, 31)
@@ -116,6 +131,7 @@ def test_a_neighbouring_number_does_not_hide_a_value(spark):
 def spellings(day: date) -> str:
     layouts = ["%Y-%m-%d", "%Y/%-m/%-d", "%d.%m.%Y", "%-d.%-m.%Y", "%m/%d/%Y", "%-m/%-d/%Y"]
     layouts += ["%-d %B %Y", "%d %B %Y", "%B %-d, %Y"] + ["%d/%m/%Y"] * (day.day > 12)
+    layouts += ["%B %-d %Y", "%d-%b-%Y", "%d/%b/%Y", "%b. %-d, %Y"]
     return " or ".join(map(day.strftime, layouts))
 
 
@@ -129,6 +145,18 @@ def test_every_day_of_a_year_has_one_pseudonym_in_all_its_spellings(spark):
     assert rows_of(restore(hidden, KEY)) == rows_of(docs)
 
 
+def test_a_shortened_month_stays_short_and_its_date_comes_back(spark):
+    short, full = "%F or %b %-d, %Y or %-d %b %Y", "%F or %B %-d, %Y or %-d %B %Y"
+    days = [date(1990, month, day) for month in range(1, 13) for day in (2, 5, 17, 23, 28)]
+    docs = documents(spark, enumerate(day.strftime(short) for day in days))
+    hidden = pseudonymise(docs, KEY).checkpoint()
+    restored = {row.doc_id: row.text for row in restore(hidden, KEY).collect()}
+    for row in hidden.collect():
+        old, new = days[row.doc_id], date.fromisoformat(row.text[:10])
+        assert new != old and row.text == new.strftime(full if old.month == 5 else short)
+        assert restored[row.doc_id] == old.strftime(full if new.month == 5 else short)
+
+
 def test_the_key_restores_odd_rows_exactly(spark):
     crowded = "; ".join(VALUES + INVALID) + " 2020-01-02T03:04 "
     docs = with_clashing_columns(documents(spark, [(9, crowded * 20), *odd_rows()]))
