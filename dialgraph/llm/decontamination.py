@@ -40,6 +40,9 @@ class Matching:
     Unchanged passages are always found, and those at that limit with probability ``recall``. Items
     below ``min_words`` would match by chance and are ignored. More ``key_symbols`` mean more tables
     and fewer false collisions. A benchmark above ``block_bytes`` is searched a block at a time.
+
+    An item above ``passage_words`` is cut into equal passages, each a leak by itself. Lower it to
+    find partial quotations: twice as many words in a row always hold a whole passage.
     """
 
     max_error: float = 0.15
@@ -47,17 +50,20 @@ class Matching:
     min_words: int = 5
     key_symbols: int = 4
     block_bytes: int = 4 * 2**20
+    passage_words: int = cgk.MAX_LENGTH
 
     def __post_init__(self):
         if not (0 <= self.max_error < 0.5 and 0 < self.recall < 1 and self.min_words > 0):
             raise ValueError("max_error must be below 0.5, recall below 1 and min_words positive")
+        if not 0 < self.passage_words <= cgk.MAX_LENGTH:
+            raise ValueError(f"passage_words must be from 1 to {cgk.MAX_LENGTH}")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``leaks``: per quoted passage its ``item_id``, best span in code points, and edits.
 
-    ``benchmark`` has ``item_id`` and ``text``. An item is one passage, or if it has over 64 words,
-    several of equal length. Case, punctuation and spacing do not count as edits.
+    ``benchmark`` has ``item_id`` and ``text``. An item is one passage, or if it is long, several
+    of equal length. Case, punctuation and spacing do not count as edits.
 
     Null and empty texts have no leaks, and such items match nothing. Long texts are searched in
     full. Repeated rows each get their leaks; items with the same text are each reported. Of equally
@@ -215,7 +221,7 @@ def _passages(items: list[tuple], matching: Matching) -> Iterator[tuple]:
     symbols, rows, _, _ = map(np.concatenate, zip(*slabs))
     for (item_id, _), own in zip(items, np.split(symbols, rows.searchsorted(range(1, len(items))))):
         if len(own) >= matching.min_words:
-            parts = np.array_split(own, math.ceil(len(own) / cgk.MAX_LENGTH))
+            parts = np.array_split(own, math.ceil(len(own) / matching.passage_words))
             yield from ((item_id, part) for part in parts)
 
 

@@ -68,6 +68,24 @@ def test_texts_beyond_the_distance_are_left_alone():
     assert BenchmarkIndex([(1, " ".join(words))]).leaks(texts) == [[]] * 5
 
 
+def test_shorter_passages_find_every_partial_quotation_of_twice_their_length():
+    words = prose("item", 57).split()
+    index = BenchmarkIndex([(1, " ".join(words))], Matching(passage_words=12))
+
+    def quotations(length: int) -> list[str]:
+        runs = (words[at : at + length] for at in range(len(words) - length + 1))
+        return [" ".join([prose("before", 9), *run, prose("after", 9)]) for run in runs]
+
+    assert all(index.leaks(quotations(24)))
+    assert not any(index.leaks(quotations(8)))
+
+
+@pytest.mark.parametrize("words", [0, cgk.MAX_LENGTH + 1])
+def test_a_passage_length_that_cannot_be_indexed_is_refused(words):
+    with pytest.raises(ValueError, match="passage_words"):
+        Matching(passage_words=words)
+
+
 def test_spans_ignore_case_and_punctuation_and_may_cross_a_cut():
     item, long_item, ideographs = prose("item", 30), prose("long item", 150), "天地玄黄宇宙洪荒"
     shouted = item.upper().replace(" ", " —\n“")
