@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -54,9 +55,21 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 
 def session_apart(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A session on the same cluster with these settings changed; others do not notice them."""
+    """A session on the same cluster with these settings changed; others do not notice them.
+
+    It inherits what the caller's session has set, except settings that Spark fixes at its start.
+    A session that was asked for a second time may hold other values of those.
+    """
     apart = spark.newSession()
-    for name, value in (spark.conf.getAll | settings).items() - apart.conf.getAll.items():
+    for name, value in spark.conf.getAll.items() - apart.conf.getAll.items():
+        # ``isModifiable`` would also rule out settings that Spark does not know, such as those of
+        # a file system.
+        try:
+            apart.conf.set(name, value)
+        except AnalysisException as refusal:
+            if "CANNOT_MODIFY" not in (refusal.getCondition() or ""):
+                raise
+    for name, value in settings.items():
         apart.conf.set(name, value)
     return apart
 
