@@ -1,9 +1,6 @@
 """Running this package's Python code inside Spark tasks, on Arrow batches."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,14 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-import dialgraph
-from dialgraph.sources.files import Files
-from dialgraph.sources.workspace import new_folder
+from dialgraph.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
-_ARCHIVE = "dialgraph-tasks.zip"
-
 
 def batch_function(
     spark: SparkSession, function: Callable[[list], Sequence], result_type: str
@@ -27,7 +20,7 @@ def batch_function(
 
     ``function`` is broadcast with the model that it is bound to, which must be of bounded size.
     """
-    _ship_package(spark)
+    ship_package(spark)
     shared = spark.sparkContext.broadcast(function)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -43,24 +36,5 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Hand the sources to executors that do not have them installed, once per application."""
-    context = spark.sparkContext
-    if any(url.endswith(_ARCHIVE) for url in context.listFiles):
-        return
-    root = Path(dialgraph.__file__).parent
-    if not root.is_dir():
-        # Imported from an archive, which the launcher has distributed already.
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(root.rglob("*.py")):
-            archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
-    files = Files(spark, path)
-    files.write_bytes(path, content.getvalue())
-    context.addPyFile(files.url(path))
