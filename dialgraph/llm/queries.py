@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialgraph.llm import language, token_shards
+from dialgraph.llm import language, minhash, token_shards
+from dialgraph.llm.collocations import top_collocations
 from dialgraph.llm.decontamination import find_leaks
 from dialgraph.llm.exact_dedup import exact_duplicates
 from dialgraph.llm.html.extraction import extract_main_text, fit_extractor
@@ -135,3 +136,69 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     extracted = extract_main_text(pages, fit_extractor(pages))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
+
+
+def minhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 85 % or more of their three-word shingles."""
+    similarity = minhash.Similarity(shingle_words=3, threshold=0.85)
+    found = minhash.near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return found.select("doc_id", "n_shingles", "component_id", kept, "component_size")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of each language that occur 30 times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts at its weakest cut, and ``n`` all words.
+    """
+    return top_collocations(read_table(spark, data_dir, "documents")).selectExpr(
+        "lang",
+        "CAST(rank AS BIGINT) AS rank",
+        "phrase",
+        "count AS a",
+        "head_count AS l",
+        "tail_count AS r",
+        "word_count AS n",
+        "score",
+        "left_extensions",
+        "right_extensions",
+    )
+
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+  SELECT coalesce(lang, 'und') AS lang,
+         unnest(regexp_split_to_array(
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           '[.,;:!?\x0A-\x0D]')) AS piece
+  FROM documents
+), places AS (
+  SELECT lang, words, unnest(range(1, len(words) + 1)) AS place
+  FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), counts AS MATERIALIZED (
+  SELECT lang, words[place:place + size - 1] AS words, count(*) AS f,
+         count(*) FILTER (place > 1) AS left_extensions,
+         count(*) FILTER (place + size <= len(words)) AS right_extensions
+  FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM places)
+  WHERE place + size - 1 <= len(words) GROUP BY 1, 2 HAVING f >= 30
+), nested AS (
+  SELECT lang, unnest([words[1:2], words[2:3], words[3:4], words[1:3], words[2:4]]) AS part,
+         len(words) AS size, f
+  FROM counts
+), scored AS (
+  SELECT c.*, head.f AS l, tail.f AS r,
+         CAST(2000000 * CAST(c.f AS HUGEINT) // (head.f + tail.f) AS BIGINT) AS score
+  FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM counts) c
+  JOIN counts head ON head.lang = c.lang AND head.words = c.words[:cut]
+  JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[cut + 1:]
+  WHERE NOT EXISTS (
+    SELECT 1 FROM nested n
+    WHERE n.lang = c.lang AND part = c.words AND size > len(part) AND 100 * n.f >= 80 * c.f)
+  QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, f DESC, phrase) AS rank,
+       phrase, f AS a, l, r, n, score, left_extensions, right_extensions
+FROM (SELECT *, array_to_string(words, ' ') AS phrase FROM scored)
+JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
