@@ -33,8 +33,8 @@ class Similarity:
     """Which texts are near copies, and how surely they are found.
 
     Two texts link if their sets of ``shingle_words``-word shingles have a Jaccard similarity of
-    ``threshold`` or more. There are as many bands of ``band_rows`` bins as leave a pair right at the
-    threshold a chance of ``miss_rate`` to share no bucket; closer pairs are missed far less often.
+    ``threshold`` or more. There are as many bands of ``band_rows`` bins as leave a pair right at
+    the threshold a chance of ``miss_rate`` to share no bucket; closer ones are missed far less.
     """
 
     shingle_words: int = 5

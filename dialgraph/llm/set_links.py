@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph.operators.keyed import lookup
@@ -19,47 +19,77 @@ def confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
 
 
 def possible_bridges(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
-    """Pairs of set ids that include every link between sets of a different ``group``.
+    """Pairs of set ids that include a link between every two ``group``s that have one.
 
     With all shingles in order of rarity, two sets share at most what each has ``left`` from their
     first common shingle on (Xiao et al., "Efficient similarity joins", 2008). So texts that have
-    only boilerplate in common never meet. The bound depends on just two numbers of a set, its
-    shape, and is tested between shapes before any set is paired with another.
+    only boilerplate in common never meet. That bound depends on just two numbers of a set, its
+    shape, and is tested between shapes before any set is paired with another. Sets of fitting
+    shapes are then paired only if their parity bits allow it, which tells edits in the same places
+    of a text from as many edits in different places.
     """
     entries = scratch.save(_rare_shingles(sets, threshold))
-    groups = F.min("group").alias("least"), F.max("group").alias("most")
+    groups = F.min("set.group").alias("least"), F.max("set.group").alias("most")
     mixed = entries.groupBy("shingle").agg(*groups).where("least < most").select("shingle")
     entries, entry_count = scratch.save_counted(lookup(entries, mixed, "shingle", "left_semi"))
     if not entry_count:
-        return entries.selectExpr("set_id AS src", "set_id AS dst")
+        return entries.selectExpr("set.set_id AS src", "set.set_id AS dst")
     shapes = entries.groupBy("shingle", "shape").agg(*groups)
     others = shapes.toDF("shingle", "other", "other_least", "other_most")
-    best = F.least("shape.left", "other.left")
+    sizes = F.col("shape.size"), F.col("other.size")
     fitting = (
         lookup(shapes, others, "shingle", "inner")
         .where("shape <= other AND (least < other_most OR other_least < most)")
-        .where(_reaches(best, F.col("shape.size"), F.col("other.size"), threshold))
+        .where(_reaches(F.least("shape.left", "other.left"), *sizes, threshold))
+    )
+    seeking = lookup(entries, fitting, ["shingle", "shape"], "inner")
+    seeking = seeking.where("set.group != other_least OR set.group != other_most")
+    ends = F.col("set.set_id"), F.col("partner.set_id")
+    return (
+        lookup(seeking, entries.toDF("shingle", "other", "partner"), ["shingle", "other"], "inner")
+        .where("set.group != partner.group")
+        .where(_reaches(_most_shared(F.col("set"), F.col("partner")), *sizes, threshold))
+        .select(F.greatest(*ends).alias("src"), F.least(*ends).alias("dst"))
+        .distinct()
     )
-    for end, shape in (("src", "shape"), ("dst", "other")):
-        members = entries.toDF("shingle", shape, end, f"{end}_group")
-        fitting = lookup(members, fitting, ["shingle", shape], "inner")
-    ends = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    return fitting.where("src_group != dst_group").select(*ends).distinct()
 
 
 def _rare_shingles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Of each set, the shingles that could be the first it shares with a similar one."""
+    """Of each set, the shingles that could be the first it shares with a similar one.
+
+    Sets of one group and size that differ only in shingles that no other set has are equally far
+    from all others, so one of them stands for all.
+    """
     held = sets.select("set_id", "group", "size", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "shingle")
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)
+    common, left = F.size("common"), F.col("pos") + 1
     return (
         lookup(held, shared, "shingle", "inner")
-        .withColumn("left", F.row_number().over(commonest_first))
-        .where(_reaches(F.col("left"), F.col("size"), F.col("left"), threshold))
-        .select("shingle", F.struct("size", "left").alias("shape"), "set_id", "group")
+        .groupBy("set_id", "group", "size")
+        .agg(commonest_first["shingle"].alias("common"))
+        .where(_reaches(common, F.col("size"), common, threshold))
+        .groupBy("group", "size", "common")
+        .agg(F.min("set_id").alias("set_id"))
+        .withColumn("set", F.struct("set_id", "group", common.alias("count"), _parity("common")))
+        .select("set", "size", F.posexplode("common").alias("pos", "shingle"))
+        .where(_reaches(left, F.col("size"), left, threshold))
+        .select("shingle", F.struct("size", left.alias("left")).alias("shape"), "set")
     )
 
 
+def _parity(shingles: str) -> Column:
+    """Each shingle flips one of 512 bits, so two sets differ in no fewer shingles than bits."""
+    flipped = "bits ^ if(shingle >> 6 & 7 = word, shiftleft(1L, int(shingle & 63)), 0L)"
+    word = f"aggregate({shingles}, 0L, (bits, shingle) -> {flipped})"
+    return F.expr(f"transform(sequence(0, 7), word -> {word})").alias("parity")
+
+
+def _most_shared(first: Column, second: Column) -> Column:
+    apart = (F.bit_count(first["parity"][at].bitwiseXOR(second["parity"][at])) for at in range(8))
+    return F.shiftright(first["count"] + second["count"] - sum(apart), 1)
+
+
 def _reaches(shared: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
     """``shared / (size + other_size - shared) >= threshold`` in integers."""
     above, below = threshold.as_integer_ratio()

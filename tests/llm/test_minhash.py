@@ -100,6 +100,17 @@ def test_sets_that_share_only_boilerplate_are_never_paired(spark):
         assert_rows(possible_bridges(sets, Fraction(4, 5), scratch), [(2001, 2000)])
 
 
+def test_an_outsider_meets_only_the_copies_that_were_edited_in_the_same_place(spark):
+    def edited(number: int, group: int, places: range) -> tuple:
+        return number, group, 100, [-200 * number - at if at in places else at for at in range(100)]
+
+    copies = [edited(n, 0, range(n % 90, n % 90 + 4)) for n in range(1, 3001)]
+    sets = frame(spark, SETS, [*copies, edited(4000, 4000, range(20, 31))])
+    with scratch_space(spark, "test") as scratch:
+        found = possible_bridges(sets, Fraction(4, 5), scratch)
+        assert_rows(found, [(4000, number) for number in range(20, 28)])
+
+
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     def counting(prefix: str, shingles: int) -> str:
         return " ".join(f"{prefix}{word}" for word in range(shingles + 2))
