@@ -3,18 +3,24 @@
 No export overwrites anything. Quotes inside a field are escaped with a backslash, null is an empty
 field and empty text is ``""``. Rows are always formatted and parsed in parallel; a single file is
 put together from the bytes of parts.
+
+A file with a line break inside a field has to be read from its start by one task. An export lists
+such files in ``BREAKS_FILE``, so that all others can still be split.
 """
 
+import json
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dialgraph.functions.text import matches_whole
 from dialgraph.sources.files import Files
+from dialgraph.sources.splicing import splice
 
 DEFAULT_PARTS = 4
+BREAKS_FILE = "_files_with_line_breaks.json"
 
 _WRITE_OPTIONS = {
     "lineSep": "\n",
@@ -24,25 +30,36 @@ _WRITE_OPTIONS = {
     # being read back as a byte order mark.
     "comment": "\ufeff",
 }
+# A line in which every quoted field ends again.
+_WHOLE_ROW = r'(?s)(?:[^"\r]++|"(?:[^"\\\r]++|\\.)*+")*+'
 
 
 class ExportMismatch(RuntimeError):
     """An export does not hold as many rows as were written to it."""
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export without loss. A row that does not fit the schema fails the job.
 
-    Several tasks can share a file only if its fields are known to hold no ``line_breaks``.
+    Files that come without a ``BREAKS_FILE`` are searched for line breaks first.
     """
-    # Spark reads both a bare and a quoted empty field as null unless null has another spelling,
-    # so it gets one that no data holds.
-    null = uuid.uuid4().hex
-    return spark.read.csv(
-        path, schema, lineSep="\n", multiLine=line_breaks, nullValue=null, mode="FAILFAST"
-    )
+    files, record = Files(spark, path), f"{path}/{BREAKS_FILE}"
+    is_recorded = files.is_folder(path) and files.exists(record)
+    broken = json.loads(files.read_text(record)) if is_recorded else files_with_breaks(spark, path)
+
+    def read(whole_files: bool) -> DataFrame:
+        # Spark reads both a bare and a quoted empty field as null unless null has another
+        # spelling, so it gets one that no data holds.
+        null = uuid.uuid4().hex
+        return spark.read.csv(
+            path, schema, lineSep="\n", multiLine=whole_files, nullValue=null, mode="FAILFAST"
+        )
+
+    if not broken:
+        return read(False)
+    # A condition on the name picks files before any is opened.
+    is_broken = F.col("_metadata.file_name").isin(broken)
+    return read(False).where(~is_broken).union(read(True).where(is_broken))
 
 
 def read_positional(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
@@ -50,6 +67,12 @@ def read_positional(spark: SparkSession, path: str, names: list[str]) -> DataFra
     return read_csv(spark, path, ", ".join(f"`{name}` STRING" for name in names))
 
 
+def files_with_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The names of the CSV files in which a field holds a line break, from one parallel scan."""
+    cut_rows = spark.read.text(path, lineSep="\n").where(~matches_whole(F.col("value"), _WHOLE_ROW))
+    return sorted(name for (name,) in cut_rows.select("_metadata.file_name").distinct().collect())
+
+
 def export_csv(rows: DataFrame, path: str, parts: int | None = None) -> DataFrame:
     """Write a CSV folder of ``parts`` files, or one per partition; return it read back."""
     return _verified_csv(rows.repartition(parts) if parts else rows, path)
@@ -69,17 +92,10 @@ def copy_to_single_file(exported: DataFrame, folder: str, path: str) -> None:
 
     Its rows have been counted, so the copy is checked by its length.
     """
-    files = Files(exported.sparkSession, path)
-
-    def parts_to_join(staging: str) -> str:
-        if not files.joins_blocks(path):
-            return folder
-        # Joining blocks uses the parts up, so it gets parts of its own.
-        exported.write.options(**_WRITE_OPTIONS).csv(staging)
-        return staging
-
-    _join_parts(files, path, parts_to_join)
-    expected, found = sum(map(files.size, _parts(files, folder))), files.size(path)
+    spark = exported.sparkSession
+    splice(spark, path, exported.write.options(**_WRITE_OPTIONS).csv, folder)
+    files = Files(spark, path)
+    expected, found = sum(files.sizes(folder).values()), files.size(path)
     if found != expected:
         raise ExportMismatch(f"{folder} has {expected} bytes but its copy {path} has {found}")
 
@@ -87,41 +103,26 @@ def copy_to_single_file(exported: DataFrame, folder: str, path: str) -> None:
 def export_single_text(lines: DataFrame, path: str) -> DataFrame:
     """Write the column ``line`` unchanged as the one text file ``path``; return it read back."""
     sent = Observation()
-
-    def parts_to_join(staging: str) -> str:
-        lines.select("line").observe(sent, F.count("*").alias("rows")).write.text(staging)
-        return staging
-
-    _join_parts(Files(lines.sparkSession, path), path, parts_to_join)
+    counted = lines.select("line").observe(sent, F.count("*").alias("rows"))
+    splice(lines.sparkSession, path, counted.write.text)
     read_back = lines.sparkSession.read.text(path, lineSep="\n").toDF("line")
     return _counted(read_back, path, sent.get["rows"])
 
 
 def _verified_csv(rows: DataFrame, path: str, *groups: str) -> DataFrame:
-    Files(rows.sparkSession, path).require_absent(path)
+    spark, files = rows.sparkSession, Files(rows.sparkSession, path)
+    files.require_absent(path)
     texts = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
     breaks = F.count_if(texts.contains("\n") | texts.contains("\r")).alias("breaks")
     sent = Observation()
     counted = rows.observe(sent, F.count("*").alias("rows"), breaks)
     counted.write.options(**_WRITE_OPTIONS).partitionBy(*groups).csv(path)
-    read_back = read_csv(rows.sparkSession, path, rows.schema, sent.get["breaks"] > 0)
-    return _counted(read_back, path, sent.get["rows"])
+    broken = files_with_breaks(spark, path) if sent.get["breaks"] else []
+    files.write_text(f"{path}/{BREAKS_FILE}", json.dumps(broken))
+    return _counted(read_csv(spark, path, rows.schema), path, sent.get["rows"])
 
 
 def _counted(read_back: DataFrame, path: str, expected: int) -> DataFrame:
     if (found := read_back.count()) != expected:
         raise ExportMismatch(f"{expected} rows were written to {path} but {found} came back")
     return read_back
-
-
-def _join_parts(files: Files, path: str, parts_to_join: Callable[[str], str]) -> None:
-    """Splice a folder's parts in a staging folder, so that ``path`` appears only when whole."""
-    files.require_absent(path)
-    with files.temporary_folder(f"{path}.staging") as staging:
-        whole = f"{staging}/parts/whole"
-        files.splice(_parts(files, parts_to_join(f"{staging}/parts")), whole)
-        files.move(whole, path)
-
-
-def _parts(files: Files, folder: str) -> list[str]:
-    return [f"{folder}/{name}" for name in files.names(folder)]

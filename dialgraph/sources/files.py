@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -20,10 +20,21 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._fs.isDirectory(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, as Spark takes it: without escapes."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def url(self, path: str) -> str:
         """The path with its scheme and authority, so that it means the same on every machine."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def resolved_url(self, path: str) -> str:
+        """The ``url`` of an existing path on the file system behind Hadoop's mount tables."""
+        return self._fs.resolvePath(self._path(path)).toUri().toASCIIString()
+
     def require_absent(self, path: str) -> None:
         if self.exists(path):
             raise FileExistsError(f"{path} exists and will not be overwritten")
@@ -35,6 +46,12 @@ class Files:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes in each of a folder's ``names``, from one listing."""
+        listed = self._fs.listStatus(self._path(folder))
+        sizes = sorted((status.getPath().getName(), status.getLen()) for status in listed)
+        return {name: size for name, size in sizes if not name.startswith(("_", "."))}
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -66,23 +83,12 @@ class Files:
         """Whether files here can be joined without copying their bytes, as on HDFS."""
         return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
 
-    def splice(self, parts: list[str], target: str) -> None:
-        """Join files into a new one.
-
-        Where ``joins_blocks``, their blocks move there and the parts are gone. Any other file
-        system allows a file one writer, so their bytes are streamed through a small buffer.
-        """
-        paths = [self._path(part) for part in parts if self.size(part)]
-        if paths and self.joins_blocks(target):
-            self.write_text(target, "")
-            array = self._context._gateway.new_array(self._path, len(paths))
-            array[:] = paths
-            self._fs.concat(self._path(target), array)
-            return
-        with closing(self._fs.create(self._path(target), False)) as whole:
-            for path in paths:
-                with closing(self._fs.open(path)) as part:
-                    part.transferTo(whole)
+    def join_blocks(self, parts: list[str], target: str) -> None:
+        """Move the blocks of some files, none of them empty, into a new one in the same folder."""
+        self.write_text(target, "")
+        array = self._context._gateway.new_array(self._path, len(parts))
+        array[:] = [self._path(part) for part in parts]
+        self._fs.concat(self._path(target), array)
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:

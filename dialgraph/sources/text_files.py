@@ -15,10 +15,17 @@ MAX_FILES = 2 ** (63 - _POSITION_BITS)
 # Lines that are numbered as their files arrive have this column. It orders them before ``line_id``.
 FILE_ORDER = "file_order"
 
+# A file that is read whole is one value in one task, and parsing it takes many times its size.
+MAX_WHOLE_FILE_BYTES = 128 * 2**20
+
 _ROWS_PER_PARTITION = 2**33
 _GLOB_SIGNS = re.compile(r"[\\*?\[\]{}]")
 
 
+class FileTooLarge(ValueError):
+    """A file is too large to be read as one value."""
+
+
 def read_lines(spark: SparkSession, path: str, first_file: int = 0) -> DataFrame:
     """The lines of a file, folder or glob as ``line_id``, ``file_name`` and ``line``, in one pass.
 
@@ -65,8 +72,20 @@ def number_batch(lines: DataFrame) -> DataFrame:
     return _numbered(lines, base, F.col("file_path").alias(FILE_ORDER))
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: ``file_id``, which is its path, and ``body``."""
+def read_whole_files(
+    spark: SparkSession, path: str, max_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """One row per file: ``file_id``, which is its path, and ``body``.
+
+    The lengths in the listing are checked first, so a file above ``max_bytes`` is refused before
+    any is opened. A compressed file counts with its stored length.
+    """
+    listing = spark.read.format("binaryFile").load(path).select("length", "path")
+    if largest := listing.where(F.col("length") > max_bytes).orderBy(F.desc("length")).first():
+        raise FileTooLarge(
+            f"{largest.path} has {largest.length:,} bytes, and a file that is read whole may have "
+            f"{max_bytes:,}; upload it as several files, or raise max_bytes and executor memory"
+        )
     return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("body")
     )

@@ -1,5 +1,6 @@
 """Readers of text files, and CSV and text exports. Damaged lines are made up for the tests."""
 
+import json
 from itertools import product
 from pathlib import Path
 
@@ -9,10 +10,9 @@ from pyspark.errors import PySparkException
 from dialgraph import schemas
 from dialgraph.session import configured
 from dialgraph.sources import exports, graph_csv, text_files
-from dialgraph.sources.files import Files
 from tests import samples
 from tests.samples import A, B
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, rows_of
 
 TRICKY = ["a", " ", '"', "\\", ",", "\n", "\r", "\0", "#", "\ufeff", "𠮷"]
 
@@ -82,35 +82,38 @@ def test_each_group_gets_one_file_and_keeps_its_name(spark, output):
     assert len(parts_in(f"{output}/name=007")) == 1
 
 
-class BlockJoiningFiles(Files):
-    """The local file system without its checksums, which then joins files as HDFS does."""
+def tasks_reading(rows) -> int:
+    return rows.selectExpr("spark_partition_id()").distinct().count()
 
-    def __init__(self, *arguments):
-        super().__init__(*arguments)
-        self._fs = self._fs.getRawFileSystem()
 
+def test_only_the_file_with_a_line_break_is_read_by_one_task(spark, output):
+    text = "if(id = 777, 'two\\nlines', repeat('x', 50)) AS text"
+    table = spark.range(8000).selectExpr("id", text)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "12k"}):
+        exported = exports.export_csv(table, output, parts=4)
+        (broken,) = json.loads(Path(output, exports.BREAKS_FILE).read_text())
+        assert "two\nlines" in Path(output, broken).read_text()
+        for rows in (exported, exports.read_csv(spark, f"{output}/part-*", table.schema)):
+            assert tasks_reading(rows) == 3 * 10 + 1
+            assert_rows(rows, rows_of(table))
 
-@pytest.mark.parametrize("method", ["streamed", "joined by blocks"])
-@pytest.mark.parametrize("lines", [[], ["", "", ' a,"b ', "𠮷", "x", "x"]])
-def test_a_single_file_holds_every_line(spark, tmp_path, monkeypatch, method, lines):
-    joined, splice = [], Files.splice
-    monkeypatch.setattr(Files, "splice", lambda *given: joined.extend(given[1]) or splice(*given))
-    if method == "joined by blocks":
-        monkeypatch.setattr(exports, "Files", BlockJoiningFiles)
-    target = tmp_path / "whole.txt"
-    copied = exports.export_single_text(samples.lines(spark, lines).repartition(9), str(target))
-    assert_rows(copied, [(line,) for line in lines])
-    assert sorted(target.read_text().splitlines()) == sorted(lines)
-    assert [path for path in tmp_path.iterdir() if path.name[0] != "."] == [target]
-    assert len(joined) > 1 or not lines
 
+def test_line_breaks_are_found_in_exactly_the_files_that_hold_one(spark, output):
+    values = ["".join(chars) for chars in product('a"\\,\n\r', repeat=3)]
+    rows = [(f"{number % 2}{'n' in repr(v)}{'r' in repr(v)}", v) for number, v in enumerate(values)]
+    table = frame(spark, "name STRING, text STRING", rows)
+    assert_rows(exports.export_csv_per_group(table, output, "name"), rows)
+    for name in dict(rows):
+        assert bool(exports.files_with_breaks(spark, f"{output}/name={name}")) == ("True" in name)
 
-def test_joining_blocks_leaves_the_published_parts_in_place(spark, output, monkeypatch):
-    monkeypatch.setattr(exports, "Files", BlockJoiningFiles)
-    exported = exports.export_csv(frame(spark, schemas.EDGES, samples.EDGES), output, parts=3)
-    exports.copy_to_single_file(exported, output, f"{output}.csv")
-    for path in (output, f"{output}.csv"):
-        assert_rows(exports.read_csv(spark, path, schemas.EDGES), samples.EDGES)
+
+def test_a_file_too_large_to_be_one_value_is_refused_unopened(spark, tmp_path):
+    (tmp_path / "small.json").write_text("{}")
+    assert text_files.read_whole_files(spark, str(tmp_path), max_bytes=2).first().body == "{}"
+    with (tmp_path / "huge.json").open("wb") as sparse:
+        sparse.truncate(3 * 2**30)
+    with pytest.raises(text_files.FileTooLarge, match="huge.json has 3,221,225,472 bytes"):
+        text_files.read_whole_files(spark, str(tmp_path))
 
 
 def test_edge_lines_are_validated(spark, tmp_path):
