@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialgraph.operators.keyed import lookup
+from dialgraph.operators.keyed import MAX_LIST_LENGTH, lookup, require_short_lists
 from dialgraph.operators.watchlist import flag_listed
 from dialgraph.schemas import OWNER
 
@@ -53,11 +53,13 @@ def degrees(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("src").alias(OWNER)).agg(F.count("*").alias("degree"))
 
 
-def adjacency(links: DataFrame) -> DataFrame:
+def adjacency(links: DataFrame, max_degree: int = MAX_LIST_LENGTH) -> DataFrame:
     """One row per number with all its neighbours in order.
 
-    A row has to fit into one task; ``adjacency_pages`` has no such limit.
+    A row has to fit into one task, so the degrees are counted at once, and one above ``max_degree``
+    raises ``ListTooLong`` before any list is built. ``adjacency_pages`` has no such limit.
     """
+    require_short_lists(links, "src", max_degree, "adjacency_pages")
     return links.groupBy("src").agg(F.count("*").alias("degree"), _neighbours())
 
 

@@ -5,6 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most entries that are gathered into one array, which a single task has to hold and sort.
+MAX_LIST_LENGTH = 5_000_000
+
+
+class ListTooLong(ValueError):
+    """One key has more rows than can be gathered into an array."""
+
+
+def require_short_lists(rows: DataFrame, key: str, max_length: int, instead: str) -> None:
+    """Count the rows of each key, and raise if one has too many to list; nothing is cut short.
+
+    The counts are combined before their shuffle, so this is safe for a key of any size. The message
+    leaves the key out, since it is personal data.
+    """
+    (longest,) = rows.groupBy(key).count().agg(F.max("count")).first()
+    if (longest or 0) > max_length:
+        raise ListTooLong(
+            f"one {key} has {longest:,} entries, and a list in one row may have {max_length:,}; "
+            f"{instead} returns all of them without that limit"
+        )
+
+
+def list_lengths(rows: DataFrame, key: str) -> DataFrame:
+    """How long the lists of each key would be, in bands from each power of two to the next."""
+    band = F.expr("shiftleft(1L, length(bin(count)) - 1)").alias("min_length")
+    return (
+        rows.groupBy(key)
+        .count()
+        .groupBy(band)
+        .agg(
+            F.max("count").alias("max_length"),
+            F.count("*").alias("list_cnt"),
+            F.sum("count").alias("entry_cnt"),
+            F.count_if(F.col("count") > MAX_LIST_LENGTH).alias("too_long_cnt"),
+        )
+    )
+
 
 def top_rows(
     rows: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], n: int, rank: str
@@ -43,6 +80,23 @@ def with_previous(rows: DataFrame, key: str, period: Column) -> DataFrame:
     )
 
 
+def with_weight_before(
+    rows: DataFrame, keys: Sequence[str], cell: Column, order: str, weight: Column
+) -> DataFrame:
+    """Add ``weight_before``: the total weight of a key's earlier rows, by ``cell`` and ``order``.
+
+    A window per key would sort all its rows in one task. Here only the totals of its cells meet,
+    and the rows of each cell are ranked apart. The rows are read twice.
+    """
+    rows, place = rows.withColumn("_cell", cell), [*keys, "_cell"]
+    total = F.col("_total")
+    cells = rows.groupBy(*place).agg(F.sum(weight).alias("_total"))
+    starts = F.sum(total).over(Window.partitionBy(*keys).orderBy("_cell")) - total
+    within = F.sum(weight).over(Window.partitionBy(*place).orderBy(order)) - weight
+    placed = lookup(rows, cells.select(*place, starts.alias("weight_before")), place, "inner")
+    return placed.withColumn("weight_before", F.col("weight_before") + within).drop("_cell")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

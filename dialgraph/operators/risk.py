@@ -7,7 +7,7 @@ from dialgraph.functions.phone import STRICT_MOBILE, is_outgoing
 from dialgraph.functions.text import is_filled, matches_whole
 from dialgraph.functions.times import clock_seconds, exact_time, is_night
 from dialgraph.operators.calls import has_person_peer, unique_calls
-from dialgraph.operators.keyed import lookup
+from dialgraph.operators.keyed import MAX_LIST_LENGTH, lookup, require_short_lists
 from dialgraph.operators.profiles import first_profiles
 from dialgraph.operators.vertices import subscriber_vertices
 from dialgraph.operators.watchlist import flag_listed, only_listed
@@ -150,14 +150,18 @@ def identity_holders(profiles: DataFrame, watchlist: DataFrame) -> DataFrame:
     return flag_listed(holders, watchlist, OWNER, "is_overdue")
 
 
-def shared_identities(profiles: DataFrame, watchlist: DataFrame) -> DataFrame:
+def shared_identities(
+    profiles: DataFrame, watchlist: DataFrame, max_numbers: int = MAX_LIST_LENGTH
+) -> DataFrame:
     """The identity codes that stand behind several numbers, and how many of those are overdue.
 
-    A code's numbers share one row; ``identity_holders`` has them as rows of their own.
+    A code's numbers share one row, so they are counted at once, and more than ``max_numbers`` raise
+    ``ListTooLong`` before any list is built. ``identity_holders`` has them as rows of their own.
     """
+    holders = identity_holders(profiles, watchlist)
+    require_short_lists(holders, "identity_code", max_numbers, "identity_holders")
     return (
-        identity_holders(profiles, watchlist)
-        .groupBy("identity_code")
+        holders.groupBy("identity_code")
         .agg(
             F.sort_array(F.collect_list(OWNER)).alias("numbers"),
             F.count("*").alias("number_cnt"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dialgraph.algorithms.network import laid_out
-from dialgraph.operators import calls, exposure, graph, sketches
+from dialgraph.operators import calls, exposure, graph, keyed, risk, sketches
 from dialgraph.queries.catalog import QUERIES
 from dialgraph.schemas import CALL_KEY
 from dialgraph.session import configured
@@ -91,6 +91,28 @@ def test_the_links_of_a_hub_are_cached_in_many_partitions(large, monkeypatch):
         assert largest_partition(network.send(graph.degrees(network.links))) < 25_000
 
 
+def test_a_hub_too_large_for_one_row_is_refused_and_its_pages_are_whole(large):
+    links, degree = star_links(large), ROWS // 3
+    with pytest.raises(keyed.ListTooLong, match="100,000 entries.*adjacency_pages"):
+        graph.adjacency(links, max_degree=degree - 1)
+    longest = graph.adjacency(links, max_degree=degree).agg(F.max(F.size("neighbours")))
+    assert longest.first()[0] == degree
+    pages = graph.adjacency_pages(links).where("src = 'hub'").select(F.size("neighbours"))
+    sizes = [size for (size,) in pages.collect()]
+    assert sum(sizes) == degree and max(sizes) < 1200
+
+
+def test_a_placeholder_identity_too_large_for_one_row_is_refused_without_being_named(spark):
+    code = "1" * 18
+    profiles = spark.range(50).selectExpr(f"'{code}' AS identity_code", "string(id % 10) AS n")
+    profiles = profiles.withColumnRenamed("n", "user_mobile")
+    nobody = profiles.select("user_mobile").limit(0)
+    with pytest.raises(keyed.ListTooLong, match="10 entries.*identity_holders") as refusal:
+        risk.shared_identities(profiles, nobody, max_numbers=9)
+    assert code not in str(refusal.value)
+    assert risk.shared_identities(profiles, nobody, max_numbers=10).first().number_cnt == 10
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     folder = data_dir("sf0.001")
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
