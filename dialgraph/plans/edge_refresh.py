@@ -2,52 +2,65 @@
 
 New dumps can lower or remove an edge as well as raise it: a newer copy of a call replaces the older
 one, and an owner's second dump removes the repeats within the first. So the store keeps the winning
-copy of each call, what those repeats add, and running totals of both ends' reports of each edge. A
-batch works out the differences that it makes to these totals. Of the stored calls it reads only the
-months that it covers, so its cost does not grow with the length of the history.
+copy of each call, and running totals of both ends' reports of each edge. A batch works out the
+differences that it makes to these totals, and writes the edges and the change log from those.
+
+What a batch costs follows its own size. The winning copies are bucketed, so they are never shuffled
+again, and only the quarters that it covers are opened. An edge's reports are filed under both of
+its ends in order of number, so a batch reads just the row groups of its own owners.
 """
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph import schemas
 from dialgraph.operators import dumps
 from dialgraph.operators.calls import has_person_peer, orient, person_calls
-from dialgraph.operators.edges import reconcile
 from dialgraph.operators.keyed import lookup
 from dialgraph.plans.ingest import REJECTS
 from dialgraph.schemas import CALL_KEY, OWNER
-from dialgraph.session import together
-from dialgraph.sources.store import BY_CALL_MONTH, Batch, Store, Table, by_hash_of
+from dialgraph.session import meanwhile, together
+from dialgraph.sources.skipping import Keys
+from dialgraph.sources.store import BY_CALL_QUARTER, Batch, Store, Table
 from dialgraph.sources.text_files import FILE_ORDER, file_patterns, read_lines
-from dialgraph.sources.workspace import Scratch, scratch_space
+from dialgraph.sources.workspace import scratch_space
+
+_ENDS = ("src", "dst")
+# Each end reports seconds and calls twice: over its winning copies and, for as long as it has a
+# lone dump, over all copies in that dump. The second pair is zero afterwards.
+_MEASURES = ("sum", "cnt", "lone_sum", "lone_cnt")
+_TOTALS = [f"{end}_{measure}" for end in _ENDS for measure in _MEASURES]
 
-EDGES = Table("edges", schemas.EDGES, key=("src", "dst"))
+EDGES = Table("edges", schemas.EDGES, key=_ENDS)
 CHANGES = Table(
     "edge_changes",
     "batch STRING, src STRING, dst STRING, change_type STRING, "
     "calltime_sum BIGINT, calltime_cnt BIGINT",
 )
+# ``before`` is the edge as it stood before the row was written.
 REPORTS = Table(
-    "edge_reports",
-    "src STRING, dst STRING, src_sum BIGINT, src_cnt BIGINT, dst_sum BIGINT, dst_cnt BIGINT",
-    key=("src", "dst"),
-    partition=by_hash_of("src"),
+    "reports_by_end",
+    f"{OWNER} STRING, src STRING, dst STRING, {' BIGINT, '.join(_TOTALS)} BIGINT, "
+    "before STRUCT<calltime_cnt BIGINT, calltime_sum BIGINT>",
+    key=(OWNER, *_ENDS),
+    order=(OWNER, *_ENDS),
 )
-WINNERS = Table("winning_copies", f"{schemas.CALLS}, {FILE_ORDER} STRING", CALL_KEY, BY_CALL_MONTH)
-DUMP_COUNTS = Table("dump_counts", f"{OWNER} STRING, dump_cnt BIGINT", partition=by_hash_of(OWNER))
-REPEATS = Table(
-    "lone_dump_repeats",
-    f"{OWNER} STRING, src STRING, dst STRING, seconds BIGINT, calls BIGINT",
-    partition=by_hash_of(OWNER),
+# ``loser`` is what counted of the copy that the row replaced.
+WINNERS = Table(
+    "winning_copies",
+    f"{schemas.CALLS}, {FILE_ORDER} STRING, loser STRUCT<call_time BIGINT, call_type_name STRING>",
+    key=CALL_KEY,
+    partition=BY_CALL_QUARTER,
+    order=CALL_KEY,
+    is_bucketed=True,
 )
+OWNERS = Table("owners", f"{OWNER} STRING, first_dump_cnt BIGINT", order=(OWNER,))
 
 # The greatest of these wins among the copies of a call.
 _COPY = ("created_time", FILE_ORDER, "dump_id", "call_pos")
 _DETAILS = ("call_address", "call_time", "call_type_name")
-_TOTALS = ("src_sum", "src_cnt", "dst_sum", "dst_cnt")
 
 
 def refresh_from_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -76,32 +89,27 @@ def apply_lines(lines: DataFrame, store: Store, name: str) -> None:
     spark = store.spark
     lines = lines if FILE_ORDER in lines.columns else lines.withColumn(FILE_ORDER, F.lit(""))
     with scratch_space(spark, "edge-refresh") as scratch, store.batch(name) as batch:
-        parsed = dumps.parse_dumps(lines, keep=[FILE_ORDER])
-        parsed, buckets = scratch.save_measured(parsed, DUMP_COUNTS.partitions_met())
-        arrived = dumps.owned(parsed).groupBy(OWNER).agg(F.count("*").alias("dump_cnt"))
-        earlier = store.read(DUMP_COUNTS, arrived.select(OWNER), buckets).toDF(OWNER, "earlier")
-        counts = arrived.unionByName(earlier, allowMissingColumns=True).groupBy(OWNER).sum()
-        copies = dumps.calls(parsed, keep=[FILE_ORDER]).where(has_person_peer())
-        contested, owners, *_ = together(
-            spark,
-            lambda: scratch.save(_new_winners(copies, store, scratch)),
-            lambda: scratch.save(counts.toDF(OWNER, "arrived", "earlier")),
-            lambda: batch.append(DUMP_COUNTS, arrived),
-            lambda: batch.append(REJECTS, dumps.rejects(parsed)),
-        )
-        winners, losers = (contested.select(*CALL_KEY, f"{one}.*") for one in ("winner", "loser"))
-
-        now_lone = owners.where("earlier IS NULL AND arrived = 1").select(OWNER)
-        no_longer_lone = owners.where("earlier = 1").select(OWNER)
-        repeats = _repeats(_tallies(copies).union(_negated(_tallies(winners))), now_lone)
-        lost = _tallies(losers).union(store.read(REPEATS, no_longer_lone, buckets))
-        differences = _tallies(winners).union(repeats).union(_negated(lost))
-        together(
-            spark,
-            lambda: _update_edges(differences, batch, scratch),
-            lambda: batch.upsert(WINNERS, winners),
-            lambda: batch.append(REPEATS, repeats),
-        )
+        parsed = scratch.save(dumps.parse_dumps(lines, keep=[FILE_ORDER]))
+        with meanwhile(spark, lambda: batch.append(REJECTS, dumps.rejects(parsed))):
+            changes = _changes(_update_reports(parsed, batch)).withColumn("batch", F.lit(name))
+            together(
+                spark,
+                lambda: batch.append(CHANGES, changes),
+                lambda: batch.upsert(EDGES, changes, delete=F.col("change_type") == "delete"),
+            )
+
+
+def stored_reports(store: Store, numbers: DataFrame | None = None) -> DataFrame:
+    """Each edge as its caller and its callee report it; a silent end has no seconds and no calls.
+
+    With ``numbers``, just the edges of each ``user_mobile`` there are looked up.
+    """
+    if numbers is None:
+        reports = store.read(REPORTS).where(F.col(OWNER) == F.col("src"))
+    else:
+        reports = store.read(REPORTS, Keys.of(numbers, OWNER)).drop(OWNER).distinct()
+    sides = (_reported(end, measure) for end in _ENDS for measure in ("sum", "cnt"))
+    return reports.select(*_ENDS, *sides)
 
 
 def _refresh(store: Store, names: Iterable[str], read: Callable[[str], DataFrame]) -> DataFrame:
@@ -110,69 +118,102 @@ def _refresh(store: Store, names: Iterable[str], read: Callable[[str], DataFrame
     return store.read(CHANGES).withColumnRenamed("batch", "file_name")
 
 
-def _new_winners(copies: DataFrame, store: Store, scratch: Scratch) -> DataFrame:
-    """The calls whose ``winner`` is among these copies, with the stored ``loser``, if any."""
-    covered = copies.select(OWNER, F.expr(BY_CALL_MONTH).alias("month")).distinct()
-    covered, months = scratch.save_measured(covered, F.collect_set("month"))
-    # A replaced copy loses to its replacement, so the history serves as well as the table.
-    stored = lookup(store.history(WINNERS, months), covered.select(OWNER), OWNER, "left_semi")
-    copy = F.struct(*_COPY, *_DETAILS)
-    return (
-        copies.select(*CALL_KEY, copy.alias("winner"))
-        .unionByName(stored.select(*CALL_KEY, copy.alias("loser")), allowMissingColumns=True)
-        .groupBy(*CALL_KEY)
-        .agg(F.max("winner").alias("winner"), F.max("loser").alias("loser"))
-        .where("loser IS NULL OR winner > loser")
+def _update_reports(parsed: DataFrame, batch: Batch) -> DataFrame:
+    """Store the new owners, winning copies and reports; return the reports that were rewritten."""
+    store, owned = batch.store, dumps.owned(parsed)
+    copies = dumps.calls(parsed, keep=[FILE_ORDER]).where(has_person_peer())
+    owners, (quarters, copy_count) = together(
+        store.spark,
+        lambda: Keys.of(owned, OWNER),
+        lambda: copies.agg(WINNERS.partitions_met(), F.count("*")).first(),
+    )
+    arrived = owned.groupBy(OWNER).agg(F.count("*").alias("first_dump_cnt"))
+    newest = copies.groupBy(*CALL_KEY).agg(F.max(F.struct(*_COPY, *_DETAILS)).alias("copy"))
+
+    def store_winners() -> DataFrame:
+        contested = batch.with_stored(WINNERS, newest, owners, quarters, copy_count)
+        return batch.upsert(WINNERS, _winners(contested))
+
+    winners, new_owners = together(
+        store.spark,
+        store_winners,
+        lambda: batch.append(OWNERS, arrived.join(store.read(OWNERS, owners), OWNER, "left_anti")),
     )
+    lone = lookup(copies, new_owners.where("first_dump_cnt = 1").select(OWNER), OWNER, "left_semi")
+    reports = _new_reports(_steps(winners, lone), store.read(REPORTS, owners))
+    filed = reports.withColumn(OWNER, F.explode(F.array(*_ENDS)))
+    return batch.upsert(REPORTS, filed, delete=_edge()["calltime_cnt"] == 0)
 
 
-def _tallies(copies: DataFrame) -> DataFrame:
-    """What each copy adds to its owner's report of an edge, in the columns of ``REPEATS``."""
-    counted = ("call_time AS seconds", "1L AS calls")
-    return orient(person_calls(copies)).selectExpr(f"reporter AS {OWNER}", "src", "dst", *counted)
+def _winners(contested: DataFrame) -> DataFrame:
+    """The calls whose arriving copy is the first, or newer than the stored one."""
 
+    def stored(*names: str) -> Column:
+        return F.struct(*(F.col("stored")[name].alias(name) for name in names))
 
-def _negated(tallies: DataFrame) -> DataFrame:
-    return tallies.withColumns({name: -F.col(name) for name in ("seconds", "calls")})
+    wins = F.col("stored").isNull() | (F.col("copy") > stored(*_COPY, *_DETAILS))
+    loser = stored("call_time", "call_type_name").alias("loser")
+    return contested.where(wins).select("*", "copy.*", loser)
 
 
-def _repeats(beyond_winners: DataFrame, owners: DataFrame) -> DataFrame:
-    totals = beyond_winners.groupBy(OWNER, "src", "dst").sum().toDF(*beyond_winners.columns)
-    return lookup(totals.where("calls > 0"), owners, OWNER, "left_semi")
+def _steps(winners: DataFrame, lone_copies: DataFrame) -> DataFrame:
+    """What each copy adds to the ``_MEASURES`` of its owner's report of an edge, or takes away."""
 
+    def tallies(copies: DataFrame, *measures: str) -> DataFrame:
+        return orient(person_calls(copies)).selectExpr("reporter", *_ENDS, *measures)
 
-def _update_edges(differences: DataFrame, batch: Batch, scratch: Scratch) -> None:
+    losers = winners.select(*CALL_KEY, "dump_id", "call_pos", "loser.*")
+    return (
+        tallies(winners, "call_time", "1L", "0L", "0L")
+        .union(tallies(losers, "-call_time", "-1L", "0L", "0L"))
+        .union(tallies(lone_copies, "0L", "0L", "call_time", "1L"))
+        .toDF(OWNER, *_ENDS, *_MEASURES)
+    )
+
+
+def _new_reports(steps: DataFrame, stored: DataFrame) -> DataFrame:
+    """The edges whose totals change, given the reports that are filed under the batch's owners."""
+    # An owner that has a lone dump's totals stored is now sending another dump.
+    lapsing = (f"-if({OWNER} = src, src_{name}, dst_{name}) AS {name}" for name in _MEASURES[2:])
     by_end = [
-        F.sum(F.when(F.col(OWNER) == F.col(end), F.col(measure)).otherwise(0))
-        for end in ("src", "dst")
-        for measure in ("seconds", "calls")
+        F.expr(f"zeroifnull(sum({measure}) FILTER (WHERE {OWNER} = {end})) AS {end}_{measure}_step")
+        for end in _ENDS
+        for measure in _MEASURES
     ]
-    steps = differences.groupBy("src", "dst").agg(*by_end).toDF("src", "dst", *_TOTALS)
-    steps = steps.where(" OR ".join(f"{name} != 0" for name in _TOTALS))
-    steps, buckets = scratch.save_measured(steps, REPORTS.partitions_met())
-    before = batch.store.read(REPORTS, steps.select("src", "dst"), buckets)
-    measures = F.array("calltime_sum", "calltime_cnt")
-    old_edges = reconcile(before, _TOTALS).withColumn("old", measures)
-    reports = scratch.save(
-        steps.unionByName(old_edges, allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(*(F.sum(name).alias(name) for name in _TOTALS), F.max("old").alias("old"))
-    )
-    changes = _changes(reconcile(reports, ["old"])).withColumn("batch", F.lit(batch.name))
-    together(
-        batch.store.spark,
-        lambda: batch.upsert(REPORTS, reports, delete=F.expr("src_cnt + dst_cnt = 0")),
-        lambda: batch.append(CHANGES, changes),
-        lambda: batch.upsert(EDGES, changes, delete=F.col("change_type") == "delete"),
+    return (
+        steps.unionByName(stored.selectExpr("*", *lapsing), allowMissingColumns=True)
+        .groupBy(*_ENDS)
+        .agg(*by_end, *(F.expr(f"zeroifnull(max({name})) AS {name}") for name in _TOTALS))
+        .where(" OR ".join(f"{name}_step != 0" for name in _TOTALS))
+        .select(
+            *_ENDS,
+            *(F.expr(f"{name} + {name}_step AS {name}") for name in _TOTALS),
+            _edge().alias("before"),
+        )
     )
 
 
-def _changes(edges: DataFrame) -> DataFrame:
-    measures, exists = ("calltime_sum", "calltime_cnt"), F.col("calltime_cnt") > 0
-    change_type = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(~exists, "delete")
-        .when(F.col("old") != F.array(*measures), "update")
+def _reported(end: str, measure: str) -> Column:
+    """A lone dump's copies include its winning ones, so the greater total is the one that holds."""
+    return F.greatest(f"{end}_{measure}", f"{end}_lone_{measure}").alias(f"{end}_{measure}")
+
+
+def _edge() -> Column:
+    """The report with most calls and then most seconds."""
+
+    def report(end: str) -> Column:
+        return F.struct(*(_reported(end, one).alias(f"calltime_{one}") for one in ("cnt", "sum")))
+
+    return F.greatest(*map(report, _ENDS))
+
+
+def _changes(reports: DataFrame) -> DataFrame:
+    edges = reports.where(F.col(OWNER) == F.col("src")).withColumn("edge", _edge())
+    exists = F.col("edge.calltime_cnt") > 0
+    change_type = F.when(F.col("before.calltime_cnt") == 0, "insert").when(exists, "update")
+    measures = ("calltime_sum", "calltime_cnt")
+    return edges.where("edge != before").select(
+        *_ENDS,
+        change_type.otherwise("delete").alias("change_type"),
+        *(F.when(exists, F.col("edge")[name]).alias(name) for name in measures),
     )
-    changed = edges.withColumn("change_type", change_type).where("change_type IS NOT NULL")
-    return changed.withColumns({name: F.when(exists, F.col(name)) for name in measures})

@@ -3,6 +3,9 @@
 A row belongs to the batch named after the month of its dump. Batches may come in any order, and
 one that is applied again changes nothing. The store notes a digest of each, so a month is skipped
 only if it comes with the very same rows as last time.
+
+The stored calls are bucketed, so a batch is joined to them without their being shuffled. Profiles
+and the ids of all dumps seen are sorted and carry Bloom filters, so a small batch skips most rows.
 """
 
 from collections.abc import Callable
@@ -13,19 +16,29 @@ from pyspark.sql import functions as F
 from dialgraph import schemas
 from dialgraph.functions.digests import content_digest
 from dialgraph.functions.times import NO_MONTH, month_of
-from dialgraph.operators.keyed import lookup
 from dialgraph.operators.profiles import most_complete_dump
 from dialgraph.schemas import CALL_KEY, OWNER, PROFILE_FIELDS
-from dialgraph.sources.store import BY_CALL_MONTH, Batch, Store, Table
-from dialgraph.sources.workspace import scratch_space
-
-CALLS = Table("unique_calls", f"{schemas.CALLS}, first_batch STRING", CALL_KEY, BY_CALL_MONTH)
+from dialgraph.session import together
+from dialgraph.sources.skipping import Keys
+from dialgraph.sources.store import BY_CALL_QUARTER, Batch, Store, Table
+
+CALLS = Table(
+    "unique_calls",
+    f"{schemas.CALLS}, first_batch STRING",
+    key=CALL_KEY,
+    partition=BY_CALL_QUARTER,
+    order=CALL_KEY,
+    is_bucketed=True,
+)
 
 # ``created_time`` is the winning dump's own, which later dumps are compared with.
 PROFILES = Table(
-    "best_profiles", f"{schemas.DUMP_PROFILES}, earliest_time STRING, dump_cnt BIGINT", key=(OWNER,)
+    "best_profiles",
+    f"{schemas.DUMP_PROFILES}, earliest_time STRING, dump_cnt BIGINT",
+    key=(OWNER,),
+    order=(OWNER,),
 )
-SEEN_DUMPS = Table("seen_dumps", schemas.DUMP_PROFILES)
+SEEN_DUMPS = Table("seen_dumps", schemas.DUMP_PROFILES, order=("dump_id",))
 
 _COPY = ("created_time", "dump_id", "call_pos", "call_address", "call_time", "call_type_name")
 
@@ -46,38 +59,46 @@ def upsert_profiles(profiles: DataFrame, store: Store) -> DataFrame:
 def apply_calls(calls: DataFrame, batch: Batch) -> None:
     """Insert a batch's new calls and update those of which it has a newer copy.
 
-    Only stored calls of the owners and months in the batch take part, and only changes are written.
+    Only stored calls of the batch's owners and quarters take part, and only changes are written.
     Rows without a ``first_batch`` of their own get the batch's name.
     """
     has_own = "first_batch" in calls.columns
     arriving = calls if has_own else calls.withColumn("first_batch", F.lit(batch.name))
-    month = F.expr(BY_CALL_MONTH).alias("month")
-    with scratch_space(calls.sparkSession, "upsert") as scratch:
-        covered = arriving.select(OWNER, month).distinct()
-        covered, months = scratch.save_measured(covered, F.collect_set("month"))
-        # A replaced row loses to its replacement, so the history serves as well as the table.
-        known = batch.store.history(CALLS, months).select("*", month)
-        known = lookup(known, covered, covered.columns, "left_semi").drop("month")
-        batch.upsert(CALLS, _changed_calls(arriving, known))
+    owners, (quarters, count) = together(
+        calls.sparkSession,
+        lambda: Keys.of(calls, OWNER),
+        lambda: calls.agg(CALLS.partitions_met(), F.count("*")).first(),
+    )
+    newest = arriving.groupBy(*CALL_KEY).agg(
+        F.max(F.struct(*_COPY)).alias("copy"), F.min("first_batch").alias("first_batch")
+    )
+    batch.upsert(CALLS, _changed_calls(batch.with_stored(CALLS, newest, owners, quarters, count)))
 
 
 def apply_profiles(profiles: DataFrame, batch: Batch) -> None:
     """Insert a batch's new subscribers and let its new dumps compete with the stored profiles."""
-    dumps = profiles.distinct()
-    seen = batch.store.read(SEEN_DUMPS, dumps.select("dump_id"))
+    dump_ids, owners = together(
+        profiles.sparkSession,
+        lambda: Keys.of(profiles, "dump_id"),
+        lambda: Keys.of(profiles, OWNER),
+    )
+    dumps, seen = profiles.distinct(), batch.store.read(SEEN_DUMPS, dump_ids)
     arriving = batch.append(SEEN_DUMPS, dumps.join(seen, "dump_id", "left_anti")).withColumns(
         {"earliest_time": F.col("created_time"), "dump_cnt": F.lit(1)}
     )
+    known = batch.store.read(PROFILES, owners)
     merged = (
-        arriving.unionByName(batch.store.read(PROFILES, arriving.select(OWNER).distinct()))
+        arriving.withColumn("is_new", F.lit(True))
+        .unionByName(known, allowMissingColumns=True)
         .groupBy(OWNER)
         .agg(
             most_complete_dump().alias("best"),
             F.min("earliest_time").alias("earliest_time"),
             F.sum("dump_cnt").alias("dump_cnt"),
+            F.bool_or("is_new").alias("has_changed"),
         )
     )
-    batch.upsert(PROFILES, merged.select("*", "best.*"))
+    batch.upsert(PROFILES, merged.where("has_changed").select("*", "best.*"))
 
 
 def stored_calls(store: Store) -> DataFrame:
@@ -111,16 +132,13 @@ def _apply_pending(
             apply(rows.where(likely & (month == name)), batch)
 
 
-def _changed_calls(arriving: DataFrame, known: DataFrame) -> DataFrame:
+def _changed_calls(contested: DataFrame) -> DataFrame:
     """The calls that are new, have a newer copy or an earlier first batch; ties change nothing."""
-    return (
-        arriving.withColumn("known", F.lit(False))
-        .unionByName(known.withColumn("known", F.lit(True)))
-        .groupBy(*CALL_KEY)
-        .agg(
-            F.max(F.struct(*_COPY, "known")).alias("copy"),
-            F.min(F.struct("first_batch", (~F.col("known")).alias("is_new"))).alias("first"),
-        )
-        .where("first.is_new OR NOT copy.known")
-        .select(*CALL_KEY, "copy.*", "first.first_batch")
-    )
+    stored = F.col("stored")
+    known = F.when(stored.isNotNull(), F.struct(*(stored[name].alias(name) for name in _COPY)))
+    is_better = (F.col("copy") > known) | (F.col("first_batch") < stored["first_batch"])
+    best = {
+        "copy": F.greatest("copy", known),
+        "first_batch": F.least("first_batch", stored["first_batch"]),
+    }
+    return contested.where(stored.isNull() | is_better).withColumns(best).select("*", "copy.*")

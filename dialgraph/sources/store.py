@@ -8,9 +8,8 @@ A store has one writer at a time and never deletes anything.
 import json
 import uuid
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from dialgraph.operators.keyed import best_row, lookup
 from dialgraph.schemas import START
+from dialgraph.sources import buckets
 from dialgraph.sources.files import Files
+from dialgraph.sources.skipping import Keys, skippable_by
 
 # A table with more folders than this has its newest ones merged.
 MAX_FOLDERS = 16
@@ -27,11 +28,11 @@ MAX_FOLDERS = 16
 # A start's yyyyMM in this century, its MM if it has no year, and otherwise 0: 1,213 values at most.
 _MONTH = f"regexp_extract({START}, '^(20[0-9]{{2}}[-/])?(0[1-9]|1[0-2])(?=[-/])', 0)"
 BY_CALL_MONTH = f"coalesce(try_cast(translate({_MONTH}, '-/', '') AS INT), 0)"
-
-
-def by_hash_of(column: str, buckets: int = 8) -> str:
-    """A ``Table.partition`` for rows without a time. It spares reading only for small batches."""
-    return f"pmod(hash({column}), {buckets})"
+# The yyyyMM with which a start's quarter begins, and otherwise 0. A batch writes a file for each
+# partition and bucket, so bucketed tables take these coarser partitions.
+BY_CALL_QUARTER = (
+    f"if({BY_CALL_MONTH} > 12, {BY_CALL_MONTH} - ({BY_CALL_MONTH} % 100 - 1) % 3, 0)"
+)
 
 
 @dataclass(frozen=True)
@@ -40,12 +41,17 @@ class Table:
 
     ``partition`` is SQL that gives each row one of a few integers, the same for equal keys. Each
     is a Parquet partition, so that a reader can skip those that do not concern it.
+
+    With an ``order``, the files are sorted and can be searched by its first column (``skipping``).
+    A table that ``is_bucketed`` by its key is joined without being shuffled (``buckets``).
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition: str | None = None
+    order: tuple[str, ...] = ()
+    is_bucketed: bool = False
 
     def partitions_met(self) -> Column:
         """An aggregate: the partitions that some rows belong to."""
@@ -58,17 +64,23 @@ class Table:
 
 
 class Store:
-    """The tables under ``root`` as of its latest commit."""
+    """The tables under ``root`` as of its latest commit.
+
+    Bucketed tables get as many buckets as the session of the first batch has shuffle partitions,
+    and keep them for good.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self._files = Files(spark, root)
+        self._tables_root = self._files.qualified(f"{root}/tables")
         self.version = len(self._files.names(f"{root}/commits"))
         latest = self._commit(self.version) if self.version else {"batch": None, "tables": {}}
         self.last_batch: str | None = latest["batch"]
         # Per table: its folders, oldest first, with the rows in each.
         self._folders: dict[str, dict[str, int]] = latest["tables"]
+        self.buckets = int(latest.get("buckets") or spark.conf.get("spark.sql.shuffle.partitions"))
 
     def batches(self) -> dict[str, Any]:
         """The names of the applied batches, in order, each with the note it was last given."""
@@ -82,7 +94,7 @@ class Store:
     def read(
         self,
         table: Table,
-        matching: DataFrame | None = None,
+        matching: DataFrame | Keys | None = None,
         partitions: Collection[int] | None = None,
     ) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` on all its columns.
@@ -92,18 +104,15 @@ class Store:
         """
         folders = list(self._folders.get(table.name, {}))
         rows = self._scan(table, folders, partitions)
-        if matching is not None:
+        if isinstance(matching, Keys):
+            rows = matching.matches(rows)
+        elif matching is not None:
             rows = lookup(rows, matching, matching.columns, "left_semi")
         if not table.key:
             return rows
         latest = _latest(rows, table) if len(folders) > 1 else rows
         return latest.where("NOT _deleted").drop("_version", "_deleted")
 
-    def history(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows together with some they replaced; unlike ``read``, a plain scan."""
-        rows = self._scan(table, list(self._folders.get(table.name, {})), partitions)
-        return rows.drop("_version", "_deleted")
-
     @contextmanager
     def batch(self, name: str, note: Any = None) -> Iterator["Batch"]:
         """Collect changes and publish them all at once if the block ends without an error.
@@ -112,8 +121,9 @@ class Store:
         block may also set it, as ``Batch.note``.
         """
         batch = Batch(self, name, note)
-        yield batch
-        commit = {"batch": name, "note": batch.note, "tables": batch.folders}
+        with batch._catalog_tables:
+            yield batch
+        commit = dict(batch=name, note=batch.note, tables=batch.folders, buckets=self.buckets)
         pending = f"{self.root}/commits/.{uuid.uuid4().hex}"
         self._files.write_text(pending, json.dumps(commit))
         self._files.move(pending, self._commit_path(self.version + 1))
@@ -135,18 +145,23 @@ class Store:
         return json.loads(self._files.read_text(self._commit_path(version)))
 
     def _path(self, table: Table, folder: str) -> str:
-        return f"{self.root}/tables/{table.name}/{folder}"
+        return f"{self._tables_root}/{table.name}/{folder}"
+
+    def _leaves(
+        self, table: Table, folders: Collection[str], partitions: Collection[int] | None
+    ) -> list[str]:
+        """The paths that hold the files of these folders, and of these partitions if given."""
+        paths = [self._path(table, folder) for folder in folders]
+        if not table.partition:
+            return paths
+        wanted = None if partitions is None else {f"part={number}" for number in partitions}
+        named = ((path, name) for path in paths for name in self._files.names(path))
+        return [f"{path}/{name}" for path, name in named if wanted is None or name in wanted]
 
     def _scan(
         self, table: Table, folders: list[str], partitions: Collection[int] | None = None
     ) -> DataFrame:
-        schema, paths = table.stored_schema, [self._path(table, folder) for folder in folders]
-        if paths and table.partition:
-            # Spark discovers partitions under one root at a time.
-            reader = self.spark.read.schema(table.stored_schema.add("part", "integer"))
-            rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
-            is_wanted = F.lit(True) if partitions is None else F.col("part").isin(list(partitions))
-            return rows.where(is_wanted).drop("part")
+        schema, paths = table.stored_schema, self._leaves(table, folders, partitions)
         if paths:
             return self.spark.read.schema(schema).parquet(*paths)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -161,6 +176,27 @@ class Batch:
         self.name = name
         self.note = note
         self.folders = {name: dict(folders) for name, folders in store._folders.items()}
+        self._catalog_tables = ExitStack()
+
+    def with_stored(
+        self, table: Table, rows: DataFrame, keys: Keys, partitions: Collection[int], count: int
+    ) -> DataFrame:
+        """Add ``stored``: the current row of a bucketed table that has the same key, or null.
+
+        There are ``count`` rows at most, one per key, all within these ``keys`` and ``partitions``.
+        Only they are shuffled, and ``upsert`` does not move them again. The result can be read
+        until the batch ends.
+        """
+        store = self.store
+        arriving = buckets.in_buckets(rows, table.key, store.buckets)
+        leaves = store._leaves(table, store._folders.get(table.name, {}), partitions)
+        if not leaves:
+            return arriving.withColumn("stored", F.lit(None).cast(table.stored_schema))
+        opened = buckets.bucketed_table(store.spark, leaves, table.stored_schema, store.buckets)
+        stored = keys.candidates(self._catalog_tables.enter_context(opened))
+        versions = buckets.beside_stored(arriving, stored, table.key, count / store.buckets)
+        latest = best_row(versions, [buckets.KEY_HASH, *table.key], [F.desc("stored._version")])
+        return latest.withColumn("stored", F.when(~F.col("stored._deleted"), F.col("stored")))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table without a key."""
@@ -184,16 +220,35 @@ class Batch:
 
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
         folder = f"{self.store.version + 1:010d}-{uuid.uuid4().hex}"
-        typed = [F.col(field.name).cast(field.dataType) for field in table.stored_schema]
-        parts = [F.expr(table.partition).cast("int").alias("part")] if table.partition else []
-        rows, written = rows.select(*typed).select("*", *parts), Observation()
-        rows = (rows.hint("rebalance", "part") if parts else rows).observe(written, F.count("*"))
-        rows.write.parquet(self.store._path(table, folder), partitionBy=["part"] * len(parts))
+        path, written = self.store._path(table, folder), Observation()
+        writer = self._laid_out(table, rows).observe(written, F.count("*")).write
+        if table.partition:
+            writer = writer.partitionBy("part")
+        if table.order:
+            writer = writer.options(**skippable_by(table.order[0]))
+        if table.is_bucketed:
+            order = table.order or table.key
+            buckets.save_bucketed(self.store.spark, writer, path, self.store.buckets, order)
+        else:
+            writer.parquet(path)
         (count,), folders = written.get.values(), self.folders.setdefault(table.name, {})
         if count:
             folders[folder] = count
         return self.store._scan(table, [folder])
 
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows with the table's types and ``part``, dealt out as its files are to hold them."""
+        typed = [F.col(field.name).cast(field.dataType) for field in table.stored_schema]
+        hashes = [name for name in rows.columns if name == buckets.KEY_HASH and table.is_bucketed]
+        parts = {"part": F.expr(table.partition).cast("int")} if table.partition else {}
+        rows = rows.select(*typed, *hashes).withColumns(parts)
+        if table.is_bucketed:
+            return buckets.in_buckets(rows, table.key, self.store.buckets)
+        if table.order:
+            order = [*parts, *table.order]
+            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        return rows.hint("rebalance", "part") if parts else rows
+
     def _merge_newest(self, table: Table) -> None:
         """Merge from the oldest folder that all newer ones together outweigh.
 

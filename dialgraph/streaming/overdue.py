@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dialgraph.functions.text import is_filled
 from dialgraph.functions.times import exact_time
-from dialgraph.operators.graph import is_contact, symmetric
 from dialgraph.operators.keyed import lookup
 from dialgraph.schemas import CALL_KEY, OWNER, PEER, START
+from dialgraph.sources.link_index import LinkIndex, index_links
+from dialgraph.sources.skipping import Keys
 from dialgraph.sources.store import BY_CALL_MONTH, Store, Table
 from dialgraph.sources.workspace import scratch_space
 from dialgraph.streaming.runner import sightings, start
@@ -22,6 +23,7 @@ EXPOSURE = Table(
     "exposure",
     "user_mobile STRING, over_num BIGINT, over_callcnt_sum BIGINT, first_exposed_at TIMESTAMP_NTZ",
     key=(OWNER,),
+    order=(OWNER,),
 )
 
 
@@ -52,18 +54,22 @@ def start_exposure(
     """Keep ``EXPOSURE`` current for a fixed graph; only the neighbours of a listing are rewritten.
 
     A number that is listed again adds nothing to the counts, but may bring an earlier time.
+    The graph is indexed once in ``<root>/graph``, and a micro-batch opens only the partitions of
+    its own numbers. The job refuses to go on with another graph.
     """
-    ends = symmetric(edges.where(is_contact())).select("src", "dst", "calltime_cnt")
+    graph = index_links(edges, Store(edges.sparkSession, f"{root}/graph")).store.root
     numbers = sightings(
         listings.where(is_filled(F.col(OWNER))), [OWNER], F.min("listed_at").alias("listed_at")
     )
 
     def apply(rows: DataFrame, store: Store, name: str) -> None:
         with scratch_space(store.spark, "exposure") as scratch, store.batch(name) as batch:
-            listed = scratch.save(rows).withColumnRenamed(OWNER, "src")
-            gains = scratch.save(_exposure_gains(lookup(ends, listed, "src", "inner")))
+            listed = scratch.save(rows)
+            links = LinkIndex(Store(store.spark, graph)).links_of(listed)
+            links = lookup(links, listed.withColumnRenamed(OWNER, "src"), "src", "inner")
+            gains = scratch.save(_exposure_gains(links))
             totals = (
-                gains.unionByName(store.read(EXPOSURE, gains.select(OWNER)))
+                gains.unionByName(store.read(EXPOSURE, Keys.of(gains, OWNER)))
                 .groupBy(OWNER)
                 .agg(
                     F.sum("over_num").alias("over_num"),
@@ -76,10 +82,10 @@ def start_exposure(
     return start(numbers, root, apply, every)
 
 
-def _exposure_gains(listed_ends: DataFrame) -> DataFrame:
+def _exposure_gains(listed_links: DataFrame) -> DataFrame:
     is_new = F.col("is_new")
-    return listed_ends.groupBy(F.col("dst").alias(OWNER)).agg(
-        F.count_distinct(F.when(is_new, F.col("src"))).alias("over_num"),
+    return listed_links.groupBy(F.col("dst").alias(OWNER)).agg(
+        F.count_if(is_new).alias("over_num"),
         F.sum(F.when(is_new, F.col("calltime_cnt")).otherwise(0)).alias("over_callcnt_sum"),
         F.min("listed_at").alias("first_exposed_at"),
     )

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -50,6 +51,28 @@ def spoil_partition(store: Store, table: Table, partition: int) -> None:
         file.write_bytes(b"not Parquet")
 
 
+def spoil_row_groups(store: Store, table: Table, spared: set) -> float:
+    """Make every row group that has none of these keys unreadable; return their share.
+
+    Only the dictionary of the column that is searched stays whole, since skipping uses it.
+    """
+    spoiled = []
+    for file in Path(store.root).glob(f"tables/{table.name}/**/*.parquet"):
+        parquet, content = pq.ParquetFile(file), bytearray(file.read_bytes())
+        for number in range(parquet.num_row_groups):
+            (keys,) = parquet.read_row_group(number, table.order[:1]).columns
+            spoiled.append(spared.isdisjoint(keys.to_pylist()))
+            group = parquet.metadata.row_group(number)
+            for chunk in map(group.column, range(group.num_columns * spoiled[-1])):
+                start = chunk.dictionary_page_offset or chunk.data_page_offset
+                end = start + chunk.total_compressed_size
+                start = chunk.data_page_offset if chunk.path_in_schema == table.order[0] else start
+                content[start:end] = b"\xff" * (end - start)
+        file.write_bytes(content)
+        file.with_name(f".{file.name}.crc").unlink()
+    return sum(spoiled) / len(spoiled)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; once the rows have been collected, as it was finally executed."""
     with redirect_stdout(io.StringIO()) as printed:
