@@ -14,16 +14,19 @@ from typing import Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.algorithms import pagerank as ranking
-from dialgraph.learning import overdue_model, segments
+from dialgraph.learning import overdue_model, scorecard, segments
 from dialgraph.operators import exposure, graph, sketches
 from dialgraph.operators.call_audits import pair_trace
 from dialgraph.operators.calls import merge_calls
 from dialgraph.operators.dumps import calls as calls_of
 from dialgraph.operators.dumps import owned, parse_dumps
 from dialgraph.operators.edges import edges_from_prefix, edges_to
+from dialgraph.operators.keyed import ListTooLong
 from dialgraph.plans import (
+    account_history,
     archive,
     cohort_graph,
+    contact_prediction,
     edge_refresh,
     exposure_update,
     graph_build,
@@ -35,14 +38,16 @@ from dialgraph.plans import (
 )
 from dialgraph.queries import inputs
 from dialgraph.queries.catalog import QUERIES
+from dialgraph.queries.risk import subscriber_risk_features
 from dialgraph.schemas import OWNER
 from dialgraph.session import get_session
 from dialgraph.sources.exports import DEFAULT_PARTS
 from dialgraph.sources.files import Files
 from dialgraph.sources.graph_csv import read_edges
+from dialgraph.sources.link_index import LinkIndex, index_links
 from dialgraph.sources.store import Store
 from dialgraph.sources.tables import read_table, stream_table, table_counts
-from dialgraph.sources.text_files import read_lines, read_whole_files, stream_lines
+from dialgraph.sources.text_files import FileTooLarge, read_lines, read_whole_files, stream_lines
 from dialgraph.sources.workspace import materialize, save_table, scratch_space
 from dialgraph.streaming.bursts import start_bursts
 from dialgraph.streaming.calls import start_daily_volume, start_new_calls
@@ -103,6 +108,19 @@ def archive_calls(spark, dumps: str, output: str) -> DataFrame:
     return archived.groupBy("call_month").count().orderBy("call_month")
 
 
+@command
+def track_accounts(spark, dumps: str, output: str) -> DataFrame:
+    """Store the history of every account attribute in raw dumps, and count its runs by name."""
+    history = account_history.build_history(read_lines(spark, dumps), output)
+    return history.groupBy("field_name").count().orderBy("field_name")
+
+
+@command
+def accounts(spark, tracked: str, time: str) -> DataFrame:
+    """List the accounts as they were at a TIME, from the output TRACKED of track-accounts."""
+    return account_history.stored_accounts(spark, tracked, datetime.fromisoformat(time))
+
+
 @command
 def refresh_edges(spark, dumps: str, store: str) -> DataFrame:
     """Apply the dump files that are new to a stored call graph."""
@@ -110,6 +128,32 @@ def refresh_edges(spark, dumps: str, store: str) -> DataFrame:
     return changes.groupBy("file_name", "change_type").count().orderBy("file_name", "change_type")
 
 
+@command
+def reports(spark, store: str, number: str) -> DataFrame:
+    """List one number's edges as either end reports them, from the store of refresh-edges."""
+    return edge_refresh.stored_reports(Store(spark, store), _one_number(spark, number))
+
+
+@command
+def index_graph(spark, data_or_edges: str, store: str) -> None:
+    """Store a graph's links by number, for looking up contacts."""
+    index_links(_edges(spark, data_or_edges), Store(spark, store))
+
+
+@command
+def contacts(spark, store: str, number: str) -> DataFrame:
+    """List one number's neighbours from the store of index-graph."""
+    return LinkIndex(Store(spark, store)).links_of(_one_number(spark, number)).orderBy("dst")
+
+
+@command
+def predict_contacts(spark, edges: str, output: str, later: str | None = None) -> DataFrame:
+    """Save each number's likeliest new contacts; given a --later graph, report the share found."""
+    later_edges = None if later is None else _edges(spark, later)
+    predicted = contact_prediction.predict(read_lines(spark, edges), output, later_edges)
+    return predicted if later is None else spark.read.parquet(f"{output}/report")
+
+
 @command
 def rank(spark, dumps: str, watchlist: str, store: str, top: int = exposure.TOP_SIZE) -> DataFrame:
     """Go from raw dumps to the numbers most exposed to the watchlist."""
@@ -237,6 +281,20 @@ def score(spark, data: str, trained: str) -> DataFrame:
     return overdue_model.score(calls, inputs.overdue(spark, data), trained)
 
 
+@command
+def fit_scorecard(spark, data: str, output: str) -> DataFrame:
+    """Bin the subscribers' risk indicators and save the bins with their weights of evidence."""
+    bins = scorecard.fit_bins(subscriber_risk_features(spark, data), output)
+    return bins.orderBy("indicator", "bin")
+
+
+@command
+def apply_scorecard(spark, result: Literal["drift", "points"], data: str, bins: str) -> DataFrame:
+    """Compare the applicants with the BINS that fit-scorecard saved, or give each their points."""
+    apply = {"drift": scorecard.applicant_drift, "points": scorecard.applicant_points}[result]
+    return apply(spark.read.parquet(bins), inputs.applicant_features(spark, data))
+
+
 @command
 def segment(spark, data: str, output: str, k: int = 5) -> DataFrame:
     """Cluster subscribers by calling behaviour and report each segment's centre and size."""
@@ -353,10 +411,14 @@ def main() -> None:
     with get_session(f"dialgraph {arguments.command}") as spark:
         try:
             run(spark, arguments)
-        except FileExistsError as refusal:
+        except (FileExistsError, FileTooLarge, ListTooLong) as refusal:
             raise SystemExit(f"dialgraph: {refusal}") from None
 
 
+def _one_number(spark: SparkSession, number: str) -> DataFrame:
+    return spark.sql(f"SELECT :number AS {OWNER}", args={"number": number})
+
+
 def _has_table(spark: SparkSession, path: str, name: str) -> bool:
     return Files(spark, path).exists(f"{path}/{name}.parquet")
 

@@ -145,3 +145,22 @@ SELECT file_name, src, dst,
 FROM edges FULL JOIN earlier USING (file_name, src, dst)
 WHERE old_sum IS DISTINCT FROM calltime_sum OR old_cnt IS DISTINCT FROM calltime_cnt
 """
+
+
+def overdue_edge_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ends' reports of every edge of an overdue borrower, looked up in the stored graph."""
+    store = inputs.new_store(spark, "edge-reports")
+    edge_refresh.apply_lines(inputs.dump_lines(spark, data_dir), store, "all files")
+    return edge_refresh.stored_reports(store, inputs.overdue(spark, data_dir))
+
+
+OVERDUE_EDGE_REPORTS_SQL = f"""
+WITH {sql.DUMP_EDGES}, {sql.OVERDUE}
+SELECT src, dst,
+       coalesce(max(calltime_sum) FILTER (reporter = src), 0) AS src_sum,
+       coalesce(max(calltime_cnt) FILTER (reporter = src), 0) AS src_cnt,
+       coalesce(max(calltime_sum) FILTER (reporter = dst), 0) AS dst_sum,
+       coalesce(max(calltime_cnt) FILTER (reporter = dst), 0) AS dst_cnt
+FROM reports
+WHERE src IN (SELECT number FROM overdue) OR dst IN (SELECT number FROM overdue) GROUP BY ALL
+"""

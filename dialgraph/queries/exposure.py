@@ -9,6 +9,7 @@ from dialgraph.operators import exposure, risk, watchlist
 from dialgraph.plans import exposure_update
 from dialgraph.queries import inputs
 from dialgraph.queries import sql_parts as sql
+from dialgraph.sources.link_index import index_links
 from dialgraph.sources.tables import read_table
 
 
@@ -27,6 +28,19 @@ FROM (SELECT number AS user_mobile, {sql.plain_number("number")} AS plain_number
 """
 
 
+def overdue_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbours of every overdue borrower, looked up in an index of the graph by number."""
+    edges, store = read_table(spark, data_dir, "call_edges"), inputs.new_store(spark, "links")
+    return index_links(edges, store).links_of(inputs.overdue(spark, data_dir))
+
+
+OVERDUE_CONTACTS_SQL = f"""
+WITH {sql.LINKS}, {sql.OVERDUE}
+SELECT src, dst, seconds AS calltime_sum, calls AS calltime_cnt
+FROM links JOIN overdue ON number = src
+"""
+
+
 def flagged_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each number talks with its overdue neighbours, averaged over those alone."""
     return exposure.exposure(*_graph(spark, data_dir), means_over="listed")

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dialgraph.operators.calls import newest_copies
 from dialgraph.plans import cohort_graph, overdue, saved_graph
 from dialgraph.queries import sql_parts as sql
-from dialgraph.sources.exports import DEFAULT_PARTS, export_csv
+from dialgraph.sources.exports import DEFAULT_PARTS, copy_to_single_file, export_csv, read_csv
 from dialgraph.sources.tables import read_table
 from dialgraph.sources.workspace import new_folder
 
@@ -52,6 +53,16 @@ def profile_csv_round_trip(
 PROFILE_CSV_ROUND_TRIP_SQL = "SELECT * FROM dump_profiles"
 
 
+def unique_calls_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each call once, delivered as one CSV file for tools that take no folder, and read back."""
+    calls, folder = read_table(spark, data_dir, "call_records"), new_folder(spark, "unique-calls")
+    copy_to_single_file(export_csv(newest_copies(calls), folder), folder, f"{folder}.csv")
+    return read_csv(spark, f"{folder}.csv", calls.schema)
+
+
+UNIQUE_CALLS_FILE_SQL = f"WITH {sql.UNIQUE_CALLS} SELECT * FROM unique_calls"
+
+
 def compact_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the edge and the vertex export after each is merged into one file."""
     return saved_graph.compact(*_exports(spark, data_dir), new_folder(spark, "compacted"))

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.algorithms import communities, components, cores, triangles
-from dialgraph.operators import edges, graph, vertices
+from dialgraph.operators import edges, graph, keyed, vertices
+from dialgraph.plans.contact_prediction import predict
 from dialgraph.queries import inputs
 from dialgraph.queries import sql_parts as sql
 from dialgraph.sources.graph_csv import parse_edges
@@ -65,6 +66,20 @@ def adjacency_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.adjacency_pages(inputs.contact_links(spark, data_dir))
 
 
+def degree_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers by how many neighbours they have, to see beforehand whether their lists fit a row."""
+    return keyed.list_lengths(inputs.contact_links(spark, data_dir), "src")
+
+
+DEGREE_BANDS_SQL = f"""
+WITH {sql.LINKS}
+SELECT CAST(pow(2, floor(log2(degree + 0.5))) AS BIGINT) AS min_length, max(degree) AS max_length,
+       count(*) AS list_cnt, CAST(sum(degree) AS BIGINT) AS entry_cnt,
+       count(*) FILTER (degree > {keyed.MAX_LIST_LENGTH}) AS too_long_cnt
+FROM (SELECT count(*) AS degree FROM links GROUP BY src) GROUP BY 1
+"""
+
+
 def linear_transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-walk weights in plain proportion to the number of calls."""
     return graph.transition_weights(inputs.contact_links(spark, data_dir), "linear")
@@ -158,5 +173,11 @@ def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cores.core_numbers(inputs.contact_links(spark, data_dir))
 
 
+def contact_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each number's ten likeliest new contacts by the older export, and whether they came true."""
+    lines = read_table(spark, data_dir, "edge_lines")
+    return predict(lines, new_folder(spark, "predicted-contacts"), _edges(spark, data_dir))
+
+
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "call_edges")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.algorithms import cascades
 from dialgraph.operators import histories
+from dialgraph.plans.account_history import build_history
 from dialgraph.plans.archive import archive_calls
 from dialgraph.queries import inputs
 from dialgraph.queries import sql_parts as sql
@@ -29,6 +30,34 @@ QUALIFY row_number() OVER (
 """
 
 
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which plan, status or other attribute each subscriber's account had from when to when."""
+    return build_history(inputs.dump_lines(spark, data_dir), new_folder(spark, "accounts"))
+
+
+ACCOUNT_HISTORY_SQL = f"""
+WITH {sql.DUMPS}, shown AS (
+  SELECT line_id, user_mobile, {sql.exact_time("created_time")} AS taken_at,
+         unnest(json_keys(doc, '$.task_data.account_info')) AS field_name,
+         unnest(json_extract_string(doc, '$.task_data.account_info.*')) AS field_value
+  FROM dumps
+), observed AS (
+  SELECT * FROM shown WHERE taken_at IS NOT NULL
+  QUALIFY line_id = max(line_id) OVER (PARTITION BY user_mobile, field_name, taken_at)
+), runs AS (
+  SELECT *, row_number() OVER (PARTITION BY user_mobile, field_name ORDER BY taken_at)
+            - row_number() OVER (PARTITION BY user_mobile, field_name, field_value
+                                 ORDER BY taken_at) AS run
+  FROM observed
+)
+SELECT user_mobile, field_name, field_value, min(taken_at) AS valid_from,
+       lead(min(taken_at)) OVER (PARTITION BY user_mobile, field_name ORDER BY min(taken_at))
+         AS valid_to,
+       max(taken_at) AS last_seen, count(*) AS observation_cnt
+FROM runs GROUP BY user_mobile, field_name, field_value, run
+"""
+
+
 def dump_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that each dump kept, lost and gained against its owner's previous dump."""
     profiles = read_table(spark, data_dir, "dump_profiles")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialgraph.operators import calls, graph, watchlist
+from dialgraph.operators import calls, graph, risk, watchlist
 from dialgraph.sources.store import Store
 from dialgraph.sources.tables import read_spread, read_table
 from dialgraph.sources.workspace import new_folder
@@ -34,6 +34,12 @@ def overdue(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist.from_listings(read_table(spark, data_dir, "overdue_numbers"))
 
 
+def applicant_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk indicators of the owners of ``applicant_calls``."""
+    records = (read_table(spark, data_dir, f"applicant_{name}") for name in ("calls", "sms"))
+    return risk.risk_features(*records, overdue(spark, data_dir))
+
+
 def new_store(spark: SparkSession, purpose: str) -> Store:
     """An empty store in the shared folder."""
     return Store(spark, new_folder(spark, purpose))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dialgraph.algorithms import contact_books
+from dialgraph.learning import scorecard
 from dialgraph.operators import owners, risk
 from dialgraph.queries import inputs
 from dialgraph.queries import sql_parts as sql
 from dialgraph.sources.tables import read_table
+from dialgraph.sources.workspace import new_folder
 
 
 def channel_overdue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +91,65 @@ FROM habits LEFT JOIN books USING (user_mobile)
 """
 
 
+def scorecard_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each risk indicator in bins, with how well it parts the overdue and how applicants drift."""
+    return scorecard.applicant_drift(*_bins_and_applicants(spark, data_dir))
+
+
+# ``bins``: the fitted scorecard. ``placed``: the bin of each applicant and indicator.
+_SCORECARD = f"""
+people AS MATERIALIZED (
+  SELECT user_mobile, is_applicant, is_overdue, unnest({list(scorecard.INDICATORS)}) AS indicator,
+         unnest(CAST([{", ".join(scorecard.INDICATORS)}] AS DOUBLE[])) AS value
+  FROM (SELECT *, false AS is_applicant FROM ({SUBSCRIBER_RISK_FEATURES_SQL})
+        UNION ALL
+        (WITH call_records AS (FROM applicant_calls), sms_records AS (FROM applicant_sms)
+         SELECT *, true FROM ({SUBSCRIBER_RISK_FEATURES_SQL})))
+), counted AS (
+  SELECT indicator, bin, min(value) AS lower_bound, count(*) AS subscriber_cnt,
+         count(*) FILTER (is_overdue) AS overdue_cnt
+  FROM (SELECT *, CAST(10 * (rank() OVER (PARTITION BY indicator ORDER BY value) - 1)
+                       // count(*) OVER (PARTITION BY indicator) AS INTEGER) AS bin
+        FROM people WHERE NOT is_applicant)
+  GROUP BY ALL
+), bins AS (
+  SELECT *, (overdue_cnt + 0.5e0) / sum(overdue_cnt + 0.5e0) OVER own AS bad,
+         (subscriber_cnt - overdue_cnt + 0.5e0)
+           / sum(subscriber_cnt - overdue_cnt + 0.5e0) OVER own AS good
+  FROM counted WINDOW own AS (PARTITION BY indicator)
+), placed AS (
+  SELECT user_mobile, indicator, coalesce(max(bin) FILTER (lower_bound <= value), 0) AS bin
+  FROM people JOIN bins USING (indicator) WHERE is_applicant GROUP BY ALL
+)"""
+
+SCORECARD_BINS_SQL = f"""
+WITH {_SCORECARD}, shares AS (
+  SELECT *, (subscriber_cnt + 0.5e0) / sum(subscriber_cnt + 0.5e0) OVER own AS known,
+         (applicant_cnt + 0.5e0) / sum(applicant_cnt + 0.5e0) OVER own AS applying
+  FROM (SELECT bins.*, count(user_mobile) AS applicant_cnt
+        FROM bins LEFT JOIN placed USING (indicator, bin) GROUP BY ALL)
+  WINDOW own AS (PARTITION BY indicator)
+)
+SELECT indicator, bin, lower_bound, subscriber_cnt, overdue_cnt, applicant_cnt,
+       ln(good / bad) AS woe, sum((good - bad) * ln(good / bad)) OVER own AS information_value,
+       sum((applying - known) * ln(applying / known)) OVER own AS drift
+FROM shares WINDOW own AS (PARTITION BY indicator)
+"""
+
+
+def applicant_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant's points on the subscribers' scorecard, and the indicator that costs most."""
+    return scorecard.applicant_points(*_bins_and_applicants(spark, data_dir))
+
+
+APPLICANT_POINTS_SQL = f"""
+WITH {_SCORECARD}
+SELECT user_mobile, sum(ln(good / bad)) AS points,
+       first(indicator ORDER BY good / bad, indicator) AS weakest_indicator
+FROM placed JOIN bins USING (indicator, bin) GROUP BY user_mobile
+"""
+
+
 def top_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subscriber's five most frequent personal contacts, the overdue ones flagged."""
     merged = inputs.merged_calls(spark, data_dir)
@@ -157,3 +218,9 @@ SELECT a.user_mobile AS mobile_a, b.user_mobile AS mobile_b, count(*) AS shared_
 FROM books a JOIN books b USING (call_other_number) WHERE a.user_mobile < b.user_mobile
 GROUP BY a.user_mobile, b.user_mobile, a.size, b.size HAVING shared_cnt >= 4 AND jaccard >= 0.4
 """
+
+
+def _bins_and_applicants(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    subscribers = subscriber_risk_features(spark, data_dir)
+    bins = scorecard.fit_bins(subscribers, new_folder(spark, "scorecard"))
+    return bins, inputs.applicant_features(spark, data_dir)

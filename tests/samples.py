@@ -161,6 +161,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     bodies = [json.dumps({str(key): pick(peers) for key in range(4)}, indent=1) for _ in range(4)]
     bodies += [f'{{"a":"{owners[9]}"', f'["{owners[10]}"]', f'{{"a":{owners[11]}}}', "{}", ""]
     tables["overdue_files"] = list(enumerate(bodies))
+    tables["applicant_calls"] = tables["call_records"][::7]
+    tables["applicant_sms"] = tables["sms_records"][::2]
     return tables
 
 

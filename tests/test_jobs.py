@@ -158,6 +158,11 @@ def test_a_query_result_can_be_shown_or_saved(spark, output, capsys):
         ("audit-monthly {home}/dumps/06.txt", "|06.txt|5|1|0|0|3|1|1|"),
         ("rank {home}/dumps {home}/overdue {out} --top 1", f"|1|{A}|2|"),
         ("refresh-edges {home}/dumps/06.txt {out}", "|06.txt|insert|3|"),
+        (f"refresh-edges {{home}}/dumps {{out}}; reports {{out}} {B}", f"|{B}|{A}|31|1|30|1|"),
+        (f"index-graph {{home}}/graph/edges {{out}}; contacts {{out}} {B}", f"|{B}|{A}|131|3|"),
+        ("track-accounts {home}/dumps {out}; accounts {out} 2018-01-01", f"|{A}|balance|12|"),
+        ("predict-contacts {home}/graph/edges {out}", f"|{B}|1|{MASKED}|"),
+        ("fit-scorecard {data} {out}; apply-scorecard drift {data} {out}", "|drift|"),
         ("load-edges {home}/graph/edges.csv {out} --strict", "|edges|5|"),
         ("load-subscribers {home}/graph/vertices", f"|{A}|241|5|"),
         ("load-watchlist {home}/overdue {out}", "|watchlist|3|"),
