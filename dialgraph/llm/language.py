@@ -11,6 +11,7 @@ a text of two words takes the language of its neighbours.
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from dialgraph.llm import web
 from dialgraph.llm.rows import let, packed, row_key, text_of, uniform_draw, unpacked
 from dialgraph.llm.sampling import SampleSize, label_counts, thinned, within_size
-from dialgraph.llm.slabs import FIRST_IDEOGRAPH, Slab, slabs
+from dialgraph.llm.slabs import FIRST_IDEOGRAPH, Slab, bounded_pieces, slabs
 from dialgraph.llm.tasks import Batches, batch_function, map_batches
 from dialgraph.operators.keyed import lookup
 from dialgraph.sources.workspace import Scratch, materialize, scratch_space
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 UNDETERMINED = "und"
 SAMPLE_SIZE = SampleSize(texts=1000, text_bytes=4 * 2**20)
 MIN_CONFIDENCE = 0.5
+# The model is broadcast, so beyond 256 languages each gets fewer buckets to stay within this.
+MAX_WEIGHTS = 1 << 24
 
 # The country suffixes of addresses under which each language is widely written.
 COUNTRY_SUFFIXES = {
@@ -93,8 +96,8 @@ class TextModel:
     def log_likelihoods(self, texts: list[str]) -> list[np.ndarray | None]:
         """Per text, a value for each language; None if it has no letters."""
         sums, grams = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
-        for slab in slabs(texts):
-            buckets, bounds = _trigrams(slab)
+        for slab in slabs(texts, cut=bounded_pieces):
+            buckets, bounds = _trigrams(slab, self.weights.shape[1])
             filled = np.diff(bounds) > 0
             rows, starts = slab.rows[filled], bounds[:-1][filled]
             np.add.at(grams, slab.rows, np.diff(bounds))
@@ -105,16 +108,23 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, size: SampleSize = SAMPLE_SIZE) -> TextModel:
-    """Count trigrams in a sample of at most ``size`` of each ``lang``; unlabelled rows are left."""
+    """Count trigrams in a sample of at most ``size``; rows without a ``lang`` are left out.
+
+    There may be any number of languages. They share the sample's total and ``MAX_WEIGHTS``.
+    """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), text_of().alias("text"))
     labelled = labelled.where(~F.col("label").isin("", UNDETERMINED))
-    drawn = thinned(labelled, label_counts(labelled), uniform_draw("text"), size.texts)
+    labels = label_counts(labelled)
+    drawn = thinned(labelled, labels, uniform_draw("text"), size.texts)
+    width = max(1, min(1 << _BUCKET_BITS, MAX_WEIGHTS // max(1, len(labels))))
     counted = map_batches(
-        within_size(drawn, size), _count_trigrams, "label STRING, bucket BIGINT, count BIGINT"
+        within_size(drawn, size.shared_by(len(labels))),
+        partial(_count_trigrams, width),
+        "label STRING, bucket BIGINT, count BIGINT",
     )
     totals = counted.groupBy("label", "bucket").agg(F.sum("count").alias("count")).toArrow()
     languages, rows = np.unique(totals["label"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(languages), 1 << _BUCKET_BITS))
+    counts = np.zeros((len(languages), width))
     counts[rows, totals["bucket"].to_numpy()] = totals["count"].to_numpy()
     seen, total = (counts > 0).sum(axis=1, keepdims=True), counts.sum(axis=1, keepdims=True)
     # Witten-Bell smoothing: the more kinds of trigram were seen, the more are still to come.
@@ -193,9 +203,10 @@ def keep_languages(
 ) -> DataFrame:
     """The documents that ``is_accepted``, with ``lang`` set to the language found.
 
-    Other columns are unchanged, and repeated rows stay or go together. Only the verdicts that
-    change something are joined back, so the texts are not shuffled while those are few. A model
-    that had no labelled text to learn from rejects nothing, unless languages are ``wanted``.
+    Null, empty and letterless texts are in no language and go. Other columns are unchanged, and
+    repeated rows stay or go together. Only the verdicts that change something are joined back, so
+    the texts are not shuffled while those are few. A model that had no labelled text to learn from
+    rejects nothing, unless languages are ``wanted``.
     """
     if wanted is None and model.languages == (UNDETERMINED,):
         log.warning("the model knows no language, so all documents are kept as they are")
@@ -211,7 +222,7 @@ def keep_languages(
     return unpacked(kept, lang=F.coalesce("verdict", "row.lang"))
 
 
-def _trigrams(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
+def _trigrams(slab: Slab, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of each letter with its two neighbours, and where each piece's buckets begin."""
     codes = slab.folded("LM")
     before, own, after = _GRAM_FACTORS
@@ -220,15 +231,16 @@ def _trigrams(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
     hashes = (codes[:-2] * before + codes[2:] * after) * (letters < FIRST_IDEOGRAPH) + letters * own
     places = np.flatnonzero(letters)
     buckets = ((hashes ^ (hashes >> 15)) * own >> (32 - _BUCKET_BITS)).take(places)
+    buckets = buckets * np.uint32(width) >> _BUCKET_BITS
     return buckets.astype(np.intp), np.append(places.searchsorted(slab.starts() - 1), len(places))
 
 
-def _count_trigrams(batches: Batches) -> Batches:
+def _count_trigrams(width: int, batches: Batches) -> Batches:
     for batch in batches:
         by_label = pa.table(batch).group_by("label").aggregate([("text", "list")])
         for label, texts in zip(by_label["label"].to_pylist(), by_label["text_list"]):
-            for slab in slabs(texts.as_py()):
-                buckets, counts = np.unique(_trigrams(slab)[0], return_counts=True)
+            for slab in slabs(texts.as_py(), cut=bounded_pieces):
+                buckets, counts = np.unique(_trigrams(slab, width)[0], return_counts=True)
                 labels = pa.repeat(label, len(buckets))
                 yield pa.record_batch({"label": labels, "bucket": buckets, "count": counts})
 

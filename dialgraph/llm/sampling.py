@@ -1,30 +1,32 @@
 """Bounded, repeatable samples of labelled texts, to fit models on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from dialgraph.operators.keyed import top_rows
 
-MAX_LABELS = 256
-
 
 @dataclass(frozen=True)
 class SampleSize:
-    """The most that a sample holds of each label: so many whole texts, and so many bytes."""
+    """The most that a sample holds: whole texts and bytes of each label, and bytes of them all."""
 
     texts: int
     text_bytes: int
+    total_bytes: int = 256 * 2**20
+
+    def shared_by(self, label_count: int) -> "SampleSize":
+        """The size for each of so many labels."""
+        share = self.total_bytes // max(1, label_count)
+        return replace(self, text_bytes=min(self.text_bytes, share))
 
 
 def label_counts(rows: DataFrame) -> dict[Any, int]:
-    """The rows of each ``label``. More than ``MAX_LABELS`` labels are an error."""
-    counts = rows.groupBy("label").count().limit(MAX_LABELS + 1).collect()
-    if len(counts) > MAX_LABELS:
-        raise ValueError(f"a model can have {MAX_LABELS} labels at most")
-    return dict(sorted(counts))
+    """The rows of each ``label``."""
+    return dict(sorted(rows.groupBy("label").count().collect()))
 
 
 def thinned(rows: DataFrame, counts: dict[Any, int], draw: Column, size: int) -> DataFrame:
@@ -32,9 +34,9 @@ def thinned(rows: DataFrame, counts: dict[Any, int], draw: Column, size: int) ->
 
     Knowing the counts, the scan passes on only a few times as many rows as are wanted.
     """
-    chance = F.lit(0.0)
-    for label, count in counts.items():
-        chance = F.greatest(chance, F.when(F.col("label") == label, 3.0 * size / count))
+    chances = F.lit([3.0 * size / count for count in counts.values()]).cast("ARRAY<DOUBLE>")
+    labels = F.lit(list(counts)).cast(ArrayType(rows.schema["label"].dataType))
+    chance = F.try_element_at(F.map_from_arrays(labels, chances), F.col("label"))
     likely = rows.where(draw < chance).distinct()
     return top_rows(likely, ["label"], [draw], size, "place").drop("place")
 

@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -14,8 +14,12 @@ SLAB_CHARS = 1 << 18
 FIRST_IDEOGRAPH = 0x2E80
 
 _WHITE_SPACE = re.compile(r"[\x20\x09-\x0d]")
+# White space, ASCII and general punctuation, and ideographs: no word goes on into one of these.
+_WORD_EDGE = re.compile(r"[\s!-/:-@\[-`{-~\u2000-\u206f\u2e80-\U0010ffff]")
 _LETTER_PLANES_END = 0x40000
 
+Cutting = Callable[[str, int], Iterator[tuple[int, str]]]
+
 
 @dataclass(frozen=True)
 class Slab:
@@ -49,11 +53,25 @@ def pieces(text: str, size: int = SLAB_CHARS) -> Iterator[tuple[int, str]]:
     yield start, text[start:]
 
 
-def slabs(texts: Iterable[str], size: int = SLAB_CHARS) -> Iterator[Slab]:
+def bounded_pieces(text: str, size: int = SLAB_CHARS) -> Iterator[tuple[int, str]]:
+    """``pieces`` of twice the size at most, also for a text without any white space.
+
+    It is cut before any sign that ends a word, and inside a word only if that is longer than this.
+    """
+    start = 0
+    while len(text) - start > size:
+        edge = _WORD_EDGE.search(text, start + size, start + 2 * size)
+        end = edge.start() if edge else min(start + 2 * size, len(text))
+        yield start, text[start:end]
+        start = end
+    yield start, text[start:]
+
+
+def slabs(texts: Iterable[str], size: int = SLAB_CHARS, cut: Cutting = pieces) -> Iterator[Slab]:
     """All of the texts, in order, in slabs of about ``size`` characters."""
     held, chars = [], 0
     for row, text in enumerate(texts):
-        for offset, piece in pieces(text, size):
+        for offset, piece in cut(text, size):
             held.append((piece, row, offset))
             chars += len(piece) + 1
             if chars >= size:

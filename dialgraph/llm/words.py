@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from dialgraph.llm.slabs import FIRST_IDEOGRAPH, Slab, slabs
+from dialgraph.llm.slabs import FIRST_IDEOGRAPH, Slab, bounded_pieces, slabs
 
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
@@ -34,7 +34,7 @@ def words_of(texts: Iterable[str], overlap: int = 0) -> Iterator[Words]:
     A word is a run of letters, marks and digits, or a single ideograph.
     """
     before = None
-    for slab in slabs(texts):
+    for slab in slabs(texts, cut=bounded_pieces):
         words = _words(slab)
         if before is not None and overlap and slab.offsets[0]:
             words = Words(*(np.concatenate([a[-overlap:], b]) for a, b in zip(before, words)))

@@ -1,8 +1,10 @@
+import hashlib
 import random
+from collections import defaultdict
 
 from dialgraph.llm import queries
 from dialgraph.llm.exact_dedup import Polynomial, drop_exact_duplicates, exact_duplicates
-from tests.llm.corpus import documents, odd_documents, odd_rows
+from tests.llm.corpus import documents, odd_documents, odd_rows, stored_rows
 from tests.support import assert_rows, assert_same_table, data_dir, duckdb_over, rows_of
 
 RESULT = ["doc_id", "keep_id", "group_size", "kept"]
@@ -27,6 +29,18 @@ def test_the_query_equals_its_sql(spark):
     assert_same_table(queries.exact_copies(spark, data_dir("sf0.01")).toArrow(), by_sql(docs))
 
 
+def test_the_query_equals_plain_grouping_by_text(spark):
+    holders = defaultdict(list)
+    for row in stored_rows("documents"):
+        holders[row["text"] or ""].append(row["doc_id"])
+    expected = [
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in holders.items()
+        for doc_id in ids
+    ]
+    assert_rows(queries.exact_copies(spark, data_dir("sf0.01")), expected)
+
+
 def test_texts_with_equal_fingerprints_are_still_told_apart(spark):
     # With the base 1 a fingerprint is the sum of the bytes, so all of these collide.
     texts = ["abcdéfgh", "abcdéfhg", "bacdéfgh"]

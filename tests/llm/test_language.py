@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,45 @@ def test_each_kind_of_evidence_decides_where_the_text_cannot(spark, model):
     assert {name: found[at] for at, name in enumerate(cases)} == {n: c[1] for n, c in cases.items()}
 
 
+def test_posteriors_equal_a_plain_computation(spark, model):
+    hosts = ["a.one.de", "b.one.de", "a.two.de", "a.one.com"]
+    rows = [
+        (n, prose(n, n % 2, list(SYLLABLES)[n % 7 % 3]) or COMMON, hosts[n % 9 % 4], declared)
+        for n, declared in enumerate([None, "fr", None, "xx", "en"] * 12)
+    ]
+    odds = np.exp(model.log_likelihoods([row[1] for row in rows]))
+    by_text, names = odds / odds.sum(axis=1, keepdims=True), np.array(model.languages)
+
+    def counted(host: str, labels: int) -> np.ndarray:
+        return by_text[[row[2].split(".")[-labels:] == host.split(".")[-labels:] for row in rows]]
+
+    evidence = frame(spark, "id INT, text STRING, host STRING, declared STRING", rows)
+    found = sorted(language.identify_languages(evidence, model).collect())
+    for (at, _, host, declared), row in zip(rows, found, strict=True):
+        suffix, site, own = (counted(host, labels).sum(axis=0) for labels in (1, 2, 3))
+        counts = (by_text.sum(axis=0) + 1) * np.where((names == "de") & host.endswith("de"), 20, 1)
+        for level in (suffix - site, site - own, own - by_text[at]):
+            counts = 10 * counts / counts.sum() + level
+        agrees = names == {"xx": "und"}.get(declared, declared or "")
+        prior = 0.99 * counts / counts.sum() + 0.01 / 4
+        joint = by_text[at] * np.where(agrees, 0.9, 0.1 / 3) * prior
+        assert row.language == names[joint.argmax()]
+        assert row.confidence == pytest.approx(joint.max() / joint.sum(), abs=1e-5)
+    assert sum(row.language != row.text_language for row in found) > 5
+
+
+def test_hundreds_of_languages_and_a_tie_between_two(spark):
+    def own_script(number: int) -> str:
+        return "".join(chr(0x4E00 + 20 * number + at) for at in range(20)) * 3
+
+    rows = [(n, own_script(n), f"l{n:03d}") for n in range(300)]
+    docs = documents(spark, [*rows, (300, own_script(7), "twin")])
+    fitted = language.fit_text_model(docs)
+    assert fitted.weights.size <= language.MAX_WEIGHTS
+    found = language.identify_languages(language.document_evidence(docs), fitted)
+    assert_rows(found.select("doc_id", "language"), [*(row[::2] for row in rows), (300, "l007")])
+
+
 def test_accuracy_on_documents_that_the_model_has_not_seen(spark):
     docs = read_table(spark, data_dir("sf0.01"), "documents")
     fitted = language.fit_text_model(docs.where("doc_id < 500"))

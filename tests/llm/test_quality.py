@@ -2,9 +2,10 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from dialgraph.llm import queries
+from dialgraph.llm import quality, queries
 from dialgraph.llm.quality import fit_quality, score_quality
 from dialgraph.llm.rows import uniform_draw
 from dialgraph.llm.sampling import SampleSize, label_counts, thinned, within_size
@@ -43,8 +44,29 @@ def test_a_sample_keeps_to_both_of_its_bounds(spark):
     drawn = thinned(rows, label_counts(rows), uniform_draw("text"), 50)
     sample = within_size(drawn, SampleSize(texts=50, text_bytes=2000))
     assert label_counts(sample) == {0: 50, 1: 20}
-    with pytest.raises(ValueError, match="labels"):
-        label_counts(spark.range(999).toDF("label"))
+    shared = SampleSize(texts=50, text_bytes=2000, total_bytes=800).shared_by(2)
+    assert label_counts(within_size(drawn, shared)) == {0: 40, 1: 4}
+
+
+def test_scores_equal_plain_compression_and_a_plain_logistic_fit(spark):
+    def packed_size(data: bytes, dictionary: bytes) -> int:
+        loaded = zstandard.ZstdCompressionDict(dictionary)
+        coder = zstandard.ZstdCompressor(level=3, dict_data=loaded, write_dict_id=False)
+        return sum(len(coder.compress(data[at : at + 2048])) for at in range(0, len(data), 2048))
+
+    docs, labels = (read_table(spark, data_dir("sf0.001"), t) for t in ("documents", "labels"))
+    model = fit_quality(docs, labels)
+    for row in score_quality(docs, model).collect():
+        data, both = row.text.encode(), model.dictionaries
+        saving = (packed_size(data, both.bad) - packed_size(data, both.good)) / (len(data) + 16)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.slope * saving - model.intercept)))
+
+    savings = np.random.default_rng(0).normal([[-1], [1]], size=(2, 98))
+    targets, slope, intercept = np.array([[0.01], [0.99]]), 0.0, 0.0
+    for _ in range(5000):
+        errors = targets - 1 / (1 + np.exp(-slope * savings - intercept))
+        slope, intercept = slope + (errors * savings).mean(), intercept + errors.mean()
+    assert quality._platt(*savings, prior_odds=1) == pytest.approx((slope, intercept), abs=1e-6)
 
 
 def test_odd_rows_and_odd_labels(spark):
