@@ -96,7 +96,7 @@ def best_alignments(patterns: np.ndarray, lengths: np.ndarray, regions: np.ndarr
     above its start. The result's three rows are the edits, the starts and the ends.
     """
     edit = regions.shape[1] + 1
-    columns = np.arange(edit, dtype=np.int32)
+    columns = np.arange(edit, dtype=np.int32 if edit < 2**15 else np.int64)
     cells = np.tile(columns, (len(regions), 1))
     final = np.empty_like(cells)
     for row in range(lengths.max()):

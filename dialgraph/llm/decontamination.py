@@ -2,30 +2,39 @@
 
 Items are grouped by size. Windows of a text of each size are embedded by CGK random walks and
 looked up in repeated coordinate-sampling hash tables, and every collision is verified by exact edit
-distance. The index goes to the texts, so the corpus is scanned once and never shuffled. A benchmark
-too large for one index takes a scan per block, which stores just its leaks to be joined back.
+distance. A long item is looked up by its parts, one of which must lie as close to the text as the
+whole does, and is then verified whole.
+
+The index goes to the texts, so the corpus is scanned once and never shuffled. A benchmark too large
+to be broadcast is indexed by the executors in blocks, which each task loads in turn.
 
 A window is embedded only if enough of its word pairs occur in items at all. An edit destroys two
 pairs at most, so this skips nothing that could match.
 """
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph.llm import cgk
-from dialgraph.llm.rows import packed, row_key, text_of, unpacked, with_findings
+from dialgraph.llm.rows import packed, text_of, unpacked
 from dialgraph.llm.tasks import batch_function
 from dialgraph.llm.words import Words, run_hashes, words_of
-from dialgraph.sources.workspace import materialize, scratch_space
+from dialgraph.shipping import ship_package
+from dialgraph.sources.files import Files
+from dialgraph.sources.workspace import new_folder
 
-LEAKS = "ARRAY<STRUCT<item_id BIGINT, start BIGINT, end BIGINT, edits INT>>"
+LEAKS = "ARRAY<STRUCT<item_id BIGINT, start BIGINT, end BIGINT, edits INT, words INT>>"
 
 _WINDOW_SIZES = (1, 2, 3, 4, 5, 7, 10, 15, 20, 25, 30, 40, 50)
 _WINDOWS_PER_STEP = 256
@@ -36,34 +45,36 @@ _PAIRS_PER_STEP = 2048
 class Matching:
     """What counts as a leak, and how hard it is looked for.
 
-    A passage leaks if a part of a text differs from it by ``max_error`` edits per word or fewer.
-    Unchanged passages are always found, and those at that limit with probability ``recall``. Items
-    below ``min_words`` would match by chance and are ignored. More ``key_symbols`` mean more tables
-    and fewer false collisions. A benchmark above ``block_bytes`` is searched a block at a time.
+    An item of any length leaks if a part of a text differs from it by ``max_error`` edits per word
+    or fewer; a short one therefore has to match exactly. Unchanged items are always found, and
+    those at that limit with probability ``recall``. More ``key_symbols`` mean more tables and fewer
+    false collisions. A task holds the index of about ``block_bytes`` of the benchmark at a time.
 
-    An item above ``passage_words`` is cut into equal passages, each a leak by itself. Lower it to
-    find partial quotations: twice as many words in a row always hold a whole passage.
+    To find partial quotations too, give ``passage_words``. All items are then cut into equal
+    passages no longer than that, each a leak by itself: twice as many words in a row hold one.
     """
 
     max_error: float = 0.15
     recall: float = 0.95
-    min_words: int = 5
     key_symbols: int = 4
     block_bytes: int = 4 * 2**20
-    passage_words: int = cgk.MAX_LENGTH
+    passage_words: int | None = None
 
     def __post_init__(self):
-        if not (0 <= self.max_error < 0.5 and 0 < self.recall < 1 and self.min_words > 0):
-            raise ValueError("max_error must be below 0.5, recall below 1 and min_words positive")
-        if not 0 < self.passage_words <= cgk.MAX_LENGTH:
-            raise ValueError(f"passage_words must be from 1 to {cgk.MAX_LENGTH}")
+        if not (0 <= self.max_error < 0.5 and 0 < self.recall < 1):
+            raise ValueError("max_error must be below 0.5 and recall below 1")
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("passage_words must be positive")
+
+    def allowed_edits(self, words: np.ndarray | int) -> np.ndarray:
+        return np.floor(words * self.max_error + 1e-9).astype(np.int64)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add ``leaks``: per quoted passage its ``item_id``, best span in code points, and edits.
+    """Add ``leaks``: per quoted item its ``item_id``, best span in code points, edits and words.
 
-    ``benchmark`` has ``item_id`` and ``text``. An item is one passage, or if it is long, several
-    of equal length. Case, punctuation and spacing do not count as edits.
+    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing do not count as edits.
+    An item of a word or two also stands in many texts by chance, which ``words`` lets one tell.
 
     Null and empty texts have no leaks, and such items match nothing. Long texts are searched in
     full. Repeated rows each get their leaks; items with the same text are each reported. Of equally
@@ -74,42 +85,93 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), min_words: int = 1
 ) -> DataFrame:
-    """The rows, unchanged, in which ``find_leaks`` finds nothing."""
-    return unpacked(_with_leaks(docs, benchmark, matching).where(F.size("leaks") == 0))
+    """The rows, unchanged, in which ``find_leaks`` finds no item of ``min_words`` or more."""
+    leaks = F.exists("leaks", lambda leak: leak["words"] >= min_words)
+    return unpacked(_with_leaks(docs, benchmark, matching).where(~leaks))
+
+
+class _Part(NamedTuple):
+    """Words that are short enough to be embedded: which passage they are of, and from where on."""
+
+    passage: int
+    offset: int
+    symbols: np.ndarray
 
 
 class BenchmarkIndex:
-    """The passages of some ``(item_id, text)`` items, ready to be looked for."""
+    """Some ``(item_id, text)`` items, ready to be looked for."""
 
     def __init__(self, items: list[tuple[int | None, str]], matching: Matching = Matching()):
-        by_size = groupby(sorted(_passages(items, matching), key=_window_size), key=_window_size)
+        self._matching, self._passages = matching, list(_passages(items, matching))
+        parts = (
+            _Part(number, int(own[0]), symbols[own])
+            for number, (_, symbols) in enumerate(self._passages)
+            for own in _equal_parts(np.arange(len(symbols)), cgk.MAX_LENGTH)
+        )
+        by_size = groupby(sorted(parts, key=_window_size), key=_window_size)
         self._classes = [_SizeClass(size, list(found), matching) for size, found in by_size]
+        self._longest = max((len(symbols) for _, symbols in self._passages), default=0)
 
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
-        """For each text, its ``(item_id, start, end, edits)`` in order of position."""
-        best: dict[tuple, tuple] = {}
-        for words in words_of(texts, overlap=4 * cgk.MAX_LENGTH):
-            pairs = _pair_hashes(words.symbols)
-            for number, size_class in enumerate(self._classes):
-                for row, passage, *match in size_class.matches(words, pairs):
-                    found = (row, number, passage)
-                    best[found] = min(best.get(found, match), match)
+        """For each text, its ``(item_id, start, end, edits, words)`` in order of position."""
+        best: dict[tuple, list] = {}
+        for words in words_of(texts, overlap=4 * self._longest):
+            for row, passage, *match in self._matches(words):
+                best[row, passage] = min(best.get((row, passage), match), match)
         leaks = [[] for _ in texts]
-        for (row, number, passage), (edits, start, end) in best.items():
-            leaks[row].append((self._classes[number].item_ids[passage], start, end, edits))
+        for (row, passage), (edits, start, end) in best.items():
+            item_id, symbols = self._passages[passage]
+            leaks[row].append((item_id, start, end, edits, len(symbols)))
+        return [sorted(own, key=_position) for own in leaks]
+
+    def _matches(self, words: Words) -> Iterator[tuple]:
+        """The ``(row, passage, edits, start, end)`` of whole passages among some words."""
+        pairs, tried = _pair_hashes(words.symbols), set()
+        for size_class in self._classes:
+            for at, number, *match in size_class.matches(words, pairs):
+                row, part = int(words.rows[at]), size_class.parts[number]
+                whole = self._passages[part.passage][1]
+                if len(whole) == len(part.symbols):
+                    yield row, part.passage, *match
+                    continue
+                # The parts of one quotation all point to about the same beginning.
+                allowed = int(self._matching.allowed_edits(len(whole)))
+                slack = 3 * allowed + 1
+                if (place := (row, part.passage, (at - part.offset) // slack)) in tried:
+                    continue
+                tried.add(place)
+                region = len(whole) + 5 * slack, part.offset + 2 * slack
+                (match,) = _aligned(words, np.array([at]), whole[None], *region).tolist()
+                if match[0] <= allowed:
+                    yield row, part.passage, *match
+
+
+@dataclass(frozen=True)
+class StoredIndex:
+    """A ``BenchmarkIndex`` per block, each in a file. One is in memory at a time."""
+
+    urls: Sequence[str]
+
+    def leaks(self, texts: list[str]) -> list[list[tuple]]:
+        leaks = [[] for _ in texts]
+        for url in self.urls:
+            file_system, path = FileSystem.from_uri(url)
+            for stored in pq.read_table(path, filesystem=file_system)["index"]:
+                for own, more in zip(leaks, pickle.loads(stored.as_buffer()).leaks(texts)):
+                    own += more
         return [sorted(own, key=_position) for own in leaks]
 
 
 class _SizeClass:
-    """The hash tables of the passages that are looked up with windows of one size."""
+    """The hash tables of the parts that are looked up with windows of one size."""
 
-    def __init__(self, size: int, passages: list[tuple], matching: Matching):
-        self.item_ids, symbols = zip(*passages)
+    def __init__(self, size: int, parts: list[_Part], matching: Matching):
+        self.parts, symbols = parts, [part.symbols for part in parts]
         self._size = size
         self._lengths = np.array([len(passage) for passage in symbols])
-        self._allowed = (self._lengths * matching.max_error + 1e-9).astype(np.int64)
+        self._allowed = matching.allowed_edits(self._lengths)
         self._reach = int((self._lengths + self._allowed).max())
         self._symbols = np.zeros((len(symbols), self._lengths.max()), np.uint64)
         for row, passage in zip(self._symbols, symbols):
@@ -126,26 +188,21 @@ class _SizeClass:
         self._key_filter = _HashFilter(keys)
 
     def matches(self, words: Words, pairs: np.ndarray) -> Iterator[list[int]]:
-        """The verified ``[row, passage, edits, start, end]`` among some words."""
+        """The verified ``[window, part, edits, start, end]`` among some words."""
         # A colliding window may begin a little before or after the passage does.
         lead = 2 * int(self._allowed.max())
         length = self._reach + 2 * lead
         starts = _first_of_repeats(words, self._possible_starts(words, pairs), length, lead)
         for step in _in_steps(starts, _WINDOWS_PER_STEP):
             for collisions in _in_steps(self._collisions(words, step), _PAIRS_PER_STEP):
-                at, passages = np.divmod(collisions, len(self._lengths))
-                edits, first, last = cgk.best_alignments(
-                    self._symbols[passages],
-                    self._lengths[passages],
-                    words.windows(at, length, lead),
-                )
-                least, most = _text_bounds(words, at)
-                start = words.starts[(at - lead + first).clip(least, most - 1)]
-                end = words.ends[(at - lead + last - 1).clip(least, most - 1)]
-                found = np.column_stack([words.rows[at], passages, edits, start, end])
-                yield from found[edits <= self._allowed[passages]].tolist()
+                at, parts = np.divmod(collisions, len(self._lengths))
+                found = _aligned(words, at, self._symbols[parts], length, lead)
+                is_close = found[:, 0] <= self._allowed[parts]
+                yield from np.column_stack([at, parts, found])[is_close].tolist()
 
     def _possible_starts(self, words: Words, pairs: np.ndarray) -> np.ndarray:
+        if self._size == 1:
+            return np.flatnonzero(np.isin(words.symbols, self._symbols))
         count, span = len(words.symbols), self._reach - 1
         known = np.cumsum(np.pad(self._pairs.may_hold(pairs), (1, span)), dtype=np.int32)
         at = np.flatnonzero(known[span : span + count] - known[:count] >= self._min_pairs)
@@ -177,30 +234,39 @@ class _HashFilter:
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    blocks = _blocks(benchmark, matching.block_bytes)
-    if len(blocks) == 1:
-        return packed(docs, leaks=_leaks_of(blocks[0], matching))
-    with scratch_space(docs.sparkSession, "leaks") as scratch:
-        scans = (docs.select(row_key().alias("key"), _leaks_of(one, matching)) for one in blocks)
-        stored = [scratch.save(scan.where(F.size("leaks") > 0).distinct()) for scan in scans]
-        leaks = _by_position(F.flatten(F.collect_list("leaks"))).alias("leaks")
-        found = materialize(reduce(DataFrame.union, stored).groupBy("key").agg(leaks), "leaks")
-    rows = with_findings(packed(docs, key=row_key()), found)
-    return rows.withColumn("leaks", F.coalesce("leaks", F.array()))
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """All distinct items, in one or more blocks of about this size."""
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
-    count = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-    return [items.where(block == number) for number in range(count)]
-
-
-def _leaks_of(block: DataFrame, matching: Matching) -> Column:
-    """Fetch and index a block of items; the column lists their leaks in ``text``."""
-    index = BenchmarkIndex([*map(tuple, block.collect())], matching)
-    return batch_function(block.sparkSession, index.leaks, LEAKS)(text_of()).alias("leaks")
+    (size,) = items.agg(F.sum(F.octet_length("text") + 8)).first()
+    if (blocks := math.ceil((size or 1) / matching.block_bytes)) == 1:
+        index = BenchmarkIndex([*map(tuple, items.collect())], matching)
+    else:
+        index = _stored_index(items, blocks, matching)
+    return packed(docs, leaks=batch_function(docs.sparkSession, index.leaks, LEAKS)(text_of()))
+
+
+def _stored_index(items: DataFrame, blocks: int, matching: Matching) -> StoredIndex:
+    def indexed(block: pa.Table) -> pa.Table:
+        own = list(zip(block["item_id"].to_pylist(), block["text"].to_pylist()))
+        return pa.table({"index": [pickle.dumps(BenchmarkIndex(own, matching))]})
+
+    spark = items.sparkSession
+    ship_package(spark)
+    folder = new_folder(spark, "benchmark-index")
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    dealt = items.withColumn("block", block).repartition(blocks, "block")
+    indexes = dealt.groupBy("block").applyInArrow(indexed, "index BINARY")
+    indexes.write.option("maxRecordsPerFile", 1).parquet(folder)
+    files = Files(spark, folder)
+    return StoredIndex([files.resolved_url(f"{folder}/{name}") for name in files.names(folder)])
+
+
+def _aligned(words: Words, at: np.ndarray, strings: np.ndarray, size: int, lead: int) -> np.ndarray:
+    """A row of least edits, start and end for each string, among the words around its place."""
+    lengths = np.count_nonzero(strings, axis=1)
+    edits, first, last = cgk.best_alignments(strings, lengths, words.windows(at, size, lead))
+    least, most = _text_bounds(words, at)
+    start = words.starts[(at - lead + first).clip(least, most - 1)]
+    end = words.ends[(at - lead + last - 1).clip(least, most - 1)]
+    return np.column_stack([edits, start, end])
 
 
 def _position(leak: tuple) -> tuple:
@@ -208,25 +274,23 @@ def _position(leak: tuple) -> tuple:
     return (*match, item_id is not None, item_id)
 
 
-def _by_position(leaks: Column) -> Column:
-    """An array of leaks in the order of ``_position``."""
-    keyed = F.transform(leaks, lambda one: F.struct(one.dropFields("item_id"), one.alias("leak")))
-    return F.sort_array(keyed)["leak"]
-
-
 def _passages(items: list[tuple], matching: Matching) -> Iterator[tuple]:
     slabs = list(words_of(text for _, text in items))
     if not slabs:
         return
     symbols, rows, _, _ = map(np.concatenate, zip(*slabs))
     for (item_id, _), own in zip(items, np.split(symbols, rows.searchsorted(range(1, len(items))))):
-        if len(own) >= matching.min_words:
-            parts = np.array_split(own, math.ceil(len(own) / matching.passage_words))
-            yield from ((item_id, part) for part in parts)
+        if len(own):
+            passages = _equal_parts(own, matching.passage_words or len(own))
+            yield from ((item_id, passage) for passage in passages)
+
+
+def _equal_parts(values: np.ndarray, max_length: int) -> list[np.ndarray]:
+    return np.array_split(values, math.ceil(len(values) / max_length))
 
 
-def _window_size(passage: tuple) -> int:
-    return max(size for size in _WINDOW_SIZES if size <= len(passage[1]))
+def _window_size(part: _Part) -> int:
+    return max(size for size in _WINDOW_SIZES if size <= len(part.symbols))
 
 
 def _pair_hashes(symbols: np.ndarray) -> np.ndarray:

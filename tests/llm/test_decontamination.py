@@ -7,7 +7,7 @@ import pytest
 
 from dialgraph.llm import cgk, queries
 from dialgraph.llm.decontamination import BenchmarkIndex, Matching, decontaminate, find_leaks
-from dialgraph.llm.slabs import SLAB_CHARS
+from dialgraph.llm.slabs import SLAB_CHARS, bounded_pieces
 from dialgraph.llm.tables import TABLES
 from dialgraph.sources.workspace import shared_folder
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, stored_rows
@@ -47,7 +47,7 @@ def test_walks_fall_in_step_again_after_an_insertion():
     assert (tables.embed(symbols[:, 1:]) == tables.embed(symbols[:, :-1])).mean() > 0.7
 
 
-@pytest.mark.parametrize("words", [7, 14, 20, 34, 47, 64])
+@pytest.mark.parametrize("words", [7, 14, 20, 34, 47, 64, 65, 140])
 def test_recall_reaches_its_target_at_the_greatest_distance(words):
     chance, allowed = random.Random(words), int(words * 0.15)
     items = [(number, prose(number, words)) for number in range(200)]
@@ -80,26 +80,64 @@ def test_shorter_passages_find_every_partial_quotation_of_twice_their_length():
     assert not any(index.leaks(quotations(8)))
 
 
-@pytest.mark.parametrize("words", [0, cgk.MAX_LENGTH + 1])
-def test_a_passage_length_that_cannot_be_indexed_is_refused(words):
+def test_a_passage_without_words_is_refused():
     with pytest.raises(ValueError, match="passage_words"):
-        Matching(passage_words=words)
+        Matching(passage_words=0)
+
+
+@pytest.mark.parametrize("length", [1, 2, 4, 6, 64, 65, 1000])
+def test_one_rule_holds_for_items_of_every_length(length):
+    words, allowed = prose("item", length).split(), int(length * 0.15)
+    quoted = length, length - allowed, length - allowed - 1, length * 5 // 8
+    texts = [" ".join(["before", *words[:count], "after"]) for count in quoted]
+    leaks = BenchmarkIndex([(1, " ".join(words))]).leaks(texts)
+    expected = [[(0, length)], [(allowed, length)], [], []]
+    assert [[leak[3:] for leak in own] for own in leaks] == expected
+
+
+def test_a_long_text_without_spaces_is_searched_in_slabs():
+    item, filler = "天地玄黄宇宙洪荒日月盈昃", "寒来暑往" * (SLAB_CHARS // 4 - 1)
+    for text in (filler + item + filler * 3, "x" * (5 * SLAB_CHARS)):
+        cut = [piece for _, piece in bounded_pieces(text)]
+        assert "".join(cut) == text and max(map(len, cut)) <= 2 * SLAB_CHARS
+    found = BenchmarkIndex([(1, item)]).leaks([filler + item + filler * 3])
+    assert found == [[(1, len(filler), len(filler) + 12, 0, 12)]]
 
 
 def test_spans_ignore_case_and_punctuation_and_may_cross_a_cut():
     item, long_item, ideographs = prose("item", 30), prose("long item", 150), "天地玄黄宇宙洪荒"
     shouted = item.upper().replace(" ", " —\n“")
     filler = prose("filler", 40_000)[: SLAB_CHARS - 100] + " "
-    middle = " ".join(long_item.split()[50:100])
     index = BenchmarkIndex([(1, item), (2, long_item), (3, ideographs)])
-    assert index.leaks([f"😀 {shouted}!", f"{filler}{item} {item}", middle, f"曰{ideographs}也"]) == [
-        [(1, 2, 2 + len(shouted), 0)],
-        [(1, len(filler), len(filler) + len(item), 0)],
-        [(2, 0, len(middle), 0)],
-        [(3, 1, 9, 0)],
+    texts = [f"😀 {shouted}!", f"{filler}{item} {item}", filler + long_item, f"曰{ideographs}也"]
+    assert index.leaks(texts) == [
+        [(1, 2, 2 + len(shouted), 0, 30)],
+        [(1, len(filler), len(filler) + len(item), 0, 30)],
+        [(2, len(filler), len(filler) + len(long_item), 0, 150)],
+        [(3, 1, 9, 0, 8)],
     ]
 
 
+def test_the_query_agrees_with_plain_edit_distance_on_edited_quotations(spark, tmp_path):
+    chance, items = random.Random(0), [prose(n, size) for n, size in enumerate((3, 20, 45, 90))]
+    quotes = [edited(own, len(own.split()) * n // 40, chance) for own in items for n in range(12)]
+    texts = [f"{prose(-n, 5)} {quote} {prose(n / 2, 5)}" for n, quote in enumerate(quotes, 9)]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = frame(spark, TABLES["benchmark"], enumerate(items))
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = {
+        (doc_id, item_id, edits)
+        for doc_id, text in enumerate(texts)
+        for item_id, words in enumerate(map(str.split, items))
+        if (edits := least_edits(words, text.split())) <= 0.15 * len(words)
+    }
+    leaks = queries.benchmark_leaks(spark, str(tmp_path)).selectExpr("doc_id", "inline(leaks)")
+    found = set(rows_of(leaks.select("doc_id", "item_id", "edits")))
+    assert found <= expected and len(found) >= 0.95 * len(expected) > 20
+    short = documents(spark, [(0, texts[0])])
+    assert [decontaminate(short, benchmark, min_words=n).count() for n in (3, 4)] == [0, 1]
+
+
 def test_the_query_finds_the_quoted_items_and_nothing_else(spark):
     items = [row["text"] for row in stored_rows("benchmark")]
     docs = stored_rows("documents")
@@ -121,16 +159,18 @@ def test_odd_rows_against_an_odd_benchmark_in_blocks(spark):
     assert "Exchange" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1
 
 
-def test_blocks_give_the_same_leaks_and_store_no_copy_of_the_corpus(spark):
+def test_blocks_give_the_same_leaks_in_one_scan_and_store_no_copy_of_the_corpus(spark):
     items = [*((number, prose(number, 20)) for number in range(12)), (None, prose(3, 20))]
     benchmark = frame(spark, TABLES["benchmark"], items)
     quotes_all = " ".join(text for _, text in reversed(items))
     docs = documents(spark, [(1, quotes_all), (1, quotes_all), (1, prose("clean")), (2, None)])
     shared = Path(shared_folder(spark))
     before = set(shared.rglob("*.parquet"))
-    in_blocks = rows_of(find_leaks(docs, benchmark, Matching(block_bytes=800)))
+    found = find_leaks(docs, benchmark, Matching(block_bytes=800))
+    in_blocks = rows_of(found)
     stored = {tuple(pq.read_schema(file).names) for file in set(shared.rglob("*.parquet")) - before}
-    assert stored == {("key", "leaks")}
+    assert stored == {("index",)}
+    assert "Exchange" not in plan_of(found) and plan_of(found).count("ArrowEvalPython") == 1
     assert sorted(len(row[-1]) for row in in_blocks) == [0, 0, 13, 13]
     assert in_blocks == rows_of(find_leaks(docs, benchmark))
 
