@@ -15,10 +15,10 @@ A block::
     control bytes | data bytes
 """
 
-import math
 import os
 import struct
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -34,10 +34,11 @@ from pyspark.sql import functions as F
 
 from dialgraph.llm import vbyte
 from dialgraph.llm.rows import text_of
-from dialgraph.llm.tasks import Batches, map_batches
+from dialgraph.llm.tasks import Batches, batch_function, map_batches
 from dialgraph.llm.tokenizing import encoder_for
+from dialgraph.operators.keyed import with_weight_before
 from dialgraph.sources.files import Files
-from dialgraph.sources.workspace import save_table, scratch_space
+from dialgraph.sources.workspace import Scratch, save_table, scratch_space
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -69,7 +70,8 @@ def write_token_shards(
 
     Returns the manifest. ``folder`` must be new, and on storage that PyArrow reaches from every
     executor. The tokenizer defaults to ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``.
-    A shard gets its name only when it is whole, and a task that is run again writes the same bytes.
+    No shard has more than ``shard_tokens`` and one document. It gets its name only when it is
+    whole, and a task that is run again writes the same bytes.
 
     A null or empty text is the end id alone. Long texts are encoded in full. Repeated rows are
     all written; null ids come last, and a hash of the tokens orders equal ids. Other columns are
@@ -85,15 +87,18 @@ def write_token_shards(
         tokenise = partial(_tokenise, spark.sparkContext.broadcast(definition), end_id, id_type)
         texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
         encoded = map_batches(texts, tokenise, "doc_id BIGINT, ids BINARY")
-        staged = scratch.save(encoded.withColumn("serial", F.monotonically_increasing_id()), "zstd")
-        by_rank, token_count = _ids_by_frequency(staged, id_type, id_count)
-        cores = spark.sparkContext.defaultParallelism
-        for_all_cores = min(cores, token_count // BLOCK_TOKENS)
-        count = max(1, for_all_cores, math.ceil(token_count / shard_tokens))
-        # The serial lets the ranges part even the repeats of one row.
-        order = [F.asc_nulls_last("doc_id"), "content", "serial"]
-        keyed = staged.withColumn("content", F.xxhash64("ids"))
-        in_order = keyed.repartitionByRange(count, *order).sortWithinPartitions(*order)
+        # The serial parts even the repeats of one row, so that a shard may end among them.
+        place = F.struct(
+            F.col("doc_id").isNull().alias("is_last"),
+            F.zeroifnull("doc_id").alias("doc_id"),
+            F.xxhash64("ids").alias("content"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
+        n_tokens = (F.octet_length("ids") / id_type.itemsize).cast("long")
+        staged = scratch.save(encoded.withColumns({"place": place, "n_tokens": n_tokens}), "zstd")
+        by_rank, token_count = _ids_by_frequency(staged.select("doc_id", "ids"), id_type, id_count)
+        for_all_cores = max(BLOCK_TOKENS, token_count // spark.sparkContext.defaultParallelism + 1)
+        in_order = _in_shards(staged, min(shard_tokens, for_all_cores), scratch)
         write = partial(_write_shard, f"{files.url(folder)}/shards", by_rank, id_type)
         shards = map_batches(in_order, write, "name STRING, n_docs BIGINT, n_tokens BIGINT")
         start = F.sum("n_tokens").over(Window.orderBy("name")) - F.col("n_tokens")
@@ -160,6 +165,26 @@ def _ids_by_frequency(
     return ranked["id"].to_numpy().astype("<u4"), int(ranked["count"].to_numpy().sum())
 
 
+def _in_shards(staged: DataFrame, shard_tokens: int, scratch: Scratch) -> DataFrame:
+    """A sorted partition for each ``shard_tokens`` of the stream, with the documents begun there.
+
+    The cuts are found from the lengths alone, and only the first place of each shard is fetched.
+    """
+    ranges = staged.select("place", "n_tokens").repartitionByRange("place")
+    ranges = scratch.save(ranges.withColumn("range", F.spark_partition_id()))
+    started = with_weight_before(ranges, [], F.col("range"), "place", F.col("n_tokens"))
+    shards = started.groupBy(F.expr(f"weight_before div {shard_tokens}")).agg(F.min("place"))
+    firsts = sorted(tuple(place) for _, place in shards.collect())
+    shard_of = batch_function(staged.sparkSession, partial(_shard_numbers, firsts), "INT")
+    numbered = staged.withColumn("shard", shard_of(F.col("place")))
+    dealt = numbered.repartitionById(max(1, len(firsts)), F.col("shard"))
+    return dealt.sortWithinPartitions("place").select("doc_id", "ids")
+
+
+def _shard_numbers(firsts: list[tuple], places: list[dict]) -> list[int]:
+    return [bisect_right(firsts, tuple(place.values())) - 1 for place in places]
+
+
 def _blocks(batches: Batches, id_type: np.dtype) -> Iterator[Block]:
     """Staged documents in blocks of about ``BLOCK_TOKENS``, wherever their batches end."""
     held, tokens = [], 0

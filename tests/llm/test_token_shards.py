@@ -92,6 +92,15 @@ def test_odd_rows_come_back_in_order_from_several_shards(spark, tmp_path):
     assert in_order((row.doc_id, bytes(row.token_ids)) for row in rows) == expected
 
 
+def test_long_documents_at_neighbouring_ids_do_not_fill_one_shard(spark, output):
+    rows = [(n, "apple " * (4000 if 500 <= n < 520 else 9)) for n in range(2000)]
+    manifest = write_token_shards(documents(spark, rows), output, shard_tokens=10_000)
+    sizes = [row.n_tokens for row in manifest.collect()]
+    assert len(sizes) == 10 and max(sizes) <= 10_000 + 4001
+    starts = accumulate((text.count(" ") + 1 for _, text in rows[:-1]), initial=0)
+    assert_rows(read_token_shards(spark, output).select("doc_id", "start"), enumerate(starts))
+
+
 def test_a_shard_ranks_ids_by_frequency_and_is_checked_when_read(spark, output):
     docs = documents(spark, [(1, "zebra " * 1000 + "apple " * 10)])
     write_token_shards(docs, output)
