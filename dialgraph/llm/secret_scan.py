@@ -18,6 +18,8 @@ from dialgraph.sources.workspace import materialize, scratch_space
 
 EXAMPLE_OWNERS = 3
 MIN_ENTROPY = 3.0
+# The share of the greatest entropy for its length and alphabet that a bare match must have.
+MIN_BARE_VARIETY = 0.7
 
 
 @dataclass(frozen=True)
@@ -25,13 +27,15 @@ class Rule:
     """A pattern that ends with the secret as its group 1; shorter ones are dropped.
 
     The matches of a ``base`` rule are always reported. The others are too loose for that, and are
-    reported only if ownership shows them to be live.
+    reported only if ownership shows them to be live. A ``bare`` rule has no keyword or prefix to go
+    by, so its matches must also be nearly as varied as their length allows, and not read as words.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
     base: bool = False
+    bare: bool = False
 
 
 RULES = (
@@ -50,12 +54,25 @@ RULES = (
     Rule(
         "service", r"(?<![\w-])((?:gh[opsu]_|glpat-|xox[abps]-|[rs]k_live_|AIza|eyJ)[\w.-]{15,}\w)"
     ),
-    Rule("random", r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*\d)(?=[\w+/-]*[A-Z])([\w+/-]++={0,2})"),
+    Rule(
+        "random",
+        r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*\d)(?=[\w+/-]*[A-Z])([\w+/-]++={0,2})",
+        bare=True,
+    ),
 )
 
 _PLACEHOLDER = (
     r"(?i)example|sample|change_?me|placeholder|dummy|redacted|your[_-]|x{5}|123456|abcdef"
 )
+# What names and paths are made of: separators, whole segments of one kind of sign, and words of
+# three letters or more that can be spoken.
+_WORDING = (
+    r"[_/+-]|(?<![^_/+-])(?:\d+|[A-Z]?[a-z]+|[A-Z]+)(?![^_/+-])"
+    r"|(?=(?i:[a-z]{0,3}[aeiouy]))(?:[A-Z]|(?<![A-Za-z])[a-z])"
+    r"(?![a-z]{0,30}[b-df-hj-np-tv-xz]{5})[a-z]{2,}"
+)
+_MAX_WORDING = 0.75
+_ALPHABETS = {"[a-z]": 26, "[A-Z]": 26, "[0-9]": 10}
 
 
 def find_secrets(
@@ -123,7 +140,7 @@ def _matches(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         "length": F.length(value),
         "is_candidate": F.length(value) >= min_length,
         "hash": F.unhex(F.sha2(value, 256)),
-        "looks_random": _looks_random(value),
+        "looks_random": _looks_random(value, F.lit([rule.bare for rule in rules])[F.col("rule")]),
     }
     matches = rows.select("key", "repository", "owner", F.inline(found))
     return matches.withColumns(described).drop("value")
@@ -162,7 +179,7 @@ def _findings(spans: DataFrame, example_owners: int) -> DataFrame:
     )
 
 
-def _looks_random(value: Column) -> Column:
+def _looks_random(value: Column, is_bare: Column) -> Column:
     """Letters and digits or both cases, enough bits of entropy per character, and no stock word."""
 
     def add_bits(bits: Column, sign: Column) -> Column:
@@ -170,5 +187,9 @@ def _looks_random(value: Column) -> Column:
         return let(share, lambda chance: bits - chance * F.log2(chance))
 
     entropy = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_bits)
-    classes = sum(value.rlike(signs).cast("int") for signs in ("[a-z]", "[A-Z]", "[0-9]"))
-    return (classes > 1) & ~value.rlike(_PLACEHOLDER) & (entropy >= MIN_ENTROPY)
+    classes = sum(value.rlike(signs).cast("int") for signs in _ALPHABETS)
+    alphabet = sum(value.rlike(signs).cast("int") * size for signs, size in _ALPHABETS.items())
+    of_bare = F.when(is_bare, MIN_BARE_VARIETY * F.log2(F.least(F.length(value), alphabet)))
+    wording = 1 - F.length(F.regexp_replace(value, _WORDING, "")) / F.length(value)
+    is_telling = value.rlike(_PLACEHOLDER) | (is_bare & (wording > _MAX_WORDING))
+    return (classes > 1) & ~is_telling & (entropy >= F.greatest(of_bare, F.lit(MIN_ENTROPY)))
