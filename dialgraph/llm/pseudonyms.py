@@ -7,7 +7,7 @@ never meet. All of it is one projection of DataFrame expressions, with no table
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from string import ascii_lowercase, digits
 
@@ -63,10 +63,43 @@ _IBAN_COUNTRIES = {
     28: "CY HU PL",
     31: "MT",
 }
+# The plain, no-break, thin and narrow no-break space, for use inside brackets.
+_SPACES = r" \u00a0\u2009\u202f"
+_SPACE = f"[{_SPACES}]"
 _SPACED_IBAN = "|".join(
-    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    rf"(?:{countries.replace(' ', '|')})\d\d(?:{_SPACE}?[A-Z\d]){{{length - 4}}}"
     for length, countries in _IBAN_COUNTRIES.items()
 )
+# No calling code begins with another, so the digits alone say where it ends.
+_CALLING_CODE = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+# The calling codes whose numbers mostly have each length. It tells a phone from a number behind it.
+_PHONE_COUNTRIES = {
+    8: "45 47 65 852",
+    9: "27 31 33 34 40 41 48 51 56 61 351 380 420 421 966",
+    10: "1 7 30 44 52 57 63 81 90 91 92 98",
+    11: "55 86",
+}
+_GAP, _TRUNK = f"[{_SPACES}.-]", rf"(?:{_SPACE}?\(0\))?+"
+_PHONE_DIGIT = rf"(?:[{_SPACES}().-]{{0,2}}\d)"
+_PHONE_LAYOUTS = (
+    *(
+        rf"\+(?:{codes.replace(' ', '|')}){_TRUNK}{_PHONE_DIGIT}{{{length}}}"
+        for length, codes in _PHONE_COUNTRIES.items()
+    ),
+    rf"\+(?!1){_CALLING_CODE}{_TRUNK}{_PHONE_DIGIT}{{6,13}}",
+    # North America. Groups that only spaces part must stand clear of other numbers, or they may be
+    # a row of a table.
+    rf"(?:1{_GAP})?(?:\(\d{{3}}\){_SPACE}?|\d{{3}}[.-])\d{{3}}{_GAP}\d{{4}}",
+    rf"(?:1{_SPACE})?\d{{3}}{_SPACE}\d{{3}}-\d{{4}}",
+    rf"(?<!\d[{_SPACES}.,])(?:1{_SPACE})?(?:\d{{3}}{_SPACE}){{2}}\d{{4}}(?![{_SPACES}.,]\d)",
+    # North American and Chinese mobile numbers without any gap.
+    r"(?<!\d[.,-])(?:[2-9]\d\d[2-9]\d{6}|1[3-9]\d{9})(?![.,-]\d)",
+    # The United Kingdom and France.
+    rf"(?<!\d{_GAP})0[1-9](?:\d{_SPACE}\d{{4}}{_SPACE}\d{{4}}|\d\d{_SPACE}\d{{3}}{_SPACE}\d{{4}}"
+    rf"|\d{{3}}{_SPACE}\d{{6}}|(?:{_GAP}\d\d){{4}})",
+)
+# Five or more groups of four digits, any four of which may be a card.
+_GROUP_RUN = rf"\d{{4}}(?:(?:{_SPACE}\d{{4}}){{4,}}(?![./-]\d)|(?:-\d{{4}}){{4,}})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET, _FULL_HEXTET = r"[\dA-Fa-f]{1,4}+", r"[\dA-Fa-f]{4}"
 # A host's address begins with four digits and has three groups or more, unlike ::1 or a[1000::2].
@@ -245,6 +278,13 @@ def _write_ssn(_: Column, new: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", area, new[1] + 1, new[2] + 1)
 
 
+def _phone_trait(places: Column) -> Column:
+    """What layouts rely on: a leading zero, or the digits of a North American or Chinese number."""
+    number = F.array_join(places.cast("ARRAY<STRING>"), "")
+    shapes = "^0", r"^[2-9]\d\d[2-9]\d{6}$", r"^1[3-9]\d{9}$"
+    return F.array_position(F.array(*map(number.rlike, shapes)), True)
+
+
 def _date_fields(value: Column) -> Column:
     return F.split(value, r"\W+")
 
@@ -342,23 +382,23 @@ FORMATS = (
         _read_ssn,
         _write_ssn,
     ),
-    # The country code stays if it is set apart, and otherwise the first digit after a plus. Groups
-    # that only spaces part must stand clear of other numbers, or they may be a row of a table.
-    _sign_format(
-        "phone",
-        r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
-        r"|(?:1 )?\d{3} \d{3}-\d{4}|(?<!\d[ .,])(?:1 )?\d{3} \d{3} \d{4}(?![ .,]\d)"
-        r"|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ ().-]{0,2}\d){7,14}",
-        lambda value: F.lit(True),
-        r"^(\+1|1(?=\D)|\+\d{1,3}(?=\D)|\+\d|)(.*)()$",
+    # The calling code or the trunk prefix stays, so a number has one pseudonym with and without it.
+    replace(
+        _sign_format(
+            "phone",
+            "|".join(_PHONE_LAYOUTS),
+            lambda value: F.lit(True),
+            rf"^(\+{_CALLING_CODE}{_TRUNK}|1(?=\D)|\(?0|)(.*)()$",
+        ),
+        trait=_phone_trait,
     ),
     # The first digit, which names the network, stays. No card begins like a year, so a year before
     # one is not taken for its first group; after a 1 or 2 the next digit stays to keep that true.
     _sign_format(
         "card",
         r"(?<!\d\.)(?!19|20)"
-        r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}(?:\.\d{4}){3}"
-        r"|\d{4}[ -]\d{6}[ -]\d{4,5})",
+        r"(?:\d{13,19}|\d{4}(?:-\d{4}){3}|\d{4}(?:\.\d{4}){3}"
+        rf"|\d{{4}}(?:{_SPACE}\d{{4}}){{3}}|\d{{4}}[{_SPACES}-]\d{{6}}[{_SPACES}-]\d{{4,5}})",
         lambda value: _luhn_sum(value) == 0,
         r"^([12]?\d)(.*)(\d)$",
         _with_luhn_digit,
@@ -385,26 +425,61 @@ def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> D
     """The texts that ``pseudonymise`` was given, for someone who has the key.
 
     Every value comes back. Only a shortened month may be spelled otherwise: Sept as Sep, and in
-    full if its pseudonym was a bare May, which does not show that it is short.
+    full if its pseudonym was a bare May, which does not show that it is short. And one in ten
+    cards that follow another group of four digits gets a pseudonym that makes a valid card with
+    that group too; restore such a card on its own.
     """
     return _rewritten(docs, Feistel(key, inverse=True), formats).drop("pseudonyms")
 
 
 def _rewritten(docs: DataFrame, feistel: Feistel, formats: Sequence[Format]) -> DataFrame:
+    card = next((one for one in formats if one.kind == "card"), None)
+    shapes = "|".join([_GROUP_RUN] * bool(card) + [one.pattern for one in formats])
     # A time may follow a date after a T. Anything else must stand clear of letters and digits.
-    pattern = rf"(?<![A-Za-z\d])(?:{'|'.join(f.pattern for f in formats)})(?!(?!T\d\d:)[A-Za-z\d])"
+    pattern = rf"(?<![A-Za-z\d])(?:{shapes})(?!(?!T\d\d:)[A-Za-z\d])"
     text = F.col("row.text").cast("string")
     # Most texts have neither a digit nor an at sign, and that is far quicker to see.
     values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0))
-    found = F.transform(F.coalesce(values, F.array()), lambda v: _replaced(v, feistel, formats))
-    rewritten = _interleaved(F.split(text, pattern), F.col("found.value"))
+
+    def in_pieces(match: Column) -> Column:
+        pieces = F.array(match)
+        if card:
+            pieces = F.when(match.rlike(f"^{_GROUP_RUN}$"), _cut_run(match, card)).otherwise(pieces)
+        return F.transform(pieces, lambda piece: _replaced(piece, feistel, formats))
+
+    found = F.transform(F.coalesce(values, F.array()), in_pieces)
+    new_values = F.transform("found", lambda pieces: F.array_join(pieces["value"], ""))
+    rewritten = _interleaved(F.split(text, pattern), new_values)
     return unpacked(
         packed(docs).withColumn("found", found),
         text=F.when(F.size("found") > 0, rewritten).otherwise(text),
-        pseudonyms=F.filter("found", lambda one: one["kind"].isNotNull()),
+        pseudonyms=F.filter(F.flatten("found"), lambda one: one["kind"].isNotNull()),
     )
 
 
+def _cut_run(run: Column, card: Format) -> Column:
+    """A run of groups in pieces: its valid cards from left to right, and what lies between."""
+
+    def pieces(groups: Column) -> Column:
+        def from_group(at: Column) -> Column:
+            return F.array_join(F.slice(groups, at + 1, 4), "")
+
+        def mark(_: Column, at: Column) -> Column:
+            value = F.left(from_group(at), F.lit(19))
+            is_card = F.when(value.rlike(f"^(?:{card.pattern})$"), card.is_valid(value))
+            return F.when(is_card, "c").otherwise("g")
+
+        def piece(role: Column, at: Column) -> Column:
+            with_gap = F.regexp_extract_all(from_group(at), F.lit(".{19}|."), 0)
+            alone = F.when(role == "g", F.array(groups[at])).otherwise(F.array())
+            return F.when(role == "c", with_gap).otherwise(alone)
+
+        roles = F.regexp_replace(F.array_join(F.transform(groups, mark), ""), "c...", "c---")
+        return F.flatten(F.transform(F.split(roles, ""), piece))
+
+    return let(F.regexp_extract_all(run, F.lit(r"\d{4}\D?"), 0), pieces)
+
+
 def _replaced(value: Column, feistel: Feistel, formats: Sequence[Format]) -> Column:
     """A match's ``kind`` and new ``value``; an invalid one has no kind and stays."""
 

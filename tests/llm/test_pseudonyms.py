@@ -1,5 +1,6 @@
 """Every name, number and key here is made up or a published test value."""
 
+import hashlib
 import ipaddress
 import re
 from datetime import date, datetime, timedelta
@@ -14,11 +15,17 @@ from tests.llm.corpus import documents, odd_rows, stored_rows, with_clashing_col
 from tests.support import data_dir, plan_of, rows_of
 
 KEY = "test key"
+SAME_PHONES = [
+    ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "020\xa07946\xa00958"],
+    ["+33 6 39 98 56 78", "+33639985678", "06 39 98 56 78"],
+    ["+86 138 0013 8000", "+8613800138000", "13800138000"],
+    ["+49 30 23125 123", "+493023125123"],
+]
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]
-    + ["4111.1111.1111.1111", "3782 822463 10005"],
+    + ["4111.1111.1111.1111", "3782 822463 10005", "4111\xa01111\xa01111\u202f1111"],
     "phone": ["+1 (212) 555-0100", "212-555-0100", "+12125550100", "212 555 0100"]
-    + ["1 212 555 0100", "212 555-0100", "+44 20 7946 0958"],
+    + ["1 212 555 0100", "212 555-0100", "2125550100", *sum(SAME_PHONES, [])],
     "date": ["2024-02-29", "29.02.2024", "02/29/2024", "1900/01/01", "2099-12-31"]
     + ["29/02/2024", "25-12-1990", "3.7.1985", "11/3/1985"],
     "email": ["Ann.Lee7@mail.example.com", "ann.lee7@MAIL.example.com", "éloïse@example.org"],
@@ -87,6 +94,42 @@ def test_the_network_permutes_a_whole_domain_by_key_and_tweak(spark):
         assert sum(a == b for a, b in zip(others[0], other)) < 8
 
 
+def plain_feistel(digits: list[int], tweak: str) -> list[int]:
+    def digest(*parts) -> str:
+        return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()
+
+    digits = list(digits)
+    for number in range(10):
+        seed = digest(digest(KEY), tweak, number, [10] * len(digits), digits[1 - number % 2 :: 2])
+        for at in range(number % 2, len(digits), 2):
+            digits[at] = (digits[at] + int(digest(seed, at)[:15], 16)) % 10
+    return digits
+
+
+def test_pseudonyms_equal_those_of_a_plain_network(replaced):
+    body = "4" + "".join(map(str, plain_feistel([1] * 14, "card")))
+    (card,) = filter(luhn_holds, (f"{body}{digit}" for digit in range(10)))
+    assert replaced["4111111111111111"][0] == card
+    phone = plain_feistel([*map(int, "13800138000")], "phone")
+    while phone[0] != 1 or phone[1] < 3:
+        phone = plain_feistel(phone, "phone")
+    assert replaced["13800138000"][0] == "".join(map(str, phone))
+
+
+def test_a_phone_has_one_pseudonym_at_home_and_from_abroad(replaced):
+    for spellings in SAME_PHONES:
+        assert len({re.sub(r"\D", "", replaced[value][0])[-9:] for value in spellings}) == 1
+
+
+def test_values_keep_their_pseudonyms_among_other_groups_of_digits(spark, replaced):
+    card, phone = "4111 1111 1111 1111", "+44 20 7946 0958"
+    texts = [f"ref 5555 {card}", f"5555 6666 {card} 7777 {card} 8888.", f"{phone} 24 hours"]
+    texts += ["5555 " * 3000 + card]
+    hidden = pseudonymise(documents(spark, enumerate(texts)), KEY).select("doc_id", "text")
+    expected = (re.sub(f"{card}|{re.escape(phone)}", lambda m: replaced[m[0]][0], t) for t in texts)
+    assert rows_of(hidden) == list(enumerate(expected))
+
+
 def test_valid_values_change_within_their_format(replaced):
     for kind, values in VALID.items():
         for value in values:
@@ -106,7 +149,7 @@ def test_pseudonyms_pass_the_checks_of_their_format(replaced):
 
 
 def test_spellings_of_one_value_stay_linked(replaced):
-    for kind, count in (("card", 4), ("phone", 6), ("email", 2), ("iban", 2)):
+    for kind, count in (("card", 4), ("phone", 7), ("email", 2), ("iban", 2)):
         spellings = (replaced[value][0] for value in VALID[kind][:count])
         signs = {re.sub(r"\W", "", spelling).lower()[-10:] for spelling in spellings}
         assert len(signs) == 1
