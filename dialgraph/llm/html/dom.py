@@ -29,14 +29,17 @@ CLUTTER = sum(HINTS.values()) - HINTS["article"] - HINTS["content"]
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _HINT_OF_WORD = {word: HINTS[name] for name, words in HINT_WORDS.items() for word in words.split()}
-# Words that are run together with a hint word, as in topnav and adbox.
-_AFFIXES = (
-    "area bar block bottom box col column container global inner item left links list page panel "
-    "posts primary reader right section side site slot sub thread top unit user wrap wrapper zone"
-).split()
-_NAME_PART = f"({'|'.join([*_HINT_OF_WORD, *_AFFIXES])})"
+# Words that stand beside a hint word or are run together with it, as in top-nav and adbox.
+_AFFIXES = frozenset(
+    "area articles bar block bottom box btn button buttons col column container desktop global "
+    "icons inline inner item items left links list mobile page panel posts primary reader right "
+    "secondary section side site slot sticky stories sub thread tools top unit user wrap wrapper "
+    "zone".split()
+)
+_NAME_PART = f"({'|'.join([*_HINT_OF_WORD, *sorted(_AFFIXES)])})"
 _JOINED_NAME = re.compile(f"{_NAME_PART}{_NAME_PART}{_NAME_PART}?")
 _INLINE_CLUTTER = HINTS["advert"] | HINTS["notice"] | HINTS["social"]
+_SENTENCE_HOLDERS = HEADINGS | {"p"}
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
     "q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
@@ -54,7 +57,7 @@ _ENDED_BY = {
     **dict.fromkeys(("td", "th"), {"td", "th"}),
     **dict.fromkeys((*HEADINGS, "p"), HEADINGS),
 }
-_NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
+_NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop"))
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Python refuses to read a number of thousands of digits, and it names no character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{999,};?")
@@ -64,7 +67,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 @dataclass(slots=True)
 class Node:
-    """An element or a block of text. Nodes are numbered in page order, the root first."""
+    """An element or a block of text. Nodes are numbered in page order, the root first.
+
+    ``hints`` come from its tag and from names that say nothing else. A hint word within a longer
+    phrase, as in ``rail-transport``, is only a mention: of its id, or of any of its names.
+    """
 
     tag: str
     parent: int
@@ -73,6 +80,8 @@ class Node:
     annotation: bool | None = None
     text: str = ""
     link_chars: int = 0
+    mentions: int = 0
+    id_mentions: int = 0
 
 
 def parse(html: str) -> list[Node]:
@@ -89,19 +98,29 @@ def parse(html: str) -> list[Node]:
 
 
 @lru_cache(maxsize=1 << 14)
-def _hints(tag: str, names: str) -> int:
-    words = {word.lower() for word in _NAME_WORD.findall(f"{tag} {names}")}
-    joined = map(_JOINED_NAME.fullmatch, words - _HINT_OF_WORD.keys())
-    words |= {part for match in joined if match for part in match.groups()}
-    return sum({_HINT_OF_WORD[word] for word in words & _HINT_OF_WORD.keys()})
+def _hints(names: str) -> tuple[int, int]:
+    """What whole names among these hint at, and what the others mention."""
+    hints = mentions = 0
+    for name in names.split():
+        words = set()
+        for word in map(str.lower, _NAME_WORD.findall(name)):
+            joined = word not in _HINT_OF_WORD and _JOINED_NAME.fullmatch(word)
+            words.update(filter(None, joined.groups()) if joined else [word])
+        found = sum({_HINT_OF_WORD[word] for word in words & _HINT_OF_WORD.keys()})
+        if words - _HINT_OF_WORD.keys() <= _AFFIXES:
+            hints |= found
+        else:
+            mentions |= found
+    return hints, mentions
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.nodes = [Node("html", 0)]
-        # Per open element: its tag, the node that takes its text, and whether that is shown.
-        self._open = [("html", 0, True)]
+        # Per open element: its tag, the node that takes its text, whether that is shown, and the
+        # tag of the innermost block, which a start tag may end even if it is hidden.
+        self._open = [("html", 0, True, "html")]
         self._open_tags = Counter()
         self._pieces: list[str] = []
         self._in_link, self._link_chars = False, 0
@@ -119,20 +138,24 @@ class _TreeBuilder(HTMLParser):
         given, names, is_hidden = dict(attrs), "", tag in _UNSEEN
         if given:
             names = " ".join(value for name, value in attrs if value and name in _NAMING_ATTRIBUTES)
+            names += " " + "-".join((given.get("aria-label") or "").split())
             is_hidden |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style") or ""))
         if tag == "a":
             self._in_link = "href" in given
         is_block = tag not in _INLINE and tag not in _UNSEEN
         while is_block and self._is_ended_by(tag):
-            self._close(self.nodes[self._open[-1][1]].tag)
-        _, node, is_shown = self._open[-1]
-        hints, is_shown = _hints(tag, names), is_shown and not is_hidden
-        if is_shown and (is_block or hints & _INLINE_CLUTTER):
+            self._close(self._open[-1][3])
+        _, node, is_shown, block = self._open[-1]
+        (hints, mentions), is_shown = _hints(f"{tag} {names}"), is_shown and not is_hidden
+        if is_shown and (is_block or self._stands_apart(hints, block)):
             self.end_block()
             annotation = {"1": True, "0": False}.get(given.get(ANNOTATION))
-            self.nodes.append(Node(tag, node, hints, given.get("class") or "", annotation))
+            element = Node(tag, node, hints, given.get("class") or "", annotation)
+            if mentions:
+                element.mentions, element.id_mentions = mentions, _hints(given.get("id") or "")[1]
+            self.nodes.append(element)
             node = len(self.nodes) - 1
-        self._open.append((tag, node, is_shown))
+        self._open.append((tag, node, is_shown, block if tag in _INLINE else tag))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -158,9 +181,15 @@ class _TreeBuilder(HTMLParser):
 
     def _is_ended_by(self, tag: str) -> bool:
         """Whether this start tag ends the innermost open block, whose end tag is optional."""
-        _, node, is_shown = self._open[-1]
-        current = self.nodes[node].tag
-        return is_shown and (current == "p" or current in _ENDED_BY.get(tag, ()))
+        block = self._open[-1][3]
+        return block == "p" or block in _ENDED_BY.get(tag, ())
+
+    def _stands_apart(self, hints: int, block: str) -> bool:
+        """Whether an inline element is judged by itself. Within a sentence, only an advert is."""
+        if not hints & _INLINE_CLUTTER:
+            return False
+        in_sentence = block in _SENTENCE_HOLDERS or any(map(str.strip, self._pieces))
+        return bool(hints & HINTS["advert"]) or not in_sentence
 
     def _close(self, tag: str) -> None:
         closed = None

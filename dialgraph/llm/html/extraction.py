@@ -81,7 +81,7 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     """The nodes to keep: the choice with the greatest sum of log-odds that keeps their parents.
 
     Upwards, each node learns the most that keeping it can gain. Downwards, it is kept if that is
-    positive and its parent is kept.
+    positive and its parent is kept; a node that gains exactly nothing is dropped.
     """
     gains, parents = log_odds.tolist(), forest.parent.tolist()
     for node in reversed(range(len(gains))):

@@ -103,6 +103,10 @@ def node_features(forest: Forest) -> np.ndarray:
     is_caption = forest.column(bool(node.text and _CAPTION.match(node.text)) for node in nodes)
     first_text = np.minimum.accumulate(np.where(is_a["text"], index, index[-1])[::-1])[::-1]
     is_captioned = is_caption[first_text] * (blocks > 0) * ~forest.holds(index, start)
+    is_mentioned = forest.column(node.mentions for node in nodes) & CLUTTER != 0
+    in_id = forest.column(node.id_mentions for node in nodes) & CLUTTER != 0
+    mentioned = forest.nearest(is_mentioned)
+    is_subheading = forest.column(node.tag == "h2" for node in nodes)
 
     density = [
         chars,
@@ -127,6 +131,11 @@ def node_features(forest: Forest) -> np.ndarray:
         _share(prose[clutter], prose[root]),
         np.sign(clutter - article),
         forest.above(is_captioned) > 0,
+        forest.above(is_mentioned & in_id) > 0,
+        forest.above(is_mentioned & ~in_id & ~forest.holds(index, start)) > 0,
+        (mentioned > root) * (1 + is_subheading[parent[first_text[mentioned]]]),
+        forest.above(hints & CLUTTER & ~HINTS["header"] & ~HINTS["form"] != 0) > 0,
+        forest.below(own_prose * (clutter_depth == 0)) > 0,
     ]
     depth = forest.above(np.ones(len(nodes)))
     position = [

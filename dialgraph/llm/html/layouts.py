@@ -8,7 +8,7 @@ class names and with meaningless ones. Their words are filler, apart from a few
 import random
 from collections.abc import Iterator
 
-from dialgraph.llm.html.dom import ANNOTATION, HINT_WORDS
+from dialgraph.llm.html.dom import ANNOTATION, CLUTTER, HINT_WORDS, HINTS
 
 _SEMANTIC_TAGS = {
     "menu": ["nav"],
@@ -30,6 +30,7 @@ _CAPTIONS = {
     "notice": "We use cookies. ",
     "sidebar": "<h3>Related</h3>",
 }
+_CLUTTER_WORDS = " ".join(own for role, own in HINT_WORDS.items() if HINTS[role] & CLUTTER).split()
 _MISLEADING_WRAPPERS = ('div class="page has-sidebar"', 'div class="nav-open"', 'form id="page"')
 
 
@@ -47,6 +48,8 @@ class _Layout:
         self._name_count = chance.choice([1, 99])
 
     def page(self) -> str:
+        if self._maybe(0.1):
+            return self._without_article()
         if self._maybe(0.04):
             return f'<div {ANNOTATION}="1">{self._body(with_clutter=False)}</div>'
         column = self._some((self._menu, 0.2), (self._advert, 0.2)) + self._article()
@@ -61,6 +64,17 @@ class _Layout:
         wrapper = self._random.choice(_MISLEADING_WRAPPERS) if self._maybe(0.15) else "div"
         return f"<{wrapper}>{page}</{wrapper.split()[0]}>" if self._maybe(0.5) else page
 
+    def _without_article(self) -> str:
+        """Clutter alone, or around an empty article. Only its names can tell it from a story."""
+        self._named = 1.0
+        kinds = [self._header, self._menu, self._notice, self._advert, self._sidebar]
+        kinds += [self._comments, self._footer]
+        parts = [make() for make in self._random.sample(kinds, self._random.choice([1, 1, 2, 4]))]
+        if self._maybe(0.5):
+            inside = self._some((self._comments, 0.3))
+            parts.insert(self._random.randrange(2), f"<article>{inside}</article>")
+        return self._wrapped("".join(parts))
+
     def _article(self) -> str:
         tag = self._random.choice(["h1"] * 4 + ["h2"])
         headline = f'<{tag} {ANNOTATION}="1">{self._words(1, 14)}</{tag}>' * self._maybe(0.9)
@@ -89,6 +103,7 @@ class _Layout:
             (lambda: f"<p>{self._words(0, 3)} {self._link(12)}</p>", 3),
             (lambda: self._random.choice(_OTHER_BLOCKS).format(self._prose()), 8 * self._named),
             (self._table, 2),
+            (self._topical_section, 5),
             # An article may use the words of a caption too.
             (lambda: f"<h2>Comments</h2><p>{self._prose()}</p>", 1),
             (lambda: f"<p>© {self._prose(14)}</p>", 1.5),
@@ -99,6 +114,18 @@ class _Layout:
         blocks = [kinds[0][0], *self._random.choices(*zip(*kinds), k=count)]
         return "".join(block() for block in blocks)
 
+    def _topical_section(self) -> str:
+        """A part of an article that is named after its subject, which has a hint word in it."""
+        words = [self._random.choice(_CLUTTER_WORDS), *self._words(1, 2).split()]
+        self._random.shuffle(words)
+        attribute = self._random.choice(["id", "id", "id", "class"])
+        name, tag = f'{attribute}="{"-".join(words)}"', self._random.choice(["h2", "h2", "h3"])
+        text = self._several(lambda: self._paragraph.format(self._prose()), 3, 1)
+        if self._maybe(0.4):
+            return f"<{tag} {name}>{' '.join(words)}</{tag}>{text}"
+        heading = f"<{tag}>{' '.join(words)}</{tag}>" * (attribute == "class" or self._maybe(0.7))
+        return f"<section {name}>{heading}{text}</section>"
+
     def _table(self) -> str:
         def row() -> str:
             return "<tr>" + "".join(f"<td>{self._words(1, 4)}</td>" for _ in range(3)) + "</tr>"
@@ -159,7 +186,7 @@ class _Layout:
         if role in _SEMANTIC_TAGS and self._maybe(self._tagged):
             tag = self._random.choice(_SEMANTIC_TAGS[role])
         elif self._maybe(self._named):
-            name = self._random.choice(HINT_WORDS[role].split())
+            name = self._random.choice(HINT_WORDS[role].split()) + "-xx" * self._maybe(0.15)
             tag = "p" if "<" not in inner and self._maybe(0.3) else tag
         return f'<{tag} class="{name}" {ANNOTATION}="{is_main:d}">{inner}</{tag}>'
 

@@ -68,6 +68,8 @@ def article_text(markup: str) -> str:
         pytest.param("a&#" + "9" * 5000 + ";", ["a\ufffd"], id="endless reference"),
         pytest.param("<p>cut off" + "<a " * 100_000, ["cut off"], id="endless tag"),
         ("<p>R&D", ["R&D"]),
+        ("<p hidden>a<b>b<p>c<ul><li hidden>d<li>e</ul>", ["c", "e"]),
+        ("<p>At <span class=share-price>9</span> a <i class=share>share</i>", ["At 9 a share"]),
     ],
 )
 def test_markup_is_read_as_a_browser_shows_it(markup, blocks):
@@ -105,6 +107,35 @@ def test_a_paragraph_of_the_article_may_be_a_link(extractor):
     assert extractor.main_texts([page]) == [f"{STORY_TEXT} The whole report {FIRST}"]
 
 
+@pytest.mark.parametrize(
+    "name", ["rail-transport", "In_popular_culture", "related-work", "social-impact"]
+)
+def test_a_part_may_be_named_after_its_subject(extractor, name):
+    title = re.sub("[_-]", " ", name)
+    parts = [
+        f'<section id="{name}"><h2>{title}</h2><p>{OTHER}</p></section>',
+        f'<section id="{name}"><p>{OTHER}</p></section>',
+        f'<div class="{name}"><h2>{title}</h2><p>{OTHER}</p></div>',
+        f'<h2 id="{name}">{title}</h2><p>{OTHER}</p>',
+        f'<h3 id="{name}">{title}</h3><p>It closed at <span class="share-price">9</span> today.',
+    ]
+    pages = [f"<nav>{LINKS}</nav><article>{STORY}{part}</article><footer>Bye" for part in parts]
+    assert extractor.main_texts(pages) == [*map(article_text, pages)]
+
+
+def test_a_page_of_clutter_alone_has_no_text(extractor):
+    comments = f"<section id=comments><div class=comment><p>{OTHER}</p></div></section>"
+    pages = [
+        f"<footer><p>{OTHER}</p></footer>",
+        "<footer>© 2024 Made-up Ltd. All rights reserved.</footer>",
+        f"<div class=cookie-notice>We use cookies. {OTHER}</div>",
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><aside><p>{OTHER}</aside><footer>Bye",
+        f"<article></article>{comments}",
+        f"<main><article>{comments}</article></main>",
+    ]
+    assert extractor.main_texts(pages) == [""] * len(pages)
+
+
 def test_an_article_element_that_is_only_a_teaser_teaches_nothing():
     page = f"<div class=post>{STORY}</div><aside><article><p>{OTHER}</article></aside>"
     assert fit_on_markup([*[page] * 50, *training_pages(200)]).main_texts([page]) == [STORY_TEXT]
