@@ -7,38 +7,34 @@ shuffled for the fitting.
 """
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialgraph.llm.rows import packed, text_of, uniform_draw, unpacked
+from dialgraph.llm.topics import Clustering, learn_topics, listed_topics, with_topic
 from dialgraph.operators.keyed import lookup
 from dialgraph.sources.workspace import Scratch, materialize, scratch_space
 
 log = logging.getLogger(__name__)
 
 MARGINS = ("source", "lang", "topic")
-GENERAL_TOPIC = "general"
 CELLS_IN_ONE_TASK = 200_000
 
-# Words that give a topic away.
-TOPIC_WORDS = {
-    "commerce": "checkout discount invoice payment price shipping",
-    "legal": "copyright liability licence license licensed rights warranty",
-    "news": "election government minister police reported spokesperson",
-    "science": "equation experiment hypothesis molecule protein theorem",
-    "technical": "api compiler database function password server token",
-}
-
 _SWEEPS_PER_CHECK = 6
-_MAX_WEIGHT = 1e12
+_WEIGHT_RANGE = (1e-12, 1e12)
+_NOTABLE_MISS = 0.01
 
 Target = Mapping[str | None, float] | float
-# Adds ``total`` to cells: the sum of an amount over all cells with the same value of a margin.
-Totalling = Callable[[DataFrame, str, Column], DataFrame]
+# Adds a column for each named amount: its sum over all cells with the same value of a margin.
+Totalling = Callable[..., DataFrame]
+
+
+class NotSettled(RuntimeError):
+    """The rates were still moving when the sweeps ran out."""
 
 
 @dataclass(frozen=True)
@@ -47,9 +43,15 @@ class Mixture:
 
     A margin's target is either weights by value, where a value that is not named gets nothing, or
     an exponent on the present shares: 1 keeps them and 0 makes them equal. ``token_share`` is the
-    size of the result as a share of all tokens. No cell is drawn more than ``max_epochs`` times
-    over; other cells make up for it where they can. A text's topic is the one of ``topic_words``
-    of which it has most, the first among equals.
+    size of the result as a share of all tokens.
+
+    No cell is drawn more than ``max_epochs`` times over. The size then comes before the shares: a
+    value that is too small gives all it may, and the others make up for it in proportion.
+
+    ``topics`` is the name of a column, or each topic's telling words, or how to learn topics from
+    the texts. Learned ones belong to a language, so their exponent applies within it.
+
+    Raking ends once a sweep moves no more than the share ``tolerance`` of the tokens drawn.
     """
 
     source: Target = 0.3
@@ -57,10 +59,10 @@ class Mixture:
     topic: Target = 0.9
     token_share: float = 0.5
     max_epochs: float = 1.0
-    topic_words: Mapping[str, str] = field(default_factory=TOPIC_WORDS.copy)
+    topics: str | Mapping[str, str] | Clustering = Clustering()
     seed: int = 0
     tolerance: float = 1e-4
-    max_sweeps: int = 60
+    max_sweeps: int = 3000
 
 
 def mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
@@ -83,83 +85,139 @@ def plan_mixture(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     return unpacked(_planned(docs, mixture), **results)
 
 
+def margin_report(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """Per ``margin`` and ``value``, the tokens ``present``, ``wanted`` and ``expected``."""
+    cells = _raked(_cells(_described(docs, mixture)), mixture, CELLS_IN_ONE_TASK)
+    return _margin_totals(cells)
+
+
 def fit_rates(
     cells: DataFrame, mixture: Mixture = Mixture(), cells_in_one_task: int = CELLS_IN_ONE_TASK
 ) -> DataFrame:
     """Add the raked ``rate`` to cells, which have the ``MARGINS`` and positive ``tokens``.
 
-    If the targets contradict each other or ``max_epochs``, those of the sources come first. More
-    than ``cells_in_one_task`` cells, as when each web host is a source, are raked by the whole
-    cluster, with the same result.
+    If the targets contradict each other, the size and the sources come first, and a warning says
+    how far the result is from each margin. Rates that do not settle raise ``NotSettled``. More than
+    ``cells_in_one_task`` cells, as when each web host is a source, are raked by the whole cluster,
+    with the same result.
     """
-    with scratch_space(cells.sparkSession, "mixture") as scratch:
-        cells, count = scratch.save_counted(cells)
-        are_few = count <= cells_in_one_task
-        with_total = _total_in_task if are_few else partial(_total_by_join, scratch)
-        cells = _with_targets(cells, mixture, with_total)
-        rate = F.least("weight", F.lit(mixture.max_epochs))
-        for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_CHECK):
-            for _ in range(_SWEEPS_PER_CHECK):
-                cells = _sweep(cells.withColumn("before", rate), rate, with_total)
-            cells, change = scratch.save_measured(cells, F.max(F.abs(rate - F.col("before"))))
-            if (change or 0.0) <= mixture.tolerance * mixture.token_share:
-                break
-        else:
-            log.warning("rates still move by %.2g after %d sweeps", change, mixture.max_sweeps)
-        return materialize(cells.select(*MARGINS, "tokens", rate.alias("rate")), "mixture")
+    return _raked(cells, mixture, cells_in_one_task).select(*MARGINS, "tokens", "rate")
 
 
 def _planned(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    rows = _described(docs, mixture.topic_words)
-    cells = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
-    rated = lookup(rows, fit_rates(cells, mixture).drop("tokens"), MARGINS)
+    rows = _described(docs, mixture)
+    rated = lookup(rows, fit_rates(_cells(rows), mixture).drop("tokens"), MARGINS)
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     draw = uniform_draw(F.lit(mixture.seed), "row.doc_id", "row.text")
     return rated.withColumns({"rate": rate, "copies": F.ceil(rate - draw).cast("int")})
 
 
-def _described(docs: DataFrame, topic_words: Mapping[str, str]) -> DataFrame:
+def _described(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row beside its cell and its ``n_tokens``, from one split of the text."""
     words = F.array_remove(F.split(F.lower(text_of()), r"\s"), "")
     margins = {name: F.col(name).cast("string") for name in ("source", "lang")}
-    cues = {topic: F.lit(listed.split()) for topic, listed in topic_words.items()}
-    counted = packed(docs, **margins, words=words).select(
-        "row",
-        *margins,
-        F.size("words").cast("long").alias("n_tokens"),
-        F.array_intersect("words", F.concat(F.array(F.lit("")), *cues.values())).alias("cues"),
-    )
-    hits = F.array(F.lit(0), *(F.size(F.array_intersect("cues", own)) for own in cues.values()))
-    best = F.array_position(hits, F.array_max(hits)).cast("int")
-    topic = F.element_at(F.lit([GENERAL_TOPIC, *cues]), best)
-    return counted.withColumn("topic", topic).drop("cues")
-
-
-def _total_in_task(cells: DataFrame, margin: str, amount: Column) -> DataFrame:
+    rows = packed(docs, **margins, words=words).withColumn("n_tokens", F.size("words").cast("long"))
+    if isinstance(mixture.topics, str):
+        rows = rows.withColumn("topic", F.col("row")[mixture.topics].cast("string"))
+    elif isinstance(mixture.topics, Mapping):
+        rows = with_topic(rows.withColumn("topics", listed_topics(mixture.topics)))
+    else:
+        # The topics come from a sample of bounded size.
+        learned = F.broadcast(learn_topics(docs, mixture.topics))
+        rows = with_topic(lookup(rows, learned, "lang"))
+        rows = rows.withColumn("topic", F.concat_ws(": ", "lang", "topic"))
+    return rows.drop("words")
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0")
+
+
+def _raked(cells: DataFrame, mixture: Mixture, cells_in_one_task: int) -> DataFrame:
+    """Stored cells with their ``rate``, and their part of what is wanted of each margin's value."""
+    with scratch_space(cells.sparkSession, "mixture") as scratch:
+        cells, count = scratch.save_counted(cells)
+        are_few = count <= cells_in_one_task
+        with_totals = _totals_in_task if are_few else partial(_totals_by_join, scratch)
+        cells = _with_targets(scratch.save(_with_wishes(cells, mixture, with_totals)), mixture)
+        for margins in (MARGINS[::-1], MARGINS[:1]):
+            cells = _settled(cells, margins, mixture, with_totals, scratch)
+        wanted = (f"{margin}_wanted" for margin in MARGINS)
+        rated = cells.select(*MARGINS, "tokens", *wanted, _rate(mixture).alias("rate"))
+        rated = materialize(rated, "mixture")
+    miss = F.expr("try_divide(sum(greatest(wanted - expected, 0)), sum(wanted))")
+    totals = _margin_totals(rated.coalesce(1) if are_few else rated)
+    for margin, share in totals.groupBy("margin").agg(miss).collect():
+        if (share or 0) > _NOTABLE_MISS:
+            log.warning("%.0f%% of the tokens miss the targets by %s", 100 * share, margin)
+    return rated
+
+
+def _margin_totals(cells: DataFrame) -> DataFrame:
+    own = (f"struct('{one}' AS margin, {one} AS value, {one}_wanted AS wanted)" for one in MARGINS)
+    by_margin = f"inline(array({', '.join(own)}))"
+    rows = cells.selectExpr(by_margin, "tokens AS present", "tokens * rate AS expected")
+    sums = (F.sum(name).alias(name) for name in ("present", "wanted", "expected"))
+    return rows.groupBy("margin", "value").agg(*sums)
+
+
+def _totals_in_task(cells: DataFrame, margin: str, **amounts: Column) -> DataFrame:
     """Windows over a single partition need no shuffle, so many sweeps make one job."""
-    return cells.coalesce(1).withColumn("total", F.sum(amount).over(Window.partitionBy(margin)))
+    totals = {name: F.sum(one).over(Window.partitionBy(margin)) for name, one in amounts.items()}
+    return cells.coalesce(1).withColumns(totals)
 
 
-def _total_by_join(scratch: Scratch, cells: DataFrame, margin: str, amount: Column) -> DataFrame:
+def _totals_by_join(
+    scratch: Scratch, cells: DataFrame, margin: str, **amounts: Column
+) -> DataFrame:
     """Sums are combined before the shuffle, so no task has to hold all cells of a language."""
-    cells = scratch.save(cells.drop("total"))
-    return lookup(cells, cells.groupBy(margin).agg(F.sum(amount).alias("total")), margin)
+    cells = scratch.save(cells.drop(*amounts))
+    totals = cells.groupBy(margin).agg(*(F.sum(one).alias(name) for name, one in amounts.items()))
+    return lookup(cells, totals, margin)
 
 
-def _with_targets(cells: DataFrame, mixture: Mixture, with_total: Totalling) -> DataFrame:
-    """Add a first ``weight`` and, per margin, the tokens that the cell's value is to end with."""
-    totals = {"tokens": F.sum("tokens")}
+def _with_wishes(cells: DataFrame, mixture: Mixture, with_totals: Totalling) -> DataFrame:
+    """Add for each margin the ``wish`` and the ``supply`` of the cell's value, and its ``part``."""
     for margin in MARGINS:
-        cells, present = with_total(cells, margin, F.col("tokens")), F.col("total")
+        cells, present = with_totals(cells, margin, total=F.col("tokens")), F.col("total")
         wish = _wish(getattr(mixture, margin), F.col(margin), present)
-        part = wish * F.col("tokens") / present
-        cells = cells.withColumns({f"{margin}_target": wish, f"{margin}_part": part})
-        totals[margin] = F.sum(f"{margin}_part")
-    total = cells.agg(*(value.alias(name) for name, value in totals.items())).first()
-    budget = (total["tokens"] or 0) * mixture.token_share
-    targets = {f"{m}_target": F.col(f"{m}_target") * (budget / (total[m] or 1.0)) for m in MARGINS}
-    scaled = cells.withColumns(targets | {"weight": F.lit(float(mixture.token_share))})
-    return scaled.select(*MARGINS, "tokens", *targets, "weight")
+        part = F.col("tokens") / present
+        cells = cells.withColumns({f"{margin}_wish": wish, f"{margin}_part": part})
+    if isinstance(mixture.topics, Clustering) and not isinstance(mixture.topic, Mapping):
+        cells = with_totals(cells, "lang", total=F.expr("topic_wish * topic_part"))
+        within = F.expr("topic_wish * topic_part * lang_wish / total")
+        cells = with_totals(cells, "topic", within=within).withColumn("topic_wish", F.col("within"))
+    is_wanted = F.least(*(f"{margin}_wish" for margin in MARGINS)) > 0
+    cells = cells.withColumn("weight", is_wanted.cast("double") * mixture.token_share)
+    supply = is_wanted.cast("double") * F.col("tokens") * mixture.max_epochs
+    for margin in MARGINS:
+        cells = with_totals(cells, margin, **{f"{margin}_supply": supply})
+    return cells
+
+
+def _with_targets(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add per margin the ``target``: the tokens that the cell's value is to end with.
+
+    Wishes are scaled up until they fill the budget although none exceeds its supply. Each step
+    finds more values that have run out, until no other does.
+    """
+    budget = (cells.agg(F.sum("tokens")).first()[0] or 0) * mixture.token_share
+
+    def next_scale(margin: str, scale: float) -> Column:
+        wish, supply, part = (F.col(f"{margin}_{name}") for name in ("wish", "supply", "part"))
+        given = F.zeroifnull(F.sum(F.when(wish * scale >= supply, supply * part)))
+        asking = F.sum(F.when(wish * scale < supply, wish * part))
+        return F.greatest(F.try_divide(budget - given, asking), F.lit(scale))
+
+    steps = [(0.0,) * len(MARGINS)]
+    while len(steps) < 2 or any(new > old * (1 + 1e-9) for old, new in zip(*steps[-2:])):
+        steps.append(cells.agg(*map(next_scale, MARGINS, steps[-1])).first())
+    targets = {}
+    for margin, first, last in zip(MARGINS, steps[1], steps[-1]):
+        wish = F.col(f"{margin}_wish")
+        targets[f"{margin}_wanted"] = wish * first * F.col(f"{margin}_part")
+        targets[f"{margin}_target"] = F.least(wish * last, f"{margin}_supply")
+    return cells.withColumns(targets).select(*MARGINS, "tokens", *targets, "weight")
 
 
 def _wish(target: Target, value: Column, present: Column) -> Column:
@@ -172,9 +230,37 @@ def _wish(target: Target, value: Column, present: Column) -> Column:
     return F.coalesce(of_null, F.try_element_at(weights, value), F.lit(0.0))
 
 
-def _sweep(cells: DataFrame, rate: Column, with_total: Totalling) -> DataFrame:
-    for margin in reversed(MARGINS):
-        cells = with_total(cells, margin, F.col("tokens") * rate)
-        factor = F.zeroifnull(F.try_divide(f"{margin}_target", "total"))
-        cells = cells.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
-    return cells
+def _settled(
+    cells: DataFrame,
+    margins: Sequence[str],
+    mixture: Mixture,
+    with_totals: Totalling,
+    scratch: Scratch,
+) -> DataFrame:
+    rate, tokens = _rate(mixture), F.col("tokens")
+    moved = F.try_divide(F.sum(tokens * F.abs(rate - F.col("before"))), F.sum(tokens * rate))
+    for _ in range(0, mixture.max_sweeps, _SWEEPS_PER_CHECK):
+        for _ in range(_SWEEPS_PER_CHECK):
+            cells = cells.withColumn("before", rate)
+            for margin in margins:
+                cells = _scaled(cells, margin, mixture, with_totals)
+        cells, share = scratch.save_measured(cells, moved)
+        if (share or 0.0) <= mixture.tolerance:
+            return cells
+    raise NotSettled(f"the rates are still moving after {mixture.max_sweeps} sweeps")
+
+
+def _scaled(cells: DataFrame, margin: str, mixture: Mixture, with_totals: Totalling) -> DataFrame:
+    """One step of the fitting. What a value lacks must come from its cells that can still grow."""
+    weight, target, total = F.col("weight"), F.col(f"{margin}_target"), F.col("total")
+    drawn = F.col("tokens") * _rate(mixture)
+    cells = with_totals(cells, margin, total=drawn, free=F.when(weight < mixture.max_epochs, drawn))
+    growth = 1 + F.zeroifnull(F.try_divide(target - total, "free"))
+    scaled = weight * F.when(total > target, target / total).otherwise(growth)
+    least, most = map(F.lit, _WEIGHT_RANGE)
+    bounded = F.when(weight > 0, F.least(F.greatest(scaled, least), most))
+    return cells.withColumn("weight", bounded.otherwise(0.0))
+
+
+def _rate(mixture: Mixture) -> Column:
+    return F.least("weight", F.lit(mixture.max_epochs))

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -6,10 +7,12 @@ from itertools import product
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from dialgraph.llm import queries
-from dialgraph.llm.mixing import MARGINS, Mixture, fit_rates, mix, plan_mixture
-from tests.llm.corpus import documents, odd_documents, odd_rows
+from dialgraph.llm.mixing import Mixture, NotSettled, fit_rates, margin_report, mix, plan_mixture
+from dialgraph.llm.topics import Clustering
+from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 from tests.support import assert_rows, data_dir, frame, plan_of, rows_of
 
 CELLS = "source STRING, lang STRING, topic STRING, tokens BIGINT"
@@ -39,7 +42,48 @@ def test_rates_equal_plain_proportional_fitting(spark):
 def test_a_target_that_cannot_be_met_takes_all_there_is(spark):
     cells = [("big", "en", "t", 900), (None, "en", "t", 40), ("unnamed", "en", "t", 60)]
     found = fit_rates(frame(spark, CELLS, cells), Mixture(source={"big": 1, None: 1, "absent": 5}))
-    assert_rows(found.select("source", "rate"), [("big", 250 / 900), (None, 1.0), ("unnamed", 0.0)])
+    assert_rows(found.select("source", "rate"), [("big", 460 / 900), (None, 1.0), ("unnamed", 0.0)])
+
+
+def test_the_size_comes_before_the_shares_and_the_shortfall_is_reported(spark, caplog):
+    sizes = {"large": 9000, "small": 500, "tiny": 500}
+    docs = documents(spark, [(1, "word " * size, "en", name) for name, size in sizes.items()])
+    report = margin_report(docs, Mixture(topics="lang")).where("margin = 'source'").drop("margin")
+    wanted = shares(sizes.items(), 0, lambda item: item[1] ** 0.3)
+    drawn = zip(sizes.items(), (4000.0, 500.0, 500.0))
+    assert_rows(report, [(name, size, 5000 * wanted[name], own) for (name, size), own in drawn])
+    assert "26% of the tokens miss the targets by source" in caplog.text
+
+
+def test_rates_that_have_not_settled_are_not_returned(spark):
+    cells = frame(spark, CELLS, [("a", "x", "t", 9), ("a", "y", "t", 9), ("b", "y", "t", 9)])
+    with pytest.raises(NotSettled):
+        fit_rates(cells, Mixture(0.0, 0.0, max_sweeps=6))
+
+
+def test_each_document_is_drawn_by_a_hash_of_its_id_and_text(spark):
+    def draw(doc_id: int, text: str) -> float:
+        hashed = 42
+        for part in (bytes(4), doc_id.to_bytes(8, "little"), text.encode()):
+            hashed = xxh64_intdigest(part, hashed)
+        return (hashed >> 11) / 2**53
+
+    rows = [(n, prose(n, 5)) for n in range(300)]
+    mixture = Mixture(token_share=1.3, max_epochs=2, topics="source")
+    planned = plan_mixture(documents(spark, rows), mixture).select("doc_id", "topic", "copies")
+    assert_rows(planned, [(row[0], "web", math.ceil(1.3 - draw(*row))) for row in rows])
+
+
+def test_topics_are_learned_within_each_language(spark):
+    def text(doc_id: int, lang: str) -> str:
+        chance, subject = random.Random(doc_id), prose(doc_id % 4, 40, lang).split()
+        return " ".join(chance.choices(subject, k=15) + prose("common", 30, lang).split())
+
+    rows = [(n, text(n, lang), lang) for lang in ("en", "de") for n in range(200)]
+    planned = plan_mixture(documents(spark, rows), Mixture(topics=Clustering(topics=6))).collect()
+    held = Counter((row.topic, row.lang, row.doc_id % 4) for row in planned)
+    purest = {topic: count for (topic, *_), count in reversed(held.most_common())}
+    assert sum(purest.values()) >= 0.95 * len(rows) and len(purest) <= 14
 
 
 def test_many_cells_get_the_same_rates_without_a_window_over_a_language(spark, monkeypatch):
@@ -47,7 +91,7 @@ def test_many_cells_get_the_same_rates_without_a_window_over_a_language(spark, m
     hosts = [None, *(f"host{number}" for number in range(200))]
     places = [*product(hosts, ["en"], "tu"), *product(hosts[::4], ["de", None], "tu")]
     cells = frame(spark, CELLS, [(*place, chance.randint(10, 1000)) for place in places])
-    mixture = Mixture(max_sweeps=6)
+    mixture = Mixture()
     in_one_task = rows_of(fit_rates(cells, mixture))
     monkeypatch.delattr("dialgraph.llm.mixing.Window")
     assert_rows(fit_rates(cells, mixture, cells_in_one_task=100), in_one_task)
@@ -69,9 +113,19 @@ def test_the_drawn_tokens_meet_the_targets_also_with_repeats(spark):
 def test_the_query_meets_all_three_margins_without_python(spark):
     planned = queries.source_mixture(spark, data_dir("sf0.01"))
     rows = planned.collect()
-    for margin in MARGINS:
-        present = shares(rows, margin, lambda row: row.n_tokens)
-        wanted = shares(present.items(), 0, lambda item: item[1] ** getattr(Mixture(), margin))
+
+    def tempered(own, margin: str) -> dict:
+        present = shares(own, margin, lambda row: row.n_tokens)
+        return shares(present.items(), 0, lambda item: item[1] ** getattr(Mixture(), margin))
+
+    targets = {margin: tempered(rows, margin) for margin in ("source", "lang")}
+    targets["topic"] = {
+        topic: of_lang * share
+        for lang, of_lang in targets["lang"].items()
+        for topic, share in tempered([row for row in rows if row.lang == lang], "topic").items()
+    }
+    assert max(Counter(row.topic for row in rows).values()) < len(rows) / 3
+    for margin, wanted in targets.items():
         assert len(wanted) > 1
         expected = shares(rows, margin, lambda row: row.n_tokens * row.rate)
         assert expected == pytest.approx(wanted, rel=1e-3)
@@ -80,7 +134,8 @@ def test_the_query_meets_all_three_margins_without_python(spark):
 
 def test_topics_follow_their_words(spark):
     texts = ["The LICENSE\tgrants rights to the api", "api license", "server", "licensee"]
-    planned = plan_mixture(documents(spark, enumerate(texts)))
+    listed = {"legal": "license rights", "technical": "api server"}
+    planned = plan_mixture(documents(spark, enumerate(texts)), Mixture(topics=listed))
     expected = [(0, "legal", 7), (1, "legal", 2), (2, "technical", 1), (3, "general", 1)]
     assert_rows(planned.select("doc_id", "topic", "n_tokens"), expected)
 
