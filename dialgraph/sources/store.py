@@ -80,7 +80,8 @@ class Store:
         self.last_batch: str | None = latest["batch"]
         # Per table: its folders, oldest first, with the rows in each.
         self._folders: dict[str, dict[str, int]] = latest["tables"]
-        self.buckets = int(latest.get("buckets") or spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets: int | None = latest.get("buckets") if self.version else partitions
 
     def batches(self) -> dict[str, Any]:
         """The names of the applied batches, in order, each with the note it was last given."""
@@ -188,6 +189,8 @@ class Batch:
         until the batch ends.
         """
         store = self.store
+        if not store.buckets:
+            raise ValueError(f"{store.root} was written without buckets and has to be built anew")
         arriving = buckets.in_buckets(rows, table.key, store.buckets)
         leaves = store._leaves(table, store._folders.get(table.name, {}), partitions)
         if not leaves:

@@ -123,6 +123,14 @@ def test_buckets_survive_deletions_and_the_merging_of_folders(spark, tmp_path, m
     assert_rows(store.read(BUCKETED), [item for item in expected.items() if item[1] is not None])
 
 
+def test_a_store_from_before_buckets_is_refused(spark, store):
+    Path(store.root, "commits").mkdir(parents=True)
+    Path(store.root, "commits/0000000001.json").write_text('{"batch": "old", "tables": {}}')
+    with pytest.raises(ValueError, match="without buckets"):
+        with Store(spark, store.root).batch("new") as batch:
+            upserts.apply_calls(frame(spark, schemas.CALLS, []), batch)
+
+
 def test_a_new_listing_leaves_the_other_partitions_of_the_graph_unopened(spark, tmp_path):
     rows = [(number(index), A if index % 2 else B, 60, index) for index in range(1, 300)]
     edges, feed = frame(spark, schemas.EDGES, rows), Feed(spark, tmp_path, "overdue_numbers")
