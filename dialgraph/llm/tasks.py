@@ -1,6 +1,13 @@
-"""Running this package's Python code inside Spark tasks, on Arrow batches."""
+"""Running this package's Python code inside Spark tasks, on Arrow batches.
 
+A Python worker serves one job after another and would stay as large as the largest of them made it.
+So whenever it turns to another function, it first gives back what the one before has left.
+"""
+
+import ctypes
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +19,9 @@ from dialgraph.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
+# What a worker may keep for as long as it runs tasks of one function.
+kept_between_tasks: dict[Any, Any] = {}
+
 
 def batch_function(
     spark: SparkSession, function: Callable[[list], Sequence], result_type: str
@@ -23,9 +33,10 @@ def batch_function(
     ship_package(spark)
     shared = spark.sparkContext.broadcast(function)
     spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+    arrow_type, name = to_arrow_type(spark_type), uuid.uuid4()
 
     def apply(values: pa.Array) -> pa.Array:
+        _turn_to(name)
         return pa.array(shared.value(values.to_pylist()), arrow_type)
 
     # The results are repeatable. The mark keeps Catalyst from copying the call into filters.
@@ -37,4 +48,21 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    name = uuid.uuid4()
+
+    def apply(batches: Batches) -> Batches:
+        _turn_to(name)
+        return function(batches)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _turn_to(function: uuid.UUID) -> None:
+    if function in kept_between_tasks:
+        return
+    kept_between_tasks.clear()
+    kept_between_tasks[function] = True
+    pa.default_memory_pool().release_unused()
+    # Only the GNU allocator has this, and only it needs to be asked.
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from dialgraph.llm import vbyte
 from dialgraph.llm.rows import text_of
 from dialgraph.llm.tasks import Batches, batch_function, map_batches
-from dialgraph.llm.tokenizing import encoder_for
+from dialgraph.llm.tokenizing import Encoder, encoder_for
 from dialgraph.operators.keyed import with_weight_before
 from dialgraph.sources.files import Files
 from dialgraph.sources.workspace import Scratch, save_table, scratch_space
@@ -81,7 +81,7 @@ def write_token_shards(
     files.require_absent(folder)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
     definition = path.read_text(encoding="utf-8")
-    id_count = max(encoder_for(definition).id_count, end_id + 1)
+    id_count = max(Encoder(definition).id_count, end_id + 1)
     id_type = np.min_scalar_type(id_count - 1)
     with scratch_space(spark, "tokens") as scratch:
         tokenise = partial(_tokenise, spark.sparkContext.broadcast(definition), end_id, id_type)

@@ -1,7 +1,6 @@
 """Token ids of whole texts from a vocabulary file of the ``tokenizers`` library."""
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,6 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from dialgraph.llm.slabs import slabs
+from dialgraph.llm.tasks import kept_between_tasks
 
 MAX_KNOWN_BYTES = 48 * 2**20
 
@@ -105,10 +105,11 @@ class Encoder:
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """One encoder per Python worker, so that its known words serve task after task."""
-    return Encoder(definition)
+    if definition not in kept_between_tasks:
+        kept_between_tasks[definition] = Encoder(definition)
+    return kept_between_tasks[definition]
 
 
 def _joined(ids: pa.ListArray, groups: pa.ListArray) -> pa.ListArray:
