@@ -25,6 +25,19 @@ def shares(rows, margin: str, weight) -> dict:
     return {value: total / totals.total() for value, total in totals.items()}
 
 
+def made_up_for(wanted: dict, drawn: dict, rows) -> dict:
+    """The topics' targets once the others of a language make up for those drawn in full."""
+    lang_of = {row.topic: row.lang for row in rows}
+    spent = lang_of.keys() - {row.topic for row in rows if row.rate < 1}
+    assert all(drawn[topic] <= wanted[topic] for topic in spent)
+    lacking, asking = Counter(), Counter()
+    for topic, lang in lang_of.items():
+        lacking[lang] += (wanted[topic] - drawn[topic]) * (topic in spent)
+        asking[lang] += wanted[topic] * (topic not in spent)
+    raised = {t: wanted[t] * (1 + lacking[lang] / asking[lang]) for t, lang in lang_of.items()}
+    return raised | {topic: drawn[topic] for topic in spent}
+
+
 def test_rates_equal_plain_proportional_fitting(spark):
     tokens = np.random.default_rng(1).integers(10, 1000, (3, 2, 2))
     wanted = [np.array([0.5, 0.3, 0.2]), np.array([0.4, 0.6]), np.array([0.9, 0.1])]
@@ -128,6 +141,8 @@ def test_the_query_meets_all_three_margins_without_python(spark):
     for margin, wanted in targets.items():
         assert len(wanted) > 1
         expected = shares(rows, margin, lambda row: row.n_tokens * row.rate)
+        if margin == "topic":
+            wanted = made_up_for(wanted, expected, rows)
         assert expected == pytest.approx(wanted, rel=1e-3)
     assert not re.search("Python|Arrow|Pandas", plan_of(planned))
 
