@@ -1,4 +1,4 @@
-"""Benchmark items quoted in a corpus, also with some of their words changed, added or left out.
+"""Benchmark items quoted in a corpus, also with words changed, added, left out or misspelt.
 
 Items are grouped by size. Windows of a text of each size are embedded by CGK random walks and
 looked up in repeated coordinate-sampling hash tables, and every collision is verified by exact edit
@@ -10,13 +10,16 @@ to be broadcast is indexed by the executors in blocks, which each task loads in
 
 A window is embedded only if enough of its word pairs occur in items at all. An edit destroys two
 pairs at most, so this skips nothing that could match.
+
+Misspelt quotations are looked up in the same tables once their words have been guessed
+(``spelling``), and are verified by their exact edit distance in letters.
 """
 
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +31,9 @@ from pyspark.sql import functions as F
 
 from dialgraph.llm import cgk
 from dialgraph.llm.rows import packed, text_of, unpacked
+from dialgraph.llm.spelling import Speller, misspelt_span
 from dialgraph.llm.tasks import batch_function
-from dialgraph.llm.words import Words, run_hashes, words_of
+from dialgraph.llm.words import HashFilter, Words, all_words, run_hashes, words_of
 from dialgraph.shipping import ship_package
 from dialgraph.sources.files import Files
 from dialgraph.sources.workspace import new_folder
@@ -39,6 +43,8 @@ LEAKS = "ARRAY<STRUCT<item_id BIGINT, start BIGINT, end BIGINT, edits INT, words
 _WINDOW_SIZES = (1, 2, 3, 4, 5, 7, 10, 15, 20, 25, 30, 40, 50)
 _WINDOWS_PER_STEP = 256
 _PAIRS_PER_STEP = 2048
+# Not every word is guessed, so a respelt window may have this many times the allowed edits.
+_RESPELT_LENIENCY = 1.5
 
 
 @dataclass(frozen=True)
@@ -50,6 +56,9 @@ class Matching:
     those at that limit with probability ``recall``. More ``key_symbols`` mean more tables and fewer
     false collisions. A task holds the index of about ``block_bytes`` of the benchmark at a time.
 
+    It also leaks within ``max_letter_error`` edits per letter, however many words these spoil. How
+    often that is found depends on guessing the words, not on ``recall``; 0 turns this search off.
+
     To find partial quotations too, give ``passage_words``. All items are then cut into equal
     passages no longer than that, each a leak by itself: twice as many words in a row hold one.
     """
@@ -59,10 +68,13 @@ class Matching:
     key_symbols: int = 4
     block_bytes: int = 4 * 2**20
     passage_words: int | None = None
+    max_letter_error: float = 0.08
 
     def __post_init__(self):
         if not (0 <= self.max_error < 0.5 and 0 < self.recall < 1):
             raise ValueError("max_error must be below 0.5 and recall below 1")
+        if not 0 <= self.max_letter_error < 0.5:
+            raise ValueError("max_letter_error must be below 0.5")
         if self.passage_words is not None and self.passage_words < 1:
             raise ValueError("passage_words must be positive")
 
@@ -75,6 +87,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing do not count as edits.
     An item of a word or two also stands in many texts by chance, which ``words`` lets one tell.
+    ``edits`` are counted in words, also for a quotation that leaks by its letters.
 
     Null and empty texts have no leaks, and such items match nothing. Long texts are searched in
     full. Repeated rows each get their leaks; items with the same text are each reported. Of equally
@@ -92,6 +105,14 @@ def decontaminate(
     return unpacked(_with_leaks(docs, benchmark, matching).where(~leaks))
 
 
+class _Passage(NamedTuple):
+    """An item, or as much of one as is a leak by itself."""
+
+    item_id: int | None
+    symbols: np.ndarray
+    text: str
+
+
 class _Part(NamedTuple):
     """Words that are short enough to be embedded: which passage they are of, and from where on."""
 
@@ -104,25 +125,28 @@ class BenchmarkIndex:
     """Some ``(item_id, text)`` items, ready to be looked for."""
 
     def __init__(self, items: list[tuple[int | None, str]], matching: Matching = Matching()):
-        self._matching, self._passages = matching, list(_passages(items, matching))
+        words = all_words(text for _, text in items)
+        self._matching, self._passages = matching, list(_passages(items, words, matching))
+        self._speller = Speller(words) if matching.max_letter_error else None
         parts = (
             _Part(number, int(own[0]), symbols[own])
-            for number, (_, symbols) in enumerate(self._passages)
+            for number, (_, symbols, _) in enumerate(self._passages)
             for own in _equal_parts(np.arange(len(symbols)), cgk.MAX_LENGTH)
         )
         by_size = groupby(sorted(parts, key=_window_size), key=_window_size)
         self._classes = [_SizeClass(size, list(found), matching) for size, found in by_size]
-        self._longest = max((len(symbols) for _, symbols in self._passages), default=0)
+        self._longest = max((len(passage.symbols) for passage in self._passages), default=0)
 
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
         """For each text, its ``(item_id, start, end, edits, words)`` in order of position."""
         best: dict[tuple, list] = {}
         for words in words_of(texts, overlap=4 * self._longest):
-            for row, passage, *match in self._matches(words):
+            found = chain(self._matches(words), self._misspelt(words, texts, settled=best))
+            for row, passage, *match in found:
                 best[row, passage] = min(best.get((row, passage), match), match)
         leaks = [[] for _ in texts]
         for (row, passage), (edits, start, end) in best.items():
-            item_id, symbols = self._passages[passage]
+            item_id, symbols, _ = self._passages[passage]
             leaks[row].append((item_id, start, end, edits, len(symbols)))
         return [sorted(own, key=_position) for own in leaks]
 
@@ -132,7 +156,7 @@ class BenchmarkIndex:
         for size_class in self._classes:
             for at, number, *match in size_class.matches(words, pairs):
                 row, part = int(words.rows[at]), size_class.parts[number]
-                whole = self._passages[part.passage][1]
+                whole = self._passages[part.passage].symbols
                 if len(whole) == len(part.symbols):
                     yield row, part.passage, *match
                     continue
@@ -147,6 +171,25 @@ class BenchmarkIndex:
                 if match[0] <= allowed:
                     yield row, part.passage, *match
 
+    def _misspelt(self, words: Words, texts: list[str], settled: Container) -> Iterator[tuple]:
+        """Like ``_matches`` but by letters, for any ``(row, passage)`` that is not yet settled."""
+        if not self._speller:
+            return
+        guessed = self._speller.respelt(words)
+        pairs, tried = _pair_hashes(guessed.symbols), set()
+        for size_class in self._classes:
+            for at, part, _, start, _ in size_class.matches(guessed, pairs, _RESPELT_LENIENCY):
+                row, passage = int(words.rows[at]), size_class.parts[part].passage
+                _, whole, spelt = self._passages[passage]
+                stretch = start // len(spelt)
+                if (row, passage) in settled or (row, passage, stretch) in tried:
+                    continue
+                tried.add((row, passage, stretch))
+                around = max(0, stretch - 2) * len(spelt), (stretch + 3) * len(spelt)
+                span = misspelt_span(spelt, texts[row], *around, self._matching.max_letter_error)
+                if span:
+                    yield row, passage, _word_edits(whole, texts[row][slice(*span)]), *span
+
 
 @dataclass(frozen=True)
 class StoredIndex:
@@ -176,8 +219,7 @@ class _SizeClass:
         self._symbols = np.zeros((len(symbols), self._lengths.max()), np.uint64)
         for row, passage in zip(self._symbols, symbols):
             row[: len(passage)] = passage
-        self._pairs = _HashFilter(np.concatenate([_pair_hashes(passage) for passage in symbols]))
-        self._min_pairs = int((self._lengths - 1 - 2 * self._allowed).min())
+        self._pairs = HashFilter(np.concatenate([_pair_hashes(passage) for passage in symbols]))
 
         edits = int(self._allowed.max())
         self._tables = cgk.tables_for(size, edits, matching.recall, matching.key_symbols)
@@ -185,29 +227,31 @@ class _SizeClass:
         keys = np.hstack([self._tables.keys(part) for part in strings]).ravel()
         order = np.argsort(keys)
         self._keys, self._key_passages = keys[order], (order % len(symbols)).astype(np.int32)
-        self._key_filter = _HashFilter(keys)
+        self._key_filter = HashFilter(keys)
 
-    def matches(self, words: Words, pairs: np.ndarray) -> Iterator[list[int]]:
+    def matches(self, words: Words, pairs: np.ndarray, leniency: float = 1) -> Iterator[list[int]]:
         """The verified ``[window, part, edits, start, end]`` among some words."""
+        allowed = (self._allowed * leniency).astype(np.int64)
+        possible = self._possible_starts(words, pairs, int((self._lengths - 1 - 2 * allowed).min()))
         # A colliding window may begin a little before or after the passage does.
         lead = 2 * int(self._allowed.max())
         length = self._reach + 2 * lead
-        starts = _first_of_repeats(words, self._possible_starts(words, pairs), length, lead)
+        starts = _first_of_repeats(words, possible, length, lead)
         for step in _in_steps(starts, _WINDOWS_PER_STEP):
             for collisions in _in_steps(self._collisions(words, step), _PAIRS_PER_STEP):
                 at, parts = np.divmod(collisions, len(self._lengths))
                 found = _aligned(words, at, self._symbols[parts], length, lead)
-                is_close = found[:, 0] <= self._allowed[parts]
+                is_close = found[:, 0] <= allowed[parts]
                 yield from np.column_stack([at, parts, found])[is_close].tolist()
 
-    def _possible_starts(self, words: Words, pairs: np.ndarray) -> np.ndarray:
+    def _possible_starts(self, words: Words, pairs: np.ndarray, min_pairs: int) -> np.ndarray:
         if self._size == 1:
             return np.flatnonzero(np.isin(words.symbols, self._symbols))
         count, span = len(words.symbols), self._reach - 1
         known = np.cumsum(np.pad(self._pairs.may_hold(pairs), (1, span)), dtype=np.int32)
-        at = np.flatnonzero(known[span : span + count] - known[:count] >= self._min_pairs)
+        at = np.flatnonzero(known[span : span + count] - known[:count] >= min_pairs)
         last = np.minimum(at + span, _text_bounds(words, at)[1] - 1)
-        return at[known[last] - known[at] >= self._min_pairs]
+        return at[known[last] - known[at] >= min_pairs]
 
     def _collisions(self, words: Words, at: np.ndarray) -> np.ndarray:
         """Each window and passage with a common key once, as ``window * passages + passage``."""
@@ -221,18 +265,6 @@ class _SizeClass:
         return np.unique(colliding * len(self._lengths) + self._key_passages[entries])
 
 
-class _HashFilter:
-    """A set of hashes in at most 4 MB that may err towards yes."""
-
-    def __init__(self, hashes: np.ndarray):
-        bits = min(22, (64 * len(hashes) + 1).bit_length())
-        self._shift, self._is_set = np.uint64(64 - bits), np.zeros(1 << bits, bool)
-        self._is_set[hashes >> self._shift] = True
-
-    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        return self._is_set.take((hashes >> self._shift).view(np.int64))
-
-
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
     (size,) = items.agg(F.sum(F.octet_length("text") + 8)).first()
@@ -269,20 +301,22 @@ def _aligned(words: Words, at: np.ndarray, strings: np.ndarray, size: int, lead:
     return np.column_stack([edits, start, end])
 
 
+def _word_edits(symbols: np.ndarray, quotation: str) -> int:
+    quoted = all_words([quotation]).symbols
+    return int(cgk.best_alignments(symbols[None], np.array([len(symbols)]), quoted[None])[0, 0])
+
+
 def _position(leak: tuple) -> tuple:
     item_id, *match = leak
     return (*match, item_id is not None, item_id)
 
 
-def _passages(items: list[tuple], matching: Matching) -> Iterator[tuple]:
-    slabs = list(words_of(text for _, text in items))
-    if not slabs:
-        return
-    symbols, rows, _, _ = map(np.concatenate, zip(*slabs))
-    for (item_id, _), own in zip(items, np.split(symbols, rows.searchsorted(range(1, len(items))))):
-        if len(own):
-            passages = _equal_parts(own, matching.passage_words or len(own))
-            yield from ((item_id, passage) for passage in passages)
+def _passages(items: list[tuple], words: Words, matching: Matching) -> Iterator[_Passage]:
+    by_item = np.split(np.arange(len(words.rows)), words.rows.searchsorted(range(1, len(items))))
+    for (item_id, text), own in zip(items, by_item):
+        for part in _equal_parts(own, matching.passage_words or len(own)) if len(own) else ():
+            spelt = text[words.starts[part[0]] : words.ends[part[-1]]]
+            yield _Passage(item_id, words.symbols[part], spelt)
 
 
 def _equal_parts(values: np.ndarray, max_length: int) -> list[np.ndarray]:

@@ -8,17 +8,23 @@ import numpy as np
 
 from dialgraph.llm.slabs import FIRST_IDEOGRAPH, Slab, bounded_pieces, slabs
 
+_IN_WORDS = "LMN"
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
 
 class Words(NamedTuple):
-    """Per word: its symbol, which is never 0, the number of its text, and its place there."""
+    """Per word: its symbol, which is never 0, the number of its text, and its place there.
+
+    ``heads`` and ``tails`` hold its first and its last two letters.
+    """
 
     symbols: np.ndarray
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    heads: np.ndarray
+    tails: np.ndarray
 
     def windows(self, at: np.ndarray, length: int, lead: int = 0) -> np.ndarray:
         """``length`` symbols from ``lead`` before each of these words on; 0 outside its text."""
@@ -28,6 +34,18 @@ class Words(NamedTuple):
         return self.symbols[places] * is_inside
 
 
+class HashFilter:
+    """A set of hashes in at most 4 MB that may err towards yes."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = min(22, (64 * len(hashes) + 1).bit_length())
+        self._shift, self._is_set = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+        self._is_set[hashes >> self._shift] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return self._is_set.take((hashes >> self._shift).view(np.int64))
+
+
 def words_of(texts: Iterable[str], overlap: int = 0) -> Iterator[Words]:
     """All words, a slab at a time. Each slab begins with the last ``overlap`` of the one before.
 
@@ -41,6 +59,18 @@ def words_of(texts: Iterable[str], overlap: int = 0) -> Iterator[Words]:
         yield (before := words)
 
 
+def all_words(texts: Iterable[str]) -> Words:
+    """The ``words_of`` some texts of bounded size, all at once."""
+    return Words(*map(np.concatenate, zip(*words_of([*texts, ""]))))
+
+
+def letters_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's letters in lower case and their places, with one 0 at each end and for each gap."""
+    codes = Slab((text,), *np.zeros((2, 1), np.int64)).folded(_IN_WORDS)
+    places = np.flatnonzero((codes != 0) | np.append(True, codes[:-1] != 0))
+    return codes[places], places - 1
+
+
 def run_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``symbols[start:end]`` for each range, in time that ignores their lengths."""
     powers, inverse_powers = _powers(len(symbols).bit_length())
@@ -51,7 +81,7 @@ def run_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def _words(slab: Slab) -> Words:
-    codes = slab.folded("LMN")
+    codes = slab.folded(_IN_WORDS)
     in_word = codes != 0
     parts = ~in_word | (codes >= FIRST_IDEOGRAPH)
     is_edge = parts[1:] | parts[:-1]
@@ -61,7 +91,10 @@ def _words(slab: Slab) -> Words:
     counts = np.diff(np.searchsorted(starts, piece_starts), append=len(starts))
     shift = np.repeat(slab.offsets - piece_starts, counts)
     rows = np.repeat(slab.rows, counts)
-    return Words(run_hashes(codes, starts, ends), rows, starts + shift, ends + shift)
+    inward = ends - starts > 1
+    heads = codes[starts].astype(np.uint64) << 32 | codes[starts + inward]
+    tails = codes[ends - 1].astype(np.uint64) << 32 | codes[ends - 1 - inward]
+    return Words(run_hashes(codes, starts, ends), rows, starts + shift, ends + shift, heads, tails)
 
 
 @lru_cache(maxsize=4)

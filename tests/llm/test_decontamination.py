@@ -1,4 +1,5 @@
 import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +32,14 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
+def misspelt(text: str, share: float, chance: random.Random) -> str:
+    """Made-up typing errors: this share of the letters is left out, replaced or doubled."""
+    signs, letters = list(text), [at for at, sign in enumerate(text) if sign.isalpha()]
+    for at in chance.sample(letters, round(share * len(letters))):
+        signs[at] = chance.choice(["", chance.choice(string.ascii_lowercase), signs[at] * 2])
+    return "".join(signs)
+
+
 def test_alignments_equal_the_plain_dynamic_programme():
     chance = np.random.default_rng(1)
     patterns, regions = chance.integers(1, 4, (200, 9)), chance.integers(1, 4, (200, 14))
@@ -60,6 +69,46 @@ def test_recall_reaches_its_target_at_the_greatest_distance(words):
         assert not found or [(leak[0], leak[3]) for leak in found] == expected
 
 
+@pytest.mark.parametrize("share", [0.02, 0.03, 0.05])
+def test_misspelt_quotations_of_the_stored_benchmark_are_found(share):
+    chance, items = random.Random(share), [tuple(row.values()) for row in stored_rows("benchmark")]
+    texts = [f"{prose(-n, 9)} {misspelt(item, share, chance)} {prose(n, 9)}" for n, item in items]
+    leaks = BenchmarkIndex(items).leaks(texts)
+    found = [[leak[0] for leak in own] == [item_id] for (item_id, _), own in zip(items, leaks)]
+    assert sum(found) >= 0.95 * len(items)
+
+
+def test_misspelt_leaks_agree_with_plain_edit_distance_in_letters():
+    chance, items = random.Random(0), [prose(size, size) for size in (4, 12, 30, 70)]
+    quotes = [(item, misspelt(item, n / 100, chance)) for item in items for n in range(1, 16)]
+    leaks = BenchmarkIndex([*enumerate(items)]).leaks([f"so {quote} on" for _, quote in quotes])
+    expected = 0
+    for (item, quote), found in zip(quotes, leaks):
+        edits = least_edits(item.split(), quote.split())
+        by_letters = least_edits(f" {item} ", f" so {quote} on ") <= 0.08 * len(item)
+        expected += (is_leak := by_letters or edits <= 0.15 * len(item.split()))
+        assert [leak[::3] for leak in found] in ([], [(items.index(item), edits)] * is_leak)
+    assert len(quotes) > expected >= sum(map(bool, leaks)) >= 0.9 * expected
+
+
+def test_a_misspelt_span_covers_its_wrong_ends_and_may_cross_a_cut():
+    item = "Which planet lies closest to the sun, and how long does a single year last there?"
+    quote = "Wich planit lies closest to the SUN and how lonng does a single year last therr"
+    filler = prose("filler", 40_000)[: SLAB_CHARS - 30] + " "
+    texts = [quote, f"😀 “{quote}!”", f"{filler}{quote} {filler}", f"{quote} {item}"]
+    expected = [(start, start + len(quote), 4) for start in (0, 3, len(filler))]
+    expected.append((len(quote) + 1, len(quote) + len(item), 0))
+    assert BenchmarkIndex([(1, item)]).leaks(texts) == [[(1, *own, 16)] for own in expected]
+    assert BenchmarkIndex([(1, item)], Matching(max_letter_error=0)).leaks([quote]) == [[]]
+    with pytest.raises(ValueError, match="max_letter_error"):
+        Matching(max_letter_error=0.5)
+
+
+def test_a_guessed_word_is_no_leak_by_itself():
+    index = BenchmarkIndex([(1, "one plan fits"), (2, "plan")])
+    assert index.leaks(["one planetarium fits", "", "?"]) == [[], [], []]
+
+
 def test_texts_beyond_the_distance_are_left_alone():
     words = prose("item", 40).split()
     changed = [f"new{at}" if at % 5 == 2 else word for at, word in enumerate(words)]
