@@ -59,8 +59,8 @@ def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFr
 
     A to Z are lowered, words end at spaces and tabs, and no phrase reaches over one of
     ``phrase_shards.BREAKS``. A null language is ``NO_LANGUAGE`` and a null text is empty. Long
-    texts count in full; only a stretch without any break has to fit into one index. Repeated rows
-    each count. Other columns are ignored, and no rows give no rows.
+    texts count in full and are spread over indexes of bounded size, with or without breaks.
+    Repeated rows each count. Other columns are ignored, and no rows give no rows.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE))
     texts = docs.select(lang.alias("lang"), text_of().alias("text"))
@@ -102,6 +102,9 @@ def _keys(hashes: np.ndarray, groups: int) -> np.ndarray:
 
 def _tally(counting: Counting, groups: int, batches: Batches) -> Batches:
     for shard in shards(batches, counting.max_words, counting.shard_bytes):
+        # Sums that are too high rule out nothing, so seams need not be taken away yet.
+        if shard.sign < 0:
+            continue
         entries = [
             _keys(shard.hashes(found), groups) << 8 | np.minimum(found.counts, _MAX_TALLY)
             for found in shard.index.phrases()
@@ -151,10 +154,11 @@ def _mark(cell_count: int, batches: Batches) -> Batches:
 def _spell(counting: Counting, groups: int, cells: Broadcast, batches: Batches) -> Batches:
     names = ["lang", "phrase", *_COUNTS]
     for shard in shards(batches, counting.max_words, counting.shard_bytes):
-        empty = pa.repeat("", len(shard.languages))
-        yield pa.record_batch([shard.languages, empty, *[shard.word_counts] * 3], names)
+        empty, totals = pa.repeat("", len(shard.languages)), shard.sign * shard.word_counts
+        yield pa.record_batch([shard.languages, empty, *[totals] * 3], names)
         for found in shard.index.phrases():
             cell, bits = _filter_places(_keys(shard.hashes(found), groups), len(cells.value))
             found = found.take(np.flatnonzero(cells.value.take(cell) & bits == bits))
             extensions = (shard.index.extensions(found, side) for side in (LEFT, RIGHT))
-            yield pa.record_batch([*shard.spelled(found), found.counts, *extensions], names)
+            counts = (shard.sign * own for own in (found.counts, *extensions))
+            yield pa.record_batch([*shard.spelled(found), *counts], names)

@@ -1,8 +1,14 @@
-"""A task's texts as shards of bounded size, each with a vocabulary and an FM-index of its own."""
+"""A task's texts as shards of bounded size, each with a vocabulary and an FM-index of its own.
+
+A long text is cut even where it has no break. The two parts then share a seam of as many words as
+the longest phrase, so every phrase lies within one of them together with the word that extends it.
+What lies within both is counted twice, and a shard of the seams takes it away once.
+"""
 
 import re
 import string
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +22,21 @@ from dialgraph.llm.tasks import Batches
 # No phrase reaches over one of these signs.
 BREAKS = b".,;:!?\n\v\f\r"
 
-_ANY_BREAK = re.compile(b"[%s]" % re.escape(BREAKS))
+Texts = dict[str, list[bytes]]
+
 _FOLDING = bytes.maketrans(
     string.ascii_uppercase.encode() + BREAKS, string.ascii_lowercase.encode() + b"." * len(BREAKS)
 )
 
 
 class Shard:
-    """Some texts, by language. A word has a different id in each language."""
+    """Some texts, by language. A word has a different id in each language.
 
-    def __init__(self, texts: dict[str, list[bytes]], depth: int):
+    Its counts add to those of the corpus with this ``sign``.
+    """
+
+    def __init__(self, texts: Texts, depth: int, sign: int = 1):
+        self.sign = sign
         symbols, words, first_id = [], [pa.array([""])], 0
         for own in texts.values():
             joined = b".".join([b"", *own, b""]).translate(_FOLDING).replace(b".", b" . ")
@@ -58,26 +69,39 @@ class Shard:
 
 
 def shards(batches: Batches, depth: int, shard_bytes: int) -> Iterator[Shard]:
-    """Rows of ``lang`` and ``text`` in shards of about this size; long texts are cut at breaks."""
-    held, size = {}, 0
+    """Rows of ``lang`` and ``text`` in shards of about this size, and in shards of their seams."""
+    held, seams, size = {}, {}, 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.large_binary())):
-            for part in _cut_at_breaks(text.as_py(), shard_bytes // 4):
+            for part, seam in _parts(text.as_py(), 1 + shard_bytes // 4, depth):
                 held.setdefault(lang, []).append(part)
+                if seam:
+                    seams.setdefault(lang, []).append(seam)
                 size += len(part) + 1
                 if size >= shard_bytes:
-                    yield Shard(held, depth)
-                    held, size = {}, 0
-    if held:
-        yield Shard(held, depth)
+                    yield from _indexed(held, seams, depth)
+                    held, seams, size = {}, {}, 0
+    yield from _indexed(held, seams, depth)
+
 
+def _indexed(parts: Texts, seams: Texts, depth: int) -> Iterator[Shard]:
+    return (Shard(texts, depth, sign) for texts, sign in ((parts, 1), (seams, -1)) if texts)
 
-def _cut_at_breaks(text: bytes, size: int) -> Iterator[bytes]:
+
+def _parts(text: bytes, size: int, depth: int) -> Iterator[tuple[bytes, bytes | None]]:
+    """A text in parts of about this size, each with the words that also begin the next one."""
     start = 0
-    while found := _ANY_BREAK.search(text, start + size):
-        yield text[start : found.start()]
-        start = found.end()
-    yield text[start:]
+    while found := _break_or_seam(depth).search(text, start + size):
+        yield text[start : found.end()], found[1]
+        start = found.start()
+    yield text[start:], None
+
+
+@cache
+def _break_or_seam(depth: int) -> re.Pattern:
+    word = rb"[^\x20\t%s]+" % re.escape(BREAKS)
+    seam = rb"(?<=[\x20\t])(%s(?:[\x20\t]+%s){0,%d})" % (word, word, depth - 1)
+    return re.compile(b"[%s]|%s" % (re.escape(BREAKS), seam))
 
 
 def _hashed(texts: pa.Array) -> np.ndarray:

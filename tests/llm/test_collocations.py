@@ -5,12 +5,14 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dialgraph.llm import phrase_counts, queries
 from dialgraph.llm.collocations import score_phrases, top_collocations
 from dialgraph.llm.fm_index import BREAK, LEFT, RIGHT, BidirectionalIndex
 from dialgraph.llm.phrase_counts import Counting, frequent_phrases
+from dialgraph.llm.phrase_shards import shards
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 from tests.support import assert_rows, assert_same_table, data_dir, frame
 
@@ -75,6 +77,21 @@ def test_counts_beyond_one_byte_and_overlaps(spark):
     assert_rows(frequent_phrases(documents(spark, rows), counting), plain_phrases(rows, counting))
 
 
+@pytest.mark.parametrize("text", [prose(0, 20_000), "la " * 50_000, "." * 150_000], ids=len)
+def test_no_text_outgrows_a_shard(text):
+    found = list(shards([pa.record_batch({"lang": ["en"], "text": [text]})], 4, 10_000))
+    assert len(found) > 10 and max(shard.word_counts[0] for shard in found) < 5000
+    assert sum(shard.sign * shard.word_counts[0] for shard in found) == len(text.strip(".").split())
+
+
+@pytest.mark.parametrize(("max_words", "shard_bytes"), [(1, 40), (3, 1), (4, 30), (4, 300)])
+def test_phrases_and_extensions_across_a_cut_count_once(spark, max_words, shard_bytes):
+    signs = np.random.default_rng(0).choice([*"aab   \t" * 4, "."], (4, 300))
+    rows = [(number, "".join(own), "ab"[number % 2]) for number, own in enumerate(signs)]
+    counting = Counting(max_words, min_count=2, shard_bytes=shard_bytes)
+    assert_rows(frequent_phrases(documents(spark, rows), counting), plain_phrases(rows, counting))
+
+
 def test_odd_rows_and_no_rows(spark):
     more = [(9, "É é\xa0x\ty;Z\x0bz\x1c z?!" * 300, "und", "web"), (10, "...", "", "web")]
     docs = odd_documents(spark).unionByName(documents(spark, more), allowMissingColumns=True)
