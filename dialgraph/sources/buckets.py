@@ -1,4 +1,4 @@
-"""Parquet folders as Spark bucketed tables, so that joining a batch shuffles only the batch.
+"""Parquet folders as Spark bucketed tables, which are joined, read and merged without a shuffle.
 
 Rows are bucketed by a hash of their whole key. That spreads a heavy owner evenly, and unlike the
 key itself it is never null: Spark cannot use buckets for a join in which nulls are equal.
@@ -36,20 +36,20 @@ def save_bucketed(
         writer.bucketBy(buckets, KEY_HASH).sortBy(*order).saveAsTable(name, "parquet", path=path)
 
 
-@contextmanager
-def bucketed_table(
-    spark: SparkSession, folders: Sequence[str], schema: StructType, buckets: int
-) -> Iterator[DataFrame]:
-    """Folders of files from ``save_bucketed`` as one table, for the length of a block."""
+def read_bucketed(
+    spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, buckets: int
+) -> DataFrame:
+    """Folders under ``root`` with files from ``save_bucketed``, as one table.
+
+    Its files are listed here and now, so it stays readable without its entry in the catalog.
+    """
+    pattern = f"{root}/{{{','.join(path.removeprefix(root + '/') for path in folders)}}}"
     with _catalog_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}, {KEY_HASH} BIGINT, folder INT) USING parquet "
-            f"PARTITIONED BY (folder) CLUSTERED BY ({KEY_HASH}) INTO {buckets} BUCKETS "
-            f"LOCATION {_quoted(folders[0])}"
+            f"CREATE TABLE {name} ({schema.toDDL()}, {KEY_HASH} BIGINT) USING parquet "
+            f"CLUSTERED BY ({KEY_HASH}) INTO {buckets} BUCKETS LOCATION {_quoted(pattern)}"
         )
-        places = (f"(folder = {at}) LOCATION {_quoted(path)}" for at, path in enumerate(folders))
-        spark.sql(f"ALTER TABLE {name} ADD PARTITION {' PARTITION '.join(places)}")
-        yield spark.table(name).drop("folder")
+        return spark.table(name)
 
 
 def beside_stored(

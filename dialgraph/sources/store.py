@@ -8,7 +8,7 @@ A store has one writer at a time and never deletes anything.
 import json
 import uuid
 from collections.abc import Collection, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -43,7 +43,7 @@ class Table:
     is a Parquet partition, so that a reader can skip those that do not concern it.
 
     With an ``order``, the files are sorted and can be searched by its first column (``skipping``).
-    A table that ``is_bucketed`` by its key is joined without being shuffled (``buckets``).
+    A table that ``is_bucketed`` by its key is never shuffled once it is written (``buckets``).
     """
 
     name: str
@@ -104,7 +104,7 @@ class Store:
         files of all others are not opened.
         """
         folders = list(self._folders.get(table.name, {}))
-        rows = self._scan(table, folders, partitions)
+        rows = self._versions(table, folders, partitions)
         if isinstance(matching, Keys):
             rows = matching.matches(rows)
         elif matching is not None:
@@ -112,7 +112,7 @@ class Store:
         if not table.key:
             return rows
         latest = _latest(rows, table) if len(folders) > 1 else rows
-        return latest.where("NOT _deleted").drop("_version", "_deleted")
+        return latest.where("NOT _deleted").drop("_version", "_deleted", buckets.KEY_HASH)
 
     @contextmanager
     def batch(self, name: str, note: Any = None) -> Iterator["Batch"]:
@@ -122,8 +122,7 @@ class Store:
         block may also set it, as ``Batch.note``.
         """
         batch = Batch(self, name, note)
-        with batch._catalog_tables:
-            yield batch
+        yield batch
         commit = dict(batch=name, note=batch.note, tables=batch.folders, buckets=self.buckets)
         pending = f"{self.root}/commits/.{uuid.uuid4().hex}"
         self._files.write_text(pending, json.dumps(commit))
@@ -159,6 +158,16 @@ class Store:
         named = ((path, name) for path in paths for name in self._files.names(path))
         return [f"{path}/{name}" for path, name in named if wanted is None or name in wanted]
 
+    def _versions(
+        self, table: Table, folders: list[str], partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """``_scan``, with the key's hash and a task per bucket if the files are in buckets."""
+        if table.is_bucketed and self.buckets:
+            if paths := self._leaves(table, folders, partitions):
+                layout = table.stored_schema, self.buckets
+                return buckets.read_bucketed(self.spark, self._tables_root, paths, *layout)
+        return self._scan(table, folders, partitions)
+
     def _scan(
         self, table: Table, folders: list[str], partitions: Collection[int] | None = None
     ) -> DataFrame:
@@ -177,7 +186,6 @@ class Batch:
         self.name = name
         self.note = note
         self.folders = {name: dict(folders) for name, folders in store._folders.items()}
-        self._catalog_tables = ExitStack()
 
     def with_stored(
         self, table: Table, rows: DataFrame, keys: Keys, partitions: Collection[int], count: int
@@ -185,18 +193,16 @@ class Batch:
         """Add ``stored``: the current row of a bucketed table that has the same key, or null.
 
         There are ``count`` rows at most, one per key, all within these ``keys`` and ``partitions``.
-        Only they are shuffled, and ``upsert`` does not move them again. The result can be read
-        until the batch ends.
+        Only they are shuffled, and ``upsert`` does not move them again.
         """
         store = self.store
         if not store.buckets:
             raise ValueError(f"{store.root} was written without buckets and has to be built anew")
         arriving = buckets.in_buckets(rows, table.key, store.buckets)
-        leaves = store._leaves(table, store._folders.get(table.name, {}), partitions)
-        if not leaves:
+        stored = store._versions(table, list(store._folders.get(table.name, {})), partitions)
+        if buckets.KEY_HASH not in stored.columns:
             return arriving.withColumn("stored", F.lit(None).cast(table.stored_schema))
-        opened = buckets.bucketed_table(store.spark, leaves, table.stored_schema, store.buckets)
-        stored = keys.candidates(self._catalog_tables.enter_context(opened))
+        stored = keys.candidates(stored)
         versions = buckets.beside_stored(arriving, stored, table.key, count / store.buckets)
         latest = best_row(versions, [buckets.KEY_HASH, *table.key], [F.desc("stored._version")])
         return latest.withColumn("stored", F.when(~F.col("stored._deleted"), F.col("stored")))
@@ -264,7 +270,7 @@ class Batch:
         start = next(outweighed, None)
         if start is None:
             return
-        rows = self.store._scan(table, names[start:])
+        rows = self.store._versions(table, names[start:])
         if table.key:
             rows = _latest(rows, table)
             # A deletion has to stay for as long as an older folder may hold its key.
@@ -274,4 +280,5 @@ class Batch:
 
 
 def _latest(rows: DataFrame, table: Table) -> DataFrame:
-    return best_row(rows, table.key, [F.desc("_version")])
+    hashes = [name for name in rows.columns if name == buckets.KEY_HASH]
+    return best_row(rows, [*hashes, *table.key], [F.desc("_version")])
