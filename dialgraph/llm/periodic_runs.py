@@ -7,6 +7,9 @@ asks a suffix index for its occurrences in that window. They form an arithmetic
 (Kociumaka et al., "Internal pattern matching queries", 2015), which leaves four candidate periods
 at most, and each is extended exactly in both directions.
 
+Within a run every pair of neighbouring words recurs. So a text is first cut at each pair that it has
+only once, which loses nothing and lets a long text be indexed a few stretches at a time.
+
 Texts are independent of one another, so this is one scan without a shuffle.
 """
 
@@ -20,13 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dialgraph.llm.hashing import chained
 from dialgraph.llm.rows import packed, text_of, unpacked
 from dialgraph.llm.suffixes import SuffixIndex
 from dialgraph.llm.tasks import batch_function
 
 RUNS = "ARRAY<STRUCT<start BIGINT, length BIGINT, period BIGINT>>"
 
-_CHARS_PER_INDEX = 1 << 18
+_CHARS_PER_STEP = 1 << 18
+_WORDS_PER_INDEX = 1 << 16
 _BLOCKS_PER_STEP = 1 << 16
 
 
@@ -49,9 +54,10 @@ def find_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFra
     period is its smallest. Runs may overlap or nest; they are ordered by start and then period.
     ``collapsed`` joins by single spaces the words that no run holds after its first period.
 
-    A null or blank text has no runs and collapses to the empty text. A long text is indexed whole,
-    at about 250 bytes a word. Repeated rows each get their result. All columns stay, except old
-    ones named like the results, and no rows give no rows.
+    A null or blank text has no runs and collapses to the empty text. A long text is searched in
+    full; only a stretch that repeats throughout has to fit into one index, at about 350 bytes a
+    word. Repeated rows each get their result. All columns stay, except old ones named like the
+    results, and no rows give no rows.
     """
     found = _with_findings(docs, repetition)
     return unpacked(found, runs=F.col("found.runs"), collapsed=F.col("found.collapsed"))
@@ -65,6 +71,31 @@ def collapse_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> Dat
 
 def runs_in(symbols: np.ndarray, repetition: Repetition = Repetition()) -> np.ndarray:
     """The runs of a sequence as rows of start, length and period, by start and then period."""
+    stretches, found = _stretch_numbers(symbols), [np.empty((0, 3), np.int64)]
+    sizes = np.bincount(stretches)
+    sizes[sizes < repetition.min_words] = 0
+    places, ends = np.flatnonzero(sizes[stretches]), np.cumsum(sizes[sizes > 0])
+    cuts = ends[:-1][np.diff(ends // _WORDS_PER_INDEX) > 0]
+    for own in filter(len, np.split(places, cuts)):
+        # Each stretch has symbols of its own, so that no run reaches from one into the next.
+        _, ids = np.unique(symbols[own], return_inverse=True)
+        found.append(runs := _indexed_runs(stretches[own] * len(own) + ids, repetition))
+        runs[:, 0] = own[runs[:, 0]]
+    return np.vstack(found)
+
+
+def _stretch_numbers(symbols: np.ndarray) -> np.ndarray:
+    """Each symbol's stretch. Pairs that share a hash by chance only make stretches longer."""
+    unsigned = symbols.astype(np.uint64)
+    pairs = chained(unsigned[:-1], unsigned[1:])
+    order = np.argsort(pairs)
+    is_tied = np.diff(pairs[order]) == 0
+    begins = np.ones(len(symbols), bool)
+    begins[order[:-1][is_tied] + 1] = begins[order[1:][is_tied] + 1] = False
+    return np.cumsum(begins)
+
+
+def _indexed_runs(symbols: np.ndarray, repetition: Repetition) -> np.ndarray:
     index, found = SuffixIndex(symbols), [np.empty((0, 3), np.int64)]
     blocks = index.repeated_blocks()
     for first in range(0, blocks.shape[1], _BLOCKS_PER_STEP):
@@ -107,13 +138,13 @@ def _with_findings(docs: DataFrame, repetition: Repetition) -> DataFrame:
 
 
 def _findings(texts: list[str], repetition: Repetition) -> list[tuple]:
-    filled = np.cumsum([len(text) for text in texts]) // _CHARS_PER_INDEX
+    filled = np.cumsum([len(text) for text in texts]) // _CHARS_PER_STEP
     cuts = [0, *np.flatnonzero(np.diff(filled)) + 1, len(texts)]
     groups = (texts[start:end] for start, end in zip(cuts, cuts[1:]))
-    return [found for group in groups for found in _indexed_together(group, repetition)]
+    return [found for group in groups for found in _searched_together(group, repetition)]
 
 
-def _indexed_together(texts: list[str], repetition: Repetition) -> Iterator[tuple]:
+def _searched_together(texts: list[str], repetition: Repetition) -> Iterator[tuple]:
     split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
     is_word = pc.not_equal(split.values, "")
     words, rows = split.values.filter(is_word), split.value_parent_indices().filter(is_word)

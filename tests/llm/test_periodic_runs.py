@@ -6,8 +6,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from dialgraph.llm import periodic_runs
 from dialgraph.llm.periodic_runs import Repetition, collapse_runs, find_runs, runs_in
-from dialgraph.llm.suffixes import WaveletTree, sorted_suffixes
+from dialgraph.llm.suffixes import SuffixIndex, WaveletTree, sorted_suffixes
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, stored_rows
 from tests.support import assert_rows, plan_of
 
@@ -87,6 +88,21 @@ def test_loops_within_loops(min_periods):
         assert [*map(tuple, found.tolist())] == plain_runs(sequence, 6, min_periods)
 
 
+def test_a_long_sequence_is_indexed_in_parts_that_cut_no_run(monkeypatch):
+    def index_of(symbols: np.ndarray) -> SuffixIndex:
+        sizes.append(len(symbols))
+        return SuffixIndex(symbols)
+
+    chance, sizes, sequence = random.Random(0), [], []
+    for _ in range(100):
+        unit = chance.choices(range(200), k=chance.randint(1, 30))
+        sequence += unit * chance.randint(1, 6) + unit[: chance.randrange(len(unit))]
+    monkeypatch.setattr(periodic_runs, "SuffixIndex", index_of)
+    monkeypatch.setattr(periodic_runs, "_WORDS_PER_INDEX", 100)
+    assert [*map(tuple, runs_in(np.array(sequence)).tolist())] == plain_runs(sequence)
+    assert max(sizes) < len(sequence) / 10
+
+
 def test_stored_documents_take_one_scan(spark):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows("documents")]
     found = find_runs(documents(spark, rows))
