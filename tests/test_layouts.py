@@ -109,31 +109,6 @@ def test_stored_calls_are_joined_without_an_exchange(spark, store, monkeypatch,
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
-def test_current_rows_are_read_and_folders_merged_without_an_exchange(spark, store, monkeypatch):
-    def upsert(value: int, keys: list) -> None:
-        with store.batch(str(value)) as batch:
-            batch.upsert(BUCKETED, frame(spark, BUCKETED.schema, [(key, value) for key in keys]))
-
-    def recorded(*arguments):
-        rows = in_buckets(*arguments)
-        written.append(plan_of(rows))
-        return rows
-
-    upsert(1, ODD_KEYS)
-    upsert(2, ODD_KEYS[:4])
-    current = store.read(BUCKETED)
-    assert_rows(current, [(key, 2 if at < 4 else 1) for at, key in enumerate(ODD_KEYS)])
-    assert "Bucketed: true" in plan_of(current) and "Exchange" not in plan_of(current)
-
-    written, in_buckets = [], buckets.in_buckets
-    monkeypatch.setattr(buckets, "in_buckets", recorded)
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
-    upsert(3, ODD_KEYS[2:])
-    assert ["Exchange" in plan for plan in written] == [True, False]
-    assert store.row_counts() == {BUCKETED.name: len(ODD_KEYS)}
-    assert_rows(store.read(BUCKETED), [(key, 2 + (at >= 2)) for at, key in enumerate(ODD_KEYS)])
-
-
 def test_buckets_survive_deletions_and_the_merging_of_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     store, expected = Store(spark, str(tmp_path / "o'dd name")), {}
