@@ -1,12 +1,15 @@
 """Per-key building blocks that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The most entries that are gathered into one array, which a single task has to hold and sort.
 MAX_LIST_LENGTH = 5_000_000
+# The most rows of two integers that ``sift`` broadcasts, however many keys it is given.
+SIEVE_WORDS = 1 << 21
 
 
 class ListTooLong(ValueError):
@@ -97,6 +100,25 @@ def with_weight_before(
     return placed.withColumn("weight_before", F.col("weight_before") + within).drop("_cell")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of ``keys`` on all its columns, and a few others.
+
+    The rows are not shuffled and keep their partitioning. They pass a Bloom filter, a table of
+    64-bit words in one of which each key sets three bits. Ten million keys let about one other row
+    in a hundred through; more keys let more through, and no match is ever lost. Null keys are
+    equal.
+    """
+    typed = (F.col(name).cast(rows.schema[name].dataType) for name in keys.columns)
+    hashed = F.xxhash64(*typed)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(SIEVE_WORDS))
+    distances = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), by) for by in distances)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:

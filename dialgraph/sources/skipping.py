@@ -3,6 +3,11 @@
 The rows are sorted by the column that is looked up and written in small row groups. A batch's keys
 are pushed into the scan, and the statistics, dictionary or Bloom filter of each row group then rule
 out nearly all that hold none of them.
+
+A large batch has too many keys to push. Its lowest ones are still pushed, and the others become a
+range. Where ids rise with time, the lowest are those that come late or again, and the range leaves
+out all of history. Rows within the range are sifted as they are read, so that hardly any but the
+batch's own are shuffled.
 """
 
 from dataclasses import dataclass
@@ -10,10 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialgraph.operators.keyed import lookup
+from dialgraph.operators.keyed import lookup, sift
 
 ROW_GROUP_ROWS = 20_000
-# A batch with more keys than this is joined to a scan of the whole table instead.
 MAX_PUSHED_KEYS = 10_000
 
 
@@ -30,27 +34,35 @@ def skippable_by(column: str) -> dict[str, str]:
 
 @dataclass(frozen=True)
 class Keys:
-    """The distinct values of one column of a batch; ``pushed`` tests for them if they are few."""
+    """The distinct values of one column of a batch.
+
+    ``pushed`` tests for the lowest of them. If there are more, ``beyond`` tests for their range.
+    """
 
     values: DataFrame
-    pushed: Column | None
+    pushed: Column
+    beyond: Column | None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Keys":
-        """Look at a text or integer column, fetching ``MAX_PUSHED_KEYS`` of its values at most."""
+        """Look at a text or integer column, fetching one more than ``MAX_PUSHED_KEYS`` at most."""
         values = rows.select(column).distinct()
-        few = [value for (value,) in values.limit(MAX_PUSHED_KEYS + 1).collect()]
-        return cls(values, _is_among(column, few) if len(few) <= MAX_PUSHED_KEYS else None)
+        lowest = [value for (value,) in values.orderBy(column).limit(MAX_PUSHED_KEYS + 1).collect()]
+        beyond = F.col(column) >= lowest.pop() if len(lowest) > MAX_PUSHED_KEYS else None
+        return cls(values, _is_among(column, lowest), beyond)
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys, and perhaps others; this never shuffles them."""
-        return rows if self.pushed is None else rows.where(self.pushed)
+        return rows.where(self.pushed) if self.beyond is None else sift(rows, self.values)
 
     def matches(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys; null is a key like any other."""
-        if self.pushed is None:
-            return lookup(rows, self.values, self.values.columns, "left_semi")
-        return rows.where(self.pushed)
+        listed = rows.where(self.pushed)
+        if self.beyond is None:
+            return listed
+        # Two scans, because Parquet's Bloom filters rule nothing out for "listed or in a range".
+        possible = sift(rows.where(self.beyond), self.values)
+        return listed.union(lookup(possible, self.values, self.values.columns, "left_semi"))
 
 
 def _is_among(column: str, values: list[str | int | None]) -> Column:

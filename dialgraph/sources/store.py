@@ -195,8 +195,7 @@ class Batch:
         leaves = store._leaves(table, store._folders.get(table.name, {}), partitions)
         if not leaves:
             return arriving.withColumn("stored", F.lit(None).cast(table.stored_schema))
-        opened = buckets.bucketed_table(store.spark, leaves, table.stored_schema, store.buckets)
-        stored = keys.candidates(self._catalog_tables.enter_context(opened))
+        stored = keys.candidates(self._in_stored_buckets(table, leaves))
         versions = buckets.beside_stored(arriving, stored, table.key, count / store.buckets)
         latest = best_row(versions, [buckets.KEY_HASH, *table.key], [F.desc("stored._version")])
         return latest.withColumn("stored", F.when(~F.col("stored._deleted"), F.col("stored")))
@@ -221,6 +220,12 @@ class Batch:
         }
         return self.append(table, rows.withColumns(versioning)).drop(*versioning)
 
+    def _in_stored_buckets(self, table: Table, leaves: list[str]) -> DataFrame:
+        """The rows in these paths, a task per bucket; they can be read until the batch ends."""
+        store = self.store
+        opened = buckets.bucketed_table(store.spark, leaves, table.stored_schema, store.buckets)
+        return self._catalog_tables.enter_context(opened)
+
     def _write(self, table: Table, rows: DataFrame) -> DataFrame:
         folder = f"{self.store.version + 1:010d}-{uuid.uuid4().hex}"
         path, written = self.store._path(table, folder), Observation()
@@ -256,7 +261,7 @@ class Batch:
         """Merge from the oldest folder that all newer ones together outweigh.
 
         Each such merge at least doubles that folder, so a row is rewritten only a few times
-        however many batches follow.
+        however many batches follow. A bucketed table is merged bucket by bucket, without a shuffle.
         """
         folders = self.folders[table.name]
         names, sizes = list(folders), list(folders.values())
@@ -264,7 +269,10 @@ class Batch:
         start = next(outweighed, None)
         if start is None:
             return
-        rows = self.store._scan(table, names[start:])
+        if table.is_bucketed:
+            rows = self._in_stored_buckets(table, self.store._leaves(table, names[start:], None))
+        else:
+            rows = self.store._scan(table, names[start:])
         if table.key:
             rows = _latest(rows, table)
             # A deletion has to stay for as long as an older folder may hold its key.
@@ -274,4 +282,5 @@ class Batch:
 
 
 def _latest(rows: DataFrame, table: Table) -> DataFrame:
-    return best_row(rows, table.key, [F.desc("_version")])
+    hashes = [name for name in rows.columns if name == buckets.KEY_HASH]
+    return best_row(rows, [*hashes, *table.key], [F.desc("_version")])

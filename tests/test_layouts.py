@@ -4,12 +4,15 @@ Where a test shows that something is not read, it overwrites it with made-up byt
 """
 
 import re
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from dialgraph import schemas
+from dialgraph.operators import keyed
 from dialgraph.plans import edge_refresh, upserts
 from dialgraph.session import configured
 from dialgraph.sources import buckets, skipping
@@ -86,6 +89,46 @@ def test_bloom_filters_skip_old_dumps_whose_range_holds_the_new_ids(spark, store
     assert_rows(stored.select("dump_id", "real_name", "dump_cnt"), [(201, "named", 101)])
 
 
+def test_a_batch_with_too_many_ids_to_push_still_skips_old_dumps(spark, store, monkeypatch):
+    def apply(name: str, dump_ids: list[int]) -> None:
+        with store.batch(name) as batch:
+            rows = [profile(dump_id, number(dump_id % 3)) for dump_id in dump_ids]
+            upserts.apply_profiles(frame(spark, schemas.DUMP_PROFILES, rows), batch)
+
+    old, again, late, new = range(0, 20_000, 2), [14, 9_000], [5, 13_001], range(20_000, 23_000)
+    monkeypatch.setattr(skipping, "ROW_GROUP_ROWS", 100)
+    apply("base", old)
+    assert spoil_row_groups(store, upserts.SEEN_DUMPS, set(again)) > 0.95
+    monkeypatch.setattr(skipping, "MAX_PUSHED_KEYS", 20)
+    apply("large", [*new, *again, *late])
+    expected = Counter(number(dump_id % 3) for dump_id in {*old, *late, *new})
+    assert_rows(upserts.stored_profiles(store).select("user_mobile", "dump_cnt"), expected.items())
+
+
+@pytest.mark.parametrize(("words", "others"), [(keyed.SIEVE_WORDS, 5), (210, 1000), (1, 10**6)])
+def test_sifting_keeps_every_match_and_few_others(spark, monkeypatch, words, others):
+    # 1,000 keys fill 210 words as ten million fill the whole sieve, and they saturate a single one.
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", words)
+    rows = spark.range(50_000).selectExpr("nullif(id, 0) AS k")
+    keys = spark.range(0, 50_000, 50).selectExpr("int(nullif(id, 0)) AS k")
+    passed = {key for (key,) in rows_of(keyed.sift(rows, keys))}
+    assert passed >= {None, *range(50, 50_000, 50)} and len(passed) - 1000 <= others
+    assert keyed.sift(rows, keys.limit(0)).isEmpty()
+
+
+def test_a_large_batch_is_joined_without_shuffling_stored_rows(spark, store, monkeypatch):
+    with store.batch("base") as batch:
+        batch.upsert(BUCKETED, frame(spark, BUCKETED.schema, zip(ODD_KEYS, range(10))))
+    monkeypatch.setattr(skipping, "MAX_PUSHED_KEYS", 2)
+    arriving = frame(spark, "k STRING", [(key,) for key in [*ODD_KEYS[:7], "new"]])
+    with store.batch("large") as batch:
+        joined = batch.with_stored(BUCKETED, arriving, Keys.of(arriving, "k"), [0], 8)
+        assert_rows(joined.select("k", "stored.v"), [*zip(ODD_KEYS, range(7)), ("new", None)])
+        plan = plan_of(joined)
+    assert "Bucketed: true" in plan and "LeftSemi" in plan
+    assert "hashpartitioning(_their_hash" not in plan
+
+
 @pytest.mark.parametrize(("hashed", "join"), [(10**6, "ShuffledHashJoin"), (0, "SortMergeJoin")])
 def test_stored_calls_are_joined_without_an_exchange(spark, store, monkeypatch, hashed, join):
     def calls_of(month: str):
@@ -109,6 +152,28 @@ def test_stored_calls_are_joined_without_an_exchange(spark, store, monkeypatch,
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_folders_are_merged_in_their_buckets_without_an_exchange(spark, store, monkeypatch):
+    def upsert(value: int, keys: list) -> None:
+        with store.batch(str(value)) as batch:
+            batch.upsert(table, frame(spark, table.schema, [(key, value) for key in keys]))
+
+    def recorded(*arguments):
+        rows = in_buckets(*arguments)
+        written.append(plan_of(rows))
+        return rows
+
+    table = replace(BUCKETED, partition="pmod(hash(k), 3)")
+    upsert(1, ODD_KEYS)
+    upsert(2, ODD_KEYS[:4])
+    written, in_buckets = [], buckets.in_buckets
+    monkeypatch.setattr(buckets, "in_buckets", recorded)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    upsert(3, ODD_KEYS[2:])
+    assert ["Exchange" in plan for plan in written] == [True, False]
+    assert store.row_counts() == {table.name: len(ODD_KEYS)}
+    assert_rows(store.read(table), [(key, 2 + (at >= 2)) for at, key in enumerate(ODD_KEYS)])
+
+
 def test_buckets_survive_deletions_and_the_merging_of_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
     store, expected = Store(spark, str(tmp_path / "o'dd name")), {}
