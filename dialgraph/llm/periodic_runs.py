@@ -55,7 +55,7 @@ def find_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> DataFra
     ``collapsed`` joins by single spaces the words that no run holds after its first period.
 
     A null or blank text has no runs and collapses to the empty text. A long text is searched in
-    full; only a stretch that repeats throughout has to fit into one index, at about 350 bytes a
+    full; only a stretch that repeats throughout has to fit into one index, at about 150 bytes a
     word. Repeated rows each get their result. All columns stay, except old ones named like the
     results, and no rows give no rows.
     """

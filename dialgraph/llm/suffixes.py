@@ -7,6 +7,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# Ranks are kept for prefixes of 1, 16, 256, ... symbols, so a match grows by 15 of each at most.
+_LEVELS_PER_KEPT_RANKS = 4
+
 
 def sorted_suffixes(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Sort the suffixes by their first 1, 2, 4, ... symbols, until no two are tied.
@@ -34,11 +37,31 @@ def sorted_suffixes(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarra
         width *= 2
 
 
+class RankedBits:
+    """A bit vector that tells how many ones come before a place, at two bits of memory a bit.
+
+    Each cell holds 32 of the bits in its lower half, and the ones before them in its upper half.
+    """
+
+    def __init__(self, bits: np.ndarray):
+        packed = np.zeros(len(bits) // 32 + 1, "<u4")
+        packed.view(np.uint8)[: (len(bits) + 7) // 8] = np.packbits(bits, bitorder="little")
+        own = np.bitwise_count(packed)
+        totals = np.cumsum(own, dtype=np.int64)
+        self._cells = (totals - own) << 32 | packed
+        self.zeros = len(bits) - int(totals[-1])
+
+    def ones_before(self, places: np.ndarray) -> np.ndarray:
+        cells = self._cells.take(places >> 5)
+        earlier = cells.astype(np.int32) & ~(np.int32(-1) << (places & 31).astype(np.int32))
+        return (cells >> 32).astype(np.int32) + np.bitwise_count(earlier)
+
+
 class WaveletTree:
     """Range successor queries on a permutation, in the level-wise layout of a wavelet matrix.
 
-    Each level parts the values by one bit, the highest first, and keeps how many ones come before
-    each place (Claude, Navarro and Ordóñez, 2015).
+    Each level parts the values by one bit, the highest first, and keeps just those bits (Claude,
+    Navarro and Ordóñez, 2015).
     """
 
     def __init__(self, values: np.ndarray):
@@ -46,9 +69,7 @@ class WaveletTree:
         values = values.astype(np.int32)
         for bit in reversed(range(self._size.bit_length())):
             is_one = (values & (1 << bit)) != 0
-            ones = np.zeros(self._size + 1, np.int32)
-            np.cumsum(is_one, dtype=np.int32, out=ones[1:])
-            self._levels.append((bit, ones))
+            self._levels.append((bit, RankedBits(is_one)))
             values = np.concatenate([values.compress(~is_one), values.compress(is_one)])
 
     def successors(self, low: np.ndarray, high: np.ndarray, least: np.ndarray) -> np.ndarray:
@@ -60,52 +81,48 @@ class WaveletTree:
 
     def _count_below(self, low: np.ndarray, high: np.ndarray, bound: np.ndarray) -> np.ndarray:
         smaller = np.zeros(len(low), np.int32)
-        for bit, ones in self._levels:
-            before, within = ones.take(low), ones.take(high)
+        for bit, bits in self._levels:
+            before, within = bits.ones_before(low), bits.ones_before(high)
             turns = (bound >> bit) & 1
             smaller += turns * (high - low - within + before)
-            low, high = self._down(ones, low, before, turns), self._down(ones, high, within, turns)
+            low, high = self._down(bits, low, before, turns), self._down(bits, high, within, turns)
         return smaller
 
     def _select(self, low: np.ndarray, high: np.ndarray, skipped: np.ndarray) -> np.ndarray:
         values = np.zeros(len(low), np.int32)
-        for bit, ones in self._levels:
-            before, within = ones.take(low), ones.take(high)
+        for bit, bits in self._levels:
+            before, within = bits.ones_before(low), bits.ones_before(high)
             zeros = high - low - within + before
             turns = (skipped >= zeros).astype(np.int32)
             skipped, values = skipped - turns * zeros, values | (turns << bit)
-            low, high = self._down(ones, low, before, turns), self._down(ones, high, within, turns)
+            low, high = self._down(bits, low, before, turns), self._down(bits, high, within, turns)
         return values
 
     def _down(
-        self, ones: np.ndarray, place: np.ndarray, before: np.ndarray, turns: np.ndarray
+        self, bits: RankedBits, place: np.ndarray, before: np.ndarray, turns: np.ndarray
     ) -> np.ndarray:
         """A place on the next level: among the ones where it ``turns``, else among the zeros."""
         among_zeros = place - before
-        return among_zeros + turns * (self._size - ones[-1] + before - among_zeros)
+        return among_zeros + turns * (bits.zeros + before - among_zeros)
 
 
 class SuffixIndex:
     """Internal pattern matching: where the dyadic blocks of a sequence occur in it again."""
 
     def __init__(self, symbols: np.ndarray):
-        self._size = len(symbols)
-        orders, self._ranks = zip(*sorted_suffixes(symbols))
-        self._tree = WaveletTree(orders[-1])
+        self._ranks_by_width, blocks = {}, []
+        for level, (order, ranks) in enumerate(sorted_suffixes(symbols)):
+            blocks.append(_repeated_blocks(ranks, 1 << level))
+            if level % _LEVELS_PER_KEPT_RANKS == 0:
+                self._ranks_by_width[1 << level] = ranks
+        self._tree, self._blocks = WaveletTree(order), np.hstack(blocks)
 
     def repeated_blocks(self) -> np.ndarray:
         """The aligned blocks of 1, 2, 4, ... symbols that occur more than once, as columns.
 
         The four rows are their starts, their lengths, and the ends of their suffix array ranges.
         """
-        found = []
-        for level, ranks in enumerate(self._ranks):
-            starts = np.arange(0, self._size, 1 << level)
-            low = ranks[starts]
-            copies = np.bincount(ranks[:-1])[low]
-            blocks = np.array([starts, np.full(len(low), 1 << level), low, low + copies], np.int32)
-            found.append(blocks.compress(copies > 1, axis=1))
-        return np.hstack(found)
+        return self._blocks
 
     def next_occurrences(self, blocks: np.ndarray, least: np.ndarray) -> np.ndarray:
         """Where each block first occurs from ``least`` on; the sequence's length if nowhere."""
@@ -114,9 +131,27 @@ class SuffixIndex:
     def stretches(self, at: np.ndarray, periods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and end of the longest stretch around ``[at, at + period)`` of that period."""
         start, end = at.copy(), at.copy()
-        for level, ranks in reversed(list(enumerate(self._ranks[:-1]))):
-            width = 1 << level
-            end += (ranks.take(end) == ranks.take(end + periods)) * width
-            back = np.maximum(start - width, 0)
-            start -= ((start >= width) & (ranks.take(back) == ranks.take(back + periods))) * width
+        for width, ranks in reversed(self._ranks_by_width.items()):
+            growing = np.arange(len(at))
+            while len(growing := _alike(ranks, growing, end[growing], periods)):
+                end[growing] += width
+            growing = np.flatnonzero(start >= width)
+            while len(growing := _alike(ranks, growing, start[growing] - width, periods)):
+                start[growing] -= width
+                growing = growing[start[growing] >= width]
         return start, end + periods
+
+
+def _repeated_blocks(ranks: np.ndarray, width: int) -> np.ndarray:
+    low = ranks[:-1:width]
+    copies = np.bincount(ranks[:-1]).astype(np.int32)[low]
+    numbers = np.flatnonzero(copies > 1).astype(np.int32)
+    low, copies = low[numbers], copies[numbers]
+    return np.array([numbers * width, np.full_like(low, width), low, low + copies])
+
+
+def _alike(
+    ranks: np.ndarray, queries: np.ndarray, places: np.ndarray, periods: np.ndarray
+) -> np.ndarray:
+    """Those of the queries whose place has the same rank as the place one period on."""
+    return queries[ranks.take(places) == ranks.take(places + periods[queries])]

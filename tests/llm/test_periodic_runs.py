@@ -1,6 +1,7 @@
 """Periodic runs against trying every period. The looping texts are made up."""
 
 import random
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from dialgraph.llm import periodic_runs
 from dialgraph.llm.periodic_runs import Repetition, collapse_runs, find_runs, runs_in
-from dialgraph.llm.suffixes import SuffixIndex, WaveletTree, sorted_suffixes
+from dialgraph.llm.suffixes import RankedBits, SuffixIndex, WaveletTree, sorted_suffixes
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, stored_rows
 from tests.support import assert_rows, plan_of
 
@@ -66,6 +67,32 @@ def test_suffixes_are_sorted_and_range_successors_found():
         assert WaveletTree(order).successors(low, high, least).tolist() == expected
 
 
+@pytest.mark.parametrize("share", [0, 0.5, 1])
+def test_packed_bits_count_the_ones_before_every_place(share):
+    for size in (0, 1, 31, 32, 33, 64, 1000):
+        bits = np.random.default_rng(size).random(size) < share
+        ranked = RankedBits(bits)
+        assert ranked.ones_before(np.arange(size + 1)).tolist() == [0, *np.cumsum(bits)]
+        assert ranked.zeros == size - bits.sum()
+
+
+def test_stretches_end_exactly_whatever_their_length():
+    lengths = np.array([*range(1, 40), 255, 256, 257, 511, 4095, 4096, 4097, 4369, 70_000])
+    ends = np.cumsum(lengths)
+    starts, index = ends - lengths, SuffixIndex(np.repeat(np.arange(len(lengths)) % 2, lengths))
+    for at in (starts, (starts + ends) // 2, ends - 1):
+        assert np.array_equal(index.stretches(at, np.ones_like(at)), [starts, ends])
+
+
+def test_the_index_of_a_long_loop_is_small():
+    symbols = np.arange(200_000) % 7
+    tracemalloc.start()
+    index = SuffixIndex(symbols)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert index.repeated_blocks().shape[1] > len(symbols) and held < 64 * len(symbols)
+
+
 def test_every_short_binary_sequence():
     sequences = list(product((0, 1), repeat=12))
     apart = np.array(sequences) + 2 * np.arange(len(sequences))[:, None]
