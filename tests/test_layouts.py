@@ -72,6 +72,20 @@ def test_a_hundred_owners_read_a_small_share_of_the_reports(spark, store, monkey
         edge_refresh.stored_reports(store).collect()
 
 
+def test_edges_follow_a_batch_with_too_many_owners_to_push(spark, store, monkeypatch):
+    def apply(name: str, owners: range, start: str) -> None:
+        dumps = (dump(number(at), [call(number(at + 1), start, 10, IN)]) for at in owners)
+        edge_refresh.apply_lines(samples.lines(spark, dumps), store, name)
+
+    monkeypatch.setattr(skipping, "MAX_PUSHED_KEYS", 5)
+    first, second = range(60), range(0, 90, 3)
+    apply("first", first, "earlier")
+    apply("second", second, "later")
+    calls = Counter([*first, *second])
+    expected = [(number(at + 1), number(at), 10 * count, count) for at, count in calls.items()]
+    assert_rows(store.read(edge_refresh.EDGES), expected)
+
+
 def test_bloom_filters_skip_old_dumps_whose_range_holds_the_new_ids(spark, store, monkeypatch):
     def apply(name: str, rows: list[tuple]) -> None:
         with store.batch(name) as batch:
