@@ -7,12 +7,14 @@ asks a suffix index for its occurrences in that window. They form an arithmetic
 (Kociumaka et al., "Internal pattern matching queries", 2015), which leaves four candidate periods
 at most, and each is extended exactly in both directions.
 
-Within a run every pair of neighbouring words recurs. So a text is first cut at each pair that it has
-only once, which loses nothing and lets a long text be indexed a few stretches at a time.
+A run of m periods holds each of its pairs of neighbouring words m - 1 times or more. So a text is
+first cut at each pair that is rarer in it, which loses nothing and lets a long text be indexed a
+few stretches at a time.
 
 Texts are independent of one another, so this is one scan without a shuffle.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -71,8 +73,8 @@ def collapse_runs(docs: DataFrame, repetition: Repetition = Repetition()) -> Dat
 
 def runs_in(symbols: np.ndarray, repetition: Repetition = Repetition()) -> np.ndarray:
     """The runs of a sequence as rows of start, length and period, by start and then period."""
-    stretches, found = _stretch_numbers(symbols), [np.empty((0, 3), np.int64)]
-    sizes = np.bincount(stretches)
+    stretches = _stretch_numbers(symbols, math.ceil(repetition.min_periods) - 1)
+    sizes, found = np.bincount(stretches), [np.empty((0, 3), np.int64)]
     sizes[sizes < repetition.min_words] = 0
     places, ends = np.flatnonzero(sizes[stretches]), np.cumsum(sizes[sizes > 0])
     cuts = ends[:-1][np.diff(ends // _WORDS_PER_INDEX) > 0]
@@ -84,14 +86,13 @@ def runs_in(symbols: np.ndarray, repetition: Repetition = Repetition()) -> np.nd
     return np.vstack(found)
 
 
-def _stretch_numbers(symbols: np.ndarray) -> np.ndarray:
+def _stretch_numbers(symbols: np.ndarray, min_pair_count: int) -> np.ndarray:
     """Each symbol's stretch. Pairs that share a hash by chance only make stretches longer."""
     unsigned = symbols.astype(np.uint64)
     pairs = chained(unsigned[:-1], unsigned[1:])
-    order = np.argsort(pairs)
-    is_tied = np.diff(pairs[order]) == 0
+    _, kinds, counts = np.unique(pairs, return_inverse=True, return_counts=True)
     begins = np.ones(len(symbols), bool)
-    begins[order[:-1][is_tied] + 1] = begins[order[1:][is_tied] + 1] = False
+    begins[1:] = (counts < min_pair_count)[kinds]
     return np.cumsum(begins)
 
 

@@ -130,6 +130,14 @@ def test_a_long_sequence_is_indexed_in_parts_that_cut_no_run(monkeypatch):
     assert max(sizes) < len(sequence) / 10
 
 
+def test_a_passage_is_indexed_only_if_it_comes_often_enough_for_a_run(monkeypatch):
+    passage = np.arange(5000)
+    assert runs_in(np.tile(passage, 4)).tolist() == [[0, 20_000, 5000]]
+    assert runs_in(np.tile(passage, 4)[1:]).tolist() == []
+    monkeypatch.delattr(periodic_runs, "SuffixIndex")
+    assert runs_in(np.tile(passage, 2)).tolist() == []
+
+
 def test_stored_documents_take_one_scan(spark):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows("documents")]
     found = find_runs(documents(spark, rows))
