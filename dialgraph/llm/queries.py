@@ -12,7 +12,7 @@ from dialgraph.llm.mixing import plan_mixture
 from dialgraph.llm.pseudonyms import pseudonymise
 from dialgraph.llm.quality import fit_quality, score_quality
 from dialgraph.llm.rows import text_of
-from dialgraph.llm.secret_scan import find_secrets
+from dialgraph.llm.secret_scan import RULES, find_secrets
 from dialgraph.llm.simhash import near_duplicates
 from dialgraph.llm.tables import read_table
 from dialgraph.sources.workspace import new_folder
@@ -96,14 +96,21 @@ def token_index(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the secrets of every document. A document is a repository, and its source the owner."""
+    """Find the secrets of every document. A document is a repository, and its source the owner.
+
+    The span of a base rule is its whole match, so that of an assignment begins at the keyword.
+    """
 
     def count(field: str, value: str) -> Column:
         return F.size(F.filter("secrets", lambda one: one[field] == value)).cast("long")
 
+    def span(one: Column) -> Column:
+        start = F.when(one["is_base"], one["match_start"]).otherwise(one["start"])
+        rule = F.array_position(F.lit([rule.kind for rule in RULES]), one["kind"])
+        return F.struct(start, rule, F.concat_ws(":", one["kind"], start, one["end"]).alias("text"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     return find_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",
