@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from dialgraph.llm import queries
 from dialgraph.llm.mixing import Mixture, NotSettled, fit_rates, margin_report, mix, plan_mixture
-from dialgraph.llm.topics import Clustering
+from dialgraph.llm.topics import Clustering, learn_topics
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 from tests.support import assert_rows, data_dir, frame, plan_of, rows_of
 
@@ -99,6 +99,47 @@ def test_topics_are_learned_within_each_language(spark):
     assert sum(purest.values()) >= 0.95 * len(rows) and len(purest) <= 14
 
 
+def plain_topics(rows, clustering: Clustering) -> dict:
+    """The telling words of each language's topics, from a dense matrix of all distinct texts."""
+
+    def order(row) -> int:
+        of_text = xxh64_intdigest(row[0].encode(), 42)
+        return of_text if row[1] is None else xxh64_intdigest(row[1].encode(), of_text)
+
+    texts, found = sorted({row[1:3] for row in rows}, key=order), {}
+    for lang in {lang for _, lang in texts}:
+        bags = {at: Counter(text.split()) for at, (text, own) in enumerate(texts, 1) if own == lang}
+        holders = Counter(word for bag in bags.values() for word in bag if word.isalpha())
+        words = sorted(word for word, count in holders.items() if 3 <= count <= 0.3 * len(bags))
+        vectors = np.log1p([[bag[word] for word in words] for bag in bags.values()])
+        vectors *= np.log([len(bags) / holders[word] for word in words])
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        topics = np.array(list(bags)) % clustering.topics
+        for _ in range(clustering.iterations + 1):
+            is_member = np.eye(clustering.topics)[topics]
+            sums = vectors.T @ is_member
+            lengths = np.linalg.norm(sums, axis=0)
+            topics = ((vectors @ sums - is_member) / lengths).argmax(1)
+        shares = sums / lengths
+        ranked = sorted(zip(-(2 * shares.max(1) - shares.sum(1)).round(9), words, shares.argmax(1)))
+        lists = ([word for _, word, own in ranked if own == at] for at in set(shares.argmax(1)))
+        found[lang] = sorted(own[: clustering.words] for own in lists)
+    return found
+
+
+def test_topics_come_from_all_texts_however_many_and_long(spark):
+    def text(doc_id: int, lang: str, words: int) -> str:
+        chance, subject = random.Random(doc_id), prose(doc_id % 4, 60, lang).split()
+        return " ".join(chance.choices(chance.sample([*subject, "x1", "so,"], 20), k=words))
+
+    rows = [(n, text(n, "en", 15), "en") for n in range(3000)]
+    rows += [(n, text(n, "de", 6000), None) for n in range(40)] + rows[:50]
+    clustering = Clustering(topics=3, iterations=2)
+    learned = learn_topics(documents(spark, rows), clustering, broadcast_words=100).collect()
+    found = {row.lang: sorted(topic.words for topic in row.topics) for row in learned}
+    assert found == plain_topics(rows, clustering)
+
+
 def test_many_cells_get_the_same_rates_without_a_window_over_a_language(spark, monkeypatch):
     chance = random.Random(3)
     hosts = [None, *(f"host{number}" for number in range(200))]
