@@ -8,16 +8,21 @@ is a random projection of the walk probabilities that DeepWalk factorises, made
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialgraph.algorithms.network import HUB_DEGREE, Network, laid_out
+from dialgraph.algorithms.homes import Homes, find_homes
+from dialgraph.algorithms.network import HUB_DEGREE, laid_out
 from dialgraph.functions.vectors import dot
 from dialgraph.operators.graph import tie_strength
 from dialgraph.operators.keyed import lookup
 from dialgraph.operators.watchlist import flag_listed
 from dialgraph.schemas import OWNER
+from dialgraph.session import cached
+from dialgraph.sources.workspace import Scratch
 
 # The part of its own vector that a number keeps at each step, so that two numbers who call only
 # each other come to agree and do not just swap.
 _STAY = 0.25
+# A step reads the one before it more than once, so a plan of many steps would grow too large.
+_STEPS_PER_PLAN = 5
 
 
 def embed_numbers(
@@ -33,34 +38,17 @@ def embed_numbers(
     overdue borrower within two steps, each weighted by the strength of the paths between them.
     """
     with laid_out(_balanced(links), hub_degree) as network:
-        signs = F.transform(
-            F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.signum(F.xxhash64("src", axis))
-        )
-        vectors = network.links.where("src = dst").select("src", signs).toDF(OWNER, "vector")
-        for _ in range(steps):
-            vectors = _spread(network, vectors, dimensions)
-        numbers = flag_listed(_unit_length(vectors), watchlist, OWNER, "is_overdue")
-        numbers = network.scratch.save(numbers)
-
-        # Similarities are linear, so the overdue vectors around a number can be summed first.
-        overdue_around = numbers.where("is_overdue").select(OWNER, "vector")
-        for _ in range(2):
-            overdue_around = _spread(network, overdue_around, dimensions)
+        homes = find_homes(network)
         own_part = network.links.groupBy("src").agg(F.sum(F.col("weight") ** 2))
-        # Two steps also lead back, so an overdue number has to take out its likeness to itself.
-        itself = F.when(F.col("is_overdue"), F.col("own_part")).otherwise(0.0)
-        score = F.zeroifnull(dot(F.col("vector"), F.col("around"))) - itself
-        scored = (
-            numbers.join(overdue_around.toDF(OWNER, "around"), OWNER, "left")
-            .join(own_part.toDF(OWNER, "own_part"), OWNER)
-            .select(
-                OWNER,
-                F.col("vector").cast("array<float>").alias("embedding"),
-                "is_overdue",
-                F.round(score, 9).alias("lookalike_score"),
-            )
-        )
-        return network.result(scored, "embeddings")
+        numbers = flag_listed(homes.numbers, watchlist, OWNER, "is_overdue")
+        numbers = network.scratch.save(numbers.join(own_part.toDF(OWNER, "own_part"), OWNER))
+        network.links.unpersist()
+        with cached(homes.links):
+            vectors = _unit_length(_smoothed(homes, network.scratch, dimensions, steps))
+            numbers = vectors.join(homes.placed(numbers).hint("shuffle_hash"), ["home", OWNER])
+            with cached(numbers):
+                scored = _scored(homes, network.scratch, numbers, dimensions)
+                return network.result(scored, "embeddings")
 
 
 def most_similar(embedded: DataFrame, number: str, k: int = 20) -> DataFrame:
@@ -90,14 +78,39 @@ def _balanced(links: DataFrame) -> DataFrame:
     return sized.select("src", "dst", weight.alias("weight")).union(loops)
 
 
-def _spread(network: Network, vectors: DataFrame, dimensions: int) -> DataFrame:
-    sums = [F.expr(f"sum(weight * vector[{axis}])") for axis in range(dimensions)]
-    received = network.send(vectors).groupBy(F.col("dst").alias(OWNER))
-    return received.agg(F.array(*sums).alias("vector"))
+def _smoothed(homes: Homes, scratch: Scratch, dimensions: int, steps: int) -> DataFrame:
+    """Each number's random signs, after so many steps of averaging."""
+    signs = [f"signum(xxhash64(src, {axis + 1}))" for axis in range(dimensions)]
+    if steps < 1:
+        loops = homes.links.where("src = dst")
+        return loops.selectExpr("home", f"src AS {OWNER}", f"array({', '.join(signs)}) AS vector")
+    vectors = homes.spread_derived(signs)
+    for taken in range(1, steps):
+        if taken % _STEPS_PER_PLAN == 0:
+            vectors = homes.placed(scratch.save(vectors))
+        vectors = homes.spread(vectors, dimensions)
+    return vectors
+
+
+def _scored(homes: Homes, scratch: Scratch, numbers: DataFrame, dimensions: int) -> DataFrame:
+    # Similarities are linear, so the overdue vectors around a number can be summed first.
+    around = homes.placed(scratch.save(numbers.where("is_overdue")))
+    for _ in range(2):
+        around = homes.spread(around, dimensions)
+    around = around.withColumnRenamed("vector", "around").hint("shuffle_hash")
+    # Two steps also lead back, so an overdue number has to take out its likeness to itself.
+    itself = F.when(F.col("is_overdue"), F.col("own_part")).otherwise(0.0)
+    score = F.zeroifnull(dot(F.col("vector"), F.col("around"))) - itself
+    return numbers.join(around, ["home", OWNER], "left").select(
+        OWNER,
+        F.col("vector").cast("array<float>").alias("embedding"),
+        "is_overdue",
+        F.round(score, 9).alias("lookalike_score"),
+    )
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
     length = F.sqrt(dot(F.col("vector"), F.col("vector")))
     scaled = F.transform("vector", lambda value: F.zeroifnull(F.try_divide(value, "length")))
     measured = vectors.withColumn("length", F.explode(F.array(length)))
-    return measured.select(OWNER, scaled.alias("vector"))
+    return measured.select("home", OWNER, scaled.alias("vector"))
