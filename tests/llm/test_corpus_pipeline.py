@@ -2,6 +2,7 @@ import corpus_pipeline
 from dialgraph.llm.simhash import fingerprint
 from dialgraph.llm.tables import TABLES, read_table
 from dialgraph.llm.token_shards import read_token_shards
+from dialgraph.llm.topics import learn_topics
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, stored_rows
 from tests.support import data_dir, frame, rows_of
 
@@ -47,3 +48,18 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
 
 def test_no_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, small_folder(spark, tmp_path, [], [])).collect() == []
+
+
+def test_the_mixing_stage_learns_topics_from_long_texts_too(spark, monkeypatch):
+    learned = []
+
+    def learn_and_keep(*arguments):
+        learned.append(learn_topics(*arguments))
+        return learned[-1]
+
+    monkeypatch.setattr("dialgraph.llm.mixing.learn_topics", learn_and_keep)
+    subjects = ["sail mast ", "loaf oven ", "comet orbit ", "chord tune "]
+    docs = documents(spark, [(n, subjects[n % 4] * (5000 + n)) for n in range(20)])
+    assert 0 < corpus_pipeline.mix_sources(spark, docs, "").count() < 20
+    words = learned[0].selectExpr("explode(flatten(topics.words))").collect()
+    assert sorted(word for (word,) in words) == sorted("".join(subjects).split())
