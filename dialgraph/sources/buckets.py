@@ -31,9 +31,10 @@ def in_buckets(rows: DataFrame, key: Sequence[str], buckets: int) -> DataFrame:
 def save_bucketed(
     spark: SparkSession, writer: DataFrameWriter, path: str, buckets: int, order: Sequence[str]
 ) -> None:
-    """Write rows of ``in_buckets`` to a new folder, each file in this order."""
+    """Write rows of ``in_buckets`` to a new folder, each file in this order, if there is one."""
+    ordered = writer.sortBy(*order) if order else writer
     with _catalog_name(spark) as name:
-        writer.bucketBy(buckets, KEY_HASH).sortBy(*order).saveAsTable(name, "parquet", path=path)
+        ordered.bucketBy(buckets, KEY_HASH).saveAsTable(name, "parquet", path=path)
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 from dialgraph.llm import queries
 from dialgraph.llm.mixing import Mixture, NotSettled, fit_rates, margin_report, mix, plan_mixture
 from dialgraph.llm.topics import Clustering, learn_topics
+from dialgraph.sources.workspace import Scratch
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 from tests.support import assert_rows, data_dir, frame, plan_of, rows_of
 
@@ -140,6 +141,34 @@ def test_topics_come_from_all_texts_however_many_and_long(spark):
     assert found == plain_topics(rows, clustering)
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 1000])
+def test_an_iteration_does_not_unpack_the_texts_again(spark, monkeypatch, broadcast_words):
+    plans, save = [], Scratch.save
+
+    def save_and_note(scratch, rows):
+        if {"length", "sums"} & set(rows.columns):
+            plans.append(plan_of(rows))
+        return save(scratch, rows)
+
+    def text(doc_id: int) -> str:
+        words = random.Random(doc_id).choices(prose(doc_id % 4, 30).split(), k=20)
+        return " ".join(["everywhere", *words, "once" * (doc_id + 1)])
+
+    monkeypatch.setattr(Scratch, "save", save_and_note)
+    rows, clustering = [(n, text(n), "en") for n in range(80)], Clustering(topics=3, iterations=1)
+    (learned,) = learn_topics(documents(spark, rows), clustering, broadcast_words).collect()
+    assert sorted(topic.words for topic in learned.topics) == plain_topics(rows, clustering)["en"]
+    assert len(plans) == 4 and not any("Generate" in plan for plan in plans)
+
+
+def test_reading_the_planned_rows_does_not_split_their_texts_again(spark, output):
+    rows = [(1, "a b", "en"), (1, "a b", "en"), (2, "a b", None), (3, None, "en"), (3, "", "en")]
+    documents(spark, rows).write.parquet(output)
+    planned = plan_mixture(spark.read.parquet(output)).select("doc_id", "topic", "n_tokens")
+    assert_rows(planned, [(1, "en: general", 2), (3, "en: general", 0)] * 2 + [(2, "general", 2)])
+    assert "split(" not in plan_of(planned)
+
+
 def test_many_cells_get_the_same_rates_without_a_window_over_a_language(spark, monkeypatch):
     chance = random.Random(3)
     hosts = [None, *(f"host{number}" for number in range(200))]
