@@ -2,16 +2,18 @@ import math
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dialgraph.llm import queries
 from dialgraph.llm.mixing import Mixture, NotSettled, fit_rates, margin_report, mix, plan_mixture
-from dialgraph.llm.topics import Clustering, learn_topics
+from dialgraph.llm.topics import Clustering, learn_topics, split_corpus, text_topics
 from dialgraph.sources.workspace import Scratch
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 from tests.support import assert_rows, data_dir, frame, plan_of, rows_of
@@ -169,6 +171,42 @@ def test_reading_the_planned_rows_does_not_split_their_texts_again(spark, output
     assert "split(" not in plan_of(planned)
 
 
+def test_topics_and_tokens_come_from_the_split_that_learning_made(spark, output, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, *arguments, **options):
+        if {"topic", "n_tokens"} <= set(writer._df.columns):
+            plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    documents(spark, [(n, prose(n, 5)) for n in range(20)]).write.parquet(output)
+    planned = plan_mixture(spark.read.parquet(output), Mixture(topics=Clustering(iterations=0)))
+    assert_rows(planned.select("doc_id", "n_tokens"), [(n, 5) for n in range(20)])
+    assert plans and not any(re.search(r"split\(|regexp_extract", plan) for plan in plans)
+
+
+def test_each_text_gets_the_topic_with_most_of_its_words(spark):
+    def text(doc_id: int) -> str:
+        chance = random.Random(doc_id)
+        words = chance.choices(prose(doc_id % 5, 90).split(), k=chance.choice([2, 200]))
+        words += [prose(doc_id % 3, 1).upper(), "x1", "so,", "no\u00a0break", "e\u0301"]
+        return "".join(chance.choice([" ", "\t", "\r\n", "\x0b"]) + word for word in words)
+
+    rows = [(n, text(n), lang) for n in range(60) for lang in ("en", None)]
+    rows += [(1, " \n", "en"), (2, "1 2", "en"), (3, text(3), "de"), *rows[:9]]
+    with split_corpus(documents(spark, rows)) as corpus:
+        learned = learn_topics(corpus, Clustering(topics=3, iterations=1))
+        found = text_topics(corpus, learned).collect()
+    topics, expected = dict(learned.collect()), set()
+    for _, own, lang in rows:
+        words = re.findall(r"\S+", own.lower(), re.ASCII)
+        hits = {"general": 0} | {t.name: len({*t.words} & {*words}) for t in topics.get(lang, [])}
+        expected.add((lang, sha256(own.encode()).digest(), len(words), max(hits, key=hits.get)))
+    assert topics.keys() == {"en", None}
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
 def test_many_cells_get_the_same_rates_without_a_window_over_a_language(spark, monkeypatch):
     chance = random.Random(3)
     hosts = [None, *(f"host{number}" for number in range(200))]
