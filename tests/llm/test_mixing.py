@@ -163,6 +163,40 @@ def test_an_iteration_does_not_unpack_the_texts_again(spark, monkeypatch, broadc
     assert len(plans) == 4 and not any("Generate" in plan for plan in plans)
 
 
+def test_an_iteration_takes_few_jobs_and_leaves_the_settings_as_they_were(spark):
+    context, settings = spark.sparkContext, spark.conf.getAll
+
+    def jobs(corpus, iterations: int) -> int:
+        group = f"topics in {iterations} iterations"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            learn_topics(corpus, Clustering(topics=3, iterations=iterations))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    docs = documents(spark, [(n, f"{prose(n % 4, 10)} {n}") for n in range(40)])
+    with split_corpus(docs) as corpus:
+        assert 0 < jobs(corpus, 1) - jobs(corpus, 0) <= 5
+    assert spark.conf.getAll == settings
+
+
+def test_sweeps_over_few_cells_are_not_compiled_step_by_step(spark, monkeypatch):
+    plans, save = [], Scratch.save_measured
+
+    def save_and_note(scratch, rows, measure):
+        if "weight" in rows.columns:
+            rows.collect()
+            plans.append(plan_of(rows))
+        return save(scratch, rows, measure)
+
+    monkeypatch.setattr(Scratch, "save_measured", save_and_note)
+    found = fit_rates(frame(spark, CELLS, [("a", "en", "t", 10), ("b", "en", "t", 10)]))
+    assert_rows(found.select("source", "rate"), [("a", 0.5), ("b", 0.5)])
+    assert plans and not any(re.search(r"\*\(\d+\) ", plan) for plan in plans)
+    assert spark.conf.get("spark.sql.codegen.wholeStage") == "true"
+
+
 def test_reading_the_planned_rows_does_not_split_their_texts_again(spark, output):
     rows = [(1, "a b", "en"), (1, "a b", "en"), (2, "a b", None), (3, None, "en"), (3, "", "en")]
     documents(spark, rows).write.parquet(output)
