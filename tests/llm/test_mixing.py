@@ -241,6 +241,18 @@ def test_each_text_gets_the_topic_with_most_of_its_words(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_a_text_meets_the_telling_words_without_a_set_for_each_topic(spark):
+    listed = [("sea", ["sail", "mast", "sail"]), ("camp", ["mast", "tent", "rope"])]
+    schema = "lang STRING, topics ARRAY<STRUCT<name STRING, words ARRAY<STRING>>>"
+    texts = ["mast", "mast tent", "sail tent rope", "no such word here", "rope rope rope rope sail"]
+    rows = [(1, text, "en") for text in texts] + [(2, "mast", "de")]
+    with split_corpus(documents(spark, rows)) as corpus:
+        found = text_topics(corpus, frame(spark, schema, [("en", listed)])).drop("digest")
+        topics = enumerate(["sea", "camp", "camp", "general", "sea"], 1)
+        assert_rows(found, [("de", 1, "general"), *(("en", *own) for own in topics)])
+        assert "array_intersect" not in plan_of(found)
+
+
 def test_many_cells_get_the_same_rates_without_a_window_over_a_language(spark, monkeypatch):
     chance = random.Random(3)
     hosts = [None, *(f"host{number}" for number in range(200))]
