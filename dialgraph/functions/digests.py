@@ -8,3 +8,9 @@ def content_digest(*columns: str) -> Column:
     """An aggregate text that changes with any value or row, but not with the order of rows."""
     row = F.xxhash64(*columns, *(F.col(name).isNull() for name in columns))
     return F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(20, 0)")))
+
+
+def combined_digest(digest: str) -> Column:
+    """An aggregate: the ``content_digest`` of all rows, given that of each group of them."""
+    count, total = (F.split(digest, ":")[at].cast("decimal(38, 0)") for at in (0, 1))
+    return F.concat_ws(":", F.sum(count), F.sum(total))

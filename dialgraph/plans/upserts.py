@@ -10,17 +10,18 @@ and the ids of all dumps seen are sorted and carry Bloom filters, so a small bat
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialgraph import schemas
-from dialgraph.functions.digests import content_digest
+from dialgraph.functions.digests import combined_digest, content_digest
 from dialgraph.functions.times import NO_MONTH, month_of
 from dialgraph.operators.profiles import most_complete_dump
-from dialgraph.schemas import CALL_KEY, OWNER, PROFILE_FIELDS
+from dialgraph.schemas import CALL_KEY, OWNER, PROFILE_FIELDS, START
 from dialgraph.session import together
 from dialgraph.sources.skipping import Keys
-from dialgraph.sources.store import BY_CALL_QUARTER, Batch, Store, Table
+from dialgraph.sources.store import BY_CALL_QUARTER, START_MONTH, Batch, Store, Table
+from dialgraph.sources.workspace import scratch_space
 
 CALLS = Table(
     "unique_calls",
@@ -44,30 +45,45 @@ _COPY = ("created_time", "dump_id", "call_pos", "call_address", "call_time", "ca
 
 
 def upsert_calls(calls: DataFrame, store: Store) -> DataFrame:
-    """Merge in every month of call rows that is new or differs; return the stored calls."""
+    """Merge in every month of call rows that is new or differs; return the stored calls.
+
+    The pass that takes the digests also outlines the new months, so each is read just once more.
+    """
     dated = calls.withColumn("first_batch", month_of(F.col("created_time")))
-    _apply_pending(dated, store, apply_calls)
+    known = list(store.batches())
+    with scratch_space(store.spark, "upsert-calls") as scratch:
+        outlines = scratch.save_partitioned(_outlines(dated, known), "month")
+
+        def apply(rows: DataFrame, batch: Batch) -> None:
+            outline = outlines.where(F.col("month") == batch.name)
+            apply_calls(rows, batch, None if batch.name in known else outline)
+
+        digests = outlines.groupBy("month").agg(combined_digest("digest"))
+        _apply_pending(dated, digests, store, apply)
     return stored_calls(store)
 
 
 def upsert_profiles(profiles: DataFrame, store: Store) -> DataFrame:
     """Merge in every month of profiles that is new or differs; return the stored profiles."""
-    _apply_pending(profiles, store, apply_profiles)
+    digests = profiles.groupBy(_month()).agg(content_digest(*profiles.columns))
+    _apply_pending(profiles, digests, store, apply_profiles)
     return stored_profiles(store)
 
 
-def apply_calls(calls: DataFrame, batch: Batch) -> None:
+def apply_calls(calls: DataFrame, batch: Batch, outline: DataFrame | None = None) -> None:
     """Insert a batch's new calls and update those of which it has a newer copy.
 
     Only stored calls of the batch's owners and quarters take part, and only changes are written.
-    Rows without a ``first_batch`` of their own get the batch's name.
+    Rows without a ``first_batch`` of their own get the batch's name. An ``outline`` has the
+    batch's ``row_cnt`` per owner and month of start; with it, the calls are read only once.
     """
     has_own = "first_batch" in calls.columns
     arriving = calls if has_own else calls.withColumn("first_batch", F.lit(batch.name))
+    outline = calls.withColumn("row_cnt", F.lit(1)) if outline is None else outline
     owners, (quarters, count) = together(
         calls.sparkSession,
-        lambda: Keys.of(calls, OWNER),
-        lambda: calls.agg(CALLS.partitions_met(), F.count("*")).first(),
+        lambda: Keys.of(outline, OWNER),
+        lambda: outline.agg(CALLS.partitions_met(), F.zeroifnull(F.sum("row_cnt"))).first(),
     )
     newest = arriving.groupBy(*CALL_KEY).agg(
         F.max(F.struct(*_COPY)).alias("copy"), F.min("first_batch").alias("first_batch")
@@ -116,20 +132,35 @@ def stored_profiles(store: Store) -> DataFrame:
     )
 
 
+def _month() -> Column:
+    """A row's batch. Rows of no month of this century share one, so there are 1,201 at most."""
+    written = month_of(F.col("created_time"))
+    return F.when(written.rlike("^20[0-9]{2}-(0[1-9]|1[0-2])"), written).otherwise(NO_MONTH)
+
+
+def _outlines(calls: DataFrame, known: list[str]) -> DataFrame:
+    """The number and digest of the rows per batch, owner and month of start.
+
+    A ``known`` batch seldom has to be applied again, so it gets just one row.
+    """
+    is_new = ~_month().isin(known)
+    owner, start = F.when(is_new, F.col(OWNER)), F.when(is_new, F.expr(START_MONTH))
+    return calls.groupBy(_month().alias("month"), owner.alias(OWNER), start.alias(START)).agg(
+        F.count("*").alias("row_cnt"), content_digest(*calls.columns).alias("digest")
+    )
+
+
 def _apply_pending(
-    rows: DataFrame, store: Store, apply: Callable[[DataFrame, Batch], None]
+    rows: DataFrame, digests: DataFrame, store: Store, apply: Callable[[DataFrame, Batch], None]
 ) -> None:
-    # Rows of no month of this century share one batch, so there are 1,201 at most.
-    written = month_of(F.col("created_time"))
-    month = F.when(written.rlike("^20[0-9]{2}-(0[1-9]|1[0-2])"), written).otherwise(NO_MONTH)
     applied = store.batches()
-    for name, digest in sorted(rows.groupBy(month).agg(content_digest(*rows.columns)).collect()):
+    for name, digest in sorted(digests.collect()):
         if applied.get(name) == digest:
             continue
         # Unlike the comparison, the prefix test reaches the scan and skips other months' files.
         likely = F.col("created_time").startswith(name) | F.lit(name == NO_MONTH)
         with store.batch(name, note=digest) as batch:
-            apply(rows.where(likely & (month == name)), batch)
+            apply(rows.where(likely & (_month() == name)), batch)
 
 
 def _changed_calls(contested: DataFrame) -> DataFrame:

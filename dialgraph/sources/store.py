@@ -28,6 +28,8 @@ MAX_FOLDERS = 16
 # A start's yyyyMM in this century, its MM if it has no year, and otherwise 0: 1,213 values at most.
 _MONTH = f"regexp_extract({START}, '^(20[0-9]{{2}}[-/])?(0[1-9]|1[0-2])(?=[-/])', 0)"
 BY_CALL_MONTH = f"coalesce(try_cast(translate({_MONTH}, '-/', '') AS INT), 0)"
+# A start cut short after its month, which leaves it in the same partition.
+START_MONTH = f"concat({_MONTH}, '-')"
 # The yyyyMM with which a start's quarter begins, and otherwise 0. A batch writes a file for each
 # partition and bucket, so bucketed tables take these coarser partitions.
 BY_CALL_QUARTER = (

@@ -5,9 +5,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialgraph import cli, schemas
+from dialgraph.functions.digests import content_digest
 from dialgraph.plans import edge_refresh, exposure_update, ingest, risk_ranking, upserts
+from dialgraph.sources import skipping
 from dialgraph.sources.store import Batch, Store
 from tests import samples
 from tests.samples import MASKED, A, B, C, call, dump, record
@@ -258,6 +261,39 @@ def test_only_a_month_that_has_grown_is_applied_again(spark, store):
     assert (stored.count(), store.version) == (3, 3)
 
 
+@pytest.mark.parametrize("pushed", [skipping.MAX_PUSHED_KEYS, 1])
+def test_calls_are_read_once_in_all_and_once_per_new_month(spark, store, monkeypatch, pushed):
+    def counted(_):
+        reads.add(1)
+        return True
+
+    monkeypatch.setattr(skipping, "MAX_PUSHED_KEYS", pushed)
+    months, reads = ["2024-01", "2024-02", "2024-03"], spark.sparkContext.accumulator(0)
+    rows = [record(1, 0, owner, C, "t", created=month) for month in months for owner in (A, B)]
+    is_read = F.udf(counted, "boolean").asNondeterministic()("dump_id")
+    calls = frame(spark, schemas.CALLS, rows).where(is_read)
+    assert upserts.upsert_calls(calls, store).count() == 2
+    assert reads.value == len(rows) * (1 + len(months))
+    upserts.upsert_calls(calls, store)
+    assert reads.value == len(rows) * (2 + len(months))
+
+
+def test_odd_and_repeated_calls_meet_their_stored_copies(spark, store):
+    assert upserts.upsert_calls(frame(spark, schemas.CALLS, []), store).isEmpty()
+    starts = [None, "", "2024-01", "2023-12-31 23:59:59", "2024/04/01", "07-01 08:00", "2024-13-01"]
+    keys = [(owner, peer, start) for owner, peer in [(A, B), (None, None)] for start in starts]
+    times = [None, "1999-01-01", "2024-05-01", "2024-06-01"]
+    rows = [record(at, 0, *key, at, created=time) for at, time in enumerate(times) for key in keys]
+    calls = frame(spark, schemas.CALLS, rows * 2)
+    stored = upserts.upsert_calls(calls, store)
+    expected = [(*key, 3, "0000-00") for key in keys]
+    assert_rows(stored.select(*schemas.CALL_KEY, "call_time", "first_batch"), expected)
+    assert list(store.batches()) == ["0000-00", "2024-05", "2024-06"]
+
+    june = calls.where("dump_id = 3").withColumn("first_batch", F.lit("2024-06"))
+    assert store.batches()["2024-06"] == june.agg(content_digest(*june.columns)).first()[0]
+
+
 @pytest.mark.parametrize("table", ["calls", "profiles"])
 def test_deliveries_of_equal_size_both_count_and_a_repeated_one_does_not(spark, store, table):
     def deliver(dump_id: int, owner: str):
