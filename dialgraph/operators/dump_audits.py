@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialgraph.functions.strict_json import is_too_deep, object_variant
+from dialgraph.functions.strict_json import is_too_deep, nesting_depth, object_variant
 from dialgraph.operators.dumps import with_object
 
 _SCALAR_TYPES = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')"
@@ -58,17 +58,24 @@ def discover_schema(lines: DataFrame) -> DataFrame:
     root = F.coalesce(object_variant(line), F.when(is_too_deep(line), F.raise_error(complaint)))
     objects = lines.select("line", F.explode(F.array(root)).alias("root")).where("root IS NOT NULL")
 
-    def open_level(state: Column, _: Column) -> Column:
+    def found_so_far(state: Column) -> Column:
+        return F.concat(state["found"], F.transform(state["level"], _typed_path))
+
+    def open_level(state: Column) -> Column:
         values = F.flatten(F.transform(state["level"], _contents))
-        found = F.concat(state["found"], F.array(F.transform(state["level"], _typed_path)))
-        below = F.struct(values.alias("level"), found.alias("found"))
-        return F.when(F.size(state["level"]) > 0, below).otherwise(state)
+        return F.struct(values.alias("level"), found_so_far(state).alias("found"))
 
     top = _contents(_opened(F.lit(None).cast("string"), F.col("root")))
-    start = F.struct(top.alias("level"), F.array().cast("ARRAY<ARRAY<STRING>>").alias("found"))
-    # There are no more levels than opening brackets.
-    walked = F.aggregate(F.regexp_extract_all(line, F.lit(r"[\[{]"), 0), start, open_level)
-    per_line = objects.select(F.explode(F.array(F.flatten(walked["found"]))).alias("found"))
+    start = F.struct(top.alias("level"), F.array().cast("ARRAY<STRING>").alias("found"))
+    # Spark copies the whole state after every step, so only the levels between the first and the
+    # last take one. The last, usually the widest, is opened on finishing.
+    found = F.aggregate(
+        F.array_repeat(F.lit(0), nesting_depth(line) - 2),
+        start,
+        lambda state, _: open_level(state),
+        lambda state: found_so_far(open_level(state)),
+    )
+    per_line = objects.select(F.explode(F.array(found)).alias("found"))
     return (
         per_line.select(F.posexplode(F.array("found", F.array_distinct("found"))))
         .select((F.col("pos") == 1).alias("once_per_line"), F.explode("col").alias("field"))

@@ -3,9 +3,11 @@
 import hashlib
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from dialgraph.operators import dump_audits, dumps, watchlist
 from tests.samples import DUMP_LINES, A, B, C, D, E, call, dump, lines, texts
@@ -149,6 +151,52 @@ def test_schema_discovery_counts_values_and_lines_at_any_depth(spark):
     assert "Python" not in plan_of(deep) and "Arrow" not in plan_of(deep)
 
 
+def test_schema_discovery_takes_no_more_steps_for_a_wider_line(spark, monkeypatch):
+    def noted(steps, *arguments):
+        folded.append(steps)
+        return aggregate(steps, *arguments)
+
+    folded, aggregate = [], F.aggregate
+    monkeypatch.setattr(F, "aggregate", noted)
+    raw = lines(spark, [dump(A, [call(B, "t")] * count) for count in (1, 300)])
+    assert ("task_data.call_info[].call_record[]", "object", 301, 2) in rows_of(
+        dump_audits.discover_schema(raw)
+    )
+    narrow, wide = rows_of(raw.select(F.size(folded[-1])))
+    assert narrow == wide
+
+
+def test_schema_discovery_reaches_every_value_of_odd_and_repeated_lines(spark):
+    def made_up(depth: int):
+        kind = rng.choice([dict, list, None]) if depth else None
+        if kind is None:
+            return rng.choice([None, True, 1, -2.5, *words])
+        members = {key: made_up(depth - 1) for key in rng.sample(words, rng.randrange(4))}
+        return members if kind is dict else list(members.values())
+
+    def fields(path: str, value):
+        yield path, names[type(value)]
+        if isinstance(value, dict):
+            for key, member in value.items():
+                yield from fields(f"{path}.{key}", member)
+        elif isinstance(value, list):
+            for element in value:
+                yield from fields(f"{path}[]", element)
+
+    rng, words = random.Random(0), ["", "a b", "]]", "}{", "[{", '"}', "\\", "\n", "主叫"]
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    names |= {int: "number", float: "number"}
+    values = [made_up(depth) for depth in range(7) for _ in range(40)]
+    written = [json.dumps({"k": value}, indent=rng.choice([None, 1])) for value in values]
+    raw = lines(spark, [*written, "{}", "{", "", None])
+    per_line = [list(fields("k", value)) for value in values] * 2
+    value_cnt = Counter(field for found in per_line for field in found)
+    line_cnt = Counter(field for found in per_line for field in set(found))
+    expected = [(*field, count, line_cnt[field]) for field, count in value_cnt.items()]
+    assert_rows(dump_audits.discover_schema(raw.union(raw)), expected)
+    assert dump_audits.discover_schema(raw.limit(0)).isEmpty()
+
+
 def test_schema_discovery_refuses_what_the_parser_cannot_reach(spark):
     too_deep = '{"a":' * 1200 + '"]"' + "}" * 1200
     assert dump_audits.discover_schema(lines(spark, [too_deep[:-1]])).count() == 0
