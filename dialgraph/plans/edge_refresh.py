@@ -10,7 +10,7 @@ again, and only the quarters that it covers are opened. An edge's reports are fi
 its ends in order of number, so a batch reads just the row groups of its own owners.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,11 +92,8 @@ def apply_lines(lines: DataFrame, store: Store, name: str) -> None:
         parsed = scratch.save(dumps.parse_dumps(lines, keep=[FILE_ORDER]))
         with meanwhile(spark, lambda: batch.append(REJECTS, dumps.rejects(parsed))):
             changes = _changes(_update_reports(parsed, batch)).withColumn("batch", F.lit(name))
-            together(
-                spark,
-                lambda: batch.append(CHANGES, changes),
-                lambda: batch.upsert(EDGES, changes, delete=F.col("change_type") == "delete"),
-            )
+            logged = batch.append(CHANGES, changes)
+            batch.upsert(EDGES, logged, delete=F.col("change_type") == "delete")
 
 
 def stored_reports(store: Store, numbers: DataFrame | None = None) -> DataFrame:
@@ -128,6 +125,8 @@ def _update_reports(parsed: DataFrame, batch: Batch) -> DataFrame:
         lambda: copies.agg(WINNERS.partitions_met(), F.count("*")).first(),
     )
     arrived = owned.groupBy(OWNER).agg(F.count("*").alias("first_dump_cnt"))
+    # Other owners among the candidates do no harm, since they match nobody who has arrived.
+    known = owners.candidates(store.read(OWNERS))
     newest = copies.groupBy(*CALL_KEY).agg(F.max(F.struct(*_COPY, *_DETAILS)).alias("copy"))
 
     def store_winners() -> DataFrame:
@@ -137,7 +136,7 @@ def _update_reports(parsed: DataFrame, batch: Batch) -> DataFrame:
     winners, new_owners = together(
         store.spark,
         store_winners,
-        lambda: batch.append(OWNERS, arrived.join(store.read(OWNERS, owners), OWNER, "left_anti")),
+        lambda: batch.append(OWNERS, arrived.join(known, OWNER, "left_anti")),
     )
     lone = lookup(copies, new_owners.where("first_dump_cnt = 1").select(OWNER), OWNER, "left_semi")
     reports = _new_reports(_steps(winners, lone), store.read(REPORTS, owners))
@@ -159,13 +158,18 @@ def _winners(contested: DataFrame) -> DataFrame:
 def _steps(winners: DataFrame, lone_copies: DataFrame) -> DataFrame:
     """What each copy adds to the ``_MEASURES`` of its owner's report of an edge, or takes away."""
 
-    def tallies(copies: DataFrame, *measures: str) -> DataFrame:
-        return orient(person_calls(copies)).selectExpr("reporter", *_ENDS, *measures)
+    def tallies(copies: DataFrame, *measures: str, keep: Sequence[str] = ()) -> DataFrame:
+        return orient(person_calls(copies), keep).selectExpr("reporter", *_ENDS, *measures)
 
-    losers = winners.select(*CALL_KEY, "dump_id", "call_pos", "loser.*")
+    won_and_lost = winners.selectExpr(
+        *CALL_KEY,
+        "dump_id",
+        "call_pos",
+        "stack(2, 1L, call_time, call_type_name, -1L, loser.call_time, loser.call_type_name) "
+        "AS (sign, call_time, call_type_name)",
+    )
     return (
-        tallies(winners, "call_time", "1L", "0L", "0L")
-        .union(tallies(losers, "-call_time", "-1L", "0L", "0L"))
+        tallies(won_and_lost, "sign * call_time", "sign", "0L", "0L", keep=["sign"])
         .union(tallies(lone_copies, "0L", "0L", "call_time", "1L"))
         .toDF(OWNER, *_ENDS, *_MEASURES)
     )

@@ -5,6 +5,7 @@ Where a test shows that something is not read, it overwrites it with made-up byt
 
 import re
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from dialgraph.sources import buckets, skipping
 from dialgraph.sources import store as store_module
 from dialgraph.sources.link_index import LinkIndex, index_links
 from dialgraph.sources.skipping import Keys
-from dialgraph.sources.store import Store, Table
+from dialgraph.sources.store import Batch, Store, Table
 from dialgraph.streaming import overdue
 from tests import samples
 from tests.samples import IN, A, B, call, dump, record
@@ -86,6 +87,46 @@ def test_edges_follow_a_batch_with_too_many_owners_to_push(spark, store, monkeyp
     assert_rows(store.read(edge_refresh.EDGES), expected)
 
 
+def test_a_refresh_scans_its_owners_winners_and_new_reports_once(spark, store, monkeypatch):
+    def apply(name: str) -> None:
+        dumps = [dump(owner, [call(number(0), "t", int(name))]) for owner in (A, B)]
+        edge_refresh.apply_lines(samples.lines(spark, dumps), store, name)
+
+    def noted(batch, table, rows):
+        scans[table.name] = re.findall(r"FileScan .*?/tables/(\w+)/", plan_of(rows))
+        return write(batch, table, rows)
+
+    apply("1")
+    scans, write = {}, Batch._write
+    monkeypatch.setattr(skipping, "MAX_PUSHED_KEYS", 1)
+    monkeypatch.setattr(Batch, "_write", noted)
+    # Plans are printed to the shared standard output, so the writes take turns.
+    monkeypatch.setattr(edge_refresh, "together", lambda _, *actions: [act() for act in actions])
+    monkeypatch.setattr(edge_refresh, "meanwhile", lambda *_: nullcontext())
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        apply("2")
+    assert scans["owners"] == ["owners"]
+    assert scans["reports_by_end"].count("winning_copies") == 1
+    assert (scans["edge_changes"], scans["edges"]) == (["reports_by_end"], ["edge_changes"])
+
+
+def test_a_refresh_takes_back_replaced_copies_among_odd_lines(spark, store, monkeypatch):
+    def apply(name: str, *raw) -> None:
+        edge_refresh.apply_lines(samples.lines(spark, raw).union(nothing), store, name)
+
+    # With one pushed key, the stored owners are sifted.
+    monkeypatch.setattr(skipping, "MAX_PUSHED_KEYS", 1)
+    nothing, new = samples.lines(spark, [None, "", dump(None, [call(B, "t")])]), number(999)
+    apply("1", dump(A, [call(B, None, 10), call(B, "t", 0), call(None, "t")]), dump(B, []))
+    again = dump(A, [call(B, None, 7, None), call(B, "t", 5)], created_time="2024")
+    apply("2", again, again, dump(new, [call(A, "t", 3)] * 2))
+    apply("3")
+    changes = [("1", A, B, "insert", 10, 1), ("2", A, B, "update", 5, 1)]
+    changes += [("2", B, A, "insert", 7, 1), ("2", new, A, "insert", 6, 2)]
+    assert_rows(store.read(edge_refresh.CHANGES), changes)
+    assert_rows(store.read(edge_refresh.EDGES), [(A, B, 5, 1), (B, A, 7, 1), (new, A, 6, 2)])
+
+
 def test_bloom_filters_skip_old_dumps_whose_range_holds_the_new_ids(spark, store, monkeypatch):
     def apply(name: str, rows: list[tuple]) -> None:
         with store.batch(name) as batch:
